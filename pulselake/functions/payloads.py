@@ -20,12 +20,3 @@ def json_object(text: Column | str, fields: str) -> Column:
         return F.when(frame.ended & (F.size(frame.objects) == 1), F.get(frame.objects, 0))
 
     return F.transform(F.array(parsed), only_object)[0]
-
-
-def unpack(struct: Column) -> Column:
-    """Spread a struct into columns, evaluating it once per row.
-
-    After a plain `struct.*` the optimizer pushes each later filter below the projection and so
-    repeats the parse once per filtered field. It pushes nothing through a generator.
-    """
-    return F.inline(F.array(struct))

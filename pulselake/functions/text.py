@@ -49,3 +49,9 @@ def from_text(text: Column, to: str) -> Column:
     if to == "string":
         return text
     raise ValueError(f"text cannot be read as {to}")
+
+
+def sql_string(text: str) -> str:
+    """Text as a Spark SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -3,10 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.payloads import unpack
 from pulselake.functions.text import from_text
 
 Columns = Mapping[str, str]
@@ -59,7 +58,13 @@ def fence(rows: DataFrame) -> DataFrame:
     one plan share a shuffle only while the plans below it are identical, so once each has pushed its
     own filters down, each computes the input again.
     """
-    return rows.select(unpack(F.struct(*rows.columns)))
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def unpack(rows: DataFrame, struct: Column, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The `keep` columns and the fields of a costly `struct`, fenced so that it is evaluated once per row."""
+    computed = rows.select(*keep, struct.alias("_struct"))
+    return computed.select("*", F.inline(F.array("_struct"))).drop("_struct")
 
 
 def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:

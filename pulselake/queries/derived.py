@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators.copies import expand
+from pulselake.operators.frames import fence
 from pulselake.plans import gold, gyms, profiles, readings, users, workouts
 from pulselake.sources.snapshot import Snapshot
 
@@ -55,7 +56,7 @@ class Derived(Snapshot):
     @cached_property
     def counted_workouts(self) -> DataFrame:
         """The completed workouts with repeats as a count, for plans that only aggregate them."""
-        return workouts.completed_workouts(self.workouts)
+        return fence(workouts.completed_workouts(self.workouts))
 
     @cached_property
     def completed_workouts(self) -> DataFrame:

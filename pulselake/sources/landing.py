@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pulselake.functions.payloads import json_object, unpack
+from pulselake.functions.payloads import json_object
 from pulselake.functions.times import time_from_seconds, utc_date, week_part
-from pulselake.operators.frames import Columns, conform, ddl
+from pulselake.operators.frames import Columns, conform, ddl, unpack
 from pulselake.storage import schemas
 
 
@@ -52,7 +52,7 @@ def _read(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -
         return conform(text.withColumns(lineage), {**feed.fields, **schemas.LINEAGE}, feed.name)
     # Spark's JSON source would turn a line holding an array into several rows, so lines are read as text.
     lines = reader.text(folder).withColumns(lineage).where(F.col("value").rlike(r"\S"))
-    rows = lines.select(unpack(json_object("value", ddl(feed.fields))), *lineage)
+    rows = unpack(lines, json_object("value", ddl(feed.fields)), list(lineage))
     return with_partition_columns(rows) if feed.fields == schemas.MESSAGE_FIELDS else rows
 
 

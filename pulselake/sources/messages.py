@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.payloads import json_object, unpack
+from pulselake.functions.payloads import json_object
 from pulselake.functions.times import time_from_fractional_seconds, time_from_millis, time_from_seconds
-from pulselake.operators.frames import Columns, ddl
+from pulselake.operators.frames import Columns, ddl, unpack
 
 BPM, WORKOUT, USER_INFO = "bpm", "workout", "user_info"
 
@@ -42,13 +42,13 @@ _PLAIN_READING = (
 
 def demux(messages: DataFrame, topic: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per message of exactly this topic: the `keep` columns, then the payload's fields."""
-    return _with_pieces(messages.where(F.col("topic") == topic)).select(*keep, unpack(_payload(topic)))
+    return unpack(_with_pieces(messages.where(F.col("topic") == topic)), _payload(topic), keep)
 
 
 def with_payloads(messages: DataFrame) -> DataFrame:
     """Parse all topics in one scan: adds a struct named after each topic, null for other messages."""
     payloads = [F.when(F.col("topic") == topic, _payload(topic)).alias(topic) for topic in PAYLOAD_FIELDS]
-    return _with_pieces(messages).select(*messages.columns, unpack(F.struct(*payloads)))
+    return unpack(_with_pieces(messages), F.struct(*payloads), messages.columns)
 
 
 def event_time(topic: str, payload: Column | None = None) -> Column:
@@ -61,7 +61,7 @@ def _with_pieces(messages: DataFrame) -> DataFrame:
     """Cut plainly spelled readings at their colons.
 
     Readings are nine tenths of the log and nearly all are spelled alike. Taking those apart like this
-    costs a third of parsing them as JSON; any other spelling is parsed in full.
+    costs half as much as parsing them as JSON; any other spelling is parsed in full.
     """
     return messages.withColumn("_pieces", F.when(F.col("value").rlike(_PLAIN_READING), F.split("value", ":")))
 
@@ -85,6 +85,6 @@ def _payload(topic: str) -> Column:
 
 def unwrap_relayed(relay_messages: DataFrame) -> DataFrame:
     """The messages that phone gateways forwarded inside other messages; those without a topic drop out."""
-    inner = unpack(json_object("value", ddl(RELAYED_FIELDS)))
-    unwrapped = relay_messages.select("key", "partition", "offset", inner).where(F.col("topic").isNotNull())
+    inner = json_object("value", ddl(RELAYED_FIELDS))
+    unwrapped = unpack(relay_messages, inner, ["key", "partition", "offset"]).where(F.col("topic").isNotNull())
     return unwrapped.withColumn("event_time", time_from_millis(F.col("timestamp"))).drop("timestamp")

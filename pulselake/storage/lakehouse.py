@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.functions.text import sql_string
 from pulselake.settings import Settings
 from pulselake.storage.files import SharedPath
 from pulselake.storage.schemas import TableSpec
@@ -39,9 +40,9 @@ class Lakehouse:
     def create(self) -> None:
         """Create the database unless it exists."""
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.settings.namespace} LOCATION :location "
-            "WITH DBPROPERTIES ('environment' = :env)",
-            args={"location": self.settings.folder("tables"), "env": self.settings.env},
+            f"CREATE DATABASE IF NOT EXISTS {self.settings.namespace} "
+            f"LOCATION {sql_string(self.settings.folder('tables'))} "
+            f"WITH DBPROPERTIES ('environment' = {sql_string(self.settings.env)})"
         )
 
     def table(self, spec: TableSpec) -> Table:
@@ -74,10 +75,5 @@ class Lakehouse:
 
     def set_properties(self, name: str, properties: Mapping[str, str]) -> None:
         """Store properties with a table, leaving its other properties as they are."""
-        pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
+        pairs = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in properties.items())
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({pairs})")
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

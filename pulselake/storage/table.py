@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.functions.text import sql_string
 from pulselake.functions.times import DAY, time_block
 from pulselake.operators.frames import Columns, ddl, require_columns
 from pulselake.settings import Settings
@@ -47,8 +48,7 @@ class Table:
         layout = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._stored)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION :location",
-            args={"location": str(folder)},
+            f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {sql_string(self.location)}"
         )
         if had_files and self._partitions:
             self.spark.catalog.recoverPartitions(self.name)

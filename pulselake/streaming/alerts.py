@@ -55,7 +55,7 @@ class AlertsStream(TableStream):
         apply_changes(summaries, journal.keep("days", _daily_runs(redone)), device_day)
 
         devices = arrived.select("device_id").distinct()
-        chained = _joined_runs(lookup(summaries.read(), devices, ["device_id"], "left_semi"), ["device_id"])
+        chained = _joined_runs(lookup(summaries.read(), devices, ["device_id"], "left_semi"), ["device_id"], "day")
         changes = changes_between(
             lookup(self.table.read(), devices, ["device_id"], "left_semi"), chained.where(_is_alert())
         )
@@ -82,17 +82,21 @@ def _daily_runs(readings: DataFrame) -> DataFrame:
         F.col("heartrate").alias("min_bpm"),
         F.col("heartrate").alias("max_bpm"),
     )
-    runs = _joined_runs(single, ["device_id", "day"])
+    runs = _joined_runs(single, ["device_id", "day"], "first_time")
     last_run = F.max("run").over(Window.partitionBy("device_id", "day"))
     at_edge = (F.col("run") == 0) | (F.col("run") == last_run)
     return runs.withColumn("at_edge", at_edge).where(F.col("at_edge") | _is_alert()).select(*DAILY_RUNS.columns)
 
 
-def _joined_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each key's neighbouring runs of the same kind, numbering the results from 0 as `run`."""
+def _joined_runs(runs: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """Join each key's runs of the same kind that meet where one `period` ends, numbering them from 0 as `run`.
+
+    Runs within one period are never joined: whatever separated them may have been left out.
+    """
     in_order = Window.partitionBy(*keys).orderBy("first_time")
+    same_kind, same_period = (F.col(name) == F.lag(name).over(in_order) for name in ("implausible", period))
     return (
-        runs.withColumn("turns", F.col("implausible") != F.lag("implausible").over(in_order))
+        runs.withColumn("turns", ~same_kind | same_period)
         .withColumn("run", F.count_if("turns").over(in_order))
         .groupBy(*keys, "run", "implausible")
         .agg(
