@@ -13,8 +13,13 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _US_DATE = r"([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
 
+def _matching(text: Column | str, pattern: str) -> Column:
+    # A failing `try_cast` throws and catches an exception, so misfits are made null before they reach it.
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def _padded(text: Column | str, form: str) -> Column:
-    return F.regexp_extract(text, rf"^\s*({form})\s*\z", 1)
+    return _matching(text, rf"^\s*({form})\s*\z")
 
 
 def integer_from_text(text: Column | str, to: str = "bigint") -> Column:
@@ -35,7 +40,7 @@ def date_from_text(text: Column | str) -> Column:
 def birth_date(text: Column | str) -> Column:
     """A real date written exactly as MM/dd/yyyy or yyyy-MM-dd."""
     iso = F.regexp_replace(text, rf"^{_US_DATE}\z", "$3-$1-$2")
-    return F.regexp_extract(iso, rf"^({_ISO_DATE})\z", 1).try_cast("date")
+    return _matching(iso, rf"^({_ISO_DATE})\z").try_cast("date")
 
 
 def from_text(text: Column, to: str) -> Column:

@@ -12,6 +12,7 @@ from pulselake.quality.audits import audit_tables
 from pulselake.sources.landing import CALENDAR, read_feed
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
+from pulselake.storage.schemas import TableSpec
 
 AUDITED = (
     "users",
@@ -59,18 +60,33 @@ def run_silver_gold(
 
 
 def rebuild_silver(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, *, keep_users: bool = False) -> None:
-    """Replace the Silver tables, each from the stored ones before it; `keep_users` leaves that one as is."""
-    store = lakehouse.store
+    """Replace the Silver tables in three steps, each reading what the steps before it have stored.
+
+    `keep_users` leaves the users table as it is, for when a stream maintains it.
+    """
+
+    def stored(spec: TableSpec) -> DataFrame:
+        return lakehouse.read(spec.name)
+
+    from_bronze = {
+        schemas.GYM_LOGS: gyms.gym_logs(raw.gym_logins),
+        schemas.USER_PROFILE: profiles.live_profiles(profiles.profile_changes(raw.messages)),
+        schemas.DATE_LOOKUP: calendar.date_lookup(raw.calendar),
+        **workout_tables(raw.messages),
+    }
     if not keep_users:
-        store(schemas.USERS, users.latest_users(users.typed_registrations(raw.registrations)))
-    store(schemas.GYM_LOGS, gyms.gym_logs(raw.gym_logins))
-    current = store(schemas.USER_PROFILE, profiles.live_profiles(profiles.profile_changes(raw.messages)))
-    store(schemas.USER_BINS, profiles.user_bins(current, as_of_date))
-    events = store_workouts(lakehouse, raw.messages)
-    completed = store(schemas.COMPLETED_WORKOUTS, expand(workouts.completed_workouts(events)))
-    holders = lakehouse.read(schemas.USERS.name)
-    store(schemas.WORKOUT_BPM, readings.session_readings(readings.heart_rate(raw.messages), holders, completed))
-    store(schemas.DATE_LOOKUP, calendar.date_lookup(raw.calendar))
+        from_bronze[schemas.USERS] = users.latest_users(users.typed_registrations(raw.registrations))
+    lakehouse.store_all(from_bronze)
+    lakehouse.store_all(
+        {
+            schemas.USER_BINS: profiles.user_bins(stored(schemas.USER_PROFILE), as_of_date),
+            schemas.COMPLETED_WORKOUTS: expand(workouts.completed_workouts(stored(schemas.WORKOUTS))),
+        }
+    )
+    in_sessions = readings.session_readings(
+        readings.heart_rate(raw.messages), stored(schemas.USERS), stored(schemas.COMPLETED_WORKOUTS)
+    )
+    lakehouse.store(schemas.WORKOUT_BPM, in_sessions)
 
 
 def rebuild_gold(lakehouse: Lakehouse) -> None:
@@ -81,7 +97,9 @@ def rebuild_gold(lakehouse: Lakehouse) -> None:
     define_gym_summary(lakehouse)
 
 
-def store_workouts(lakehouse: Lakehouse, messages: DataFrame) -> DataFrame:
-    """Replace `workouts`, keeping the unreadable messages in `workout_rejects`; returns the stored events."""
-    lakehouse.store(schemas.WORKOUT_REJECTS, workouts.workout_rejects(messages))
-    return lakehouse.store(schemas.WORKOUTS, workouts.workout_events(messages))
+def workout_tables(messages: DataFrame) -> dict[TableSpec, DataFrame]:
+    """The rows of `workouts`, and those of `workout_rejects`, which keeps the messages that it leaves out."""
+    return {
+        schemas.WORKOUTS: workouts.workout_events(messages),
+        schemas.WORKOUT_REJECTS: workouts.workout_rejects(messages),
+    }

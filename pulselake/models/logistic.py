@@ -7,19 +7,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.operators.copies import COPIES, collapse
+from pulselake.storage.scratch import staged
+
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: str, penalty: float) -> Column:
     """Learn the probability of the boolean `label`, as an expression over the same never-null `features`.
 
-    Examples that lack one of the outcomes, or no examples at all, give the smoothed base rate.
+    Equal examples are merged into one weighted row before the iterations begin, so with rounded
+    features their cost no longer grows with the data. Examples that lack one of the outcomes, or no
+    examples at all, give the smoothed base rate.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positive in (0, total):
-        return F.lit((positive + 1) / (total + 2))
-    vectors = examples.select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5).fit(vectors)
+    described = examples.select(F.array(*features).cast("array<double>").alias("features"), label)
+    with staged(collapse(described)) as weighted:
+        counts = dict(collapse(weighted, label).collect())
+        if len(counts) < 2:
+            return F.lit((counts.get(True, 0) + 1) / (sum(counts.values()) + 2))
+        vectors = weighted.withColumns({"features": array_to_vector("features"), label: F.col(label).cast("double")})
+        learner = LogisticRegression(labelCol=label, weightCol=COPIES, regParam=penalty, maxIter=50, tol=1e-4)
+        model = learner.fit(vectors)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

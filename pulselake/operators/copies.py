@@ -7,6 +7,8 @@ A *counted* frame has a `copies` column instead. Operators that use `copies_of`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.operators.frames import shuffle_width
+
 COPIES = "copies"
 _COPIES_PER_CHUNK = 50_000
 
@@ -28,8 +30,7 @@ def expand(counted: DataFrame, number_as: str | None = None) -> DataFrame:
     """
     columns = counted.drop(COPIES).columns
     chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), COPIES, F.lit(_COPIES_PER_CHUNK))))
-    dealt = chunks.repartition(counted.sparkSession.sparkContext.defaultParallelism, *columns, "_first")
+    dealt = chunks.repartition(shuffle_width(counted), *columns, "_first")
     last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), COPIES)
-    return dealt.select(*columns, F.explode(F.sequence("_first", last)).alias(number_as or "_copy")).drop(
-        "_copy"
-    )
+    numbers = F.explode(F.sequence("_first", last)).alias(number_as or "_copy")
+    return dealt.select(*columns, numbers).drop("_copy")

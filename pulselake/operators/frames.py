@@ -67,6 +67,12 @@ def unpack(rows: DataFrame, struct: Column, keep: Sequence[Column | str] = ()) -
     return computed.select("*", F.inline(F.array("_struct"))).drop("_struct")
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions for a shuffle whose output is much larger than its input."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of a few known rows that, unlike `createDataFrame`, needs no Python worker."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

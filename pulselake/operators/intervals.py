@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import HOUR, shifted, time_block
-from pulselake.operators.scans import Upto, running_max, scan
+from pulselake.operators.scans import Running, Upto, scan
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def interval_join(
 def disjoint(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Spans that cover the same instants of each key, ends included, but none of them twice."""
     longest = spans.where(F.col(start) <= F.col(end)).groupBy(*keys, start).agg(F.max(end).alias(end))
-    scanned = scan(longest, keys, [start], time_block(start, HOUR), _reach=running_max(end, Upto.PREVIOUS))
+    scanned = scan(longest, keys, [start], time_block(start, HOUR), _reach=Running(F.max, end, Upto.PREVIOUS))
     trimmed = scanned.withColumn(start, F.greatest(start, shifted("_reach", micros=1)))
     return trimmed.where(F.col(start) <= F.col(end)).drop("_reach")
 

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.nulls import all_present
 from pulselake.operators.copies import copies_of
-from pulselake.operators.frames import stack
+from pulselake.operators.frames import fence, shuffle_width, stack
 
 ROWS_PER_TILE = 1000
+# The most keys that are ever sent to every task: a few tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+MAX_TILED_KEYS = 10_000
 
 
 def lookup(
@@ -29,37 +32,57 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the `rows` whose key is not `wanted` if that takes no shuffle, and otherwise keep them all.
+
+    This lets a small batch pick its rows out of a long history while that is scanned. `wanted` is
+    counted first, so it should be stored.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return lookup(rows, F.broadcast(wanted.select(*keys)), keys, "left_semi", nulls_match=True)
+
+
 def match_sides(
     rows: DataFrame, keys: Sequence[str], is_left: Column, rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:
     """Join the distinct `rows` where `is_left` holds to the others, as `keys`, `left` and `right` structs.
 
     A key that is frequent on both sides is small as input and huge as output, so adaptive execution
-    does not notice it. Such a key is cut into a grid of tiles: each row is salted along its own side
-    and repeated along the other, and two rows meet in exactly one tile. Other keys are a single tile.
+    does not notice it. The largest such keys are each cut into a grid of tiles: a row is salted along
+    its own side and repeated along the other, and two rows meet in exactly one tile. Any other key is
+    a single tile, so the result does not depend on which keys are cut.
     """
-    rows = rows.where(all_present(*keys))
     payload = F.struct(*rows.drop(*keys).columns)
-    grids = rows.groupBy(*keys).agg(
-        F.ceil(F.count_if(is_left) / rows_per_tile).alias("_left_tiles"),
-        F.ceil(F.count_if(~is_left) / rows_per_tile).alias("_right_tiles"),
-    )
-    sized = lookup(rows, grids.where(F.greatest("_left_tiles", "_right_tiles") > 1), keys, "left")
-    tile = [*keys, "_left_tile", "_right_tile"]
-
-    def side(chosen: Column, own: str, other: str) -> DataFrame:
-        own_tiles, other_tiles = (F.greatest(f"_{name}_tiles", F.lit(1)) for name in (own, other))
-        placed = sized.where(chosen).select(
-            *keys,
-            payload.alias(own),
-            F.pmod(F.xxhash64(payload), own_tiles).alias(f"_{own}_tile"),
-            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"_{other}_tile"),
+    sided = fence(rows.where(all_present(*keys)).select(*keys, is_left.alias("is_left"), payload.alias("row")))
+    left = F.col("is_left")
+    grids = (
+        sided.groupBy(*keys)
+        .agg(
+            F.ceil(F.count_if(left) / rows_per_tile).alias("height"),
+            F.ceil(F.count_if(~left) / rows_per_tile).alias("width"),
         )
-        # A stated partition count keeps the small-looking tiles from being coalesced into one task.
-        return placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *tile)
+        .where(F.greatest("height", "width") > 1)
+        .orderBy(F.greatest("height", "width").desc(), *keys)
+        .limit(MAX_TILED_KEYS)
+    )
+
+    def tiles_along(side: str, is_own: Column) -> Column:
+        count = F.greatest(side, F.lit(1))
+        salted = F.array(F.pmod(F.xxhash64("row"), count))
+        return F.explode(F.when(is_own, salted).otherwise(F.sequence(F.lit(0), count - 1)))
 
-    matched = side(is_left, "left", "right").join(side(~is_left, "right", "left"), tile)
-    return matched.select(*keys, "left", "right")
+    tile = [*keys, "tile_row", "tile_column"]
+    placed = fence(
+        sided.join(F.broadcast(grids), list(keys), "left")
+        .withColumn("tile_row", tiles_along("height", left))
+        .withColumn("tile_column", tiles_along("width", ~left))
+        # A stated partition count keeps the small-looking tiles from being coalesced into one task.
+        .repartition(shuffle_width(rows), *tile)
+    )
+    lefts = placed.where(left).select(*tile, F.col("row").alias("left"))
+    rights = placed.where(~left).select(*tile, F.col("row").alias("right"))
+    return lefts.join(rights, tile).select(*keys, "left", "right")
 
 
 def match_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.operators.copies import COPIES, collapse
-from pulselake.operators.scans import Upto, running_sum, scan
+from pulselake.operators.scans import Running, Upto, scan
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, block_width: float) -> DataFrame:
@@ -23,8 +23,8 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, block_width:
         keys,
         [value],
         F.floor(F.col(value) / block_width),
-        last_rank=running_sum(COPIES),
-        group_size=running_sum(COPIES, Upto.END),
+        last_rank=Running(F.sum, COPIES),
+        group_size=Running(F.sum, COPIES, Upto.END),
     )
 
 

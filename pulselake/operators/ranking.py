@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.operators.copies import COPIES, collapse, expand
 from pulselake.operators.frames import fence
 from pulselake.operators.joins import lookup
-from pulselake.operators.scans import Upto, running_sum, scan
+from pulselake.operators.scans import Running, Upto, scan
 from pulselake.storage.scratch import materialize
 
 
@@ -48,6 +48,6 @@ def number_globally(rows: DataFrame, order: Sequence[str], number_as: str) -> Da
     so they are written down before use: a retry must not draw other boundaries.
     """
     ranges = materialize(collapse(rows).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    offsets = scan(ranges, [], order, F.col("_range"), _before=running_sum(COPIES, Upto.PREVIOUS))
-    position = (F.col("_before") + F.col("_nth")).alias(number_as)
+    offsets = scan(ranges, [], order, F.col("_range"), _last=Running(F.sum, COPIES))
+    position = (F.col("_last") + 1 - F.col("_nth")).alias(number_as)
     return expand(offsets, "_nth").select(position, *rows.drop(COPIES).columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.nulls import all_present
 from pulselake.functions.times import HOUR, time_block
-from pulselake.operators.frames import stack
+from pulselake.operators.frames import fence, stack
 
 
 class Upto(Enum):
@@ -22,27 +22,11 @@ class Upto(Enum):
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate whose results for two stretches of rows can be combined."""
+    """A running `F.sum`, `F.min` or `F.max` of `value`. It is null before the first value."""
 
+    aggregate: Callable[[str], Column]
     value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    upto: Upto
-
-
-def running_sum(value: Column | str, upto: Upto = Upto.CURRENT) -> Running:
-    """The sum so far; 0 before the first value."""
-    return Running(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), upto)
-
-
-def running_max(value: Column | str, upto: Upto = Upto.CURRENT) -> Running:
-    """The greatest value so far; null before the first."""
-    return Running(value, F.max, F.greatest, upto)
-
-
-def running_min(value: Column | str, upto: Upto = Upto.CURRENT) -> Running:
-    """The least value so far; null before the first."""
-    return Running(value, F.min, F.least, upto)
+    upto: Upto = Upto.CURRENT
 
 
 def scan(
@@ -56,40 +40,33 @@ def scan(
 ) -> DataFrame:
     """Add running aggregates over each key's rows in `order`, as a window over the key would.
 
-    `block` cuts a key into stretches and must not decrease along `order`. Each block is scanned on
-    its own. One row per block, its envoy, then takes the block's total to the key's other envoys and
-    brings back what precedes it. So a task sees one block, or one row per block, however large the key
-    is. Exact copies share a block; collapse them first.
+    `block` cuts a key into stretches and must not decrease along `order`. The blocks' totals are
+    scanned first. Each block is then scanned on its own, led by one extra row that carries the total
+    of the blocks before it. So a task sees one block, or one row per block, however large the key is.
+
+    `rows` is read twice, so let it end in a shuffle, such as the one that collapses its exact copies.
     """
     direction = F.desc if backwards else F.asc
-    # Ordering by every column makes a retried task choose the same envoy as its first attempt.
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*map(direction, order), *rows.drop(*keys).columns)
-    envoys = Window.partitionBy(*keys, "_envoy", "_lane").orderBy(direction("_block"))
-    envoy_first = Window.partitionBy(*keys, "_block").orderBy(F.desc("_envoy"))
-    is_envoy = F.row_number().over(in_block) == 1
-
-    def first_to(window: WindowSpec, upto: Upto) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, upto.value)
-
-    local, carried, combined = {}, {}, {}
-    for name, running in outputs.items():
-        carry = f"_carry_{name}"
-        local[carry] = F.when(is_envoy, running.aggregate(running.value).over(first_to(in_block, Upto.END)))
-        brought_back = F.first(carry).over(first_to(envoy_first, Upto.CURRENT))
-        if running.upto is Upto.END:
-            carried[carry] = running.aggregate(carry).over(first_to(envoys, Upto.END))
-            combined[name] = brought_back
-        else:
-            local[name] = running.aggregate(running.value).over(first_to(in_block, running.upto))
-            carried[carry] = running.aggregate(carry).over(first_to(envoys, Upto.PREVIOUS))
-            combined[name] = running.combine(brought_back, F.col(name))
-
+    across_blocks = Window.partitionBy(*keys).orderBy(direction("_block"))
+    within_block = Window.partitionBy(*keys, "_block").orderBy(F.desc("_carry"), *map(direction, order))
+    whole_key = [name for name, running in outputs.items() if running.upto is Upto.END]
+
+    def over(window: WindowSpec, name: str, upto: Upto) -> Column:
+        return outputs[name].aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, upto.value))
+
+    valued = rows.select("*", block, *(running.value for running in outputs.values()))
+    blocked = fence(valued.toDF(*rows.columns, "_block", *outputs))
+    carries = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(running.aggregate(name).alias(name) for name, running in outputs.items()))
+        .withColumns({n: over(across_blocks, n, Upto.END if n in whole_key else Upto.PREVIOUS) for n in outputs})
+        .dropna("all", subset=list(outputs))
+        .withColumn("_carry", F.lit(True))
+    )
     return (
-        rows.withColumn("_block", block)
-        .withColumns({**local, "_envoy": is_envoy})
-        .withColumn("_lane", F.when(~F.col("_envoy"), F.col("_block")))
-        .withColumns(carried)
-        .withColumns(combined)
+        stack(blocked.drop(*whole_key), carries)
+        .withColumns({name: over(within_block, name, running.upto) for name, running in outputs.items()})
+        .where(F.isnull("_carry"))
         .select(*rows.columns, *outputs)
     )
 
@@ -100,11 +77,11 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str,
     They are null if there is none. Of versions with equal `since`, the one with the greatest other
     columns wins. Rows and versions are merged in time order, so no row meets a version it does not get.
     """
-    version = F.struct(since, *versions.drop(*keys, since).columns)
+    version = F.struct(since, *versions.drop(*keys, since).columns).alias("_new")
     timeline = stack(
         rows.withColumn("_at", F.col(time)),
-        versions.where(all_present(*keys, since)).select(*keys, F.col(since).alias("_at"), version.alias("_new")),
+        versions.where(all_present(*keys, since)).select(*keys, F.col(since).alias("_at"), version),
     )
-    is_row = F.col("_new").isNull()
-    scanned = scan(timeline, keys, ["_at", is_row], time_block("_at", HOUR), _valid=running_max("_new"))
+    is_row = F.isnull("_new")
+    scanned = scan(timeline, keys, ["_at", is_row], time_block("_at", HOUR), _valid=Running(F.max, "_new"))
     return scanned.where(is_row).select(*rows.columns, "_valid.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import HOUR, shifted, time_block, utc_date
 from pulselake.operators.frames import stack
 from pulselake.operators.joins import lookup
-from pulselake.operators.scans import running_min, scan
+from pulselake.operators.scans import Running, scan
 from pulselake.storage.scratch import Generations, materialize
 
 INCUBATION_SECONDS = 48 * HOUR
@@ -69,7 +69,7 @@ def _earlier_contacts(visits: DataFrame, exposed: DataFrame, incubation: int) ->
         ["at", is_login],
         time_block("at", HOUR),
         backwards=True,
-        danger_from=running_min("contagious_from"),
+        danger_from=Running(F.min, "contagious_from"),
     )
     contacts = scanned.where(is_login & (F.col("danger_from") < F.col("logout")))
     return contacts.select("mac_address", F.greatest("at", "danger_from").alias("contact_at"))

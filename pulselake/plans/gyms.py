@@ -21,7 +21,7 @@ from pulselake.operators.intervals import flag_covered
 from pulselake.operators.joins import lookup
 from pulselake.operators.quantiles import median_of_ranked, ranked_values
 from pulselake.operators.ranking import top_per_key
-from pulselake.operators.scans import Upto, running_max, running_sum, scan
+from pulselake.operators.scans import Running, Upto, scan
 from pulselake.plans.calendar import week_of_each_date
 
 VISIT = ("mac_address", "gym", "login", "logout")
@@ -50,7 +50,7 @@ def overlapping_visits(visits: DataFrame) -> DataFrame:
         ["mac_address"],
         ["login", "logout", "gym"],
         time_block("login", HOUR),
-        open_until=running_max("logout", Upto.PREVIOUS),
+        open_until=Running(F.max, "logout", Upto.PREVIOUS),
     )
     overlap = seconds_between("login", F.least("open_until", "logout"))
     return scanned.where(F.col("login") < F.col("open_until")).withColumn("overlap_seconds", overlap)
@@ -83,7 +83,7 @@ def exercise_per_visit(visits: DataFrame, users: DataFrame, sessions: DataFrame)
         ["mac_address"],
         ["start_time"],
         time_block("start_time", HOUR),
-        reached=running_max("end_time", Upto.PREVIOUS),
+        reached=Running(F.max, "end_time", Upto.PREVIOUS),
     )
     uncovered = F.greatest(micros_between(F.greatest("start_time", "reached"), "end_time"), F.lit(0))
     timeline = stack(
@@ -99,11 +99,11 @@ def exercise_per_visit(visits: DataFrame, users: DataFrame, sessions: DataFrame)
         ["mac_address"],
         ["at", turn],
         time_block("at", HOUR),
-        begun=running_sum(F.when(opens, F.col(COPIES))),
-        ended=running_sum(F.when(~opens, F.col(COPIES))),
-        booked=running_sum(F.when(opens, F.col("adds"))),
-        booked_until=running_max(F.when(opens, F.col("end_time"))),
-    )
+        begun=Running(F.sum, F.when(opens, F.col(COPIES))),
+        ended=Running(F.sum, F.when(~opens, F.col(COPIES))),
+        booked=Running(F.sum, F.when(opens, F.col("adds"))),
+        booked_until=Running(F.max, F.when(opens, F.col("end_time"))),
+    ).fillna(0, ["begun", "ended", "booked"])
     exercised = F.col("booked") - F.greatest(micros_between("at", "booked_until"), F.lit(0))
     return (
         meters.where(is_visit)

@@ -10,7 +10,7 @@ from pulselake.functions.demographics import age_group, calendar_age, day_count_
 from pulselake.functions.text import birth_date
 from pulselake.functions.times import HOUR, time_block, utc_date
 from pulselake.operators.ranking import greatest_per_key
-from pulselake.operators.scans import Upto, as_of, running_min, scan
+from pulselake.operators.scans import Running, Upto, as_of, scan
 from pulselake.sources.messages import USER_INFO, demux, event_time
 from pulselake.storage.schemas import USER_PROFILE
 
@@ -93,7 +93,7 @@ def profile_history(changes: DataFrame) -> DataFrame:
         ["updated"],
         time_block("updated", HOUR),
         backwards=True,
-        valid_to=running_min("updated", Upto.PREVIOUS),
+        valid_to=Running(F.min, "updated", Upto.PREVIOUS),
     )
     return versions.where(leaves_profile()).select(
         "user_id",

@@ -12,7 +12,7 @@ from pulselake.operators.frames import fence
 from pulselake.operators.intervals import TimeWheel, interval_join
 from pulselake.operators.joins import match_sides
 from pulselake.operators.ranking import greatest_with_ties
-from pulselake.operators.scans import running_min, scan
+from pulselake.operators.scans import Running, scan
 from pulselake.sources.messages import WORKOUT, demux, event_time
 from pulselake.storage.schemas import SESSION_KEY, WORKOUT_REJECTS, WORKOUTS
 
@@ -84,7 +84,7 @@ def paired_sessions(events: DataFrame) -> DataFrame:
         ["start_time"],
         time_block("start_time", HOUR),
         backwards=True,
-        end_time=running_min(F.when(F.col(STOP), F.col("start_time"))),
+        end_time=Running(F.min, F.when(F.col(STOP), F.col("start_time"))),
     )
     return closed.where(F.col(START) & F.col("end_time").isNotNull()).drop(START, STOP)
 

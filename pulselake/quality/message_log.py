@@ -7,7 +7,7 @@ from pulselake.functions.nulls import all_null, all_present
 from pulselake.functions.times import HOUR, iso_week, seconds_between, time_from_seconds, utc_date
 from pulselake.operators.copies import COPIES
 from pulselake.operators.quantiles import percentile_of_ranked, ranked_values
-from pulselake.operators.scans import Upto, running_max, scan
+from pulselake.operators.scans import Running, Upto, scan
 from pulselake.plans.profiles import UPDATE_TYPES
 from pulselake.plans.workouts import START, STOP
 from pulselake.sources.messages import BPM, PAYLOAD_FIELDS, USER_INFO, WORKOUT, event_time, with_payloads
@@ -75,7 +75,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         F.size(inner_gaps).alias("gaps"),
         F.length(F.array_max(inner_gaps)).alias("longest"),
     )
-    chained = scan(described, log, ["first"], F.shiftright("first", 22), before=running_max("last", Upto.PREVIOUS))
+    chained = scan(described, log, ["first"], F.shiftright("first", 22), before=Running(F.max, "last", Upto.PREVIOUS))
     gap_before = F.col("first") - F.col("before") - 1
     return chained.groupBy(*log).agg(
         F.sum("messages").alias("messages"),

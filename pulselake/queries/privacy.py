@@ -20,20 +20,21 @@ from pulselake.storage.lakehouse import Lakehouse
 ANALYSTS = "analysts"
 
 
-def _with_mac_tables(data: Derived) -> Lakehouse:
-    lakehouse = Lakehouse.scratch(data.spark)
-    lakehouse.store(schemas.REGISTERED_USERS_BZ, data.registrations)
-    lakehouse.store(schemas.GYM_LOGINS_BZ, data.gym_logins)
-    lakehouse.store(schemas.USERS, data.users)
-    lakehouse.store(schemas.GYM_LOGS, data.gym_logs)
-    return lakehouse
+def _mac_tables(data: Derived) -> dict[schemas.TableSpec, DataFrame]:
+    return {
+        schemas.REGISTERED_USERS_BZ: data.registrations,
+        schemas.GYM_LOGINS_BZ: data.gym_logins,
+        schemas.USERS: data.users,
+        schemas.GYM_LOGS: data.gym_logs,
+    }
 
 
 def masked_mac_tables(
     spark: SparkSession, folder: str, reader_groups: Sequence[str] = (*UNMASKED_GROUPS, ANALYSTS)
 ) -> DataFrame:
     """The MAC addresses that each group of readers sees in the four tables that hold them."""
-    lakehouse = _with_mac_tables(Derived(spark, folder))
+    lakehouse = Lakehouse.scratch(spark)
+    lakehouse.store_all(_mac_tables(Derived(spark, folder)))
     masks.apply_masks(lakehouse)
     return masks.visible_addresses(lakehouse, reader_groups)
 
@@ -47,9 +48,8 @@ def masked_gym_summary(spark: SparkSession, folder: str, groups: Sequence[str] =
 
 def pii_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Tag the personal-data columns, then list them from the catalog with the values each holds."""
-    data = Derived(spark, folder)
-    lakehouse = _with_mac_tables(data)
-    lakehouse.store(schemas.USER_PROFILE, data.profiles)
+    data, lakehouse = Derived(spark, folder), Lakehouse.scratch(spark)
+    lakehouse.store_all(_mac_tables(data) | {schemas.USER_PROFILE: data.profiles})
     tags.apply_tags(lakehouse)
     return tags.catalogue(lakehouse)
 
@@ -62,12 +62,16 @@ def redact_profile(spark: SparkSession, folder: str) -> DataFrame:
 def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
     """Store the Silver tables, erase the users who deleted their profile, and report the row counts."""
     data, lakehouse = Derived(spark, folder), Lakehouse.scratch(spark)
-    users = lakehouse.store(schemas.USERS, data.users)
-    readings = lakehouse.store(schemas.HEART_RATE, data.heart_rate)
-    events = lakehouse.store(schemas.WORKOUTS, data.workouts)
+    users, readings, events, _ = lakehouse.store_all(
+        {
+            schemas.USERS: data.users,
+            schemas.HEART_RATE: data.heart_rate,
+            schemas.WORKOUTS: data.workouts,
+            schemas.GYM_LOGS: data.gym_logs,
+        }
+    )
     completed = lakehouse.store(schemas.COMPLETED_WORKOUTS, expand(completed_workouts(events)))
     lakehouse.store(schemas.WORKOUT_BPM, session_readings(readings, users, completed))
-    lakehouse.store(schemas.GYM_LOGS, data.gym_logs)
     return erase_users(lakehouse, deleted_users(data.profile_changes))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.jobs.bronze import load_feed
 from pulselake.jobs.setup import define_gym_summary
-from pulselake.jobs.silver_gold import store_workouts
+from pulselake.jobs.silver_gold import workout_tables
 from pulselake.plans.calendar import date_lookup
 from pulselake.plans.readings import session_readings
 from pulselake.queries.derived import REPORT_DATE, Derived
@@ -58,7 +58,8 @@ def silver_user_bins(spark: SparkSession, folder: str, as_of_date: dt.date = REP
 
 def silver_workouts(spark: SparkSession, folder: str) -> DataFrame:
     """The typed workout events; unreadable messages are kept aside as rejects."""
-    return store_workouts(Lakehouse.scratch(spark), Derived(spark, folder).messages)
+    events, _rejects = Lakehouse.scratch(spark).store_all(workout_tables(Derived(spark, folder).messages))
+    return events
 
 
 def silver_completed_workouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +94,13 @@ def gold_workout_bpm_summary(spark: SparkSession, folder: str, as_of_date: dt.da
 def gym_summary_lakehouse(data: Derived) -> Lakehouse:
     """A scratch lakehouse with the gym summary view and the three Silver tables under it."""
     lakehouse = Lakehouse.scratch(data.spark)
-    lakehouse.store(schemas.USERS, data.users)
-    lakehouse.store(schemas.GYM_LOGS, data.gym_logs)
-    lakehouse.store(schemas.COMPLETED_WORKOUTS, data.completed_workouts)
+    lakehouse.store_all(
+        {
+            schemas.USERS: data.users,
+            schemas.GYM_LOGS: data.gym_logs,
+            schemas.COMPLETED_WORKOUTS: data.completed_workouts,
+        }
+    )
     define_gym_summary(lakehouse)
     return lakehouse
 

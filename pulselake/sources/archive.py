@@ -1,39 +1,48 @@
 """Restores a landing folder that was archived as a table with one row per line."""
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from pulselake.storage.files import SharedPath
 
+# Spark readers pass over a folder whose name begins with a dot.
+_UNFINISHED = ".restoring"
+
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write each `file_name` of the archive into `folder`: its lines in `line_no` order, as UTF-8.
 
     Executors write the files side by side and stream each one, so none has to fit in memory. A file
-    is written under a hidden name and then moved, so neither a retry nor a reader meets half a file.
+    is written in a hidden folder and then moved, so neither a retry nor a reader meets half a file.
     """
-    target = SharedPath(lines.sparkSession, folder)
-    target.make_folder()
-    uri = target.uri.replace("s3a://", "s3://", 1)
+    SharedPath(lines.sparkSession, f"{folder}/{_UNFINISHED}").make_folder()
+    uri = SharedPath(lines.sparkSession, folder).uri.replace("s3a://", "s3://", 1)
 
     # Self-contained, so that it runs on executors on which this package is not installed.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from itertools import groupby
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
+        def stretches() -> Iterator[tuple[str, pa.Buffer]]:
+            for batch in batches:
+                runs = pc.run_end_encode(batch["file_name"])
+                per_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+                texts = pc.binary_join(per_file, pa.scalar("\n", batch["line"].type))
+                yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
 
         files, root = FileSystem.from_uri(uri)
-        rows = (row for b in batches for row in zip(b["file_name"].to_pylist(), b["line"].to_pylist()))
-        for name, content in groupby(rows, key=lambda row: row[0]):
+        for name, content in groupby(stretches(), key=itemgetter(0)):
             if "/" in name or name in ("", ".", ".."):
                 raise ValueError(f"{name!r} is not a plain file name")
-            unfinished = f"{root}/.{uuid4().hex}"
-            with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-                for _, line in content:
-                    stream.write(f"{line}\n".encode())
+            unfinished = f"{root}/{_UNFINISHED}/{uuid4().hex}"
+            with files.open_output_stream(unfinished, compression=None) as stream:
+                for _, text in content:
+                    stream.write(text)
+                    stream.write(b"\n")
             files.move(unfinished, f"{root}/{name}")
             yield pa.record_batch({"file_name": [name]})
 

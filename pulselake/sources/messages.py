@@ -35,20 +35,19 @@ PAYLOAD_FIELDS: dict[str, Columns] = {
 }
 RELAYED_FIELDS = {"topic": "string", "value": "string", "timestamp": "bigint"}
 
-_PLAIN_READING = (
-    r'^\{"device_id":[1-9][0-9]{0,17}+,"time":[1-9][0-9]{0,17}+,"heartrate":[1-9][0-9]*+(?:\.[0-9]++)?\}\z'
-)
+_PLAIN_READING = r'^\{"device_id":[1-9]\d*,"time":[1-9]\d*,"heartrate":[1-9]\d*\.?\d+\}\z'
 
 
 def demux(messages: DataFrame, topic: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per message of exactly this topic: the `keep` columns, then the payload's fields."""
-    return unpack(_with_pieces(messages.where(F.col("topic") == topic)), _payload(topic), keep)
+    of_topic = messages.where(F.col("topic") == topic)
+    return unpack(_with_plain_reading(of_topic) if topic == BPM else of_topic, _payload(topic), keep)
 
 
 def with_payloads(messages: DataFrame) -> DataFrame:
     """Parse all topics in one scan: adds a struct named after each topic, null for other messages."""
     payloads = [F.when(F.col("topic") == topic, _payload(topic)).alias(topic) for topic in PAYLOAD_FIELDS]
-    return unpack(_with_pieces(messages), F.struct(*payloads), messages.columns)
+    return unpack(_with_plain_reading(messages), F.struct(*payloads), messages.columns)
 
 
 def event_time(topic: str, payload: Column | None = None) -> Column:
@@ -57,30 +56,30 @@ def event_time(topic: str, payload: Column | None = None) -> Column:
     return read(F.col(name) if payload is None else payload[name])
 
 
-def _with_pieces(messages: DataFrame) -> DataFrame:
-    """Cut plainly spelled readings at their colons.
+def _with_plain_reading(messages: DataFrame) -> DataFrame:
+    """Add `_plain`, the fields of a plainly spelled reading, and `_other`, the text of any other message.
 
-    Readings are nine tenths of the log and nearly all are spelled alike. Taking those apart like this
-    costs half as much as parsing them as JSON; any other spelling is parsed in full.
+    Readings are nine tenths of the log and nearly all are spelled alike. Cutting their numbers out
+    takes half the time of parsing them, so only the other spellings are left to the JSON parser.
     """
-    return messages.withColumn("_pieces", F.when(F.col("value").rlike(_PLAIN_READING), F.split("value", ":")))
 
+    def number_before(mark: str, occurrence: int) -> Column:
+        return F.substring_index(F.substring_index("value", mark, occurrence), ":", -1)
 
-def _payload(topic: str) -> Column:
-    parsed = json_object("value", ddl(PAYLOAD_FIELDS[topic]))
-    if topic != BPM:
-        return parsed
-
-    def number(index: int, followed_by: str) -> Column:
-        piece = F.col("_pieces")[index].cast("binary")
-        return F.substring(piece, 1, F.length(piece) - len(followed_by)).cast("string")
-
-    plain = F.struct(
-        number(1, ',"time"').cast("bigint").alias("device_id"),
-        number(2, ',"heartrate"').cast("bigint").alias("time"),
-        number(3, "}").cast("double").alias("heartrate"),
+    reading = F.struct(
+        number_before(",", 1).try_cast("bigint").alias("device_id"),
+        number_before(",", 2).try_cast("bigint").alias("time"),
+        F.substring_index(F.substring_index("value", ":", -1), "}", 1).cast("double").alias("heartrate"),
     )
-    return F.when(F.col("_pieces").isNull(), parsed).otherwise(plain)
+    cut = messages.withColumn("_plain", F.when(F.col("value").rlike(_PLAIN_READING), reading))
+    return cut.withColumn("_other", F.when(F.isnull("_plain"), F.col("value")))
+
+
+def _payload(topic: str) -> Column:
+    fields = ddl(PAYLOAD_FIELDS[topic])
+    if topic == BPM:
+        return F.when(F.isnull("_other"), F.col("_plain")).otherwise(json_object("_other", fields))
+    return json_object("value", fields)
 
 
 def unwrap_relayed(relay_messages: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.functions.text import sql_string
+from pulselake.operators.concurrent import side_by_side
 from pulselake.settings import Settings
 from pulselake.storage.files import SharedPath
 from pulselake.storage.schemas import TableSpec
@@ -60,6 +62,10 @@ class Lakehouse:
         log.info("replaced %s", table.name)
         return table.read()
 
+    def store_all(self, rows_of: Mapping[TableSpec, DataFrame]) -> list[DataFrame]:
+        """Like `store` for several tables, none of which is built from another, all at the same time."""
+        return side_by_side(self.spark, *(partial(self.store, spec, rows) for spec, rows in rows_of.items()))
+
     def has(self, name: str) -> bool:
         """Whether the database holds a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(name))

@@ -9,7 +9,7 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 SUPPORT = "support"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """Name, columns and layout of a table.
 

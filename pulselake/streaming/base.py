@@ -19,6 +19,8 @@ from pulselake.storage.schemas import MESSAGES_BZ, TableSpec
 from pulselake.storage.table import Table
 
 POLL_INTERVAL = "10 seconds"
+# Spark cannot prune columns through `foreachBatch`, so those that no stream needs are dropped before it.
+_UNREAD_COLUMNS = ("key", "partition", "timestamp", "date", "week_part", "source_file")
 
 
 def triggered(writer: DataStreamWriter, continuous: bool, interval: str = POLL_INTERVAL) -> DataStreamWriter:
@@ -74,6 +76,12 @@ class TableStream(ABC):
         self.checkpoint = lakehouse.settings.folder("checkpoints", self.target.name)
         self._finished: Journal | None = None
 
+    @classmethod
+    def subscribed(cls, rows: DataFrame) -> DataFrame:
+        """The part of the source's rows that this stream reads."""
+        of_topics = rows.where(F.col("topic").isin(*cls.topics)) if cls.topics else rows
+        return of_topics.drop(*_UNREAD_COLUMNS)
+
     @abstractmethod
     def merge(self, batch: DataFrame, journal: Journal) -> None:
         """Merge source rows into the tables. Doing so again with the same journal must change nothing."""
@@ -81,7 +89,7 @@ class TableStream(ABC):
     def start(self, continuous: bool = False, interval: str = POLL_INTERVAL) -> StreamingQuery:
         """Start or resume the stream; it ends when it has caught up unless it is `continuous`."""
         self._finished = None
-        rows = self._relevant(self.source.read_stream(with_file=self.needs_whole_loads))
+        rows = self.subscribed(self.source.read_stream(with_file=self.needs_whole_loads))
         writer = rows.writeStream.queryName(self.table.name).option("checkpointLocation", self.checkpoint)
         return triggered(writer.foreachBatch(self._on_batch), continuous, interval).start()
 
@@ -103,12 +111,9 @@ class TableStream(ABC):
         if self._finished:
             self._finished.discard()
 
-    def _relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("topic").isin(*self.topics)) if self.topics else rows
-
     def _with_rest_of_last_load(self, batch: DataFrame) -> DataFrame:
         """The limit on files can cut through a load, so fetch the files of it that were left behind."""
         files, last = batch.agg(F.collect_set("file"), F.max(F.unix_micros("load_time"))).first()
         same_load = F.col("load_time") == F.timestamp_micros(F.lit(last).cast("bigint"))
-        rest = self._relevant(self.source.read(with_file=True)).where(same_load & ~F.col("file").isin(files))
+        rest = self.subscribed(self.source.read(with_file=True)).where(same_load & ~F.col("file").isin(files))
         return batch.unionByName(rest)
