@@ -13,26 +13,26 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _US_DATE = r"([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
 
-def _matching(text: Column | str, pattern: str) -> Column:
+def _matching(text: Column, form: str) -> Column:
     # A failing `try_cast` throws and catches an exception, so misfits are made null before they reach it.
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return F.when(text.rlike(rf"^{form}\z"), text)
 
 
-def _padded(text: Column | str, form: str) -> Column:
-    return _matching(text, rf"^\s*({form})\s*\z")
+def _padded(text: Column, form: str) -> Column:
+    return _matching(text, rf"\s*{form}\s*")
 
 
-def integer_from_text(text: Column | str, to: str = "bigint") -> Column:
+def integer_from_text(text: Column, to: str = "bigint") -> Column:
     """An optional sign and digits within the range of type `to`; outer white space is ignored."""
     return _padded(text, _INTEGER).try_cast(to)
 
 
-def decimal_from_text(text: Column | str) -> Column:
+def decimal_from_text(text: Column) -> Column:
     """A decimal number with optional fraction and exponent, as a double; outer white space is ignored."""
     return _padded(text, _DECIMAL).try_cast("double")
 
 
-def date_from_text(text: Column | str) -> Column:
+def date_from_text(text: Column) -> Column:
     """A real date written as yyyy-MM-dd; outer white space is ignored."""
     return _padded(text, _ISO_DATE).try_cast("date")
 
@@ -40,7 +40,7 @@ def date_from_text(text: Column | str) -> Column:
 def birth_date(text: Column | str) -> Column:
     """A real date written exactly as MM/dd/yyyy or yyyy-MM-dd."""
     iso = F.regexp_replace(text, rf"^{_US_DATE}\z", "$3-$1-$2")
-    return _matching(iso, rf"^({_ISO_DATE})\z").try_cast("date")
+    return _matching(iso, _ISO_DATE).try_cast("date")
 
 
 def from_text(text: Column, to: str) -> Column:

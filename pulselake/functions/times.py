@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulselake.functions.text import decimal_from_text
-
 MINUTE = 60
 HOUR = 3600
 DAY = 86_400
@@ -34,11 +32,6 @@ def time_from_millis(millis: Column) -> Column:
     return F.when(_in_range(millis, 1000), F.timestamp_millis(millis))
 
 
-def time_from_text(text: Column | str) -> Column:
-    """Epoch seconds written as a decimal number, as a time without its fraction."""
-    return time_from_seconds(decimal_from_text(text))
-
-
 def time_block(time: Column | str, seconds: int) -> Column:
     """Number of the block that holds `time` when the epoch is cut into blocks of `seconds`."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -1,14 +1,15 @@
 """Keeps the session summary current without rebuilding it."""
 
 import datetime as dt
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators.frames import stack
-from pulselake.operators.joins import lookup
+from pulselake.operators.concurrent import side_by_side
+from pulselake.operators.frames import fence, stack
+from pulselake.operators.joins import lookup, narrow_to
 from pulselake.plans import gold, profiles, readings, users, workouts
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
@@ -28,56 +29,54 @@ CHANGE_LOG = TableSpec("summary_profile_changes", SUPPORT, _CHANGE | _LOADED)
 EVENT_LOG = TableSpec("summary_workout_events", SUPPORT, schemas.WORKOUTS.columns | _LOADED)
 READING_LOG = TableSpec("summary_readings", SUPPORT, schemas.READING | _LOADED)
 
-# Up to this many device ids, a few megabytes, are sent to every task to filter readings while scanning.
-MAX_BROADCAST_DEVICES = 500_000
+Logs = Mapping[TableSpec, DataFrame]
 
 
-class _History(NamedTuple):
-    all: DataFrame
-    new: DataFrame
-
-
-def _remember(
-    lakehouse: Lakehouse, log: TableSpec, raw: DataFrame, parse: Callable[[DataFrame], DataFrame]
-) -> _History:
-    table, period = lakehouse.table(log), loaded_with(raw)
-    append_load(table, parse(raw), period)
-    stored = table.read()
-    return _History(stored.drop("load_time"), stored.where(period))
-
-
-def refresh_summary(
-    lakehouse: Lakehouse, registrations: DataFrame, messages: DataFrame, as_of_date: dt.date
-) -> None:
+def refresh_summary(lakehouse: Lakehouse, registrations: DataFrame, messages: DataFrame, as_of_date: dt.date) -> None:
     """Bring `workout_bpm_summary` up to date with newly loaded Bronze rows; the first call fills it.
 
     Each message is parsed once, into typed append-only logs. The users whom the new rows can affect
     are then recomputed from those logs, and only their summary rows are inserted, updated or deleted.
     Repeating a refresh changes nothing. Other users keep the age group of their last refresh.
     """
-    keep = list(_LOADED)
-    registered = _remember(lakehouse, REGISTRATION_LOG, registrations, users.typed_registrations)
-    changes = _remember(lakehouse, CHANGE_LOG, messages, lambda m: profiles.profile_changes(m, ["offset", "value", *keep]))
-    events = _remember(lakehouse, EVENT_LOG, messages, lambda m: workouts.workout_events(m, keep))
-    measured = _remember(lakehouse, READING_LOG, messages, lambda m: readings.heart_rate(m, keep))
+    is_new = loaded_with(stack(registrations.select(*_LOADED), messages.select(*_LOADED)))
+    arrived = {
+        REGISTRATION_LOG: users.typed_registrations(registrations),
+        CHANGE_LOG: profiles.profile_changes(messages, ["offset", "value", *_LOADED]),
+        EVENT_LOG: workouts.workout_events(messages, list(_LOADED)),
+        READING_LOG: readings.heart_rate(messages, list(_LOADED)),
+    }
+    appends = [partial(append_load, lakehouse.table(log), rows, is_new) for log, rows in arrived.items()]
+    side_by_side(lakehouse.spark, *appends)
+
+    logs = {log: lakehouse.read(log.name) for log in arrived}
+    with staged(_affected_users(logs, is_new)) as affected:
+        outdated = affected.select("user_id", F.lit(True).alias(DELETED))
+        current = _summary_of(affected, logs, as_of_date).withColumn(DELETED, F.lit(False))
+        with staged(stack(outdated, current)) as changes:
+            apply_changes(lakehouse.table(schemas.WORKOUT_BPM_SUMMARY), changes, ["user_id"])
+
+
+def _affected_users(logs: Logs, is_new: Column) -> DataFrame:
+    """The users who are named by a new row or hold a band with a new reading.
+
+    Only registered users matter: anyone else has never had a summary row, and cannot get one.
+    """
+    everyone = fence(users.latest_users(logs[REGISTRATION_LOG]))
+    devices = logs[READING_LOG].where(is_new).select("device_id").distinct()
+    named = stack(
+        lookup(everyone, devices, ["device_id"], "left_semi").select("user_id"),
+        *(logs[log].where(is_new).select("user_id") for log in (REGISTRATION_LOG, CHANGE_LOG, EVENT_LOG)),
+    )
+    return lookup(everyone, named.distinct(), ["user_id"], "left_semi").select("user_id", "device_id")
 
-    # A user without a registration has never had a summary row, and cannot get one.
-    everyone = users.latest_users(registered.all)
-    measuring = lookup(everyone, measured.new.select("device_id").distinct(), ["device_id"], "left_semi")
-    named = stack(*(rows.select("user_id") for rows in (measuring, registered.new, changes.new, events.new)))
 
-    with staged(lookup(everyone, named.distinct(), ["user_id"], "left_semi")) as affected:
-        ids = affected.select("user_id")
-        their_readings = measured.all
-        if affected.count() <= MAX_BROADCAST_DEVICES:
-            their_readings = their_readings.join(F.broadcast(affected.select("device_id")), "device_id", "left_semi")
-        completed = workouts.completed_workouts(lookup(events.all, ids, ["user_id"], "left_semi"))
-        current = profiles.live_profiles(lookup(changes.all, ids, ["user_id"], "left_semi"))
-        summary = gold.workout_bpm_summary(
-            readings.session_readings(their_readings, affected, completed),
-            completed,
-            profiles.user_bins(current, as_of_date),
-        )
-        replacement = stack(ids.withColumn(DELETED, F.lit(True)), summary.withColumn(DELETED, F.lit(False)))
-        with staged(replacement) as settled:
-            apply_changes(lakehouse.table(schemas.WORKOUT_BPM_SUMMARY), settled, ["user_id"])
+def _summary_of(affected: DataFrame, logs: Logs, as_of_date: dt.date) -> DataFrame:
+    """The summary rows of the `affected` users, whose sessions are the only ones to be given a device."""
+    live = profiles.live_profiles(narrow_to(logs[CHANGE_LOG], affected, ["user_id"]))
+    return gold.summary_from_events(
+        narrow_to(logs[READING_LOG], affected, ["device_id"]),
+        affected,
+        narrow_to(logs[EVENT_LOG], affected, ["user_id"]),
+        profiles.user_bins(live, as_of_date),
+    )

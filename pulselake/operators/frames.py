@@ -67,6 +67,14 @@ def unpack(rows: DataFrame, struct: Column, keep: Sequence[Column | str] = ()) -
     return computed.select("*", F.inline(F.array("_struct"))).drop("_struct")
 
 
+def checksum(rows: DataFrame) -> str:
+    """A short text that depends on the rows and their repeats, but not on their order. Takes no shuffle."""
+    # The hash passes over nulls, so it is also told where they are.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)"))).first()
+    return f"{count} {total}"
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions for a shuffle whose output is much larger than its input."""
     spark = rows.sparkSession

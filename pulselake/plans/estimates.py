@@ -1,4 +1,4 @@
-"""Estimates from sketches: small, mergeable summaries whose size does not grow with the data."""
+"""Estimates from small, mergeable summaries whose size does not grow with the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from pulselake.functions.nulls import all_present
 from pulselake.functions.times import utc_date
 from pulselake.operators.joins import lookup
+from pulselake.operators.quantiles import percentile_of_ranked, ranked_values
 from pulselake.plans.readings import placed, session_readings
+from pulselake.plans.workouts import weighed_stretches
 
 # 2^14 registers give a standard error of about 0.8%.
 DEVICE_SKETCH_BITS = 14
 TRAILING_DAYS = 7
 
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
-BPM_QUANTILES = {"p05_bpm": 0.05, "p50_bpm": 0.5, "p95_bpm": 0.95}
+BPM_PERCENTILES = {"p05_bpm": 5, "p50_bpm": 50, "p95_bpm": 95}
 
 # With this many counters a sender's count is off by less than 0.05% of its topic.
 TRACKED_SENDERS = 10_000
@@ -42,17 +42,19 @@ def active_devices(sketches: DataFrame) -> DataFrame:
     return totals.where(F.col("readings").isNotNull()).withColumnRenamed("day", "date")
 
 
-def bpm_ranges(readings: DataFrame, users: DataFrame, completed: DataFrame, user_bins: DataFrame) -> DataFrame:
+def bpm_ranges(readings: DataFrame, users: DataFrame, events: DataFrame, user_bins: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of the rates read during workouts, per age group and gender.
 
-    The groups are attached to the sessions before these meet the readings, which spares those a join.
+    The summary is a count per distinct rate. Bands report tenths of a beat, so it is no larger than a
+    quantile sketch, and unlike one it takes weights and makes no error. The groups are attached to the
+    sessions before these meet the readings, which spares those a join.
     """
-    grouped = lookup(completed, user_bins.select("user_id", "age_group", "gender"), ["user_id"])
-    quantiles = F.percentile_approx("heartrate", list(BPM_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        session_readings(readings, users, grouped)
-        .groupBy("age_group", "gender")
-        .agg(F.count("*").alias("readings"), *(quantiles[i].alias(name) for i, name in enumerate(BPM_QUANTILES)))
+    keys = ["age_group", "gender"]
+    grouped = lookup(weighed_stretches(events), user_bins.select("user_id", *keys), ["user_id"])
+    ranked = ranked_values(session_readings(readings, users, grouped), keys, "heartrate", block_width=1)
+    return ranked.groupBy(*keys).agg(
+        F.max("group_size").alias("readings"),
+        *(percentile_of_ranked("heartrate", percent).alias(name) for name, percent in BPM_PERCENTILES.items()),
     )
 
 

@@ -7,6 +7,7 @@ from pulselake.operators.copies import COPIES, collapse
 from pulselake.operators.intervals import HOURLY
 from pulselake.operators.joins import lookup
 from pulselake.plans.readings import bpm_stats, session_readings
+from pulselake.plans.workouts import weighed_stretches
 from pulselake.storage.schemas import READING, SESSION_KEY, WORKOUT_BPM_SUMMARY
 
 GYM_SUMMARY_ORDER = (
@@ -24,16 +25,26 @@ def _with_demographics(stats: DataFrame, user_bins: DataFrame) -> DataFrame:
     return lookup(stats, user_bins, ["user_id"]).select(*WORKOUT_BPM_SUMMARY.columns)
 
 
+def _once_per_pair(stats: DataFrame) -> DataFrame:
+    return stats.withColumn("num_recordings", F.col("num_recordings") * F.col("pairs"))
+
+
 def workout_bpm_summary(workout_bpm: DataFrame, completed: DataFrame, user_bins: DataFrame) -> DataFrame:
     """Heart-rate statistics per session of each user with a profile, with their demographics.
 
     `num_recordings` counts each reading once per completed workout of its key, so repeated starts and
     stops inflate it; `deduplicated_summary` does not. Both inputs are reduced to one row per session
-    before they meet, and either may be counted.
+    before they meet.
     """
-    stats = bpm_stats(workout_bpm, SESSION_KEY).join(collapse(completed, *SESSION_KEY), list(SESSION_KEY))
-    inflated = stats.withColumn("num_recordings", F.col("num_recordings") * F.col(COPIES))
-    return _with_demographics(inflated, user_bins)
+    pairs = collapse(completed, *SESSION_KEY).withColumnRenamed(COPIES, "pairs")
+    stats = bpm_stats(workout_bpm, SESSION_KEY).join(pairs, list(SESSION_KEY))
+    return _with_demographics(_once_per_pair(stats), user_bins)
+
+
+def summary_from_events(readings: DataFrame, users: DataFrame, events: DataFrame, user_bins: DataFrame) -> DataFrame:
+    """The rows of `workout_bpm_summary` where its Silver inputs are not stored, and need not be made."""
+    weighed = session_readings(readings, users, weighed_stretches(events))
+    return _with_demographics(_once_per_pair(bpm_stats(weighed, [*SESSION_KEY, "pairs"])), user_bins)
 
 
 def deduplicated_summary(

@@ -11,31 +11,32 @@ from pulselake.functions.times import (
     micros_between,
     seconds_between,
     time_block,
-    time_from_text,
+    time_from_seconds,
     utc_date,
     utc_midnight,
 )
 from pulselake.operators.copies import COPIES
-from pulselake.operators.frames import fence, stack
+from pulselake.operators.frames import conform, fence, stack
 from pulselake.operators.intervals import flag_covered
 from pulselake.operators.joins import lookup
 from pulselake.operators.quantiles import median_of_ranked, ranked_values
 from pulselake.operators.ranking import top_per_key
 from pulselake.operators.scans import Running, Upto, scan
 from pulselake.plans.calendar import week_of_each_date
+from pulselake.storage.schemas import DECLARED_GYM_LOGINS
 
 VISIT = ("mac_address", "gym", "login", "logout")
 
 
 def gym_logs(raw: DataFrame) -> DataFrame:
     """Every check-in with real times and its length. The MAC is lower-cased to match registrations."""
-    typed = raw.select(
+    typed = fence(conform(raw, DECLARED_GYM_LOGINS, "gym logins")).select(
         F.lower("mac_address").alias("mac_address"),
         "gym",
-        time_from_text("login").alias("login"),
-        time_from_text("logout").alias("logout"),
+        time_from_seconds(F.col("login")).alias("login"),
+        time_from_seconds(F.col("logout")).alias("logout"),
     )
-    return fence(typed).withColumn("duration_minutes", seconds_between("login", "logout") / MINUTE)
+    return typed.withColumn("duration_minutes", seconds_between("login", "logout") / MINUTE)
 
 
 def proper_visits(logs: DataFrame) -> DataFrame:

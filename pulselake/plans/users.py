@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.bands import is_well_formed_mac
-from pulselake.functions.text import integer_from_text
-from pulselake.functions.times import time_from_text
+from pulselake.functions.times import time_from_seconds
 from pulselake.operators.components import connected_components
-from pulselake.operators.frames import fence
+from pulselake.operators.frames import conform, fence
 from pulselake.operators.joins import lookup
 from pulselake.operators.ranking import greatest_per_key
-from pulselake.storage.schemas import USERS
+from pulselake.storage.schemas import DECLARED_REGISTRATIONS, USERS
 
 # Decides between a user's registrations, so that the survivor never depends on row order.
 _NEWEST_REGISTRATION = ("registration_timestamp", "device_id", "mac_address")
@@ -18,11 +17,11 @@ _NEWEST_REGISTRATION = ("registration_timestamp", "device_id", "mac_address")
 
 def typed_registrations(raw: DataFrame) -> DataFrame:
     """Every raw registration with a numeric user id, a lower-cased MAC and a real timestamp."""
-    return raw.withColumns(
+    numeric = conform(raw, dict(raw.dtypes) | DECLARED_REGISTRATIONS, "registrations")
+    return numeric.withColumns(
         {
-            "user_id": integer_from_text("user_id"),
             "mac_address": F.lower("mac_address"),
-            "registration_timestamp": time_from_text("registration_timestamp"),
+            "registration_timestamp": time_from_seconds(F.col("registration_timestamp")),
         }
     )
 

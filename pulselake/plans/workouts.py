@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.nulls import all_null, all_present
@@ -12,14 +12,14 @@ from pulselake.operators.frames import fence
 from pulselake.operators.intervals import TimeWheel, interval_join
 from pulselake.operators.joins import match_sides
 from pulselake.operators.ranking import greatest_with_ties
-from pulselake.operators.scans import Running, scan
+from pulselake.operators.scans import Running, Upto, scan
 from pulselake.sources.messages import WORKOUT, demux, event_time
 from pulselake.storage.schemas import SESSION_KEY, WORKOUT_REJECTS, WORKOUTS
 
 START, STOP = "start", "stop"
 
 
-def _parsed(messages: DataFrame, keep: Sequence) -> DataFrame:
+def _parsed(messages: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     return demux(messages, WORKOUT, keep).withColumn("time", event_time(WORKOUT))
 
 
@@ -44,13 +44,21 @@ def starts_and_stops(events: DataFrame) -> DataFrame:
     return events.where(all_present(*SESSION_KEY) & F.col("action").isin(START, STOP))
 
 
+def _counted_events(events: DataFrame) -> DataFrame:
+    return fence(collapse(starts_and_stops(events), *SESSION_KEY, "time", "action"))
+
+
+def _copies_if(action: str) -> Column:
+    return F.when(F.col("action") == action, F.col(COPIES))
+
+
 def completed_workouts(events: DataFrame) -> DataFrame:
     """Each start with each stop of its session key, reversed and untimed ones too, as a counted frame.
 
     Redelivered events are counted before the join, so their copies multiply as numbers, not as rows.
+    Use this only to list the pairs: `pair_counts` and `weighed_stretches` aggregate without making them.
     """
-    counted = fence(collapse(starts_and_stops(events), *SESSION_KEY, "time", "action"))
-    return match_sides(counted, SESSION_KEY, F.col("action") == START).select(
+    return match_sides(_counted_events(events), SESSION_KEY, F.col("action") == START).select(
         *SESSION_KEY,
         F.col("left.time").alias("start_time"),
         F.col("right.time").alias("end_time"),
@@ -58,6 +66,44 @@ def completed_workouts(events: DataFrame) -> DataFrame:
     )
 
 
+def pair_counts(events: DataFrame) -> DataFrame:
+    """The session keys of `completed_workouts` as a counted frame: each key's starts times its stops."""
+    pairs = F.sum(_copies_if(START)) * F.sum(_copies_if(STOP))
+    return _counted_events(events).groupBy(*SESSION_KEY).agg(pairs.alias(COPIES)).dropna()
+
+
+def weighed_stretches(events: DataFrame) -> DataFrame:
+    """The time that `completed_workouts` cover, cut into stretches that do not overlap within a key.
+
+    An instant lies in as many of a key's pairs as there are starts up to it times stops from it on.
+    That product is a stretch's `copies`, and `pairs` is the number of all its key's pairs. So n starts
+    and n stops make 2n rows instead of n * n, and a reading meets one of them at most.
+    """
+    # A stop ceases to count just after its own instant, which still belongs to the session.
+    takes_effect = F.when(F.col("action") == START, F.col("time")).otherwise(shifted("time", micros=1))
+    timed = F.col("at").isNotNull()
+    tallied = scan(
+        _counted_events(events).withColumn("at", takes_effect),
+        SESSION_KEY,
+        ["at"],
+        time_block("at", HOUR),
+        start_time=Running(F.max, "at", Upto.PREVIOUS),
+        started=Running(F.sum, F.when(timed, _copies_if(START)), Upto.PREVIOUS),
+        stopped=Running(F.sum, F.when(timed, _copies_if(STOP)), Upto.PREVIOUS),
+        timed_stops=Running(F.sum, F.when(timed, _copies_if(STOP)), Upto.END),
+        starts=Running(F.sum, _copies_if(START), Upto.END),
+        stops=Running(F.sum, _copies_if(STOP), Upto.END),
+    )
+    stops_to_come = F.col("timed_stops") - F.coalesce("stopped", F.lit(0))
+    return tallied.select(
+        *SESSION_KEY,
+        "start_time",
+        shifted("at", micros=-1).alias("end_time"),
+        (F.col("started") * stops_to_come).alias(COPIES),
+        (F.col("starts") * F.col("stops")).alias("pairs"),
+    ).where(F.col(COPIES) > 0)
+
+
 def session_extents(events: DataFrame) -> DataFrame:
     """Each session key from its first start to its last stop.
 

@@ -5,12 +5,6 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.text import from_text
 from pulselake.operators.frames import Columns, ddl, require_columns
-from pulselake.storage import schemas
-
-# The types that the senders of each feed declare. Bronze keeps several of them as text, to lose nothing.
-DECLARED_REGISTRATIONS = schemas.REGISTRATION_FIELDS | {"user_id": "bigint", "registration_timestamp": "double"}
-DECLARED_GYM_LOGINS = schemas.GYM_LOGIN_FIELDS | {"login": "double", "logout": "double"}
-DECLARED_CALENDAR = schemas.DATE_LOOKUP.columns
 
 _REPORT_COLUMNS = {
     "table_name": "string",

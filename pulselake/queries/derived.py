@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators.copies import expand
-from pulselake.operators.frames import fence
 from pulselake.plans import gold, gyms, profiles, readings, users, workouts
 from pulselake.sources.snapshot import Snapshot
 
@@ -53,14 +52,9 @@ class Derived(Snapshot):
     def workouts(self) -> DataFrame:
         return workouts.workout_events(self.messages)
 
-    @cached_property
-    def counted_workouts(self) -> DataFrame:
-        """The completed workouts with repeats as a count, for plans that only aggregate them."""
-        return fence(workouts.completed_workouts(self.workouts))
-
     @cached_property
     def completed_workouts(self) -> DataFrame:
-        return expand(self.counted_workouts)
+        return expand(workouts.completed_workouts(self.workouts))
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -80,7 +74,8 @@ class Derived(Snapshot):
 
     @cached_property
     def counted_workout_bpm(self) -> DataFrame:
-        return readings.session_readings(self.heart_rate, self.users, self.counted_workouts)
+        """The readings of each session key, counted by the completed workouts that they lie in."""
+        return readings.session_readings(self.heart_rate, self.users, workouts.weighed_stretches(self.workouts))
 
     @cached_property
     def session_readings(self) -> DataFrame:
@@ -89,7 +84,7 @@ class Derived(Snapshot):
 
     @cached_property
     def summary(self) -> DataFrame:
-        return gold.workout_bpm_summary(self.counted_workout_bpm, self.counted_workouts, self.user_bins)
+        return gold.summary_from_events(self.heart_rate, self.users, self.workouts, self.user_bins)
 
     @cached_property
     def deduplicated_summary(self) -> DataFrame:

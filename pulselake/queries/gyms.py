@@ -8,6 +8,7 @@ from pulselake.jobs.export import export_gym_summary
 from pulselake.plans import gold, gyms
 from pulselake.plans.calendar import date_lookup
 from pulselake.plans.exposure import trace_exposure
+from pulselake.plans.workouts import completed_workouts
 from pulselake.queries.derived import Derived
 from pulselake.storage.scratch import scratch_folder
 
@@ -52,7 +53,7 @@ def top_exercisers_per_gym(spark: SparkSession, folder: str) -> DataFrame:
     """Each gym's monthly top ten bands by minutes of exercise."""
     data = Derived(spark, folder)
     # The leaderboard ignores repeated rows, so repeated workouts need not be written out.
-    return gyms.top_exercisers(gold.gym_summary(data.gym_logs, data.users, data.counted_workouts))
+    return gyms.top_exercisers(gold.gym_summary(data.gym_logs, data.users, completed_workouts(data.workouts)))
 
 
 def gym_exposure_tracing(spark: SparkSession, folder: str, from_date: dt.date = OUTBREAK_DATE) -> DataFrame:

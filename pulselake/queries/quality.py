@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators.frames import stack
 from pulselake.plans.estimates import heavy_senders
-from pulselake.plans.workouts import unpaired_sessions
+from pulselake.plans.workouts import pair_counts, unpaired_sessions
 from pulselake.quality import conformance, message_log, readings
 from pulselake.quality.audits import audit_landing
 from pulselake.quality.expectations import CountCheck, check_counts, delivery_checks
@@ -14,8 +14,8 @@ from pulselake.queries.derived import Derived
 from pulselake.queries.replay import restored_landing
 from pulselake.sources.messages import unwrap_relayed
 from pulselake.sources.snapshot import Snapshot
+from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.schemas import GYM_LOGINS_BZ, MESSAGES_BZ, REGISTERED_USERS_BZ
 
 
 def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +27,9 @@ def bronze_schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """The values that giving the raw text columns their declared types would lose."""
     snapshot = Snapshot(spark, folder)
     return stack(
-        conformance.typing_losses(snapshot.registrations, conformance.DECLARED_REGISTRATIONS, "registered_users"),
-        conformance.typing_losses(snapshot.gym_logins, conformance.DECLARED_GYM_LOGINS, "gym_logins"),
-        conformance.typing_losses(snapshot.calendar, conformance.DECLARED_CALENDAR, "date_lookup_raw"),
+        conformance.typing_losses(snapshot.registrations, schemas.DECLARED_REGISTRATIONS, "registered_users"),
+        conformance.typing_losses(snapshot.gym_logins, schemas.DECLARED_GYM_LOGINS, "gym_logins"),
+        conformance.typing_losses(snapshot.calendar, schemas.DATE_LOOKUP.columns, "date_lookup_raw"),
     )
 
 
@@ -39,9 +39,9 @@ def bronze_count_expectations(
     """Row counts per table and topic against `checks`, by default those of one delivered set."""
     snapshot = Snapshot(spark, folder)
     tables = {
-        REGISTERED_USERS_BZ.name: snapshot.registrations,
-        GYM_LOGINS_BZ.name: snapshot.gym_logins,
-        MESSAGES_BZ.name: snapshot.messages,
+        schemas.REGISTERED_USERS_BZ.name: snapshot.registrations,
+        schemas.GYM_LOGINS_BZ.name: snapshot.gym_logins,
+        schemas.MESSAGES_BZ.name: snapshot.messages,
     }
     return check_counts(tables.__getitem__, checks or delivery_checks(), fail=fail)
 
@@ -80,7 +80,7 @@ def unpaired_workout_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def join_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """How the inputs of the session summary match, which explains an empty or inflated one."""
     data = Derived(spark, folder)
-    return readings.summary_links(data.counted_workout_bpm, data.counted_workouts, data.user_bins)
+    return readings.summary_links(data.counted_workout_bpm, pair_counts(data.workouts), data.user_bins)
 
 
 def bpm_reading_funnel(spark: SparkSession, folder: str) -> DataFrame:

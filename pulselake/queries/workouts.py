@@ -74,4 +74,4 @@ def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
 def approx_bpm_percentiles(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Estimated normal ranges of workout heart rate per age group and gender."""
     data = Derived(spark, folder, as_of_date)
-    return estimates.bpm_ranges(data.heart_rate, data.users, data.completed_workouts, data.user_bins)
+    return estimates.bpm_ranges(data.heart_rate, data.users, data.workouts, data.user_bins)

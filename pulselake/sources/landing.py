@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pulselake.functions.payloads import json_object
 from pulselake.functions.times import time_from_seconds, utc_date, week_part
-from pulselake.operators.frames import Columns, conform, ddl, unpack
+from pulselake.operators.frames import Columns, checksum, conform, ddl, unpack
 from pulselake.storage import schemas
 
 
@@ -92,6 +92,4 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A short text that changes when a file of the folder is added, removed or rewritten."""
-    files = list_files(spark, folder)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return f"{folder} {count} {digest}"
+    return f"{folder} {checksum(list_files(spark, folder))}"

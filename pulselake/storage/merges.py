@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.operators.copies import COPIES, collapse, expand
-from pulselake.operators.frames import stack
+from pulselake.operators.frames import checksum, stack
 from pulselake.operators.joins import lookup
 from pulselake.storage.scratch import staged
 from pulselake.storage.table import SHARD, Table
@@ -34,14 +34,16 @@ def append_load(table: Table, rows: DataFrame, period: Column | None = None) ->
     """Append a load whose rows have no key and may repeat, so that each is stored exactly once.
 
     Loads are told apart by `load_time`; pass `period` if `loaded_with(rows)` is known already. If the
-    table holds nothing from that period this is a plain append. Otherwise an earlier attempt got some
-    or all of the way, and only the copies that are still lacking are added.
+    table holds nothing from that period this is a plain append, and a load that is stored in full is
+    recognised by its checksum. Only after an attempt that broke off are the rows themselves compared,
+    to add the copies that are still lacking.
     """
     stored = table.read().where(loaded_with(rows) if period is None else period)
+    rows = rows.select(*stored.columns)
     if stored.isEmpty():
         table.append(rows)
-    else:
-        table.append(expand(_surplus(rows.select(*stored.columns), stored).where(F.col(COPIES) > 0)))
+    elif checksum(rows) != checksum(stored):
+        table.append(expand(_surplus(rows, stored).where(F.col(COPIES) > 0)))
 
 
 def _surplus(rows: DataFrame, other: DataFrame) -> DataFrame:

@@ -45,6 +45,10 @@ MESSAGE_FIELDS = {
     "timestamp": "bigint",
 }
 
+# The types that the senders declare. Bronze keeps several of these fields as text, to lose nothing.
+DECLARED_REGISTRATIONS = REGISTRATION_FIELDS | {"user_id": "bigint", "registration_timestamp": "double"}
+DECLARED_GYM_LOGINS = GYM_LOGIN_FIELDS | {"login": "double", "logout": "double"}
+
 LINEAGE = {"load_time": "timestamp", "source_file": "string"}
 READING = {"device_id": "bigint", "time": "timestamp", "heartrate": "double"}
 SESSION_IDS = {"user_id": "bigint", "workout_id": "int", "session_id": "int"}

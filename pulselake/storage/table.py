@@ -14,6 +14,10 @@ from pulselake.storage.schemas import SUPPORT, TableSpec
 
 SHARD = "shard"
 
+# Epoch seconds of 2010 and 2060. Times beyond them come from broken clocks and share the first or the
+# last shard, so that stray values cannot open a folder for every week of eight millennia.
+_SHARDED_ERA = (1_262_304_000, 2_840_140_800)
+
 
 class LayoutError(RuntimeError):
     """A table's files are laid out for another way of writing than the one attempted."""
@@ -72,7 +76,9 @@ class Table:
         if not self.is_sharded:
             return F.lit(0)
         if self._by_time:
-            return F.coalesce(time_block(value, self.settings.shard_days * DAY), F.lit(-1)).cast("int")
+            length = self.settings.shard_days * DAY
+            first, last = (F.lit(edge // length) for edge in _SHARDED_ERA)
+            return F.least(F.greatest(time_block(value, length), first), last).cast("int")
         return F.pmod(F.xxhash64(value), F.lit(self.settings.shard_buckets)).cast("int")
 
     def shards_holding(self, rows: DataFrame) -> set[int]:
