@@ -1,25 +1,27 @@
 """Carries profile deletions through to the Silver tables that still hold those people's data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.operators.concurrent import side_by_side
 from pulselake.operators.frames import literal_rows
 from pulselake.operators.joins import lookup
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.scratch import staged
+from pulselake.storage.schemas import TableSpec
+from pulselake.storage.scratch import materialize, staged
 from pulselake.storage.table import Table
 
-# Each table with the column that tells whose a row is. `users` says whose the bands are, so it goes
-# last, and a run that fails earlier can still find them when it is repeated.
-ERASED_TABLES = (
-    (schemas.HEART_RATE, "device_id"),
-    (schemas.GYM_LOGS, "mac_address"),
-    (schemas.WORKOUT_BPM, "user_id"),
-    (schemas.COMPLETED_WORKOUTS, "user_id"),
-    (schemas.WORKOUTS, "user_id"),
-    (schemas.USERS, "user_id"),
-)
+# The column that tells whose a row is, for each table that is erased from besides `users`.
+OWNER_COLUMN = {
+    schemas.HEART_RATE: "device_id",
+    schemas.GYM_LOGS: "mac_address",
+    schemas.WORKOUT_BPM: "user_id",
+    schemas.COMPLETED_WORKOUTS: "user_id",
+    schemas.WORKOUTS: "user_id",
+}
 _REPORT_COLUMNS = {"table_name": "string", "rows_before": "bigint", "rows_erased": "bigint", "rows_after": "bigint"}
 
 
@@ -28,22 +30,26 @@ def erase_users(lakehouse: Lakehouse, deleted: DataFrame) -> DataFrame:
 
     A band's readings and visits go only if nobody who stays holds it. A second run erases nothing more.
     """
-    report = []
     with staged(deleted.select("user_id", F.lit(True).alias("leaves")).distinct()) as leaving:
         holders = lookup(lakehouse.read(schemas.USERS.name), leaving, ["user_id"], "left")
-        for spec, key in ERASED_TABLES:
+
+        def erase(spec: TableSpec, key: str) -> tuple[str, int, int, int]:
             abandoned = holders.groupBy(key).agg(F.every(F.col("leaves").isNotNull()).alias("leaves"))
-            doomed = (leaving if key == "user_id" else abandoned).where("leaves").select(key)
-            before, after = _erase(lakehouse.table(spec), doomed, key)
-            report.append((spec.name, before, before - after, after))
+            # Stored keys have a known size, so a few of them filter the table without shuffling it.
+            doomed = leaving if key == "user_id" else materialize(abandoned.where("leaves"))
+            before, after = _erase(lakehouse.table(spec), doomed.select(key), key)
+            return spec.name, before, before - after, after
+
+        report = side_by_side(lakehouse.spark, *(partial(erase, spec, key) for spec, key in OWNER_COLUMN.items()))
+        # `users` says whose the bands are. It goes last, so that a run that fails earlier can be repeated.
+        report.append(erase(schemas.USERS, "user_id"))
     return literal_rows(lakehouse.spark, _REPORT_COLUMNS, report)
 
 
 def _erase(table: Table, doomed: DataFrame, key: str) -> tuple[int, int]:
     stored = table.read()
-    marked = lookup(stored, doomed.withColumn("doomed", F.lit(True)), [key], "left")
-    before, found = marked.agg(F.count("*"), F.count("doomed")).first()
-    if not found:
+    before = stored.count()
+    if lookup(stored.select(key).distinct(), doomed, [key], "left_semi").isEmpty():
         return before, before
     with staged(lookup(stored, doomed, [key], "left_anti")) as kept:
         table.replace(kept)

@@ -15,6 +15,7 @@ APPLIED_CHANGES = TableSpec(
     "applied_profile_changes",
     SUPPORT,
     {"user_id": "bigint", "updated": "timestamp", "offset": "bigint", "value": "string"},
+    shard_by="user_id",
 )
 
 
@@ -36,5 +37,6 @@ def merge_profile_changes(lakehouse: Lakehouse, changes: DataFrame) -> None:
     newest = applied.read().groupBy("user_id").agg(F.max(rank).alias("applied"))
     compared = lookup(latest_changes(changes), newest, ["user_id"], "left")
     with staged(compared.where(F.col("applied").isNull() | (rank > F.col("applied"))).drop("applied")) as newer:
-        apply_changes(lakehouse.table(USER_PROFILE), as_profiles(newer, (~leaves_profile()).alias(DELETED)), ["user_id"])
+        profiles = as_profiles(newer, (~leaves_profile()).alias(DELETED))
+        apply_changes(lakehouse.table(USER_PROFILE), profiles, ["user_id"])
         applied.append(newer)

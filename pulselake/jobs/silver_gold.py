@@ -89,6 +89,11 @@ def rebuild_silver(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, *,
     lakehouse.store(schemas.WORKOUT_BPM, in_sessions)
 
 
+def rebuild_heart_rate(lakehouse: Lakehouse, messages: DataFrame) -> DataFrame:
+    """Replace `heart_rate` and return it. It is the largest table and Gold does not need it, so it has its own job."""
+    return lakehouse.store(schemas.HEART_RATE, readings.heart_rate(messages))
+
+
 def rebuild_gold(lakehouse: Lakehouse) -> None:
     """Replace the session summary from the stored Silver tables, and define the gym summary view."""
     inputs = (schemas.WORKOUT_BPM, schemas.COMPLETED_WORKOUTS, schemas.USER_BINS)

@@ -2,11 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import block_start
-from pulselake.models.logistic import fit_probability
+from pulselake.models.logistic import Feature, fit_probability
 from pulselake.operators.intervals import flag_covered
 from pulselake.operators.joins import lookup
 from pulselake.storage.scratch import materialize
@@ -25,7 +25,6 @@ def detect_workouts(user_readings: DataFrame, sessions: DataFrame, cut: dt.datet
         .groupBy("user_id", block_start("time", WINDOW_SECONDS).alias("window_start"))
         .agg(
             F.avg("heartrate").alias("avg_bpm"),
-            F.max("heartrate").alias("max_bpm"),
             F.stddev_pop("heartrate").alias("sd_bpm"),
             F.log(F.count("*")).alias("density"),
             F.bool_or("in_workout").alias("in_workout"),
@@ -36,9 +35,16 @@ def detect_workouts(user_readings: DataFrame, sessions: DataFrame, cut: dt.datet
         F.avg("avg_bpm").alias("usual_avg_bpm"), F.avg("density").alias("usual_density")
     )
     described = lookup(windows, habits, ["user_id"], "left")
+
+    def above_usual(name: str) -> Column:
+        return F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0))
+
     features = [
-        *map(F.col, ("avg_bpm", "max_bpm", "sd_bpm", "density")),
-        *(F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0)) for name in ("avg_bpm", "density")),
+        Feature(F.col("avg_bpm"), step=2),
+        Feature(F.col("sd_bpm"), step=2),
+        Feature(F.col("density"), step=0.1),
+        Feature(above_usual("avg_bpm"), step=4),
+        Feature(above_usual("density"), step=0.25),
     ]
     score = fit_probability(described.where(earlier), features, "in_workout", penalty=0.001)
     return described.where(~earlier).select("user_id", "window_start", "avg_bpm", "in_workout", score.alias("score"))

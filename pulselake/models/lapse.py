@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import DAY, MICROS, micros_between
-from pulselake.models.logistic import fit_probability
+from pulselake.models.logistic import Feature, fit_probability
 from pulselake.storage.scratch import materialize
 
 RECENT_DAYS = 28
@@ -34,6 +34,10 @@ def predict_lapse(sessions: DataFrame, cut: dt.datetime) -> DataFrame:
         )
         .where(F.col("recent_sessions") > 0)
     )
-    features = [F.log("recent_sessions"), F.log1p("last_week_sessions"), F.col("idle_days")]
+    features = [
+        Feature(F.log("recent_sessions"), step=0.05),
+        Feature(F.log1p("last_week_sessions"), step=0.05),
+        Feature(F.col("idle_days"), step=0.5),
+    ]
     score = fit_probability(users.where("training"), features, "lapsed", penalty=0.02)
     return users.where(~F.col("training")).select("user_id", "recent_sessions", "lapsed", score.alias("score"))

@@ -1,6 +1,7 @@
 """Logistic regression whose result is a plain column expression."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -11,14 +12,22 @@ from pulselake.operators.copies import COPIES, collapse
 from pulselake.storage.scratch import staged
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], label: str, penalty: float) -> Column:
-    """Learn the probability of the boolean `label`, as an expression over the same never-null `features`.
+class Feature(NamedTuple):
+    """A never-null input of a model, and the step below which its differences do not matter for learning."""
 
-    Equal examples are merged into one weighted row before the iterations begin, so with rounded
-    features their cost no longer grows with the data. Examples that lack one of the outcomes, or no
+    value: Column
+    step: float
+
+
+def fit_probability(examples: DataFrame, features: Sequence[Feature], label: str, penalty: float) -> Column:
+    """Learn the probability of the boolean `label`, as an expression over the same `features`.
+
+    Examples that are equal after rounding are merged into one weighted row before the iterations begin,
+    so that their cost no longer grows with the data. Examples that lack one of the outcomes, or no
     examples at all, give the smoothed base rate.
     """
-    described = examples.select(F.array(*features).cast("array<double>").alias("features"), label)
+    rounded = F.array(*(F.rint(feature.value / feature.step) * feature.step for feature in features))
+    described = examples.select(rounded.alias("features"), label)
     with staged(collapse(described)) as weighted:
         counts = dict(collapse(weighted, label).collect())
         if len(counts) < 2:
@@ -26,5 +35,5 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: str,
         vectors = weighted.withColumns({"features": array_to_vector("features"), label: F.col(label).cast("double")})
         learner = LogisticRegression(labelCol=label, weightCol=COPIES, regParam=penalty, maxIter=50, tol=1e-4)
         model = learner.fit(vectors)
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
+    terms = (float(weight) * feature.value for weight, feature in zip(model.coefficients.toArray(), features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -32,15 +32,26 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the `rows` whose key is not `wanted` if that takes no shuffle, and otherwise keep them all.
+def _filtered_by_broadcast(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return None
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi").select(*rows.columns)
+
+
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is `wanted`, which is counted first and should therefore be stored.
 
-    This lets a small batch pick its rows out of a long history while that is scanned. `wanted` is
-    counted first, so it should be stored.
+    Adaptive execution would choose a broadcast only after it has begun to shuffle `rows`. Deciding
+    beforehand lets a small batch pick its rows out of a long history while that is scanned.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return lookup(rows, F.broadcast(wanted.select(*keys)), keys, "left_semi", nulls_match=True)
+    filtered = _filtered_by_broadcast(rows, wanted, keys)
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi") if filtered is None else filtered
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `matching` where surplus rows do no harm: if dropping them would take a shuffle, all stay."""
+    filtered = _filtered_by_broadcast(rows, wanted, keys)
+    return rows if filtered is None else filtered
 
 
 def match_sides(

@@ -1,5 +1,6 @@
-"""Every table, report and job as a function of `(spark, folder)`, where the folder holds a snapshot.
+"""Every table, report and job as a function of `(spark, source)`.
 
-These are for working on exported data: investigating, backfilling, or rehearsing a job before it meets
-a real lakehouse. Whatever they store goes to a scratch lakehouse that ends with the application.
+The source is a folder of exported raw feeds, or the Bronze tables of a lakehouse. It is only read:
+whatever a query stores goes to a scratch lakehouse that ends with the application. So these serve for
+reporting and investigating, and for rehearsing a job before it meets real tables.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators.copies import expand
 from pulselake.plans import gold, gyms, profiles, readings, users, workouts
-from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.snapshot import Snapshot, Source
 
 # The day for which snapshot reports state ages, unless they are given another.
 REPORT_DATE = dt.date(2023, 1, 31)
@@ -16,8 +16,8 @@ REPORT_DATE = dt.date(2023, 1, 31)
 class Derived(Snapshot):
     """Lazy plans over a snapshot, so that a query computes only what it uses."""
 
-    def __init__(self, spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> None:
+        super().__init__(spark, source)
         self.as_of_date = as_of_date
 
     @cached_property

@@ -10,52 +10,53 @@ from pulselake.plans.calendar import date_lookup
 from pulselake.plans.exposure import trace_exposure
 from pulselake.plans.workouts import completed_workouts
 from pulselake.queries.derived import Derived
+from pulselake.sources.snapshot import Source
 from pulselake.storage.scratch import scratch_folder
 
 OUTBREAK_DATE = dt.date(2023, 1, 2)
 
 
-def gym_summary_sorted_export(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+def gym_summary_sorted_export(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Export the gym summary as files in one global order by date, gym, band and session."""
     destination = destination or f"{scratch_folder(spark, 'export')}/gym_summary"
-    return export_gym_summary(Derived(spark, folder).gym_summary, destination)
+    return export_gym_summary(Derived(spark, source).gym_summary, destination)
 
 
-def gym_visit_exercise_minutes(spark: SparkSession, folder: str) -> DataFrame:
+def gym_visit_exercise_minutes(spark: SparkSession, source: Source) -> DataFrame:
     """The minutes of each visit that were really spent exercising."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return gyms.exercise_per_visit(data.visits, data.users, data.sessions)
 
 
-def sessions_outside_gym(spark: SparkSession, folder: str) -> DataFrame:
+def sessions_outside_gym(spark: SparkSession, source: Source) -> DataFrame:
     """The sessions that began outside any visit, and so never reach the gym summary."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return gyms.sessions_outside_gym(data.sessions, data.users, data.gym_logs)
 
 
-def overlapping_gym_visits(spark: SparkSession, folder: str) -> DataFrame:
+def overlapping_gym_visits(spark: SparkSession, source: Source) -> DataFrame:
     """The visits that began while the same band was still checked in, which double-count sessions."""
-    return gyms.overlapping_visits(Derived(spark, folder).visits)
+    return gyms.overlapping_visits(Derived(spark, source).visits)
 
 
-def gym_weekly_usage(spark: SparkSession, folder: str) -> DataFrame:
+def gym_weekly_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Visits, visitors and length of stay per gym and calendar week."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return gyms.weekly_usage(data.visits, date_lookup(data.calendar))
 
 
-def gym_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+def gym_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Each gym's daily peak of simultaneous visits, and when it was reached."""
-    return gyms.peak_occupancy(Derived(spark, folder).visits)
+    return gyms.peak_occupancy(Derived(spark, source).visits)
 
 
-def top_exercisers_per_gym(spark: SparkSession, folder: str) -> DataFrame:
+def top_exercisers_per_gym(spark: SparkSession, source: Source) -> DataFrame:
     """Each gym's monthly top ten bands by minutes of exercise."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     # The leaderboard ignores repeated rows, so repeated workouts need not be written out.
     return gyms.top_exercisers(gold.gym_summary(data.gym_logs, data.users, completed_workouts(data.workouts)))
 
 
-def gym_exposure_tracing(spark: SparkSession, folder: str, from_date: dt.date = OUTBREAK_DATE) -> DataFrame:
+def gym_exposure_tracing(spark: SparkSession, source: Source, from_date: dt.date = OUTBREAK_DATE) -> DataFrame:
     """The bands that an infection could have reached from one day's visitors, and how soon."""
-    return trace_exposure(Derived(spark, folder).visits, from_date)
+    return trace_exposure(Derived(spark, source).visits, from_date)

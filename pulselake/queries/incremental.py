@@ -12,15 +12,15 @@ from pulselake.operators.joins import lookup
 from pulselake.plans.profiles import merge_outcomes, profile_changes
 from pulselake.queries.derived import REPORT_DATE
 from pulselake.queries.replay import PAUSE, waves
-from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.snapshot import Snapshot, Source
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import MESSAGES_BZ, SESSION_KEY, USER_PROFILE, USERS, WORKOUT_BPM_SUMMARY
 from pulselake.storage.scratch import materialize
 
 
-def users_merge_insert_only(spark: SparkSession, folder: str, pause: dt.datetime = PAUSE) -> DataFrame:
+def users_merge_insert_only(spark: SparkSession, source: Source, pause: dt.datetime = PAUSE) -> DataFrame:
     """The users table after later registrations were merged in, with the new users marked `inserted`."""
-    earlier, later = waves(Snapshot(spark, folder).registrations, [pause])
+    earlier, later = waves(Snapshot(spark, source).registrations, [pause])
     lakehouse = Lakehouse.scratch(spark)
     merge_new_users(lakehouse, earlier)
     known = materialize(lakehouse.read(USERS.name).select("user_id", F.lit(False).alias("inserted")))
@@ -29,9 +29,9 @@ def users_merge_insert_only(spark: SparkSession, folder: str, pause: dt.datetime
     return merged.fillna(True, ["inserted"])
 
 
-def user_profile_cdc_merge(spark: SparkSession, folder: str, pause: dt.datetime = PAUSE) -> DataFrame:
+def user_profile_cdc_merge(spark: SparkSession, source: Source, pause: dt.datetime = PAUSE) -> DataFrame:
     """The profiles after later changes were merged in, with what the merge did to each."""
-    earlier, later = waves(Snapshot(spark, folder).messages, [pause])
+    earlier, later = waves(Snapshot(spark, source).messages, [pause])
     lakehouse = Lakehouse.scratch(spark, shard_core_tables=True)
     merge_profile_changes(lakehouse, profile_changes(earlier))
     before = materialize(lakehouse.read(USER_PROFILE.name))
@@ -39,9 +39,9 @@ def user_profile_cdc_merge(spark: SparkSession, folder: str, pause: dt.datetime
     return merge_outcomes(before, lakehouse.read(USER_PROFILE.name))
 
 
-def multiplex_partition_reload(spark: SparkSession, folder: str, pause: dt.datetime = PAUSE) -> DataFrame:
+def multiplex_partition_reload(spark: SparkSession, source: Source, pause: dt.datetime = PAUSE) -> DataFrame:
     """The partitions of the Bronze message table after a later load and a retry of that load."""
-    earlier, later = waves(Snapshot(spark, folder).messages, [pause])
+    earlier, later = waves(Snapshot(spark, source).messages, [pause])
     lakehouse = Lakehouse.scratch(spark)
     for load in (earlier, later, later):
         add_messages(lakehouse, load)
@@ -58,10 +58,10 @@ def multiplex_partition_reload(spark: SparkSession, folder: str, pause: dt.datet
 
 
 def gold_summary_incremental_refresh(
-    spark: SparkSession, folder: str, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
+    spark: SparkSession, source: Source, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
 ) -> DataFrame:
     """The session summary after a refresh with later rows, beside each session's earlier count."""
-    snapshot, lakehouse = Snapshot(spark, folder), Lakehouse.scratch(spark, shard_core_tables=True)
+    snapshot, lakehouse = Snapshot(spark, source), Lakehouse.scratch(spark, shard_core_tables=True)
     earlier, later = zip(waves(snapshot.registrations, [pause]), waves(snapshot.messages, [pause]))
     refresh_summary(lakehouse, *earlier, as_of_date)
     previous = F.col("num_recordings").alias("previous_recordings")

@@ -15,15 +15,15 @@ from pulselake.queries.derived import REPORT_DATE
 from pulselake.queries.replay import PAUSE, landing_waves, restored_landing
 from pulselake.sources.archive import restore_files
 from pulselake.sources.landing import with_partition_columns
-from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.snapshot import Snapshot, Source
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.scratch import scratch_folder
 
 
-def lakehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
+def lakehouse_setup(spark: SparkSession, source: Source) -> DataFrame:
     """Set up a database, fill Bronze and set it up again; lists its objects, to show that nothing is lost."""
-    snapshot, lakehouse = Snapshot(spark, folder), Lakehouse.scratch(spark)
+    snapshot, lakehouse = Snapshot(spark, source), Lakehouse.scratch(spark)
     set_up(lakehouse)
     lakehouse.store(schemas.REGISTERED_USERS_BZ, snapshot.registrations)
     lakehouse.store(schemas.GYM_LOGINS_BZ, snapshot.gym_logins)
@@ -32,26 +32,26 @@ def lakehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(lakehouse)
 
 
-def bronze_ingest_job(spark: SparkSession, folder: str, pause: dt.datetime = PAUSE) -> DataFrame:
+def bronze_ingest_job(spark: SparkSession, source: Source, pause: dt.datetime = PAUSE) -> DataFrame:
     """Run the Bronze job on the files landed before `pause`, then on all; returns the last audit."""
     lakehouse = Lakehouse.scratch(spark)
-    audits = [run_bronze(lakehouse, landing) for landing in landing_waves(spark, folder, [pause])]
+    audits = [run_bronze(lakehouse, landing) for landing in landing_waves(spark, source, [pause])]
     return audits[-1]
 
 
-def silver_gold_job(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def silver_gold_job(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Build all Silver and Gold objects with the snapshot as Bronze; returns the audit."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, source)
     raw = RawFeeds(snapshot.registrations, snapshot.gym_logins, snapshot.messages, snapshot.calendar)
     return run_silver_gold(Lakehouse.scratch(spark), raw, as_of_date)
 
 
 def landing_to_gold_job(
-    spark: SparkSession, folder: str, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
+    spark: SparkSession, source: Source, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
 ) -> DataFrame:
     """Run the production job on two waves of files, the second interrupted after Bronze; returns Gold."""
     lakehouse = Lakehouse.scratch(spark)
-    deliveries = landing_waves(spark, folder, [pause])
+    deliveries = landing_waves(spark, source, [pause])
     run_landing_to_gold(lakehouse, next(deliveries), as_of_date)
 
     landing = next(deliveries)
@@ -63,23 +63,23 @@ def landing_to_gold_job(
 
 
 def incremental_users_gold_job(
-    spark: SparkSession, folder: str, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
+    spark: SparkSession, source: Source, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
 ) -> DataFrame:
     """Take two waves of files to Gold with users merged in by a stream; returns the gym summary."""
     lakehouse = Lakehouse.scratch(spark)
-    for landing in landing_waves(spark, folder, [pause]):
+    for landing in landing_waves(spark, source, [pause]):
         run_with_streamed_users(lakehouse, landing, as_of_date)
     return lakehouse.read(schemas.GYM_SUMMARY_VIEW)
 
 
-def lineage_balance_sheet(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def lineage_balance_sheet(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Take the landed files through every layer and report the volume at each."""
-    lakehouse, landing = Lakehouse.scratch(spark), restored_landing(spark, folder)
+    lakehouse, landing = Lakehouse.scratch(spark), restored_landing(spark, source)
     run_landing_to_gold(lakehouse, landing, as_of_date)
     return balance_sheet(lakehouse, landing)
 
 
-def lineage_diagnosis(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def lineage_diagnosis(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Tell how far the data has got after each stage of a run, from an empty database to Gold."""
     lakehouse, landing = Lakehouse.scratch(spark), scratch_folder(spark, "landing")
     findings = []
@@ -89,7 +89,7 @@ def lineage_diagnosis(spark: SparkSession, folder: str, as_of_date: dt.date = RE
 
     set_up(lakehouse)
     look("setup")
-    restore_files(Snapshot(spark, folder).landing_lines, landing)
+    restore_files(Snapshot(spark, source).landing_lines, landing)
     look("landed")
     run_bronze(lakehouse, landing)
     look("bronze")

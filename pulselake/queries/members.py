@@ -6,43 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.plans import engagement, profiles, users
 from pulselake.queries.derived import REPORT_DATE, Derived
+from pulselake.sources.snapshot import Source
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import PROFILE_HISTORY
 
 
-def user_info_changes(spark: SparkSession, folder: str) -> DataFrame:
+def user_info_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The whole log of profile changes, flattened, with each one's place in the message log."""
-    return profiles.profile_changes(Derived(spark, folder).messages, keep=["partition", "offset"])
+    return profiles.profile_changes(Derived(spark, source).messages, keep=["partition", "offset"])
 
 
-def user_bins_calendar_age(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def user_bins_calendar_age(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Age groups by birthdays reached, and whom the day-count rule puts elsewhere."""
-    return profiles.calendar_age_bins(Derived(spark, folder).profiles, as_of_date)
+    return profiles.calendar_age_bins(Derived(spark, source).profiles, as_of_date)
 
 
-def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+def user_profile_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of each user's demographics with its period of validity, as a stored table."""
-    history = profiles.profile_history(Derived(spark, folder).profile_changes)
+    history = profiles.profile_history(Derived(spark, source).profile_changes)
     return Lakehouse.scratch(spark).store(PROFILE_HISTORY, history)
 
 
-def session_demographics_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def session_demographics_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Each session with the age and demographics that its user had when it started."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return profiles.demographics_at_start(data.sessions, profiles.profile_history(data.profile_changes))
 
 
-def shared_band_groups(spark: SparkSession, folder: str) -> DataFrame:
+def shared_band_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The groups of accounts that shared or handed-down bands link, whose readings could be mixed up."""
-    return users.band_groups(Derived(spark, folder).typed_registrations)
+    return users.band_groups(Derived(spark, source).typed_registrations)
 
 
-def workout_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def workout_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's runs of consecutive days with a workout."""
-    return engagement.streaks(Derived(spark, folder).sessions)
+    return engagement.streaks(Derived(spark, source).sessions)
 
 
-def registration_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def registration_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each week's new users who work out in each following week."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return engagement.cohort_retention(data.typed_registrations, data.sessions)

@@ -14,6 +14,7 @@ from pulselake.plans.readings import session_readings
 from pulselake.plans.workouts import completed_workouts
 from pulselake.queries.derived import REPORT_DATE, Derived
 from pulselake.queries.tables import gym_summary_lakehouse
+from pulselake.sources.snapshot import Source
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
 
@@ -30,38 +31,38 @@ def _mac_tables(data: Derived) -> dict[schemas.TableSpec, DataFrame]:
 
 
 def masked_mac_tables(
-    spark: SparkSession, folder: str, reader_groups: Sequence[str] = (*UNMASKED_GROUPS, ANALYSTS)
+    spark: SparkSession, source: Source, reader_groups: Sequence[str] = (*UNMASKED_GROUPS, ANALYSTS)
 ) -> DataFrame:
     """The MAC addresses that each group of readers sees in the four tables that hold them."""
     lakehouse = Lakehouse.scratch(spark)
-    lakehouse.store_all(_mac_tables(Derived(spark, folder)))
+    lakehouse.store_all(_mac_tables(Derived(spark, source)))
     masks.apply_masks(lakehouse)
     return masks.visible_addresses(lakehouse, reader_groups)
 
 
-def masked_gym_summary(spark: SparkSession, folder: str, groups: Sequence[str] = (ANALYSTS,)) -> DataFrame:
+def masked_gym_summary(spark: SparkSession, source: Source, groups: Sequence[str] = (ANALYSTS,)) -> DataFrame:
     """The gym summary as a member of `groups` sees it: matched on full addresses, masked afterwards."""
-    lakehouse = gym_summary_lakehouse(Derived(spark, folder))
+    lakehouse = gym_summary_lakehouse(Derived(spark, source))
     masks.define_mask(lakehouse)
     return masks.read_as(lakehouse, schemas.GYM_SUMMARY_VIEW, groups)
 
 
-def pii_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+def pii_catalogue(spark: SparkSession, source: Source) -> DataFrame:
     """Tag the personal-data columns, then list them from the catalog with the values each holds."""
-    data, lakehouse = Derived(spark, folder), Lakehouse.scratch(spark)
+    data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark)
     lakehouse.store_all(_mac_tables(data) | {schemas.USER_PROFILE: data.profiles})
     tags.apply_tags(lakehouse)
     return tags.catalogue(lakehouse)
 
 
-def redact_profile(spark: SparkSession, folder: str) -> DataFrame:
+def redact_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The profiles at each clearance, without the columns tagged as more sensitive."""
-    return tags.at_every_clearance(Derived(spark, folder).profiles, PERSONAL_DATA[schemas.USER_PROFILE.name])
+    return tags.at_every_clearance(Derived(spark, source).profiles, PERSONAL_DATA[schemas.USER_PROFILE.name])
 
 
-def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
+def erase_deleted_users(spark: SparkSession, source: Source) -> DataFrame:
     """Store the Silver tables, erase the users who deleted their profile, and report the row counts."""
-    data, lakehouse = Derived(spark, folder), Lakehouse.scratch(spark)
+    data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark)
     users, readings, events, _ = lakehouse.store_all(
         {
             schemas.USERS: data.users,
@@ -75,6 +76,6 @@ def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
     return erase_users(lakehouse, deleted_users(data.profile_changes))
 
 
-def reidentification_risk(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def reidentification_risk(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """The demographic combinations in the session summary, and those that too few people share."""
-    return anonymity.reidentification_risk(Derived(spark, folder, as_of_date).summary)
+    return anonymity.reidentification_risk(Derived(spark, source, as_of_date).summary)

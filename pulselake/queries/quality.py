@@ -13,19 +13,19 @@ from pulselake.quality.expectations import CountCheck, check_counts, delivery_ch
 from pulselake.queries.derived import Derived
 from pulselake.queries.replay import restored_landing
 from pulselake.sources.messages import unwrap_relayed
-from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.snapshot import Snapshot, Source
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
 
 
-def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+def landing_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The files waiting in the landing folder, per feed and for the strays."""
-    return audit_landing(spark, restored_landing(spark, folder))
+    return audit_landing(spark, restored_landing(spark, source))
 
 
-def bronze_schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_schema_conformance(spark: SparkSession, source: Source) -> DataFrame:
     """The values that giving the raw text columns their declared types would lose."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, source)
     return stack(
         conformance.typing_losses(snapshot.registrations, schemas.DECLARED_REGISTRATIONS, "registered_users"),
         conformance.typing_losses(snapshot.gym_logins, schemas.DECLARED_GYM_LOGINS, "gym_logins"),
@@ -34,10 +34,10 @@ def bronze_schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_count_expectations(
-    spark: SparkSession, folder: str, checks: Sequence[CountCheck] = (), fail: bool = False
+    spark: SparkSession, source: Source, checks: Sequence[CountCheck] = (), fail: bool = False
 ) -> DataFrame:
     """Row counts per table and topic against `checks`, by default those of one delivered set."""
-    snapshot = Snapshot(spark, folder)
+    snapshot = Snapshot(spark, source)
     tables = {
         schemas.REGISTERED_USERS_BZ.name: snapshot.registrations,
         schemas.GYM_LOGINS_BZ.name: snapshot.gym_logins,
@@ -46,50 +46,50 @@ def bronze_count_expectations(
     return check_counts(tables.__getitem__, checks or delivery_checks(), fail=fail)
 
 
-def unwrap_relay_messages(spark: SparkSession, folder: str) -> DataFrame:
+def unwrap_relay_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The messages that phone gateways forwarded, taken out of their wrappers."""
-    return unwrap_relayed(Snapshot(spark, folder).relay_messages)
+    return unwrap_relayed(Snapshot(spark, source).relay_messages)
 
 
-def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """The faulty messages of every topic with their reasons, stored so that they can be repaired."""
-    faulty = message_log.faulty_messages(Snapshot(spark, folder).messages)
+    faulty = message_log.faulty_messages(Snapshot(spark, source).messages)
     return Lakehouse.scratch(spark).store(message_log.QUARANTINE, faulty)
 
 
-def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+def offset_gap_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Lost and redelivered messages per topic and log partition."""
-    return message_log.offset_gaps(Snapshot(spark, folder).messages)
+    return message_log.offset_gaps(Snapshot(spark, source).messages)
 
 
-def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     """How late events reach the log, per topic and week."""
-    return message_log.arrival_delays(Snapshot(spark, folder).messages)
+    return message_log.arrival_delays(Snapshot(spark, source).messages)
 
 
-def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_senders(spark: SparkSession, source: Source) -> DataFrame:
     """The devices and users that send about 1% of a topic or more."""
-    return heavy_senders(Snapshot(spark, folder).messages)
+    return heavy_senders(Snapshot(spark, source).messages)
 
 
-def unpaired_workout_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def unpaired_workout_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """The sessions whose starts and stops do not form exactly one proper pair."""
-    return unpaired_sessions(Derived(spark, folder).workouts)
+    return unpaired_sessions(Derived(spark, source).workouts)
 
 
-def join_match_report(spark: SparkSession, folder: str) -> DataFrame:
+def join_match_report(spark: SparkSession, source: Source) -> DataFrame:
     """How the inputs of the session summary match, which explains an empty or inflated one."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return readings.summary_links(data.counted_workout_bpm, pair_counts(data.workouts), data.user_bins)
 
 
-def bpm_reading_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def bpm_reading_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Per load date, where heart-rate messages drop out on the way to Gold."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return readings.reading_funnel(data.messages, data.users, data.session_extents, data.profiles)
 
 
-def device_vendor_quality(spark: SparkSession, folder: str) -> DataFrame:
+def device_vendor_quality(spark: SparkSession, source: Source) -> DataFrame:
     """Each band maker's share of unusable and implausible readings."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return readings.vendor_quality(data.messages, data.typed_registrations)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.sources.archive import restore_files
-from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.snapshot import Snapshot, Source
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import SUPPORT, TableSpec
 from pulselake.storage.scratch import scratch_folder
@@ -24,17 +24,17 @@ def waves(rows: DataFrame, pauses: Sequence[dt.datetime], arrival: str = "load_t
     return [rows.where(~earlier & later) for earlier, later in pairwise(arrived_by)]
 
 
-def landing_waves(spark: SparkSession, folder: str, pauses: Sequence[dt.datetime]) -> Iterator[str]:
+def landing_waves(spark: SparkSession, source: Source, pauses: Sequence[dt.datetime]) -> Iterator[str]:
     """Restore the snapshot's landed files into one new folder, and yield that folder after each wave."""
     landing = scratch_folder(spark, "landing")
-    for wave in waves(Snapshot(spark, folder).landing_lines, pauses, "landed_at"):
+    for wave in waves(Snapshot(spark, source).landing_lines, pauses, "landed_at"):
         restore_files(wave, landing)
         yield landing
 
 
-def restored_landing(spark: SparkSession, folder: str) -> str:
+def restored_landing(spark: SparkSession, source: Source) -> str:
     """A new folder with all the snapshot's landed files."""
-    return next(landing_waves(spark, folder, []))
+    return next(landing_waves(spark, source, []))
 
 
 def replay_stream(

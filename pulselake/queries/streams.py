@@ -12,12 +12,12 @@ from pulselake.operators.frames import stack
 from pulselake.queries.derived import Derived
 from pulselake.queries.replay import PAUSE, landing_waves, replay_stream
 from pulselake.sources.landing import file_name_of
-from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.snapshot import Snapshot, Source
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import USERS
 from pulselake.streaming.alerts import AlertsStream
 from pulselake.streaming.base import TableStream
-from pulselake.streaming.bronze import ingest_landed_files
+from pulselake.streaming.pipeline import run_streams
 from pulselake.streaming.readings import HeartRateStream, WearPeriodsStream, WindowsStream
 from pulselake.streaming.sessions import SessionRatesStream, SessionsStream
 from pulselake.streaming.users import ProfilesStream, UsersStream
@@ -25,19 +25,16 @@ from pulselake.streaming.users import ProfilesStream, UsersStream
 Pauses = Sequence[dt.datetime]
 
 
-def _message_lakehouse(spark: SparkSession) -> Lakehouse:
-    return Lakehouse.scratch(spark, shard_core_tables=True, max_files_per_trigger=None)
+def _replay_messages(stream: type[TableStream], spark: SparkSession, source: Source, pauses: Pauses) -> DataFrame:
+    lakehouse = Lakehouse.scratch(spark, shard_core_tables=True, max_files_per_trigger=None)
+    return replay_stream(stream, lakehouse, Snapshot(spark, source).messages, pauses)
 
 
-def _replay_messages(stream: type[TableStream], spark: SparkSession, folder: str, pauses: Pauses) -> DataFrame:
-    return replay_stream(stream, _message_lakehouse(spark), Snapshot(spark, folder).messages, pauses)
-
-
-def stream_bronze_ingest(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """Stream the landed files into Bronze; returns each file's stored rows and how many are complete."""
     lakehouse = Lakehouse.scratch(spark)
-    for landing in landing_waves(spark, folder, pauses):
-        ingest_landed_files(lakehouse, landing)
+    for landing in landing_waves(spark, source, pauses):
+        run_streams(lakehouse, landing)
     per_file = [
         lakehouse.read(table)
         .groupBy(F.lit(table).alias("table_name"), "source_file")
@@ -48,43 +45,43 @@ def stream_bronze_ingest(spark: SparkSession, folder: str, pauses: Pauses = (PAU
     return stack(*per_file).select("table_name", file_name, "row_count", "complete_rows")
 
 
-def stream_users_merge(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_users_merge(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """The users table as the registration stream builds it: each user as first seen."""
-    return replay_stream(UsersStream, Lakehouse.scratch(spark), Snapshot(spark, folder).registrations, pauses)
+    return replay_stream(UsersStream, Lakehouse.scratch(spark), Snapshot(spark, source).registrations, pauses)
 
 
-def stream_user_profile_cdc(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_user_profile_cdc(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """The profile table as the stream of changes leaves it."""
-    return _replay_messages(ProfilesStream, spark, folder, pauses)
+    return _replay_messages(ProfilesStream, spark, source, pauses)
 
 
-def stream_heart_rate_dedup(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_heart_rate_dedup(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """The heart-rate table with one reading per device and second, despite redeliveries."""
-    return _replay_messages(HeartRateStream, spark, folder, pauses)
+    return _replay_messages(HeartRateStream, spark, source, pauses)
 
 
-def stream_completed_workouts(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_completed_workouts(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """The sessions of up to 24 hours, each stored when the later of its two events arrived."""
-    return _replay_messages(SessionsStream, spark, folder, pauses)
+    return _replay_messages(SessionsStream, spark, source, pauses)
 
 
-def stream_workout_bpm(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_workout_bpm(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """Heart-rate statistics of each streamed session, with the snapshot's users as a fixed lookup."""
-    data, lakehouse = Derived(spark, folder), _message_lakehouse(spark)
+    data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark, max_files_per_trigger=None)
     lakehouse.store(USERS, data.users)
     return replay_stream(SessionRatesStream, lakehouse, data.messages, pauses)
 
 
-def stream_bpm_windows(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_bpm_windows(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """Five-minute heart-rate statistics per device, late readings included."""
-    return _replay_messages(WindowsStream, spark, folder, pauses)
+    return _replay_messages(WindowsStream, spark, source, pauses)
 
 
-def stream_wear_periods(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_wear_periods(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """The periods in which each band measured without a gap of more than ten minutes."""
-    return _replay_messages(WearPeriodsStream, spark, folder, pauses)
+    return _replay_messages(WearPeriodsStream, spark, source, pauses)
 
 
-def stream_implausible_bpm_alerts(spark: SparkSession, folder: str, pauses: Pauses = (PAUSE,)) -> DataFrame:
+def stream_implausible_bpm_alerts(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """Each band's runs of three or more implausible readings."""
-    return _replay_messages(AlertsStream, spark, folder, pauses)
+    return _replay_messages(AlertsStream, spark, source, pauses)

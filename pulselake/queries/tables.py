@@ -6,88 +6,89 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.jobs.bronze import load_feed
 from pulselake.jobs.setup import define_gym_summary
-from pulselake.jobs.silver_gold import workout_tables
+from pulselake.jobs.silver_gold import rebuild_heart_rate, workout_tables
 from pulselake.plans.calendar import date_lookup
 from pulselake.plans.readings import session_readings
 from pulselake.queries.derived import REPORT_DATE, Derived
 from pulselake.queries.replay import restored_landing
 from pulselake.sources.landing import file_name_of
+from pulselake.sources.snapshot import Source
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
 
 
-def _ingest(spark: SparkSession, folder: str, table: schemas.TableSpec) -> DataFrame:
-    stored = load_feed(Lakehouse.scratch(spark), restored_landing(spark, folder), table)
+def _ingest(spark: SparkSession, source: Source, table: schemas.TableSpec) -> DataFrame:
+    stored = load_feed(Lakehouse.scratch(spark), restored_landing(spark, source), table)
     return stored.withColumn("file_name", file_name_of("source_file")).drop(*schemas.LINEAGE)
 
 
-def ingest_registrations_csv(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_registrations_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Load the landed registration files into Bronze: one row per data line, with its file's name."""
-    return _ingest(spark, folder, schemas.REGISTERED_USERS_BZ)
+    return _ingest(spark, source, schemas.REGISTERED_USERS_BZ)
 
 
-def ingest_gym_logins_csv(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_gym_logins_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Load the landed check-in files into Bronze: one row per data line, with its file's name."""
-    return _ingest(spark, folder, schemas.GYM_LOGINS_BZ)
+    return _ingest(spark, source, schemas.GYM_LOGINS_BZ)
 
 
-def ingest_multiplex_json(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_multiplex_json(spark: SparkSession, source: Source) -> DataFrame:
     """Load the landed message files of all topics into Bronze, partitioned by topic and week."""
-    return _ingest(spark, folder, schemas.MESSAGES_BZ)
+    return _ingest(spark, source, schemas.MESSAGES_BZ)
 
 
-def silver_users(spark: SparkSession, folder: str) -> DataFrame:
+def silver_users(spark: SparkSession, source: Source) -> DataFrame:
     """One row per user: their newest registration, typed."""
-    return Lakehouse.scratch(spark).store(schemas.USERS, Derived(spark, folder).users)
+    return Lakehouse.scratch(spark).store(schemas.USERS, Derived(spark, source).users)
 
 
-def silver_gym_logs(spark: SparkSession, folder: str) -> DataFrame:
+def silver_gym_logs(spark: SparkSession, source: Source) -> DataFrame:
     """Every gym check-in with real times and its length in minutes."""
-    return Lakehouse.scratch(spark).store(schemas.GYM_LOGS, Derived(spark, folder).gym_logs)
+    return Lakehouse.scratch(spark).store(schemas.GYM_LOGS, Derived(spark, source).gym_logs)
 
 
-def silver_user_profile(spark: SparkSession, folder: str) -> DataFrame:
+def silver_user_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The current profile of every user who has not deleted it."""
-    return Lakehouse.scratch(spark).store(schemas.USER_PROFILE, Derived(spark, folder).profiles)
+    return Lakehouse.scratch(spark).store(schemas.USER_PROFILE, Derived(spark, source).profiles)
 
 
-def silver_user_bins(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def silver_user_bins(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """The age group, gender and place of every user with a profile."""
-    return Lakehouse.scratch(spark).store(schemas.USER_BINS, Derived(spark, folder, as_of_date).user_bins)
+    return Lakehouse.scratch(spark).store(schemas.USER_BINS, Derived(spark, source, as_of_date).user_bins)
 
 
-def silver_workouts(spark: SparkSession, folder: str) -> DataFrame:
+def silver_workouts(spark: SparkSession, source: Source) -> DataFrame:
     """The typed workout events; unreadable messages are kept aside as rejects."""
-    events, _rejects = Lakehouse.scratch(spark).store_all(workout_tables(Derived(spark, folder).messages))
+    events, _rejects = Lakehouse.scratch(spark).store_all(workout_tables(Derived(spark, source).messages))
     return events
 
 
-def silver_completed_workouts(spark: SparkSession, folder: str) -> DataFrame:
+def silver_completed_workouts(spark: SparkSession, source: Source) -> DataFrame:
     """Each workout start with each stop of the same session key."""
-    completed = Derived(spark, folder).completed_workouts
+    completed = Derived(spark, source).completed_workouts
     return Lakehouse.scratch(spark).store(schemas.COMPLETED_WORKOUTS, completed)
 
 
-def silver_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+def silver_heart_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading with a positive rate, flagged by whether that rate is plausible."""
-    return Lakehouse.scratch(spark).store(schemas.HEART_RATE, Derived(spark, folder).heart_rate)
+    return rebuild_heart_rate(Lakehouse.scratch(spark), Derived(spark, source).messages)
 
 
-def silver_workout_bpm(spark: SparkSession, folder: str) -> DataFrame:
+def silver_workout_bpm(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading with every completed workout of its band's users that was running at the time."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     matched = session_readings(data.heart_rate, data.users, data.completed_workouts)
     return Lakehouse.scratch(spark).store(schemas.WORKOUT_BPM, matched)
 
 
-def silver_date_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def silver_date_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered calendar, typed column by column."""
-    return Lakehouse.scratch(spark).store(schemas.DATE_LOOKUP, date_lookup(Derived(spark, folder).calendar))
+    return Lakehouse.scratch(spark).store(schemas.DATE_LOOKUP, date_lookup(Derived(spark, source).calendar))
 
 
-def gold_workout_bpm_summary(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def gold_workout_bpm_summary(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Lowest, mean and highest heart rate of each session, with the user's demographics."""
-    summary = Derived(spark, folder, as_of_date).summary
+    summary = Derived(spark, source, as_of_date).summary
     return Lakehouse.scratch(spark).store(schemas.WORKOUT_BPM_SUMMARY, summary)
 
 
@@ -105,6 +106,6 @@ def gym_summary_lakehouse(data: Derived) -> Lakehouse:
     return lakehouse
 
 
-def gold_gym_summary(spark: SparkSession, folder: str) -> DataFrame:
+def gold_gym_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Minutes in the gym and minutes exercising, for every session started during a visit."""
-    return gym_summary_lakehouse(Derived(spark, folder)).read(schemas.GYM_SUMMARY_VIEW)
+    return gym_summary_lakehouse(Derived(spark, source)).read(schemas.GYM_SUMMARY_VIEW)

@@ -7,71 +7,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.plans import estimates, fitness, gold, readings
 from pulselake.plans.workouts import latest_events
 from pulselake.queries.derived import REPORT_DATE, Derived
+from pulselake.sources.snapshot import Source
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import DEVICE_SKETCHES, SESSION_KEY
 
 
-def latest_workout_event(spark: SparkSession, folder: str) -> DataFrame:
+def latest_workout_event(spark: SparkSession, source: Source) -> DataFrame:
     """The newest event of each user and kind of workout, ties included."""
-    return latest_events(Derived(spark, folder).workouts)
+    return latest_events(Derived(spark, source).workouts)
 
 
-def completed_workouts_paired(spark: SparkSession, folder: str) -> DataFrame:
+def completed_workouts_paired(spark: SparkSession, source: Source) -> DataFrame:
     """Each workout start with the nearest stop after it, so that no session is reversed or multiplied."""
-    return Derived(spark, folder).sessions
+    return Derived(spark, source).sessions
 
 
-def user_bpm_readings(spark: SparkSession, folder: str) -> DataFrame:
+def user_bpm_readings(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's distinct plausible readings."""
-    return Derived(spark, folder).user_readings
+    return Derived(spark, source).user_readings
 
 
-def bpm_device_owner(spark: SparkSession, folder: str) -> DataFrame:
+def bpm_device_owner(spark: SparkSession, source: Source) -> DataFrame:
     """Each device's readings summed up by whoever owned the band when they were taken."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return readings.readings_by_owner(data.heart_rate, data.typed_registrations)
 
 
-def session_bpm_stats(spark: SparkSession, folder: str) -> DataFrame:
+def session_bpm_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Heart-rate statistics per session of every user, with or without a profile."""
-    return readings.bpm_stats(Derived(spark, folder).counted_workout_bpm, SESSION_KEY)
+    return readings.bpm_stats(Derived(spark, source).counted_workout_bpm, SESSION_KEY)
 
 
-def workout_bpm_summary_dedup(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def workout_bpm_summary_dedup(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """The session summary with each reading counted once, whatever was delivered twice."""
-    return Derived(spark, folder, as_of_date).deduplicated_summary
+    return Derived(spark, source, as_of_date).deduplicated_summary
 
 
-def demographic_bpm_cube(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def demographic_bpm_cube(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Workout heart rate for every combination of age group, gender and state, with subtotals."""
-    return gold.demographic_cube(Derived(spark, folder, as_of_date).deduplicated_summary)
+    return gold.demographic_cube(Derived(spark, source, as_of_date).deduplicated_summary)
 
 
-def session_heart_rate_zones(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def session_heart_rate_zones(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """The time that each session spent in each age-based heart-rate zone."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return fitness.time_in_zones(data.heart_rate, data.users, data.sessions, data.profiles, as_of_date)
 
 
-def heart_rate_recovery(spark: SparkSession, folder: str) -> DataFrame:
+def heart_rate_recovery(spark: SparkSession, source: Source) -> DataFrame:
     """How far the heart rate falls in the minutes after each session."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return fitness.recovery(data.heart_rate, data.users, data.sessions)
 
 
-def daily_resting_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+def daily_resting_heart_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's daily rate outside workouts, beside their own baseline of the week before."""
-    data = Derived(spark, folder)
+    data = Derived(spark, source)
     return fitness.resting_rates(data.user_readings, data.sessions)
 
 
-def approx_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_devices(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated daily and seven-day active bands, answered from one stored sketch per day."""
-    sketches = estimates.daily_device_sketches(Derived(spark, folder).heart_rate)
+    sketches = estimates.daily_device_sketches(Derived(spark, source).heart_rate)
     return estimates.active_devices(Lakehouse.scratch(spark).store(DEVICE_SKETCHES, sketches))
 
 
-def approx_bpm_percentiles(spark: SparkSession, folder: str, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+def approx_bpm_percentiles(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """Estimated normal ranges of workout heart rate per age group and gender."""
-    data = Derived(spark, folder, as_of_date)
+    data = Derived(spark, source, as_of_date)
     return estimates.bpm_ranges(data.heart_rate, data.users, data.workouts, data.user_bins)

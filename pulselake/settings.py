@@ -1,7 +1,9 @@
 """Where one deployment keeps its tables and how it lays them out."""
 
+import os
 import re
 from dataclasses import dataclass
+from typing import Any, Self
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,15 @@ class Settings:
         if self.shard_buckets < 1 or self.shard_days < 1:
             raise ValueError("shard_buckets and shard_days must be at least 1")
 
+    @classmethod
+    def from_environment(cls, **given: Any) -> Self:
+        """The `given` settings that are not None, completed from PULSELAKE_ROOT, _ENV, _CATALOG and _DATABASE."""
+        found = {name: os.environ.get(f"PULSELAKE_{name.upper()}") for name in ("root", "env", "catalog", "database")}
+        values = {name: value for name, value in [*found.items(), *given.items()] if value is not None}
+        if "root" not in values:
+            raise ValueError("no root folder was given, and PULSELAKE_ROOT is not set")
+        return cls(**values)
+
     @property
     def database_name(self) -> str:
         return self.database or f"wristband_{self.env}"

@@ -1,24 +1,45 @@
-"""A snapshot: the raw feeds exported as one Parquet table each."""
+"""A snapshot: the raw feeds as they stand, one table each."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators.frames import Columns, require_columns
 from pulselake.storage import schemas
+from pulselake.storage.lakehouse import Lakehouse
+
+Source = str | Mapping[str, DataFrame]
+"""A folder that holds `<table>.parquet` for each feed, or those tables by name."""
 
 _ARCHIVE_COLUMNS = {"file_name": "string", "line_no": "bigint", "line": "string", "landed_at": "timestamp"}
 
 
+def stored_feeds(lakehouse: Lakehouse) -> Source:
+    """The feeds that a lakehouse holds. Relayed messages and files not yet loaded are not among them."""
+    return {
+        "registered_users": lakehouse.read(schemas.REGISTERED_USERS_BZ.name),
+        "gym_logins": lakehouse.read(schemas.GYM_LOGINS_BZ.name),
+        "multiplex_messages": lakehouse.read(schemas.MESSAGES_BZ.name),
+        "date_lookup_raw": lakehouse.read(schemas.DATE_LOOKUP.name),
+    }
+
+
 class Snapshot:
-    """Reads `<folder>/<table>.parquet` on first use, and fails naming any column a table lacks."""
+    """Reads each table of a source on first use, and fails naming any column that it lacks."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self.folder = folder
+        self._source = source
 
     def _read(self, table: str, columns: Columns) -> DataFrame:
-        rows = require_columns(self.spark.read.parquet(f"{self.folder}/{table}.parquet"), list(columns), table)
+        if not isinstance(self._source, Mapping):
+            rows = self.spark.read.parquet(f"{self._source}/{table}.parquet")
+        elif table in self._source:
+            rows = self._source[table]
+        else:
+            raise LookupError(f"this query needs {table}, but its source has only {', '.join(self._source)}")
+        require_columns(rows, list(columns), table)
         return rows.selectExpr(*(f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in columns.items()))
 
     @cached_property

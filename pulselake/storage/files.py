@@ -42,8 +42,16 @@ class SharedPath:
         """Epoch seconds of the last change of each entry of this small folder, by name."""
         return {s.getPath().getName(): s.getModificationTime() / 1000 for s in self._fs.listStatus(self._path)}
 
+    def hidden_file_sizes(self) -> dict[str, int]:
+        """Bytes of each file in this folder that Spark passes over because its name begins with `.` or `_`."""
+        found = self._fs.globStatus(self._path.suffix("/[._]*")) or []
+        return {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+    def keep_at_exit(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ class Lakehouse:
         self.settings = replace(settings, root=str(SharedPath(spark, settings.root)))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, **settings) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, **settings: Any) -> Self:
         """A new, empty lakehouse in shared scratch space, whose files last as long as the application."""
         database = f"scratch_{uuid.uuid4().hex}"
         return cls(spark, Settings(scratch_folder(spark, "lakehouse"), database=database, **settings))

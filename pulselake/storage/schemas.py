@@ -69,6 +69,7 @@ USERS = TableSpec(
     "users",
     SILVER,
     {"user_id": "bigint", "device_id": "bigint", "mac_address": "string", "registration_timestamp": "timestamp"},
+    shard_by="user_id",
 )
 GYM_LOGS = TableSpec(
     "gym_logs",

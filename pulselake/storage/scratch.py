@@ -43,10 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed as soon as the block has succeeded."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    yield _written(rows, f"{folder}/rows")
-    SharedPath(rows.sparkSession, folder).remove()
+    """Like `materialize`, but the copy is removed as soon as the block has succeeded.
+
+    If the block fails, the copy may be all that is left of a table, so it is kept and the error says where.
+    """
+    folder = SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession, "staged"))
+    copy = _written(rows, f"{folder}/rows")
+    try:
+        yield copy
+    except Exception as error:
+        folder.keep_at_exit()
+        error.add_note(f"the staged rows are kept in {folder}/rows")
+        raise
+    folder.remove()
 
 
 class Generations:

@@ -17,6 +17,7 @@ SHARD = "shard"
 # Epoch seconds of 2010 and 2060. Times beyond them come from broken clocks and share the first or the
 # last shard, so that stray values cannot open a folder for every week of eight millennia.
 _SHARDED_ERA = (1_262_304_000, 2_840_140_800)
+_SMALL_FILE_BYTES = 4 * 2**20
 
 
 class LayoutError(RuntimeError):
@@ -136,6 +137,15 @@ class Table:
         for shard in emptied:
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({SHARD} = {shard}) {nothing}")
 
+    def compact(self, min_small_files: int = 8) -> None:
+        """Rewrite the shards that appends have left in many small files. An unsharded table is left alone."""
+        if not self.is_sharded:
+            return
+        files = self.spark.read.format("binaryFile").load(self.location).where(F.col("length") < _SMALL_FILE_BYTES)
+        shard = F.regexp_extract("path", rf"/{SHARD}=(\d+)/[^/]+$", 1).cast("int")
+        crowded = {number for number, count in files.groupBy(shard).count().collect() if count >= min_small_files}
+        self.replace_shards(self.read(crowded), crowded, emptied=())
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.spec.columns, f"rows for {self.name}")
         if SharedPath(self.spark, f"{self.location}/_spark_metadata").exists():

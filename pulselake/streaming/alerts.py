@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.bands import is_plausible
 from pulselake.functions.times import DAY, block_start
-from pulselake.operators.joins import lookup
+from pulselake.operators.joins import matching
 from pulselake.plans.readings import heart_rate, placed
 from pulselake.sources.messages import BPM
 from pulselake.storage.merges import apply_changes, changes_between
@@ -40,25 +40,24 @@ class AlertsStream(TableStream):
     """
 
     target = ALERTS
+    histories = (ALERT_READINGS,)
     topics = (BPM,)
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
         history, summaries = self.lakehouse.table(ALERT_READINGS), self.lakehouse.table(DAILY_RUNS)
-        arrived = journal.keep("arrived", _highest_per_second(placed(heart_rate(batch))))
+        arrived = journal.keep("arrived", placed(heart_rate(batch)).select(*READING))
         # A replay appends the batch again, which taking the highest rate per second makes harmless.
         history.append(arrived)
 
         device_day = ["device_id", "day"]
         day = block_start("time", DAY).alias("day")
-        known = history.read(history.shards_holding(arrived)).select("*", day)
-        redone = lookup(known, arrived.select("device_id", day).distinct(), device_day, "left_semi")
+        touched = journal.keep("touched", arrived.select("device_id", day).distinct())
+        known = history.read(history.shards_spanning(touched, "day", "day")).select("*", day)
+        redone = matching(known, touched, device_day)
         apply_changes(summaries, journal.keep("days", _daily_runs(redone)), device_day)
 
-        devices = arrived.select("device_id").distinct()
-        chained = _joined_runs(lookup(summaries.read(), devices, ["device_id"], "left_semi"), ["device_id"], "day")
-        changes = changes_between(
-            lookup(self.table.read(), devices, ["device_id"], "left_semi"), chained.where(_is_alert())
-        )
+        chained = _joined_runs(matching(summaries.read(), touched, ["device_id"]), ["device_id"], "day")
+        changes = changes_between(matching(self.table.read(), touched, ["device_id"]), chained.where(_is_alert()))
         apply_changes(self.table, journal.keep("changes", changes), ["device_id", "first_time"])
 
 

@@ -7,6 +7,7 @@ tables instead: a batch reads and rewrites only the shards it touches.
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pulselake.storage.schemas import MESSAGES_BZ, TableSpec
 from pulselake.storage.table import Table
 
 POLL_INTERVAL = "10 seconds"
+BATCHES_PER_COMPACTION = 100
 # Spark cannot prune columns through `foreachBatch`, so those that no stream needs are dropped before it.
 _UNREAD_COLUMNS = ("key", "partition", "timestamp", "date", "week_part", "source_file")
 
@@ -28,6 +30,16 @@ def triggered(writer: DataStreamWriter, continuous: bool, interval: str = POLL_I
     return writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have ended; if one fails, stop the others and raise."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 class Journal:
     """The results of one batch's steps, kept until Spark has committed the batch.
 
@@ -63,6 +75,8 @@ class TableStream(ABC):
     """Follows a Bronze table from its beginning and merges each batch into `self.table`."""
 
     target: ClassVar[TableSpec]
+    # Further tables to which every batch appends.
+    histories: ClassVar[tuple[TableSpec, ...]] = ()
     default_source: ClassVar[TableSpec] = MESSAGES_BZ
     # Only these topics are read, if any are named.
     topics: ClassVar[tuple[str, ...]] = ()
@@ -99,12 +113,19 @@ class TableStream(ABC):
         self._discard_committed()
         return self.table.read()
 
+    def compact(self) -> None:
+        """Merge the small files that batches have appended. The stream does this itself at intervals."""
+        for spec in (self.target, *self.histories):
+            self.lakehouse.table(spec).compact()
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._discard_committed()
         journal = Journal(self.lakehouse.spark, f"{self.checkpoint}/journal/{batch_id}")
         if self.needs_whole_loads and self.lakehouse.settings.max_files_per_trigger:
             batch = self._with_rest_of_last_load(batch)
         self.merge(batch, journal)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self.compact()
         self._finished = journal
 
     def _discard_committed(self) -> None:

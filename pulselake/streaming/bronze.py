@@ -26,14 +26,3 @@ def start_bronze_streams(lakehouse: Lakehouse, landing: str, continuous: bool =
         writer = writer.option("checkpointLocation", settings.folder("checkpoints", spec.name))
         streams.append(triggered(writer, continuous).toTable(name))
     return streams
-
-
-def ingest_landed_files(lakehouse: Lakehouse, landing: str, continuous: bool = False) -> None:
-    """Run the three streams side by side until all have ended; if one fails, stop the others and raise."""
-    streams = start_bronze_streams(lakehouse, landing, continuous)
-    try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            pass
-    finally:
-        for stream in streams:
-            stream.stop()

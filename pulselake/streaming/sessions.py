@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from pulselake.functions.times import DAY, shifted
-from pulselake.operators.frames import stack
-from pulselake.operators.joins import lookup
-from pulselake.plans.readings import bpm_stats, heart_rate, placed, session_readings
+from pulselake.functions.times import DAY, HOUR, block_start, shifted
+from pulselake.operators.concurrent import side_by_side
+from pulselake.operators.frames import fence, stack
+from pulselake.operators.intervals import interval_join
+from pulselake.operators.joins import lookup, matching, narrow_to
+from pulselake.plans.readings import bpm_stats, heart_rate, placed
+from pulselake.plans.users import with_device
 from pulselake.plans.workouts import sessions_within, starts_and_stops, workout_events
 from pulselake.sources.messages import BPM, WORKOUT
 from pulselake.storage.merges import apply_changes, insert_missing
@@ -36,15 +39,14 @@ class SessionsStream(TableStream):
     """Appends a session as soon as its start and a stop within 24 hours have arrived, in either order."""
 
     target = LIVE_SESSIONS
+    histories = (LIVE_SESSION_EVENTS,)
     topics = (WORKOUT,)
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
         history = self.lakehouse.table(LIVE_SESSION_EVENTS)
-        arrived = journal.keep("events", _timed_events(batch))
         # A replay appends the batch again; pairing looks only at distinct events.
-        history.append(arrived)
-        nearby = history.read(_shards_around(history, arrived))
-        related = lookup(nearby, arrived.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
+        arrived = _remembered(history, journal.keep("events", _timed_events(batch)))
+        related = matching(history.read(_shards_around(history, arrived)), arrived, SESSION_KEY)
         sessions = journal.keep("sessions", sessions_within(related, MAX_SESSION_SECONDS))
         insert_missing(self.table, sessions, list(SESSION))
 
@@ -57,22 +59,41 @@ class SessionRatesStream(TableStream):
     """
 
     target = SESSION_RATES
+    histories = (SESSION_RATE_EVENTS, SESSION_RATE_READINGS)
     topics = (BPM, WORKOUT)
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
         events, readings = self.lakehouse.table(SESSION_RATE_EVENTS), self.lakehouse.table(SESSION_RATE_READINGS)
-        users = self.lakehouse.table(USERS).read()
-        new_events = journal.keep("events", _timed_events(batch))
-        new_readings = journal.keep("readings", placed(heart_rate(batch)).select(*READING))
         # A replay appends the batch again; only distinct events and readings are used.
-        events.append(new_events)
-        readings.append(new_readings)
-
+        new_events, new_readings = side_by_side(
+            self.lakehouse.spark,
+            lambda: _remembered(events, journal.keep("events", _timed_events(batch))),
+            lambda: _remembered(readings, journal.keep("readings", placed(heart_rate(batch)).select(*READING))),
+        )
         shards = _shards_around(events, stack(new_events.select("time"), new_readings.select("time")))
-        nearby = journal.keep("sessions", sessions_within(events.read(shards), MAX_SESSION_SECONDS))
-        affected = stack(
-            lookup(nearby, new_events.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi"),
-            session_readings(new_readings, users, nearby).select(*SESSION),
-        ).distinct()
-        stats = bpm_stats(session_readings(readings.read(shards).distinct(), users, affected), list(SESSION))
+        users = self.lakehouse.table(USERS).read()
+        nearby = with_device(sessions_within(events.read(shards), MAX_SESSION_SECONDS), users)
+        affected = journal.keep("sessions", _affected(nearby, new_events, new_readings))
+
+        candidates = narrow_to(readings.read(shards), affected, ["device_id"])
+        stats = bpm_stats(interval_join(candidates, affected, ["device_id"]).distinct(), list(SESSION))
         apply_changes(self.table, journal.keep("stats", stats), list(SESSION))
+
+
+def _remembered(history: Table, rows: DataFrame) -> DataFrame:
+    history.append(rows)
+    return rows
+
+
+def _affected(sessions: DataFrame, new_events: DataFrame, new_readings: DataFrame) -> DataFrame:
+    """The sessions with a new event, or with a new reading in one of their hours.
+
+    Going by hours keeps the readings themselves out of the shuffle. Redoing a session too many is harmless.
+    """
+    sessions = fence(sessions)
+    hours = new_readings.select("device_id", block_start("time", HOUR).alias("time")).distinct()
+    from_full_hour = sessions.withColumn("since", block_start("start_time", HOUR))
+    return stack(
+        lookup(sessions, new_events.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi"),
+        interval_join(hours, from_full_hour, ["device_id"], start="since").select(*sessions.columns),
+    ).distinct()

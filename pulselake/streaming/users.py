@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pulselake.jobs.merges import merge_profile_changes
+from pulselake.jobs.merges import APPLIED_CHANGES, merge_profile_changes
 from pulselake.plans.profiles import latest_changes, profile_changes
 from pulselake.plans.users import first_loaded_users, typed_registrations
 from pulselake.sources.messages import USER_INFO
@@ -29,6 +29,7 @@ class ProfilesStream(TableStream):
     """Upserts and deletes profiles as their changes arrive, in whatever order."""
 
     target = USER_PROFILE
+    histories = (APPLIED_CHANGES,)
     topics = (USER_INFO,)
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
