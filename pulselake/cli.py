@@ -28,7 +28,7 @@ from pulselake.session import build_session
 from pulselake.settings import Settings
 from pulselake.sources.snapshot import stored_feeds
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.schemas import GYM_SUMMARY_VIEW, HEART_RATE, MESSAGES_BZ
+from pulselake.storage.schemas import GYM_SUMMARY_VIEW, HEART_RATE, MESSAGES_BZ, WORKOUT_REJECTS
 from pulselake.streaming.pipeline import STREAM_OF, run_streams
 
 
@@ -123,6 +123,9 @@ def _diagnose(args: Namespace) -> DataFrame:
 def _show(args: Namespace) -> DataFrame:
     """Print a table or view as a member of the given groups may see it."""
     lakehouse = _ready_lakehouse(args)
+    for spec in (WORKOUT_REJECTS, *(stream.target for stream in STREAM_OF.values())):
+        if spec.name == args.name:
+            lakehouse.table(spec)
     return redact(read_as(lakehouse, args.name, args.groups), stored_tags(lakehouse, args.name), args.clearance)
 
 

@@ -26,8 +26,9 @@ def audit_tables(lakehouse: Lakehouse, names: Iterable[str], **more_counts: Colu
     names = list(names)
     counts = {"row_count": F.count("*"), **more_counts}
     parts = [
-        lakehouse.read(name).agg(F.lit(name).alias("name"), *(c.alias(label) for label, c in counts.items()))
-        for name in filter(lakehouse.has, names)
+        stored.agg(F.lit(name).alias("name"), *(count.alias(label) for label, count in counts.items()))
+        for name in names
+        if (stored := lakehouse.read_if_present(name)) is not None
     ]
     found = {name: values for name, *values in stack(*parts).collect()} if parts else {}
     for name in names:

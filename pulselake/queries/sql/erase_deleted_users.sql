@@ -14,7 +14,8 @@ marked (table_name, erased) AS (
     SELECT 'gym_logs', mac_address IN (SELECT mac_address FROM leaving EXCEPT SELECT mac_address FROM staying)
     FROM silver_gym_logs
 )
-SELECT table_name, count(*) AS rows_before, count(*) FILTER (erased) AS rows_erased,
+SELECT table_name, count(marked.table_name) AS rows_before, count(*) FILTER (erased) AS rows_erased,
     rows_before - rows_erased AS rows_after
-FROM marked
+FROM unnest(['users', 'workouts', 'completed_workouts', 'workout_bpm', 'heart_rate', 'gym_logs']) AS silver (table_name)
+LEFT JOIN marked USING (table_name)
 GROUP BY table_name

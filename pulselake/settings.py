@@ -8,7 +8,7 @@ from typing import Any, Self
 
 @dataclass(frozen=True)
 class Settings:
-    """Settings of one lakehouse.
+    """Settings of one lakehouse. Those for shards apply when a table is created; it then keeps its layout.
 
     Attributes:
         root: Shared folder that holds the tables, stream checkpoints and job state.

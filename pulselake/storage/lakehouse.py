@@ -7,6 +7,7 @@ from dataclasses import replace
 from functools import partial
 from typing import Any, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.functions.text import sql_string
@@ -76,6 +77,17 @@ class Lakehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name)).drop(SHARD)
 
+    def read_if_present(self, name: str) -> DataFrame | None:
+        """Like `read`, but None for a missing table or view, and for a view over a missing table."""
+        if not self.has(name):
+            return None
+        try:
+            return self.read(name)
+        except AnalysisException as error:
+            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+                return None
+            raise
+
     def properties(self, name: str) -> dict[str, str]:
         """The properties stored with a table or view."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())

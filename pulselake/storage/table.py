@@ -20,8 +20,8 @@ _SHARDED_ERA = (1_262_304_000, 2_840_140_800)
 _SMALL_FILE_BYTES = 4 * 2**20
 
 
-class LayoutError(RuntimeError):
-    """A table's files are laid out for another way of writing than the one attempted."""
+class StreamOwnedError(RuntimeError):
+    """A batch job tried to write to a table that a streaming file sink fills."""
 
 
 class Table:
@@ -33,54 +33,62 @@ class Table:
         self.spec = spec
         self.name = f"{settings.namespace}.{spec.name}"
         self.location = settings.folder("tables", spec.name)
-        self.is_sharded = spec.shard_by is not None and (spec.layer == SUPPORT or settings.shard_core_tables)
-        self._by_time = self.is_sharded and spec.columns[spec.shard_by] == "timestamp"
+        self._by_time = spec.columns.get(spec.shard_by) == "timestamp"
+        self._shard_size = self._recorded_shard_size() if spec.shard_by else 0
+        self.is_sharded = self._shard_size > 0
         self._partitions: Columns = (
             {SHARD: "int"} if self.is_sharded else {name: spec.columns[name] for name in spec.partition_by}
         )
         data = {name: to for name, to in spec.columns.items() if name not in self._partitions}
         self._stored: Columns = data | self._partitions
 
+    def _recorded_shard_size(self) -> int:
+        """Days per shard, number of buckets or 0 for unsharded, as the settings said when the table was new.
+
+        Merging under later settings would look for keys in the wrong shard and duplicate them.
+        """
+        note = SharedPath(self.spark, self.settings.folder("layouts", self.spec.name))
+        if not note.exists():
+            size = self.settings.shard_days if self._by_time else self.settings.shard_buckets
+            note.write_text(str(size if self.spec.layer == SUPPORT or self.settings.shard_core_tables else 0))
+        return int(note.read_text())
+
+    def _is_stream_owned(self) -> bool:
+        return SharedPath(self.spark, f"{self.location}/_spark_metadata").exists()
+
     def create(self) -> None:
         """Declare the table unless it exists. Files already at its location are taken over, not lost."""
-        if self.spec.shard_by:
-            self._check_layout()
         if self.spark.catalog.tableExists(self.name):
             return
         folder = SharedPath(self.spark, self.location)
-        had_files = folder.exists()
-        folder.make_folder()
+        if not folder.exists():
+            folder.make_folder()
+            self._declare_at(self.location)
+        elif self._is_stream_owned():
+            # Declared directly over a stream's commit log, a table would lose its schema and partitions.
+            self._declare_at(f"{self.location}/_nothing")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(self.location)}")
+        else:
+            self._declare_at(self.location)
+            if self._partitions:
+                self.spark.catalog.recoverPartitions(self.name)
+
+    def _declare_at(self, location: str) -> None:
         layout = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._stored)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {sql_string(self.location)}"
+            f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {sql_string(location)}"
         )
-        if had_files and self._partitions:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _check_layout(self) -> None:
-        """Merging under changed settings would look for keys in the wrong shard and duplicate them."""
-        if not self.is_sharded:
-            wanted = "unsharded"
-        elif self._by_time:
-            wanted = f"{self.settings.shard_days} days per shard"
-        else:
-            wanted = f"{self.settings.shard_buckets} buckets"
-        note = SharedPath(self.spark, self.settings.folder("layouts", self.spec.name))
-        if not note.exists():
-            note.write_text(wanted)
-        elif note.read_text() != wanted:
-            raise LayoutError(f"{self.name} is stored as '{note.read_text()}', but the settings say '{wanted}'")
 
     def shard_of(self, value: Column | str) -> Column:
         """The shard in which a value of the shard column is stored; 0 if the table is unsharded."""
         if not self.is_sharded:
             return F.lit(0)
         if self._by_time:
-            length = self.settings.shard_days * DAY
+            length = self._shard_size * DAY
             first, last = (F.lit(edge // length) for edge in _SHARDED_ERA)
             return F.least(F.greatest(time_block(value, length), first), last).cast("int")
-        return F.pmod(F.xxhash64(value), F.lit(self.settings.shard_buckets)).cast("int")
+        return F.pmod(F.xxhash64(value), F.lit(self._shard_size)).cast("int")
 
     def shards_holding(self, rows: DataFrame) -> set[int]:
         """The shards that `rows` belong in. The buckets or the calendar bound their number."""
@@ -148,8 +156,8 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.spec.columns, f"rows for {self.name}")
-        if SharedPath(self.spark, f"{self.location}/_spark_metadata").exists():
-            raise LayoutError(f"{self.name} belongs to a stream, whose commit log would hide other writes")
+        if self._is_stream_owned():
+            raise StreamOwnedError(f"{self.name} belongs to a stream, whose commit log would hide other writes")
         if self.is_sharded:
             # Rebalancing merges small shards' rows into few files and splits a large shard over tasks.
             rows = rows.withColumn(SHARD, self.shard_of(self.spec.shard_by)).hint("rebalance", SHARD)

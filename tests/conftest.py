@@ -4,27 +4,29 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from pulselake.session import build_session
 from pulselake.storage.lakehouse import Lakehouse
+from tests.awkward import write_awkward_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC, because no result may depend on the session's time zone."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
@@ -32,11 +34,38 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def snapshot() -> str:
+def realistic() -> str:
     """The folder of a snapshot with about 50,000 messages."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a small snapshot full of ties, hot keys, nulls and corrupted text."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_snapshot(folder, seed=5)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(awkward: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a snapshot whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
+@pytest.fixture(params=["realistic", "awkward", "empty"])
+def snapshot(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse.scratch(spark)
+
+
+@pytest.fixture
+def landing(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return tmp_path_factory.mktemp("landing")

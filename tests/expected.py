@@ -59,8 +59,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
-def assert_as_stated(result: DataFrame, name: str, folder: str) -> None:
+def assert_as_stated(result: pa.Table, name: str, folder: str) -> None:
     """The result has the column names, types and rows of the DuckDB statement `name`."""
-    found, expected = without_zones(result.toArrow()), without_zones(stated(name, folder))
+    found, expected = without_zones(result), without_zones(stated(name, folder))
     assert found.schema == expected.schema, f"found\n{found.schema}\nexpected\n{expected.schema}"
     assert_rows(found, rows_of(expected))
