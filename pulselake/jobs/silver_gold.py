@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pulselake.jobs.setup import define_gym_summary, ensure_set_up
-from pulselake.operators.copies import expand
+from pulselake.operators.copies import collapse, expand
 from pulselake.plans import calendar, gold, gyms, profiles, readings, users, workouts
 from pulselake.quality.audits import audit_tables
 from pulselake.sources.landing import CALENDAR, read_feed
@@ -83,8 +83,8 @@ def rebuild_silver(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, *,
             schemas.COMPLETED_WORKOUTS: expand(workouts.completed_workouts(stored(schemas.WORKOUTS))),
         }
     )
-    in_sessions = readings.session_readings(
-        readings.heart_rate(raw.messages), stored(schemas.USERS), stored(schemas.COMPLETED_WORKOUTS)
+    in_sessions = readings.workout_bpm(
+        readings.heart_rate(raw.messages), stored(schemas.USERS), collapse(stored(schemas.COMPLETED_WORKOUTS))
     )
     lakehouse.store(schemas.WORKOUT_BPM, in_sessions)
 

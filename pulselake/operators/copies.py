@@ -1,16 +1,22 @@
 """Repeated rows carried as one row with a count.
 
 Redeliveries can make one row a large share of a table, and joins multiply the copies of both sides.
+Copies also compress to almost nothing, so adaptive execution overlooks the partition that they flood.
 A *counted* frame has a `copies` column instead. Operators that use `copies_of` accept both forms.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.operators.frames import shuffle_width
 
 COPIES = "copies"
+
 _COPIES_PER_CHUNK = 50_000
+_CHUNKS = f"explode(sequence(1, {COPIES}, {_COPIES_PER_CHUNK})) AS _first"
+_COPIES_OF_CHUNK = f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK - 1}, {COPIES})))"
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -28,9 +34,18 @@ def expand(counted: DataFrame, number_as: str | None = None) -> DataFrame:
 
     Large counts are cut into chunks and dealt out, so that no task has to produce them all.
     """
-    columns = counted.drop(COPIES).columns
-    chunks = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), COPIES, F.lit(_COPIES_PER_CHUNK))))
-    dealt = chunks.repartition(shuffle_width(counted), *columns, "_first")
-    last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), COPIES)
-    numbers = F.explode(F.sequence("_first", last)).alias(number_as or "_copy")
-    return dealt.select(*columns, numbers).drop("_copy")
+    chunks = counted.selectExpr("*", _CHUNKS)
+    dealt = chunks.repartition(shuffle_width(counted.sparkSession), *chunks.columns)
+    return dealt.selectExpr("*", f"{_COPIES_OF_CHUNK} AS {number_as or '_copy'}").drop(COPIES, "_first", "_copy")
+
+
+def collapse_sql(table: str) -> str:
+    """`collapse` as a subquery, for stored views."""
+    return f"(SELECT *, count(*) AS {COPIES} FROM {table} GROUP BY ALL)"
+
+
+def expand_sql(counted: str, columns: Sequence[str], partitions: int) -> str:
+    """`expand` of the query `counted` as SQL, for stored views."""
+    listed = ", ".join(columns)
+    dealt = f"SELECT /*+ REPARTITION({partitions}, {listed}, _first) */ *, {_CHUNKS} FROM ({counted})"
+    return f"SELECT {listed} FROM ({dealt}) LATERAL VIEW {_COPIES_OF_CHUNK} AS _copy"

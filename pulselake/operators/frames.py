@@ -38,12 +38,12 @@ def require_columns(rows: DataFrame, expected: Columns | Iterable[str], what: st
 def conform(rows: DataFrame, declared: Columns, what: str) -> DataFrame:
     """Select the declared columns with their declared types; a value that does not fit becomes null."""
     found = dict(require_columns(rows, list(declared), what).dtypes)
-    return rows.select(
-        *(
-            (from_text(F.col(name), to) if found[name] == "string" else F.col(name).try_cast(to)).alias(name)
-            for name, to in declared.items()
-        )
-    )
+    converted = {
+        name: from_text(F.col(name), to) if found[name] == "string" else F.col(name).try_cast(to)
+        for name, to in declared.items()
+        if found[name] != to
+    }
+    return rows.withColumns(converted).select(*declared)
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -58,13 +58,13 @@ def fence(rows: DataFrame) -> DataFrame:
     one plan share a shuffle only while the plans below it are identical, so once each has pushed its
     own filters down, each computes the input again.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def unpack(rows: DataFrame, struct: Column, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The `keep` columns and the fields of a costly `struct`, fenced so that it is evaluated once per row."""
     computed = rows.select(*keep, struct.alias("_struct"))
-    return computed.select("*", F.inline(F.array("_struct"))).drop("_struct")
+    return computed.selectExpr("*", "inline(array(_struct))").drop("_struct")
 
 
 def checksum(rows: DataFrame) -> str:
@@ -75,9 +75,8 @@ def checksum(rows: DataFrame) -> str:
     return f"{count} {total}"
 
 
-def shuffle_width(rows: DataFrame) -> int:
+def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions for a shuffle whose output is much larger than its input."""
-    spark = rows.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 

@@ -23,7 +23,8 @@ def lookup(
     Adaptive execution broadcasts a side whose measured size is small and otherwise splits oversized
     partitions, but it splits only a join that sits directly on two shuffles of its own. A plain join
     with a side that was just grouped by the key reuses that grouping and cannot be split. Null-safe
-    equality partitions by other expressions than the bare key, so this join always can.
+    equality partitions by other expressions than the bare key, so this join can. Two lookups in a row
+    on the same keys would share a shuffle again: join their tables first and look up once.
     """
     if not nulls_match:
         table = table.where(all_present(*keys))
@@ -89,7 +90,7 @@ def match_sides(
         .withColumn("tile_row", tiles_along("height", left))
         .withColumn("tile_column", tiles_along("width", ~left))
         # A stated partition count keeps the small-looking tiles from being coalesced into one task.
-        .repartition(shuffle_width(rows), *tile)
+        .repartition(shuffle_width(rows.sparkSession), *tile)
     )
     lefts = placed.where(left).select(*tile, F.col("row").alias("left"))
     rights = placed.where(~left).select(*tile, F.col("row").alias("right"))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.nulls import all_present
 from pulselake.functions.times import utc_date
-from pulselake.operators.joins import lookup
 from pulselake.operators.quantiles import percentile_of_ranked, ranked_values
-from pulselake.plans.readings import placed, session_readings
+from pulselake.plans.readings import counted_session_readings, placed
 from pulselake.plans.workouts import weighed_stretches
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -50,8 +49,8 @@ def bpm_ranges(readings: DataFrame, users: DataFrame, events: DataFrame, user_bi
     sessions before these meet the readings, which spares those a join.
     """
     keys = ["age_group", "gender"]
-    grouped = lookup(weighed_stretches(events), user_bins.select("user_id", *keys), ["user_id"])
-    ranked = ranked_values(session_readings(readings, users, grouped), keys, "heartrate", block_width=1)
+    rates = counted_session_readings(readings, users.join(user_bins, "user_id"), weighed_stretches(events), *keys)
+    ranked = ranked_values(rates, keys, "heartrate", block_width=1)
     return ranked.groupBy(*keys).agg(
         F.max("group_size").alias("readings"),
         *(percentile_of_ranked("heartrate", percent).alias(name) for name, percent in BPM_PERCENTILES.items()),

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators.copies import COPIES, collapse
+from pulselake.functions.times import DAY
+from pulselake.operators.copies import COPIES, collapse, collapse_sql, expand_sql
 from pulselake.operators.intervals import HOURLY
 from pulselake.operators.joins import lookup
-from pulselake.plans.readings import bpm_stats, session_readings
+from pulselake.plans.readings import bpm_stats, counted_session_readings, session_readings
 from pulselake.plans.workouts import weighed_stretches
-from pulselake.storage.schemas import READING, SESSION_KEY, WORKOUT_BPM_SUMMARY
+from pulselake.storage.schemas import GYM_SUMMARY_COLUMNS, READING, SESSION_KEY, WORKOUT_BPM_SUMMARY
 
 GYM_SUMMARY_ORDER = (
     "date",
@@ -43,7 +44,7 @@ def workout_bpm_summary(workout_bpm: DataFrame, completed: DataFrame, user_bins:
 
 def summary_from_events(readings: DataFrame, users: DataFrame, events: DataFrame, user_bins: DataFrame) -> DataFrame:
     """The rows of `workout_bpm_summary` where its Silver inputs are not stored, and need not be made."""
-    weighed = session_readings(readings, users, weighed_stretches(events))
+    weighed = counted_session_readings(readings, users, weighed_stretches(events))
     return _with_demographics(_once_per_pair(bpm_stats(weighed, [*SESSION_KEY, "pairs"])), user_bins)
 
 
@@ -55,16 +56,15 @@ def deduplicated_summary(
     return _with_demographics(bpm_stats(once, SESSION_KEY), user_bins)
 
 
-def gym_summary_sql(digits: int = 0) -> str:
-    """The gym summary over the placeholders `{gym_logs}`, `{users}` and `{completed_workouts}`.
+def _counted_gym_summary_sql(digits: int) -> str:
+    """The gym summary over `{users}` and the counted `{visits}` and `{sessions}`.
 
-    One row per visit and session that the band's user started during it, with the minutes of both
-    rounded to `digits` decimals. It is SQL because a stored view needs text. The joins are those of
-    `interval_join` and `lookup`, so a pass that is used everywhere does not end up in one task.
+    It is SQL because a stored view needs text. The joins are those of `lookup` and `interval_join`, so
+    a pass that is used everywhere does not end up in one task.
     """
     return f"""
         SELECT
-            date_from_unix_date(int(unix_seconds(visit.login) div 86400)) AS date,
+            date_from_unix_date(int(unix_seconds(visit.login) div {DAY})) AS date,
             visit.gym,
             visit.mac_address,
             session.workout_id,
@@ -72,11 +72,12 @@ def gym_summary_sql(digits: int = 0) -> str:
             round((unix_seconds(visit.logout) - unix_seconds(visit.login)) / 60, {digits})
                 AS minutes_in_gym,
             round((unix_seconds(session.end_time) - unix_seconds(session.start_time)) / 60, {digits})
-                AS minutes_exercising
-        FROM {{completed_workouts}} AS session
+                AS minutes_exercising,
+            visit.{COPIES} * session.{COPIES} AS {COPIES}
+        FROM {{sessions}} AS session
         JOIN {{users}} AS member
             ON member.user_id <=> session.user_id AND member.user_id IS NOT NULL
-        JOIN (SELECT *, explode({HOURLY.ticks("login", "logout")}) AS tick FROM {{gym_logs}}) AS visit
+        JOIN (SELECT *, explode({HOURLY.ticks("login", "logout")}) AS tick FROM {{visits}}) AS visit
             ON visit.mac_address = member.mac_address
             AND {HOURLY.slot("visit.tick")} = {HOURLY.slot(HOURLY.tick("session.start_time"))}
             AND session.start_time BETWEEN visit.login AND visit.logout
@@ -84,10 +85,20 @@ def gym_summary_sql(digits: int = 0) -> str:
 
 
 def gym_summary(gym_logs: DataFrame, users: DataFrame, completed: DataFrame, digits: int = 0) -> DataFrame:
-    """The rows of the gym summary view, over DataFrames instead of stored tables."""
-    return gym_logs.sparkSession.sql(
-        gym_summary_sql(digits), gym_logs=gym_logs, users=users, completed_workouts=completed
+    """Each visit with each of the counted workouts that its band's users started during it, as a counted frame.
+
+    The minutes of both are rounded to `digits` decimals. A workout that outlasts the visit counts fully.
+    """
+    query = _counted_gym_summary_sql(digits)
+    return gym_logs.sparkSession.sql(query, visits=collapse(gym_logs), users=users, sessions=completed)
+
+
+def gym_summary_view_sql(gym_logs: str, users: str, completed: str, partitions: int, digits: int = 0) -> str:
+    """`gym_summary` over the stored tables of these names, with its repeats written out."""
+    counted = _counted_gym_summary_sql(digits).format(
+        visits=collapse_sql(gym_logs), users=users, sessions=collapse_sql(completed)
     )
+    return expand_sql(counted, GYM_SUMMARY_COLUMNS, partitions)
 
 
 def demographic_cube(summary: DataFrame) -> DataFrame:

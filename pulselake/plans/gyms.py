@@ -200,6 +200,7 @@ def top_exercisers(gym_summary: DataFrame, places: int = 10) -> DataFrame:
     """Per gym and month, the bands with the most exercise minutes; repeated summary rows count once."""
     monthly = (
         gym_summary.where(F.col("gym").isNotNull() & (F.col("minutes_exercising") > 0))
+        .drop(COPIES)
         .distinct()
         .groupBy("gym", F.trunc("date", "month").alias("month"), "mac_address")
         .agg(

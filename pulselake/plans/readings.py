@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.bands import is_plausible
 from pulselake.functions.nulls import all_present
 from pulselake.functions.times import DAY, block_start
-from pulselake.operators.copies import copies_of
+from pulselake.operators.copies import COPIES, collapse, copies_of, expand
 from pulselake.operators.intervals import interval_join
 from pulselake.operators.joins import lookup
 from pulselake.operators.scans import as_of
@@ -43,19 +43,36 @@ def plausible(readings: DataFrame) -> DataFrame:
     return placed(readings).where("valid").select(*READING)
 
 
+def highest_per_second(readings: DataFrame) -> DataFrame:
+    """One reading per device and time: the one with the highest rate."""
+    return readings.groupBy("device_id", "time").agg(F.max("heartrate").alias("heartrate"))
+
+
 def user_readings(readings: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct plausible readings, credited to every user who holds the device."""
     holders = users.select("user_id", "device_id").dropna()
     return lookup(plausible(readings).distinct(), holders, ["device_id"]).select("user_id", *READING)
 
 
-def session_readings(readings: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:
+def session_readings(readings: DataFrame, users: DataFrame, sessions: DataFrame, *details: str) -> DataFrame:
     """One row per session and reading of its user's device from its start to its end, both included.
 
-    Nothing is deduplicated, and counted sessions give a counted result.
+    `details` are columns of `users` to carry along. For readings that may repeat, use the counted form.
     """
-    matched = interval_join(readings.drop("valid"), with_device(sessions, users), ["device_id"])
-    return matched.select(*sessions.columns, *readings.drop("valid", "device_id").columns)
+    matched = interval_join(readings, with_device(sessions, users, *details), ["device_id"])
+    return matched.select(*sessions.columns, *details, *readings.drop("device_id").columns)
+
+
+def counted_session_readings(readings: DataFrame, users: DataFrame, sessions: DataFrame, *details: str) -> DataFrame:
+    """`session_readings` as a counted frame, in which the repeats of readings and counted sessions multiply."""
+    counted = collapse(placed(readings), *READING).withColumnRenamed(COPIES, "repeats")
+    matched = session_readings(counted, users, sessions, *details)
+    return matched.withColumn(COPIES, F.col("repeats") * copies_of(sessions)).drop("repeats")
+
+
+def workout_bpm(readings: DataFrame, users: DataFrame, completed: DataFrame) -> DataFrame:
+    """Every reading with every one of the counted workouts of its band's users that contains it."""
+    return expand(counted_session_readings(readings, users, completed))
 
 
 def bpm_stats(rows: DataFrame, keys: Sequence[Column | str], *more: Column) -> DataFrame:
@@ -82,15 +99,20 @@ def readings_by_owner(readings: DataFrame, registrations: DataFrame) -> DataFram
         "device_id", block_start("registration_timestamp", DAY).alias("day"), F.lit(True).alias("handed_over")
     ).distinct()
 
-    dated = placed(readings).withColumn("day", block_start("time", DAY))
+    seconds = (
+        placed(readings)
+        .groupBy("device_id", "time")
+        .agg(F.count("*").alias("readings"), F.sum("heartrate").alias("beats"))
+        .withColumn("day", block_start("time", DAY))
+    )
     stretches = (
-        lookup(dated, handover_days, ["device_id", "day"], "left")
+        lookup(seconds, handover_days, ["device_id", "day"], "left")
         .groupBy("device_id", F.when(F.col("handed_over"), F.col("time")).otherwise(F.col("day")).alias("at"))
         .agg(
-            F.count("*").alias("readings"),
+            F.sum("readings").alias("readings"),
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
-            F.sum("heartrate").alias("beats"),
+            F.sum("beats").alias("beats"),
         )
     )
     return (

@@ -38,13 +38,14 @@ def first_loaded_users(registrations: DataFrame) -> DataFrame:
     return first.drop("load_time")
 
 
-def with_device(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the `device_id` of each row's user, dropping rows of users without one.
+def with_device(rows: DataFrame, users: DataFrame, *details: str) -> DataFrame:
+    """Add the `device_id` and any further `details` of each row's user, dropping rows of users without one.
 
     Moving the few sessions to the device, rather than the many readings to the user, saves the
     readings a shuffle.
     """
-    return lookup(rows, users.select("user_id", "device_id").dropna(), ["user_id"])
+    holders = users.select("user_id", "device_id", *details).where(F.col("device_id").isNotNull())
+    return lookup(rows, holders, ["user_id"])
 
 
 def band_groups(registrations: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.bands import is_plausible, vendor_of
 from pulselake.functions.nulls import all_present
 from pulselake.functions.times import utc_date
-from pulselake.operators.copies import collapse
+from pulselake.operators.copies import COPIES, collapse
 from pulselake.operators.frames import fence, stack
 from pulselake.operators.intervals import flag_covered
 from pulselake.operators.joins import lookup, match_counts
@@ -22,16 +22,18 @@ def reading_funnel(
     spans = fence(with_device(session_extents, users))
     reported = lookup(spans, profiles.select("user_id"), ["user_id"], "left_semi")
 
-    readings = flag_covered(bpm_payloads(messages, ["load_time"]), spans, ["device_id"], "in_session")
+    payloads = bpm_payloads(messages, ["load_time"]).withColumn("load_date", utc_date("load_time"))
+    readings = collapse(payloads, "device_id", "time", "load_date", has_rate().alias("has_rate"))
+    readings = flag_covered(readings, spans, ["device_id"], "in_session")
     readings = flag_covered(readings, reported, ["device_id"], "in_gold")
     fate = (
-        F.when(~has_rate(), "no_rate")
+        F.when(~F.col("has_rate"), "no_rate")
         .when(~all_present("device_id", "time"), "incomplete")
         .when(~F.col("in_session"), "outside_session")
         .when(~F.col("in_gold"), "no_profile")
         .otherwise("in_gold")
     )
-    per_device = readings.groupBy(utc_date("load_time").alias("load_date"), "device_id", fate.alias("fate")).count()
+    per_device = collapse(readings, "load_date", "device_id", fate.alias("fate"))
 
     # An unknown device has no session, so its readings can be told apart after they are counted.
     devices = users.select("device_id", F.lit(True).alias("known")).distinct()
@@ -40,7 +42,7 @@ def reading_funnel(
         lookup(per_device, devices, ["device_id"], "left")
         .withColumn("fate", F.when(unknown, "unknown_device").otherwise(F.col("fate")))
         .groupBy("load_date", "fate")
-        .agg(F.sum("count").alias("messages"))
+        .agg(F.sum(COPIES).alias("messages"))
     )
 
 

@@ -5,7 +5,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.operators.copies import expand
 from pulselake.plans import gold, gyms, profiles, readings, users, workouts
 from pulselake.sources.snapshot import Snapshot, Source
 
@@ -53,8 +52,8 @@ class Derived(Snapshot):
         return workouts.workout_events(self.messages)
 
     @cached_property
-    def completed_workouts(self) -> DataFrame:
-        return expand(workouts.completed_workouts(self.workouts))
+    def counted_workouts(self) -> DataFrame:
+        return workouts.completed_workouts(self.workouts)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -75,7 +74,7 @@ class Derived(Snapshot):
     @cached_property
     def counted_workout_bpm(self) -> DataFrame:
         """The readings of each session key, counted by the completed workouts that they lie in."""
-        return readings.session_readings(self.heart_rate, self.users, workouts.weighed_stretches(self.workouts))
+        return readings.counted_session_readings(self.heart_rate, self.users, workouts.weighed_stretches(self.workouts))
 
     @cached_property
     def session_readings(self) -> DataFrame:
@@ -91,5 +90,5 @@ class Derived(Snapshot):
         return gold.deduplicated_summary(self.heart_rate, self.users, self.session_extents, self.user_bins)
 
     @cached_property
-    def gym_summary(self) -> DataFrame:
-        return gold.gym_summary(self.gym_logs, self.users, self.completed_workouts)
+    def counted_gym_summary(self) -> DataFrame:
+        return gold.gym_summary(self.gym_logs, self.users, self.counted_workouts)

@@ -5,10 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.jobs.export import export_gym_summary
-from pulselake.plans import gold, gyms
+from pulselake.plans import gyms
 from pulselake.plans.calendar import date_lookup
 from pulselake.plans.exposure import trace_exposure
-from pulselake.plans.workouts import completed_workouts
 from pulselake.queries.derived import Derived
 from pulselake.sources.snapshot import Source
 from pulselake.storage.scratch import scratch_folder
@@ -19,7 +18,7 @@ OUTBREAK_DATE = dt.date(2023, 1, 2)
 def gym_summary_sorted_export(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Export the gym summary as files in one global order by date, gym, band and session."""
     destination = destination or f"{scratch_folder(spark, 'export')}/gym_summary"
-    return export_gym_summary(Derived(spark, source).gym_summary, destination)
+    return export_gym_summary(Derived(spark, source).counted_gym_summary, destination)
 
 
 def gym_visit_exercise_minutes(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,9 +51,7 @@ def gym_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_exercisers_per_gym(spark: SparkSession, source: Source) -> DataFrame:
     """Each gym's monthly top ten bands by minutes of exercise."""
-    data = Derived(spark, source)
-    # The leaderboard ignores repeated rows, so repeated workouts need not be written out.
-    return gyms.top_exercisers(gold.gym_summary(data.gym_logs, data.users, completed_workouts(data.workouts)))
+    return gyms.top_exercisers(Derived(spark, source).counted_gym_summary)
 
 
 def gym_exposure_tracing(spark: SparkSession, source: Source, from_date: dt.date = OUTBREAK_DATE) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.governance import anonymity, masks, tags
 from pulselake.governance.policy import PERSONAL_DATA, UNMASKED_GROUPS
 from pulselake.jobs.erasure import erase_users
-from pulselake.operators.copies import expand
+from pulselake.operators.copies import collapse, expand
 from pulselake.plans.profiles import deleted_users
-from pulselake.plans.readings import session_readings
+from pulselake.plans.readings import workout_bpm
 from pulselake.plans.workouts import completed_workouts
 from pulselake.queries.derived import REPORT_DATE, Derived
 from pulselake.queries.tables import gym_summary_lakehouse
@@ -72,7 +72,7 @@ def erase_deleted_users(spark: SparkSession, source: Source) -> DataFrame:
         }
     )
     completed = lakehouse.store(schemas.COMPLETED_WORKOUTS, expand(completed_workouts(events)))
-    lakehouse.store(schemas.WORKOUT_BPM, session_readings(readings, users, completed))
+    lakehouse.store(schemas.WORKOUT_BPM, workout_bpm(readings, users, collapse(completed)))
     return erase_users(lakehouse, deleted_users(data.profile_changes))
 
 

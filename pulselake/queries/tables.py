@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.jobs.bronze import load_feed
 from pulselake.jobs.setup import define_gym_summary
 from pulselake.jobs.silver_gold import rebuild_heart_rate, workout_tables
+from pulselake.operators.copies import expand
 from pulselake.plans.calendar import date_lookup
-from pulselake.plans.readings import session_readings
+from pulselake.plans.readings import workout_bpm
 from pulselake.queries.derived import REPORT_DATE, Derived
 from pulselake.queries.replay import restored_landing
 from pulselake.sources.landing import file_name_of
@@ -65,7 +66,7 @@ def silver_workouts(spark: SparkSession, source: Source) -> DataFrame:
 
 def silver_completed_workouts(spark: SparkSession, source: Source) -> DataFrame:
     """Each workout start with each stop of the same session key."""
-    completed = Derived(spark, source).completed_workouts
+    completed = expand(Derived(spark, source).counted_workouts)
     return Lakehouse.scratch(spark).store(schemas.COMPLETED_WORKOUTS, completed)
 
 
@@ -77,7 +78,7 @@ def silver_heart_rate(spark: SparkSession, source: Source) -> DataFrame:
 def silver_workout_bpm(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading with every completed workout of its band's users that was running at the time."""
     data = Derived(spark, source)
-    matched = session_readings(data.heart_rate, data.users, data.completed_workouts)
+    matched = workout_bpm(data.heart_rate, data.users, data.counted_workouts)
     return Lakehouse.scratch(spark).store(schemas.WORKOUT_BPM, matched)
 
 
@@ -99,7 +100,7 @@ def gym_summary_lakehouse(data: Derived) -> Lakehouse:
         {
             schemas.USERS: data.users,
             schemas.GYM_LOGS: data.gym_logs,
-            schemas.COMPLETED_WORKOUTS: data.completed_workouts,
+            schemas.COMPLETED_WORKOUTS: expand(data.counted_workouts),
         }
     )
     define_gym_summary(lakehouse)

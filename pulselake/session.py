@@ -11,6 +11,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the next operator then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2000 partitions Spark averages the sizes of shuffle blocks, which would hide a skewed one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash-join instead of sorting the readings when the other side's measured partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups.

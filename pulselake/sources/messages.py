@@ -36,6 +36,11 @@ PAYLOAD_FIELDS: dict[str, Columns] = {
 RELAYED_FIELDS = {"topic": "string", "value": "string", "timestamp": "bigint"}
 
 _PLAIN_READING = r'^\{"device_id":[1-9]\d*,"time":[1-9]\d*,"heartrate":[1-9]\d*\.?\d+\}\z'
+_PLAIN_READING_FIELDS = """struct(
+    try_cast(substring_index(substring_index(value, ',', 1), ':', -1) AS bigint) AS device_id,
+    try_cast(substring_index(substring_index(value, ',', 2), ':', -1) AS bigint) AS time,
+    cast(substring_index(substring_index(value, ':', -1), '}', 1) AS double) AS heartrate
+)"""
 
 
 def demux(messages: DataFrame, topic: str, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -62,16 +67,7 @@ def _with_plain_reading(messages: DataFrame) -> DataFrame:
     Readings are nine tenths of the log and nearly all are spelled alike. Cutting their numbers out
     takes half the time of parsing them, so only the other spellings are left to the JSON parser.
     """
-
-    def number_before(mark: str, occurrence: int) -> Column:
-        return F.substring_index(F.substring_index("value", mark, occurrence), ":", -1)
-
-    reading = F.struct(
-        number_before(",", 1).try_cast("bigint").alias("device_id"),
-        number_before(",", 2).try_cast("bigint").alias("time"),
-        F.substring_index(F.substring_index("value", ":", -1), "}", 1).cast("double").alias("heartrate"),
-    )
-    cut = messages.withColumn("_plain", F.when(F.col("value").rlike(_PLAIN_READING), reading))
+    cut = messages.withColumn("_plain", F.when(F.col("value").rlike(_PLAIN_READING), F.expr(_PLAIN_READING_FIELDS)))
     return cut.withColumn("_other", F.when(F.isnull("_plain"), F.col("value")))
 
 

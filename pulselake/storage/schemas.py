@@ -129,6 +129,7 @@ WORKOUT_BPM_SUMMARY = TableSpec(
     "workout_bpm_summary", GOLD, SESSION_IDS | DEMOGRAPHICS | BPM_STATS, shard_by="user_id"
 )
 GYM_SUMMARY_VIEW = "gym_summary"
+GYM_SUMMARY_COLUMNS = ("date", "gym", "mac_address", "workout_id", "session_id", "minutes_in_gym", "minutes_exercising")
 
 WORKOUT_REJECTS = TableSpec("workout_rejects", SUPPORT, MESSAGE_FIELDS | LINEAGE)
 PROFILE_HISTORY = TableSpec(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.bands import is_plausible
 from pulselake.functions.times import DAY, block_start
 from pulselake.operators.joins import matching
-from pulselake.plans.readings import heart_rate, placed
+from pulselake.plans.readings import heart_rate, highest_per_second, placed
 from pulselake.sources.messages import BPM
 from pulselake.storage.merges import apply_changes, changes_between
 from pulselake.storage.schemas import READING, SUPPORT, TableSpec
@@ -45,7 +45,7 @@ class AlertsStream(TableStream):
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
         history, summaries = self.lakehouse.table(ALERT_READINGS), self.lakehouse.table(DAILY_RUNS)
-        arrived = journal.keep("arrived", placed(heart_rate(batch)).select(*READING))
+        arrived = journal.keep("arrived", highest_per_second(placed(heart_rate(batch))))
         # A replay appends the batch again, which taking the highest rate per second makes harmless.
         history.append(arrived)
 
@@ -65,13 +65,9 @@ def _is_alert() -> Column:
     return F.col("implausible") & (F.col("readings") >= MIN_ALERT_READINGS)
 
 
-def _highest_per_second(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("device_id", "time").agg(F.max("heartrate").alias("heartrate"))
-
-
 def _daily_runs(readings: DataFrame) -> DataFrame:
     """Per device and day, its alerts and its first and last run, which may go on into other days."""
-    single = _highest_per_second(readings).select(
+    single = highest_per_second(readings).select(
         "device_id",
         block_start("time", DAY).alias("day"),
         (~is_plausible(F.col("heartrate"))).alias("implausible"),

@@ -30,6 +30,10 @@ def _timed_events(batch: DataFrame) -> DataFrame:
     return starts_and_stops(workout_events(batch)).dropna(subset=["time"]).distinct()
 
 
+def _distinct_readings(batch: DataFrame) -> DataFrame:
+    return placed(heart_rate(batch)).select(*READING).distinct()
+
+
 def _shards_around(table: Table, rows: DataFrame) -> set[int]:
     """The shards within a session's greatest length of any `time` in `rows`."""
     return table.shards_spanning(rows, shifted("time", -MAX_SESSION_SECONDS), shifted("time", MAX_SESSION_SECONDS))
@@ -68,7 +72,7 @@ class SessionRatesStream(TableStream):
         new_events, new_readings = side_by_side(
             self.lakehouse.spark,
             lambda: _remembered(events, journal.keep("events", _timed_events(batch))),
-            lambda: _remembered(readings, journal.keep("readings", placed(heart_rate(batch)).select(*READING))),
+            lambda: _remembered(readings, journal.keep("readings", _distinct_readings(batch))),
         )
         shards = _shards_around(events, stack(new_events.select("time"), new_readings.select("time")))
         users = self.lakehouse.table(USERS).read()

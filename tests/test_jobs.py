@@ -143,7 +143,7 @@ def test_erasure_spares_shared_bands_and_survives_a_failure(spark, lakehouse):
 def test_exported_files_give_the_rows_in_order_and_are_never_overwritten(spark, awkward, tmp_path):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    exported = export_gym_summary(Derived(unmerged, awkward).gym_summary, str(tmp_path / "export"))
+    exported = export_gym_summary(Derived(unmerged, awkward).counted_gym_summary, str(tmp_path / "export"))
 
     files = sorted((tmp_path / "export").glob("*.parquet"))
     positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]

@@ -59,11 +59,13 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_nothing_is_crossed_gathered_or_parsed_twice(cluster, realistic, plan_of, name):
+def test_a_plan_is_fit_for_large_skewed_data(cluster, realistic, plan_of, name):
     plan = plan_of(all_queries()[name](cluster, realistic))
     assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|collect_list|collect_set", plan)
     topics = re.findall(r"PushedFilters: .*EqualTo\(topic,(\w+)\)", plan)
-    assert len(topics) == len(set(topics))
+    assert len(topics) == len(set(topics)), "a topic is parsed twice"
+    before_first_shuffle = [above.rpartition("Exchange ")[2] for above in plan.split("multiplex_messages")[:-1]]
+    assert all("Aggregate(" in steps for steps in before_first_shuffle), "copies of a message reach a shuffle"
 
 
 def test_readings_are_pruned_at_the_scan(cluster, realistic, plan_of):
@@ -81,4 +83,4 @@ def test_a_topic_reads_only_its_own_bronze_partitions(spark, awkward, lakehouse,
 def test_a_hot_band_is_spread_over_slots_of_time(cluster, realistic, plan_of):
     data = Derived(cluster, realistic)
     assert re.search(r"hashpartitioning\(device_id#\w+, pmod", plan_of(data.summary))
-    assert re.search(r"hashpartitioning\(mac_address#\w+, pmod", plan_of(data.gym_summary))
+    assert re.search(r"hashpartitioning\(mac_address#\w+, pmod", plan_of(data.counted_gym_summary))

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from pulselake.operators.copies import expand
 from pulselake.plans import gold, gyms, workouts
 from pulselake.plans.exposure import trace_exposure
 from pulselake.plans.users import band_groups
@@ -68,7 +69,7 @@ def test_unreadable_workout_messages_become_rejects(derive):
 
 def test_every_start_meets_every_stop_unless_paired_strictly(derive):
     data = derive([event(1, "start", 10), event(1, "start", 10), *(event(1, "stop", s) for s in (5, 20, 30))])
-    assert_rows(data.completed_workouts.select("end_time"), [[at(5)], [at(20)], [at(30)]] * 2)
+    assert_rows(expand(data.counted_workouts).select("end_time"), [[at(5)], [at(20)], [at(30)]] * 2)
     assert_rows(data.sessions.select("start_time", "end_time"), [(at(10), at(20))])
 
 
@@ -112,8 +113,8 @@ def test_the_gym_summary_has_the_sessions_that_start_during_a_visit(derive):
     inside, outlasting, outside = session(1, 1800, 3600), session(1, 5400, 7230, 2), session(1, 5401, 6000, 3)
     data = derive([*inside, *outlasting, *outside], visits=[visit(MAC.upper(), 0, 5400)])
     day = dt.date(2023, 1, 10)
-    assert_rows(data.gym_summary, [(day, 1, MAC, 1, 1, 90.0, 30.0), (day, 1, MAC, 1, 2, 90.0, 31.0)])
-    finer = gold.gym_summary(data.gym_logs, data.users, data.completed_workouts, digits=2)
+    assert_rows(expand(data.counted_gym_summary), [(day, 1, MAC, 1, 1, 90.0, 30.0), (day, 1, MAC, 1, 2, 90.0, 31.0)])
+    finer = gold.gym_summary(data.gym_logs, data.users, data.counted_workouts, digits=2)
     assert_rows(finer.select("minutes_exercising"), [[30.0], [30.5]])
 
 
