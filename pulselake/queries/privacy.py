@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.governance import anonymity, masks, tags
+from pulselake.governance.footprint import data_footprint
 from pulselake.governance.policy import PERSONAL_DATA, UNMASKED_GROUPS
 from pulselake.jobs.erasure import erase_users
 from pulselake.operators.copies import collapse, expand
@@ -76,6 +77,12 @@ def erase_deleted_users(spark: SparkSession, source: Source) -> DataFrame:
     return erase_users(lakehouse, deleted_users(data.profile_changes))
 
 
+def user_data_footprint(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of each kind that can be traced to each user, deleted users included."""
+    data = Derived(spark, source)
+    return data_footprint(data.typed_registrations, data.profile_changes, data.workouts, data.heart_rate, data.gym_logs)
+
+
 def reidentification_risk(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
     """The demographic combinations in the session summary, and those that too few people share."""
     return anonymity.reidentification_risk(Derived(spark, source, as_of_date).summary)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.operators.frames import stack
 from pulselake.plans.estimates import heavy_senders
 from pulselake.plans.workouts import pair_counts, unpaired_sessions
-from pulselake.quality import conformance, message_log, readings
+from pulselake.quality import conformance, deliveries, message_log, readings
 from pulselake.quality.audits import audit_landing
 from pulselake.quality.expectations import CountCheck, check_counts, delivery_checks
 from pulselake.queries.derived import Derived
@@ -46,6 +46,17 @@ def bronze_count_expectations(
     return check_counts(tables.__getitem__, checks or delivery_checks(), fail=fail)
 
 
+def load_volume_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Each feed's daily load against its usual size, with missing, low and high ones marked."""
+    snapshot = Snapshot(spark, source)
+    return deliveries.load_volumes(snapshot.registrations, snapshot.gym_logins, snapshot.messages)
+
+
+def redelivered_files(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of each loaded file's messages that are repeats, and so inflate the session summary."""
+    return deliveries.repeated_deliveries(Snapshot(spark, source).messages)
+
+
 def unwrap_relay_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The messages that phone gateways forwarded, taken out of their wrappers."""
     return unwrap_relayed(Snapshot(spark, source).relay_messages)

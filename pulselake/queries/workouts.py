@@ -54,6 +54,11 @@ def session_heart_rate_zones(spark: SparkSession, source: Source, as_of_date: dt
     return fitness.time_in_zones(data.heart_rate, data.users, data.sessions, data.profiles, as_of_date)
 
 
+def weekly_training_load(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:
+    """Each user's weekly zone-weighted exercise minutes against their own recent weeks."""
+    return fitness.training_load(session_heart_rate_zones(spark, source, as_of_date))
+
+
 def heart_rate_recovery(spark: SparkSession, source: Source) -> DataFrame:
     """How far the heart rate falls in the minutes after each session."""
     data = Derived(spark, source)
