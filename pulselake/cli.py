@@ -16,19 +16,24 @@ from pulselake.governance.tags import redact, stored_tags
 from pulselake.jobs.bronze import audit_bronze, run_bronze
 from pulselake.jobs.erasure import erase_users
 from pulselake.jobs.export import export_gym_summary
-from pulselake.jobs.production import one_run_at_a_time, run_landing_to_gold, run_with_streamed_users
+from pulselake.jobs.production import (
+    one_run_at_a_time,
+    run_landing_to_gold,
+    run_summary_refresh,
+    run_with_streamed_users,
+)
 from pulselake.jobs.setup import ensure_set_up, inventory, set_up
 from pulselake.jobs.silver_gold import RawFeeds, rebuild_heart_rate, run_silver_gold
 from pulselake.plans.profiles import deleted_users, profile_changes
 from pulselake.quality.audits import audit_landing, audit_tables
 from pulselake.quality.expectations import check_counts, delivery_checks
 from pulselake.quality.lineage import balance_sheet, diagnose
-from pulselake.queries.index import all_queries
+from pulselake.queries.index import all_queries, date_arguments, date_parameters
 from pulselake.session import build_session
 from pulselake.settings import Settings
 from pulselake.sources.snapshot import stored_feeds
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.schemas import GYM_SUMMARY_VIEW, HEART_RATE, MESSAGES_BZ, WORKOUT_REJECTS
+from pulselake.storage.schemas import GYM_SUMMARY_VIEW, HEART_RATE, MESSAGES_BZ, WORKOUT_BPM_SUMMARY, WORKOUT_REJECTS
 from pulselake.streaming.pipeline import STREAM_OF, run_streams
 
 
@@ -104,6 +109,13 @@ def _stream(args: Namespace) -> DataFrame:
     return audit_tables(lakehouse, args.tables) if args.tables else audit_bronze(lakehouse)
 
 
+def _refresh(args: Namespace) -> DataFrame:
+    """Bring the session summary up to date with what the streams have added to Bronze."""
+    lakehouse = _ready_lakehouse(args)
+    run_summary_refresh(lakehouse, args.as_of)
+    return audit_tables(lakehouse, [WORKOUT_BPM_SUMMARY.name])
+
+
 def _erase(args: Namespace) -> DataFrame:
     """Erase the users who deleted their profile from the Silver tables."""
     lakehouse = _ready_lakehouse(args)
@@ -136,8 +148,10 @@ def _export(args: Namespace) -> None:
 
 def _query(args: Namespace) -> DataFrame | None:
     """Run a query over the stored Bronze tables or over a snapshot folder."""
-    source = args.snapshot or stored_feeds(_ready_lakehouse(args))
-    result = all_queries()[args.name](_session(args), source)
+    query = all_queries()[args.name]
+    dates = {"as_of_date": args.as_of} if "as_of_date" in date_parameters(query) else {}
+    dates |= date_arguments(query, args.set)
+    result = query(_session(args), args.snapshot or stored_feeds(_ready_lakehouse(args)), **dates)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -145,9 +159,10 @@ def _query(args: Namespace) -> DataFrame | None:
 
 
 def _queries(_args: Namespace) -> None:
-    """List the queries."""
+    """List the queries, and the dates that can be set for each."""
     for name, query in all_queries().items():
-        print(f"{name:34}{query.__doc__.splitlines()[0]}")
+        dates = "".join(f" [{key}={day:%F}]" for key, day in date_parameters(query).items() if key != "as_of_date")
+        print(f"{name:34}{query.__doc__}{dates}")
 
 
 def _shared_options() -> ArgumentParser:
@@ -191,6 +206,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, landing)
     stream.add_argument("--tables", nargs="+", choices=STREAM_OF, default=[], help="tables to keep besides Bronze")
     stream.add_argument("--continuous", action="store_true", help="look for new files every 10 seconds, for ever")
+    command("refresh", _refresh, as_of)
     command("erase", _erase)
     command("diagnose", _diagnose, landing)
     show = command("show", _show, groups)
@@ -198,8 +214,9 @@ def _parser() -> ArgumentParser:
     show.add_argument("--clearance", choices=SENSITIVITIES, default="high", help="hide more sensitive columns")
     export = command("export", _export, groups)
     export.add_argument("folder", help="folder to create")
-    query = command("query", _query)
+    query = command("query", _query, as_of)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=DATE", help="dates such as cut=2024-05-01")
     query.add_argument("--snapshot", help="folder of exported feeds to read instead of the lakehouse")
     query.add_argument("--output", help="folder to create for the result as Parquet, instead of printing it")
     command("queries", _queries)

@@ -1,7 +1,6 @@
 """Loads the landed files into the Bronze tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pulselake.jobs.setup import set_up
 from pulselake.quality.audits import audit_tables
@@ -52,7 +51,7 @@ def bronze_is_current(lakehouse: Lakehouse, landing: str) -> bool:
 def audit_bronze(lakehouse: Lakehouse) -> DataFrame:
     """Rows and contributing files of each Bronze table; null for a table that is missing."""
     names = [table.name for table in BRONZE_TABLES]
-    return audit_tables(lakehouse, names, file_count=F.count_distinct("source_file")).drop("layer")
+    return audit_tables(lakehouse, names, count_files=True).drop("layer")
 
 
 def add_messages(lakehouse: Lakehouse, messages: DataFrame) -> None:

@@ -5,11 +5,16 @@ import logging
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulselake.jobs.bronze import bronze_is_current, run_bronze
 from pulselake.jobs.silver_gold import RawFeeds, run_silver_gold
+from pulselake.jobs.summary_refresh import refresh_summary
+from pulselake.storage.files import SharedPath
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.lease import exclusive_run
+from pulselake.storage.schemas import MESSAGES_BZ, REGISTERED_USERS_BZ
+from pulselake.storage.table import Table
 from pulselake.streaming.users import UsersStream
 
 log = logging.getLogger(__name__)
@@ -43,3 +48,33 @@ def run_with_streamed_users(lakehouse: Lakehouse, landing: str, as_of_date: dt.d
         run_bronze(lakehouse, landing)
         UsersStream(lakehouse).catch_up()
         return run_silver_gold(lakehouse, RawFeeds.stored(lakehouse, landing), as_of_date, keep_users=True)
+
+
+def run_summary_refresh(lakehouse: Lakehouse, as_of_date: dt.date) -> None:
+    """Refresh the session summary with the rows that the Bronze streams have added since the last refresh.
+
+    Progress is recorded last, so a refresh that failed is simply repeated.
+    """
+    sources = [lakehouse.table(spec) for spec in (REGISTERED_USERS_BZ, MESSAGES_BZ)]
+    if not all(source.is_stream_owned() for source in sources):
+        raise ValueError("a refresh needs Bronze to be filled by streams: after a batch load every row looks new")
+    with one_run_at_a_time(lakehouse):
+        registrations, messages = bookmarks = [_Bookmark(source) for source in sources]
+        if any(bookmark.newest is not None for bookmark in bookmarks):
+            refresh_summary(lakehouse, registrations.unread, messages.unread, as_of_date)
+            for bookmark in bookmarks:
+                bookmark.advance()
+
+
+class _Bookmark:
+    """The last load of one Bronze table that the session summary includes."""
+
+    def __init__(self, table: Table) -> None:
+        self._note = SharedPath(table.spark, table.settings.folder("jobs", "summary_bookmarks", table.spec.name))
+        included = F.timestamp_micros(F.lit(int(self._note.read_text()) if self._note.exists() else 0))
+        self.unread = table.read().where(F.col("load_time") > included)
+        self.newest = self.unread.agg(F.max(F.unix_micros("load_time"))).first()[0]
+
+    def advance(self) -> None:
+        if self.newest is not None:
+            self._note.write_text(str(self.newest))

@@ -2,49 +2,45 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import block_start
+from pulselake.functions.times import DAY, block_start, time_block
 from pulselake.models.logistic import Feature, fit_probability
 from pulselake.operators.intervals import flag_covered
-from pulselake.operators.joins import lookup
 from pulselake.storage.scratch import materialize
 
 WINDOW_SECONDS = 300
+CONTEXT_SECONDS = 600
 
 
 def detect_workouts(user_readings: DataFrame, sessions: DataFrame, cut: dt.datetime) -> DataFrame:
     """Score each user's five-minute windows from `cut` on with a model learned from the earlier ones.
 
-    Sessions supply only the label `in_workout`. The features are the window's own statistics and how
-    they compare with the user's windows before the cut.
+    Sessions supply only the label `in_workout`. The features are a window's mean rate and what the band
+    measured in the ten minutes before and after it, which tells a warm-up from a cool-down. That context
+    ends at midnight and at the cut, so no group is large and training never sees a later reading.
     """
-    windows = materialize(
+    windows = (
         flag_covered(user_readings, sessions, ["user_id"], "in_workout")
         .groupBy("user_id", block_start("time", WINDOW_SECONDS).alias("window_start"))
-        .agg(
-            F.avg("heartrate").alias("avg_bpm"),
-            F.stddev_pop("heartrate").alias("sd_bpm"),
-            F.log(F.count("*")).alias("density"),
-            F.bool_or("in_workout").alias("in_workout"),
-        )
+        .agg(F.avg("heartrate").alias("avg_bpm"), F.bool_or("in_workout").alias("in_workout"))
     )
     earlier = F.col("window_start") < F.lit(cut)
-    habits = windows.where(earlier).groupBy("user_id").agg(
-        F.avg("avg_bpm").alias("usual_avg_bpm"), F.avg("density").alias("usual_density")
+    day = Window.partitionBy("user_id", "day", "earlier").orderBy("second")
+    sides = {"before": day.rangeBetween(-CONTEXT_SECONDS, -1), "after": day.rangeBetween(1, CONTEXT_SECONDS)}
+    place = {"day": time_block("window_start", DAY), "earlier": earlier, "second": F.unix_seconds("window_start")}
+    described = materialize(
+        windows.withColumns(place).select(
+            *windows.columns,
+            *(F.count("*").over(side).alias(f"windows_{name}") for name, side in sides.items()),
+            *(F.coalesce(F.avg("avg_bpm").over(side), "avg_bpm").alias(f"bpm_{name}") for name, side in sides.items()),
+        )
     )
-    described = lookup(windows, habits, ["user_id"], "left")
-
-    def above_usual(name: str) -> Column:
-        return F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0))
-
     features = [
         Feature(F.col("avg_bpm"), step=2),
-        Feature(F.col("sd_bpm"), step=2),
-        Feature(F.col("density"), step=0.1),
-        Feature(above_usual("avg_bpm"), step=4),
-        Feature(above_usual("density"), step=0.25),
+        *(Feature(F.col(f"windows_{name}"), step=1) for name in sides),
+        *(Feature(F.col(f"bpm_{name}") - F.col("avg_bpm"), step=5) for name in sides),
     ]
     score = fit_probability(described.where(earlier), features, "in_workout", penalty=0.001)
-    return described.where(~earlier).select("user_id", "window_start", "avg_bpm", "in_workout", score.alias("score"))
+    return described.where(~earlier).select(*windows.columns, score.alias("score"))

@@ -76,8 +76,11 @@ def checksum(rows: DataFrame) -> str:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions for a shuffle whose output is much larger than its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of partitions for a shuffle whose output is much larger than its input.
+
+    That is one per core, or as many as the session was told to use if that is more.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:

@@ -18,6 +18,7 @@ BPM_PERCENTILES = {"p05_bpm": 5, "p50_bpm": 50, "p95_bpm": 95}
 # With this many counters a sender's count is off by less than 0.05% of its topic.
 TRACKED_SENDERS = 10_000
 HEAVY_SHARE = 0.009
+_SKETCH_MERGERS = 1000
 
 
 def daily_device_sketches(readings: DataFrame) -> DataFrame:
@@ -60,13 +61,16 @@ def bpm_ranges(readings: DataFrame, users: DataFrame, events: DataFrame, user_bi
 def heavy_senders(messages: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The keys estimated to have sent at least `share` of their topic's messages, in a single pass.
 
-    The default lies just under 1%, so that no key with a true 1% is missed.
+    The default lies just under 1%, so that no key with a true 1% is missed. Each input partition gives
+    one sketch per topic; these are merged in two steps, so that no task has to read them all.
     """
-    most_frequent = F.expr(f"approx_top_k(key, {min(int(2 / share), TRACKED_SENDERS)}, {TRACKED_SENDERS})")
-    topics = (
+    sketches = (
         messages.where(all_present("topic", "key"))
-        .groupBy("topic")
-        .agg(most_frequent.alias("senders"), F.count("*").alias("topic_messages"))
+        .groupBy("topic", F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(F.expr(f"approx_top_k_accumulate(key, {TRACKED_SENDERS})").alias("sketch"), F.count("*").alias("seen"))
     )
+    merged = f"approx_top_k_combine(sketch, {TRACKED_SENDERS})"
+    most_frequent = F.expr(f"approx_top_k_estimate({merged}, {min(int(2 / share), TRACKED_SENDERS)})")
+    topics = sketches.groupBy("topic").agg(most_frequent.alias("senders"), F.sum("seen").alias("topic_messages"))
     senders = topics.select("topic", F.inline("senders").alias("key", "estimated_messages"), "topic_messages")
     return senders.where(F.col("estimated_messages") >= F.col("topic_messages") * share)

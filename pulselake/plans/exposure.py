@@ -30,8 +30,9 @@ def trace_exposure(visits: DataFrame, from_date: dt.date, incubation: int = INCU
 
     generations = Generations(visits.sparkSession, "exposure")
     exposed = generations.advance(sources)
-    while not exposed.where("moved").isEmpty():
-        candidates = stack(exposed.drop("moved"), _earlier_contacts(visits, exposed, incubation))
+    while (earliest_moved := exposed.where("moved").agg(F.min(F.unix_seconds("exposed_at"))).first()[0]) is not None:
+        reachable = visits.where(F.col("logout") > F.timestamp_seconds(F.lit(earliest_moved + incubation)))
+        candidates = stack(exposed.drop("moved"), _earlier_contacts(reachable, exposed, incubation))
         known, found = F.min("exposed_at"), F.min("contact_at")
         exposed = generations.advance(
             candidates.groupBy("mac_address").agg(

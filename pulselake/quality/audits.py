@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.operators.frames import literal_rows, stack
@@ -17,28 +17,30 @@ log = logging.getLogger(__name__)
 IGNORED = "ignored"
 
 
-def audit_tables(lakehouse: Lakehouse, names: Iterable[str], **more_counts: Column) -> DataFrame:
-    """`table_name`, `layer`, `row_count` and any further counts of each object, as they are right now.
+def audit_tables(lakehouse: Lakehouse, names: Iterable[str], *, count_files: bool = False) -> DataFrame:
+    """`table_name`, `layer`, `row_count` and optionally the source `file_count` of each object, right now.
 
     A missing object has null counts, so that it cannot be taken for an empty one. All objects are
     counted in one query, and the result does not change when the tables later do.
     """
-    names = list(names)
-    counts = {"row_count": F.count("*"), **more_counts}
-    parts = [
-        stored.agg(F.lit(name).alias("name"), *(count.alias(label) for label, count in counts.items()))
-        for name in names
-        if (stored := lakehouse.read_if_present(name)) is not None
-    ]
-    found = {name: values for name, *values in stack(*parts).collect()} if parts else {}
-    for name in names:
-        if name in found:
-            log.info("%s holds %d rows", name, found[name][0])
-        else:
+    counts = {"row_count": F.count("*")} | ({"file_count": F.count_distinct("source_file")} if count_files else {})
+    needed = ["source_file"] if count_files else []
+    stored = {name: lakehouse.read_if_present(name) for name in names}
+    parts = [rows.select(F.lit(name).alias("name"), *needed) for name, rows in stored.items() if rows is not None]
+    counted = stack(*parts).groupBy("name").agg(*counts.values()).collect() if parts else []
+    found = {name: values for name, *values in counted}
+
+    audit = []
+    for name, rows in stored.items():
+        if rows is None:
+            values = [None] * len(counts)
             log.warning("%s is missing", name)
+        else:
+            values = found.get(name, [0] * len(counts))
+            log.info("%s holds %d rows", name, values[0])
+        audit.append((name, LAYER_OF.get(name, SUPPORT), *values))
     columns = {"table_name": "string", "layer": "string"} | dict.fromkeys(counts, "bigint")
-    rows = [(name, LAYER_OF.get(name, SUPPORT), *found.get(name, [None] * len(counts))) for name in names]
-    return literal_rows(lakehouse.spark, columns, rows)
+    return literal_rows(lakehouse.spark, columns, audit)
 
 
 def audit_landing(spark: SparkSession, folder: str) -> DataFrame:

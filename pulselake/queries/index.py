@@ -1,7 +1,8 @@
-"""Finds the queries by name."""
+"""Finds the queries by name, and the dates they can be given."""
 
+import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +25,22 @@ def all_queries() -> dict[str, Query]:
         and not name.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
     }
+
+
+def date_parameters(query: Query) -> dict[str, dt.date]:
+    """The defaults of those parameters of a query that are dates or times."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    return {name: default for name, default in defaults.items() if isinstance(default, dt.date)}
+
+
+def date_arguments(query: Query, assignments: Iterable[str]) -> dict[str, dt.date]:
+    """Keyword arguments for a query from texts like `cut=2024-05-01`. A time is that day's midnight in UTC."""
+    defaults, arguments = date_parameters(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} has no date named {name}")
+        day = dt.date.fromisoformat(text)
+        wants_time = isinstance(defaults[name], dt.datetime)
+        arguments[name] = dt.datetime.combine(day, dt.time(), dt.UTC) if wants_time else day
+    return arguments

@@ -6,12 +6,13 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulselake.storage.files import SharedPath
 
+_LINES_PER_BLOCK = 256
 # Spark readers pass over a folder whose name begins with a dot.
 _UNFINISHED = ".restoring"
 
@@ -19,33 +20,32 @@ _UNFINISHED = ".restoring"
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write each `file_name` of the archive into `folder`: its lines in `line_no` order, as UTF-8.
 
-    Executors write the files side by side and stream each one, so none has to fit in memory. A file
-    is written in a hidden folder and then moved, so neither a retry nor a reader meets half a file.
+    A file can have only one writer, so its lines are first sorted and joined in blocks, all over the
+    cluster. The writer merely streams those out, and no file has to fit in memory. It writes in a
+    hidden folder and then moves the file, so neither a retry nor a reader meets half of one.
     """
     SharedPath(lines.sparkSession, f"{folder}/{_UNFINISHED}").make_folder()
     uri = SharedPath(lines.sparkSession, folder).uri.replace("s3a://", "s3://", 1)
 
     # Self-contained, so that it runs on executors on which this package is not installed.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def stretches() -> Iterator[tuple[str, pa.Buffer]]:
-            for batch in batches:
-                runs = pc.run_end_encode(batch["file_name"])
-                per_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
-                texts = pc.binary_join(per_file, pa.scalar("\n", batch["line"].type))
-                yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
-
         files, root = FileSystem.from_uri(uri)
-        for name, content in groupby(stretches(), key=itemgetter(0)):
+        blocks = (block for batch in batches for block in zip(batch["file_name"].to_pylist(), batch["text"]))
+        for name, content in groupby(blocks, key=itemgetter(0)):
             if "/" in name or name in ("", ".", ".."):
                 raise ValueError(f"{name!r} is not a plain file name")
             unfinished = f"{root}/{_UNFINISHED}/{uuid4().hex}"
             with files.open_output_stream(unfinished, compression=None) as stream:
                 for _, text in content:
-                    stream.write(text)
-                    stream.write(b"\n")
+                    stream.write(text.as_buffer())
             files.move(unfinished, f"{root}/{name}")
             yield pa.record_batch({"file_name": [name]})
 
-    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    written = in_order.select("file_name", "line").mapInArrow(write_files, "file_name string")
-    written.write.format("noop").mode("append").save()
+    in_order = _blocks(lines).repartition("file_name").sortWithinPartitions("file_name", "block")
+    in_order.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
+    sorted_lines = F.sort_array(F.collect_list(F.struct("line_no", "line"))).line
+    return lines.groupBy("file_name", block).agg(F.concat(F.array_join(sorted_lines, "\n"), F.lit("\n")).alias("text"))

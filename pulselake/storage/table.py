@@ -53,7 +53,8 @@ class Table:
             note.write_text(str(size if self.spec.layer == SUPPORT or self.settings.shard_core_tables else 0))
         return int(note.read_text())
 
-    def _is_stream_owned(self) -> bool:
+    def is_stream_owned(self) -> bool:
+        """Whether a streaming file sink fills the table, which therefore only ever grows."""
         return SharedPath(self.spark, f"{self.location}/_spark_metadata").exists()
 
     def create(self) -> None:
@@ -64,7 +65,7 @@ class Table:
         if not folder.exists():
             folder.make_folder()
             self._declare_at(self.location)
-        elif self._is_stream_owned():
+        elif self.is_stream_owned():
             # Declared directly over a stream's commit log, a table would lose its schema and partitions.
             self._declare_at(f"{self.location}/_nothing")
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(self.location)}")
@@ -156,7 +157,7 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.spec.columns, f"rows for {self.name}")
-        if self._is_stream_owned():
+        if self.is_stream_owned():
             raise StreamOwnedError(f"{self.name} belongs to a stream, whose commit log would hide other writes")
         if self.is_sharded:
             # Rebalancing merges small shards' rows into few files and splits a large shard over tasks.

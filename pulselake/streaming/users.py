@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pulselake.jobs.merges import APPLIED_CHANGES, merge_profile_changes
-from pulselake.plans.profiles import latest_changes, profile_changes
+from pulselake.plans.profiles import profile_changes
 from pulselake.plans.users import first_loaded_users, typed_registrations
 from pulselake.sources.messages import USER_INFO
 from pulselake.storage.merges import insert_missing
@@ -33,4 +33,4 @@ class ProfilesStream(TableStream):
     topics = (USER_INFO,)
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
-        merge_profile_changes(self.lakehouse, journal.keep("changes", latest_changes(profile_changes(batch))))
+        merge_profile_changes(self.lakehouse, profile_changes(batch))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from pulselake.queries import sql
 
+TOLERANCE = 1e-9
+
 SNAPSHOT_TABLES = (
     "registered_users",
     "gym_logins",
@@ -45,22 +47,29 @@ def _sort_key(row: Sequence) -> tuple:
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _same(found, expected) -> bool:
+def _same(found, expected, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(found, expected, rel_tol=TOLERANCE, abs_tol=tolerance)
     return found == expected
 
 
-def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = TOLERANCE) -> None:
     """The result holds exactly the expected rows, repeats included, in any order."""
     found, expected = sorted(rows_of(result), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     for one, other in zip(found, expected):
-        assert len(one) == len(other) and all(map(_same, one, other)), f"found {one}, expected {other}"
+        assert all(_same(*pair, tolerance) for pair in zip(one, other, strict=True)), f"found {one}, expected {other}"
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def _tolerance(name: str, expected: pa.Table) -> float:
+    """A fitted rate is a difference of means, so in either engine it has the rounding error of the largest."""
+    if name == "session_bpm_regression":
+        return max(TOLERANCE, 2 * math.ulp(max(expected["avg_bpm"].to_pylist(), default=0)))
+    return TOLERANCE
+
+
 def assert_as_stated(result: pa.Table, name: str, folder: str) -> None:
     """The result has the column names, types and rows of the DuckDB statement `name`."""
     found, expected = without_zones(result), without_zones(stated(name, folder))
     assert found.schema == expected.schema, f"found\n{found.schema}\nexpected\n{expected.schema}"
-    assert_rows(found, rows_of(expected))
+    assert_rows(found, rows_of(expected), _tolerance(name, expected))

@@ -49,6 +49,8 @@ def test_a_deleted_member_is_erased(run, landing):
     assert "|workout_bpm_summary|gold|1|" in run("pipeline", "--landing", landing, "--stream-users")
     assert "|heart_rate|silver|4|" in run("heart-rate")
     assert "|heart_rate|4|2|2|" in run("erase")
+    with pytest.raises(ValueError, match="filled by streams"):
+        run("refresh")
 
 
 def test_a_streaming_deployment(run, landing):
@@ -56,6 +58,8 @@ def test_a_streaming_deployment(run, landing):
         land_member(landing, user)
         audit = run("stream", "--landing", landing, "--shard-core-tables", "--tables", "live_session_bpm", "users")
         assert f"|live_session_bpm|support|{user}|" in audit
+        assert f"|workout_bpm_summary|gold|{user}|" in run("refresh")
+    assert run("show", "workout_bpm_summary").count("|120.0|140.0|160.0|2|") == 2
     assert "|120.0|140.0|160.0|2|" in run("show", "live_session_bpm")
 
 
@@ -69,3 +73,10 @@ def test_queries_are_listed_and_run_on_a_snapshot(run, awkward, tmp_path):
     assert "gym_peak_occupancy" in run("queries")
     run("query", "bronze_count_expectations", "--snapshot", awkward, "--output", tmp_path / "checks")
     assert pq.read_table(tmp_path / "checks").num_rows == 5
+
+
+def test_the_dates_of_a_query_can_be_set(run, awkward):
+    assert "under18" not in run("query", "silver_user_bins", "--snapshot", awkward, "--as-of", "2100-01-01")
+    assert "true" not in run("query", "users_merge_insert_only", "--snapshot", awkward, "--set", "pause=2100-01-01")
+    with pytest.raises(ValueError, match="no date named cut"):
+        run("query", "silver_users", "--snapshot", awkward, "--set", "cut=2100-01-01")
