@@ -10,9 +10,9 @@ from pulselake.operators.frames import literal_rows
 from pulselake.operators.joins import lookup
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
+from pulselake.storage.merges import delete_keys
 from pulselake.storage.schemas import TableSpec
 from pulselake.storage.scratch import materialize, staged
-from pulselake.storage.table import Table
 
 # The column that tells whose a row is, for each table that is erased from besides `users`.
 OWNER_COLUMN = {
@@ -35,22 +35,14 @@ def erase_users(lakehouse: Lakehouse, deleted: DataFrame) -> DataFrame:
 
         def erase(spec: TableSpec, key: str) -> tuple[str, int, int, int]:
             abandoned = holders.groupBy(key).agg(F.every(F.col("leaves").isNotNull()).alias("leaves"))
-            # Stored keys have a known size, so a few of them filter the table without shuffling it.
             doomed = leaving if key == "user_id" else materialize(abandoned.where("leaves"))
-            before, after = _erase(lakehouse.table(spec), doomed.select(key), key)
+            table = lakehouse.table(spec)
+            before = table.read().count()
+            delete_keys(table, doomed, [key])
+            after = table.read().count()
             return spec.name, before, before - after, after
 
         report = side_by_side(lakehouse.spark, *(partial(erase, spec, key) for spec, key in OWNER_COLUMN.items()))
         # `users` says whose the bands are. It goes last, so that a run that fails earlier can be repeated.
         report.append(erase(schemas.USERS, "user_id"))
     return literal_rows(lakehouse.spark, _REPORT_COLUMNS, report)
-
-
-def _erase(table: Table, doomed: DataFrame, key: str) -> tuple[int, int]:
-    stored = table.read()
-    before = stored.count()
-    if lookup(stored.select(key).distinct(), doomed, [key], "left_semi").isEmpty():
-        return before, before
-    with staged(lookup(stored, doomed, [key], "left_anti")) as kept:
-        table.replace(kept)
-    return before, table.read().count()

@@ -35,7 +35,7 @@ PAYLOAD_FIELDS: dict[str, Columns] = {
 }
 RELAYED_FIELDS = {"topic": "string", "value": "string", "timestamp": "bigint"}
 
-_PLAIN_READING = r'^\{"device_id":[1-9]\d*,"time":[1-9]\d*,"heartrate":[1-9]\d*\.?\d+\}\z'
+_PLAIN_READING = r'^\{"device_id":[1-9]\d*,"time":[1-9]\d*,"heartrate":[1-9]\d*\.\d+\}\z'
 _PLAIN_READING_FIELDS = """struct(
     try_cast(substring_index(substring_index(value, ',', 1), ':', -1) AS bigint) AS device_id,
     try_cast(substring_index(substring_index(value, ',', 2), ':', -1) AS bigint) AS time,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.copies import COPIES, collapse, expand
 from pulselake.operators.frames import checksum, stack
-from pulselake.operators.joins import lookup
+from pulselake.operators.joins import lookup, matching
 from pulselake.storage.scratch import staged
 from pulselake.storage.table import SHARD, Table
 
@@ -67,18 +67,29 @@ def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
     is_upsert = ~F.col(DELETED) if DELETED in changes.columns else F.lit(True)
     shard = table.shard_of(table.spec.shard_by).alias(SHARD)
     gains_rows = dict(changes.groupBy(shard).agg(F.bool_or(is_upsert)).collect())
-    if not gains_rows:
-        return
+    if gains_rows:
+        touched = set(gains_rows)
+        kept = lookup(table.read(touched), changes.select(*keys), keys, "left_anti", nulls_match=True)
+        rows = stack(kept, changes.where(is_upsert).select(*table.spec.columns))
+        _rewrite(table, rows, touched, all_filled=all(gains_rows.values()))
 
-    def kept(shards: set[int]) -> DataFrame:
-        return lookup(table.read(shards), changes.select(*keys), keys, "left_anti", nulls_match=True)
 
-    touched = set(gains_rows)
-    rows = stack(kept(touched), changes.where(is_upsert).select(*table.spec.columns))
+def delete_keys(table: Table, doomed: DataFrame, keys: Sequence[str]) -> None:
+    """Delete the rows whose key is in the stored frame `doomed`, whichever shards they are in.
+
+    Nulls match nothing. Shards without such a row are not rewritten, nor is a table without any.
+    """
+    found = matching(table.read(), doomed, keys)
+    if not found.isEmpty():
+        touched = table.shards_holding(found)
+        _rewrite(table, lookup(table.read(touched), doomed.select(*keys), keys, "left_anti"), touched)
+
+
+def _rewrite(table: Table, rows: DataFrame, touched: set[int], all_filled: bool = False) -> None:
+    """Replace the `touched` shards with `rows` that are read from them."""
     if table.is_sharded:
-        only_losing = {shard for shard in touched if not gains_rows[shard]}
-        emptied = only_losing - table.shards_holding(kept(only_losing)) if only_losing else set()
-        table.replace_shards(rows, touched - emptied, emptied)
+        filled = touched if all_filled else table.shards_holding(rows)
+        table.replace_shards(rows, filled, touched - filled)
     else:
         with staged(rows) as merged:
             table.replace(merged)

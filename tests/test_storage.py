@@ -12,7 +12,7 @@ from pulselake.operators.frames import SchemaError
 from pulselake.settings import Settings
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.lease import AlreadyRunning, exclusive_run
-from pulselake.storage.merges import DELETED, append_load, apply_changes, changes_between, insert_missing
+from pulselake.storage.merges import DELETED, append_load, apply_changes, changes_between, delete_keys, insert_missing
 from pulselake.storage.schemas import SUPPORT, TableSpec
 from pulselake.storage.scratch import scratch_folder, staged
 from pulselake.storage.table import Table
@@ -61,6 +61,16 @@ def test_the_last_row_can_be_deleted(spark, table, rows):
     assert table.read().isEmpty()
 
 
+def test_keys_are_deleted_from_every_shard_and_only_once(spark, table, rows):
+    table.replace(rows((1, JANUARY), (1, MAY), (2, JANUARY), (None, MARCH)))
+    doomed = frame(spark, {"id": "bigint"}, [[1], [None]])
+    delete_keys(table, doomed, ["id"])
+    assert_rows(table.read(), [(2, JANUARY), (None, MARCH)])
+    rewritten = files_of(table)
+    delete_keys(table, doomed, ["id"])
+    assert files_of(table) == rewritten
+
+
 def test_a_merge_leaves_other_shards_untouched(lakehouse, rows):
     table = lakehouse.table(BY_TIME)
     table.replace(rows((1, JANUARY)))
