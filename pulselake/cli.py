@@ -48,12 +48,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _session(args: Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.master)
+    overrides = dict(pair.split("=", 1) for pair in args.conf)
+    return SparkSession.getActiveSession() or build_session(args.master, overrides)
 
 
 def _lakehouse(args: Namespace) -> Lakehouse:
     names = ("root", "env", "catalog", "database", "shard_core_tables", "shard_buckets", "shard_days")
-    settings = Settings.from_environment(**{name: getattr(args, name) for name in names})
+    try:
+        settings = Settings.from_environment(**{name: getattr(args, name) for name in names})
+    except ValueError as mistake:
+        raise SystemExit(f"pulselake: {mistake}") from None
     return Lakehouse(_session(args), settings)
 
 
@@ -176,6 +180,7 @@ def _shared_options() -> ArgumentParser:
     add("--shard-buckets", type=int, help="shards of a table that is sharded by id")
     add("--shard-days", type=int, help="days in a shard of a table that is sharded by time")
     add("--master", help="Spark master, unless spark-submit sets it")
+    add("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting that beats the defaults")
     add("--rows", type=int, default=50, help="most rows to print")
     return options
 

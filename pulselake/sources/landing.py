@@ -28,11 +28,18 @@ CALENDAR = Feed("date_lookup", "*date-lookup*.json", schemas.CALENDAR_FIELDS)
 MESSAGES = Feed("multiplex", "*_*.json", schemas.MESSAGE_FIELDS)
 FEEDS = (REGISTRATIONS, GYM_LOGINS, CALENDAR, MESSAGES)
 
+# A line with more fields than `maxColumns` fails the read. Much larger values slow down every file.
+_CSV_FORM = {"header": True, "escape": '"', "maxColumns": 2**16}
+
+# The bytes that a folder name leaves for a topic, and the characters that Spark writes there as three bytes.
+_MAX_TOPIC_BYTES = 255 - len("topic=")
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """One row per data line of the feed's files, stamped with `load_time` and `source_file`.
 
-    No line fails the read: a field that cannot be read is null, and the line's other fields stay.
+    A field that cannot be read is null, and the line's other fields stay.
     """
     return _read(spark.read, folder, feed)
 
@@ -48,7 +55,7 @@ def _read(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -
     reader = reader.option("pathGlobFilter", feed.pattern)
     lineage = {"load_time": F.current_timestamp(), "source_file": F.col("_metadata.file_path")}
     if feed.pattern.endswith(".csv"):
-        text = reader.csv(folder, schema=ddl(dict.fromkeys(feed.fields, "string")), header=True, escape='"')
+        text = reader.csv(folder, schema=ddl(dict.fromkeys(feed.fields, "string")), **_CSV_FORM)
         return conform(text.withColumns(lineage), {**feed.fields, **schemas.LINEAGE}, feed.name)
     # Spark's JSON source would turn a line holding an array into several rows, so lines are read as text.
     lines = reader.text(folder).withColumns(lineage).where(F.col("value").rlike(r"\S"))
@@ -57,12 +64,22 @@ def _read(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -
 
 
 def with_partition_columns(messages: DataFrame) -> DataFrame:
-    """Add the `date` and `week_part` in which the log received each message; an empty topic becomes null."""
-    date = utc_date(time_from_seconds(F.col("timestamp")))
-    dated = messages.withColumns({"topic": F.nullif("topic", F.lit("")), "date": date})
+    """Add the `date` and `week_part` in which the log received each message.
+
+    A topic that cannot name a folder, such as an empty one, becomes null instead of failing the load.
+    """
+    topic, date = F.col("topic"), utc_date(time_from_seconds(F.col("timestamp")))
+    dated = messages.withColumns({"topic": F.when(_names_a_folder(topic), topic), "date": date})
     return dated.withColumn("week_part", week_part(F.col("date")))
 
 
+def _names_a_folder(topic: Column) -> Column:
+    size = F.octet_length(topic)
+    escaped_size = size + 2 * F.regexp_count(topic, F.lit(_ESCAPED_IN_FOLDERS))
+    fits = (size * 3 <= _MAX_TOPIC_BYTES) | (escaped_size <= _MAX_TOPIC_BYTES)
+    return (size > 0) & fits & ~topic.contains("\0")
+
+
 def file_name_of(source_file: Column | str) -> Column:
     """The plain name of the file behind a `source_file` URI."""
     encoded = F.substring_index(source_file, "/", -1)

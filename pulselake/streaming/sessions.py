@@ -59,7 +59,8 @@ class SessionRatesStream(TableStream):
     """Keeps each session's heart-rate statistics current, whichever of readings and events comes first.
 
     A batch recomputes the sessions that it brings an event or a reading for. Everything such a session
-    needs lies within 24 hours of what arrived. Devices are looked up in the stored `users` table.
+    needs lies within 24 hours of what arrived. Devices are looked up in the stored `users` table; a
+    session whose user is not there yet gets its statistics only with its next event or reading.
     """
 
     target = SESSION_RATES

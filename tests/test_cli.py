@@ -63,6 +63,12 @@ def test_a_streaming_deployment(run, landing):
     assert "|120.0|140.0|160.0|2|" in run("show", "live_session_bpm")
 
 
+def test_a_missing_root_is_reported_without_a_traceback(monkeypatch):
+    monkeypatch.delenv("PULSELAKE_ROOT", raising=False)
+    with pytest.raises(SystemExit, match="no root folder"):
+        main(["setup"])
+
+
 def test_unexpected_counts_fail_the_load(run, landing):
     land_member(landing, 1)
     with pytest.raises(ExpectationError, match="registered_users: expected 5, found 1"):

@@ -100,6 +100,13 @@ def test_count_checks_fail_on_request_naming_every_difference(spark):
         check_counts(tables.get, checks, fail=True)
 
 
+def test_merging_registrations_again_changes_nothing(spark, lakehouse):
+    first, later = [registration(1, 100)], [registration(1, 999, seconds=9), registration(2, 200), registration(2, 201)]
+    for batch in (first, later, later):
+        merges.merge_new_users(lakehouse, loaded(spark, REGISTRATIONS, batch))
+    assert_rows(lakehouse.read("users").select("user_id", "device_id"), [(1, 100), (2, 201)])
+
+
 @pytest.mark.parametrize("sharded", [False, True])
 def test_an_outdated_change_neither_overwrites_nor_revives(spark, sharded):
     lakehouse = Lakehouse.scratch(spark, shard_core_tables=sharded)

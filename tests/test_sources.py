@@ -7,20 +7,23 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pulselake.functions.payloads import json_object
+from pulselake.jobs.bronze import load_feed
 from pulselake.operators.frames import SchemaError, ddl
 from pulselake.sources import landing as feeds
 from pulselake.sources.archive import restore_files
 from pulselake.sources.messages import BPM, PAYLOAD_FIELDS, demux
 from pulselake.sources.snapshot import Snapshot
+from pulselake.storage.schemas import MESSAGE_FIELDS, MESSAGES_BZ
 from tests.expected import assert_rows, rows_of
-from tests.feeds import MESSAGES, frame, land, loaded, message
+from tests.feeds import MESSAGES, frame, json_lines, land, loaded, message
 
 ARCHIVE = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 
 def test_no_csv_line_fails_the_read(spark, landing):
     header = "mac_address,gym,login,logout"
-    land(landing, "1-gym_logins.csv", ["", header, "AA,5,1,2", '"a,b",five,"", 2 ', "short", "A,1,2,3,4", " ", header])
+    too_long = "A,1,2,3" + ",surplus" * 30_000
+    land(landing, "1-gym_logins.csv", ["", header, "AA,5,1,2", '"a,b",five,"", 2 ', "short", too_long, " ", header])
     land(landing, "2-GYM_LOGINS.csv", [header, "not,0,picked,up"])
     assert_rows(
         feeds.read_feed(spark, str(landing), feeds.GYM_LOGINS).select(*feeds.GYM_LOGINS.fields),
@@ -42,6 +45,13 @@ def test_each_json_line_is_one_message(spark, landing):
     assert_rows(rows, [('{"a":1}', "bpm", dt.date(2023, 3, 10), "2023-10"), *[[None] * 4] * 3])
 
 
+def test_no_topic_fails_the_load(lakehouse, landing):
+    storable, unstorable = ["007", "a/b=é", "..", "x" * 249, "/" * 83], ["", "x" * 250, "/" * 84, "a\0b"]
+    land(landing, "bpm_1.json", json_lines(MESSAGE_FIELDS, [message(topic, "{}") for topic in storable + unstorable]))
+    stored = load_feed(lakehouse, str(landing), MESSAGES_BZ).select("topic", "value")
+    assert_rows(stored, [(topic, "{}") for topic in storable + [None] * len(unstorable)])
+
+
 def test_rows_are_stamped_with_their_load_and_file(spark, landing):
     name = "registered_users 50%+é.csv"
     land(landing, name, ["header", "1001,5001,AA:BB:CC:DD:EE:FF,1678451681"])
