@@ -46,6 +46,14 @@ def conform(rows: DataFrame, declared: Columns, what: str) -> DataFrame:
     return rows.withColumns(converted).select(*declared)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that is none of the columns of `rows`, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.nulls import all_present
 from pulselake.operators.copies import copies_of
-from pulselake.operators.frames import fence, shuffle_width, stack
+from pulselake.operators.frames import fence, shuffle_width, stack, unused_name
 
 ROWS_PER_TILE = 1000
 # The most keys that are ever sent to every task: a few tens of megabytes.
@@ -28,7 +28,7 @@ def lookup(
     """
     if not nulls_match:
         table = table.where(all_present(*keys))
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: unused_name(rows, f"_lookup_{key}") for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 

@@ -31,9 +31,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,13 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed as soon as the block has succeeded.
 
+    It is read by the session `reader`, if given: that of a stateful stream's batch has adaptive execution off.
     If the block fails, the copy may be all that is left of a table, so it is kept and the error says where.
     """
     folder = SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession, "staged"))
-    copy = _written(rows, f"{folder}/rows")
+    copy = _written(rows, f"{folder}/rows", reader)
     try:
         yield copy
     except Exception as error:
