@@ -37,10 +37,13 @@ def split_by_sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> t
     return flagged.where(flag).drop(flag), flagged.where(~F.col(flag)).drop(flag)
 
 
-def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> DataFrame:
-    """The `rows` whose key is in `wanted`, which is read twice and should therefore be stored."""
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is in `wanted`, which is read twice and should therefore be stored. Nulls match nothing.
+
+    This lets a small batch pick its rows out of a long history while that is scanned.
+    """
     likely, _ = split_by_sieve(rows, wanted, keys)
-    return lookup(likely, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match=nulls_match)
+    return lookup(likely, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

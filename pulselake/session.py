@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash-join instead of sorting the readings when the other side's measured partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a task's few partitions side by side, instead of first sorting its rows by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One stream batch compiles more classes than the default of 100, so each would compile them all again.

@@ -16,9 +16,7 @@ class Settings:
         catalog: Spark catalog of the database.
         database: Name of the database; `wristband_<env>` if empty.
         max_files_per_trigger: Most files a stream takes into one batch; None takes all that wait.
-        shard_core_tables: Also shard the Silver and Gold tables. Choose this when they are kept
-            current by merges rather than rebuilt. Tables that only streams write are always sharded.
-        shard_buckets: Number of shards of a table that is sharded by an id.
+        shard_ids: Consecutive ids in one shard of a table that is sharded by an id.
         shard_days: Days in one shard of a table that is sharded by time.
     """
 
@@ -27,16 +25,15 @@ class Settings:
     catalog: str = "spark_catalog"
     database: str = ""
     max_files_per_trigger: int | None = 1000
-    shard_core_tables: bool = False
-    shard_buckets: int = 16
-    shard_days: int = 7
+    shard_ids: int = 100_000
+    shard_days: int = 1
 
     def __post_init__(self) -> None:
         for name in (self.env, self.catalog, self.database_name):
             if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
                 raise ValueError(f"{name!r} is not a plain SQL name")
-        if self.shard_buckets < 1 or self.shard_days < 1:
-            raise ValueError("shard_buckets and shard_days must be at least 1")
+        if self.shard_ids < 1 or self.shard_days < 1:
+            raise ValueError("shard_ids and shard_days must be at least 1")
 
     @classmethod
     def from_environment(cls, **given: Any) -> Self:

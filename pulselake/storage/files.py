@@ -1,5 +1,6 @@
 """Single-file operations on whatever file system Spark is configured for."""
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -7,10 +8,14 @@ class SharedPath:
     """A file or folder reached through the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        relative = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        relative = self._hadoop_class("Path")(path)
         self._fs = relative.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(relative)
 
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
     def __str__(self) -> str:
         return self._path.toString()
 
@@ -18,6 +23,11 @@ class SharedPath:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The URI under which `pyarrow.fs` finds this path from within a task."""
+        return self.uri.replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -45,13 +55,19 @@ class SharedPath:
             stream.close()
 
     def modification_times(self) -> dict[str, float]:
-        """Epoch seconds of the last change of each entry of this small folder, by name."""
-        return {s.getPath().getName(): s.getModificationTime() / 1000 for s in self._fs.listStatus(self._path)}
+        """Epoch seconds of the last change of each entry of this small folder, by name; none if it is missing."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def entry_like(self, pattern: str) -> str | None:
+        """The name of one entry of this folder that fits a glob pattern, if there is any."""
+        found = self._fs.listStatus(self._path, self._hadoop_class("GlobFilter")(pattern)) if self.exists() else []
+        return found[0].getPath().getName() if len(found) else None
 
-    def hidden_file_sizes(self) -> dict[str, int]:
-        """Bytes of each file in this folder that Spark passes over because its name begins with `.` or `_`."""
-        found = self._fs.globStatus(self._path.suffix("/[._]*")) or []
-        return {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that fit a glob pattern, relative to it."""
+        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return ["/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :]) for entry in found]
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -59,5 +75,5 @@ class SharedPath:
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
-    def keep_at_exit(self) -> None:
+    def forget_at_exit(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)

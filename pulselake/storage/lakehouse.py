@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 from typing import Any, Self
@@ -14,9 +15,10 @@ from pulselake.functions.text import sql_string
 from pulselake.operators.concurrent import side_by_side
 from pulselake.settings import Settings
 from pulselake.storage.files import SharedPath
+from pulselake.storage.lease import await_release, exclusive_run
 from pulselake.storage.schemas import TableSpec
 from pulselake.storage.scratch import scratch_folder
-from pulselake.storage.table import SHARD, Table
+from pulselake.storage.table import Table, without_layout
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +70,18 @@ class Lakehouse:
         """Like `store` for several tables, none of which is built from another, all at the same time."""
         return side_by_side(self.spark, *(partial(self.store, spec, rows) for spec, rows in rows_of.items()))
 
+    def lease(self, *names: str) -> AbstractContextManager[None]:
+        """The sole right to write the tables of these names, for the length of a block; or `AlreadyRunning`."""
+        return exclusive_run(self.spark, self.settings.folder("jobs", "leases"), names)
+
+    def delivery(self, spec: TableSpec) -> AbstractContextManager[None]:
+        """The lease under which a load is appended to a table, whose files then appear one by one."""
+        return self.lease(f"{spec.name}-delivery")
+
+    def await_delivery(self, spec: TableSpec) -> None:
+        """Wait until a load that is being appended to a table is complete."""
+        await_release(self.spark, self.settings.folder("jobs", "leases"), f"{spec.name}-delivery")
+
     def has(self, name: str) -> bool:
         """Whether the database holds a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -75,7 +89,7 @@ class Lakehouse:
     def read(self, name: str) -> DataFrame:
         """A table or view as it is stored now; fails if it is missing."""
         self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name)).drop(SHARD)
+        return without_layout(self.spark.table(self.qualified(name)))
 
     def read_if_present(self, name: str) -> DataFrame | None:
         """Like `read`, but None for a missing table or view, and for a view over a missing table."""

@@ -1,8 +1,9 @@
-"""Lets only one run of a job write at a time, across machines."""
+"""Lets only one run at a time write a table, across machines."""
 
 import threading
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -13,37 +14,55 @@ LEASE_SECONDS = 120.0
 
 
 class AlreadyRunning(RuntimeError):
-    """Another run holds the lease."""
+    """Another run holds one of the leases."""
+
+
+def _lease_of(ticket: str) -> str:
+    return ticket.rpartition(".")[0]
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the lease in `folder` for the length of the block, or raise `AlreadyRunning`.
+def exclusive_run(
+    spark: SparkSession, folder: str, names: Iterable[str], lease_seconds: float = LEASE_SECONDS
+) -> Iterator[None]:
+    """Hold the leases of these `names` in `folder` for the length of the block, or raise `AlreadyRunning`.
 
-    A run writes its own ticket, goes ahead only if it then sees no other fresh one, and keeps renewing
-    it. The ticket of a killed run simply goes stale after `lease_seconds`; nobody has to clear it.
+    A run writes its own ticket for each, goes ahead only if it then sees no other fresh one, and keeps renewing
+    them. The tickets of a killed run simply go stale after `lease_seconds`; nobody has to clear them.
     Freshness is judged by the file system's clock alone.
     """
-    name = uuid.uuid4().hex
-    ticket = SharedPath(spark, f"{folder}/{name}")
+    names, run, released = set(names), uuid.uuid4().hex, threading.Event()
+    tickets = {f"{name}.{run}": SharedPath(spark, f"{folder}/{name}.{run}") for name in names}
     holder = spark.sparkContext.applicationId
-    released = threading.Event()
+
+    def sign() -> None:
+        for ticket in tickets.values():
+            ticket.write_text(holder)
 
     def renew() -> None:
         while not released.wait(lease_seconds / 4):
-            ticket.write_text(holder)
+            sign()
 
-    ticket.write_text(holder)
+    sign()
     renewer = threading.Thread(target=renew, name="lease-renewer", daemon=True)
     renewer.start()
     try:
         renewed = SharedPath(spark, folder).modification_times()
-        now = renewed.pop(name)
-        rivals = [rival for rival, at in renewed.items() if now - at < lease_seconds]
+        now = max(map(renewed.pop, tickets), default=0)
+        rivals = [rival for rival, at in renewed.items() if _lease_of(rival) in names and now - at < lease_seconds]
         if rivals:
             raise AlreadyRunning(f"another run holds {folder}/{rivals[0]}")
         yield
     finally:
         released.set()
         renewer.join()
-        ticket.remove()
+        for ticket in tickets.values():
+            ticket.remove()
+
+
+def await_release(spark: SparkSession, folder: str, name: str, lease_seconds: float = LEASE_SECONDS) -> None:
+    """Wait until the runs that hold the lease `name` right now have released it or ceased to renew it."""
+    listing = SharedPath(spark, folder).modification_times
+    held = {ticket for ticket in listing() if _lease_of(ticket) == name}
+    while held and any(time.time() - at < lease_seconds for ticket, at in listing().items() if ticket in held):
+        time.sleep(0.2)

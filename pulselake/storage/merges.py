@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.copies import COPIES, collapse, expand
 from pulselake.operators.frames import checksum, stack
-from pulselake.operators.joins import lookup, matching
-from pulselake.storage.scratch import staged
-from pulselake.storage.table import SHARD, Table
+from pulselake.operators.joins import lookup
+from pulselake.operators.sieve import matching, split_by_sieve, without_keys
+from pulselake.storage.scratch import cached
+from pulselake.storage.table import Table, shard_folders
 
 DELETED = "deleted"
 
@@ -17,28 +18,33 @@ DELETED = "deleted"
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append those `rows`, one per key, whose key is not stored yet. Null is a key like any other.
 
-    Only the key columns of the shards that `rows` fall into are read, and nothing is rewritten.
+    Only the key columns of the shards that `rows` fall into are read, only those that may be among `rows` are
+    shuffled, and nothing is rewritten.
     """
-    stored = table.read(table.shards_holding(rows)).select(*keys)
-    table.append(lookup(rows, stored, keys, "left_anti", nulls_match=True))
+    if not table.folders():
+        table.append(rows)
+        return
+    with cached(rows) as batch:
+        known, _ = split_by_sieve(table.read_beside(batch).select(*keys), batch, keys)
+        table.append(lookup(batch, known, keys, "left_anti", nulls_match=True))
 
 
-def loaded_with(rows: DataFrame) -> Column:
+def _loaded_with(rows: DataFrame) -> Column:
     """The condition that a row's `load_time` lies in the period in which `rows` were loaded."""
     loaded = F.unix_micros("load_time")
     bounds = rows.agg(F.min(loaded), F.max(loaded)).first()
     return F.col("load_time").between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
 
 
-def append_load(table: Table, rows: DataFrame, period: Column | None = None) -> None:
+def append_load(table: Table, rows: DataFrame) -> None:
     """Append a load whose rows have no key and may repeat, so that each is stored exactly once.
 
-    Loads are told apart by `load_time`; pass `period` if `loaded_with(rows)` is known already. If the
-    table holds nothing from that period this is a plain append, and a load that is stored in full is
+    Loads are told apart by `load_time`, and looked for only in the partitions that they fall into. If
+    those hold nothing from that period this is a plain append, and a load that is stored in full is
     recognised by its checksum. Only after an attempt that broke off are the rows themselves compared,
     to add the copies that are still lacking.
     """
-    stored = table.read().where(loaded_with(rows) if period is None else period)
+    stored = table.read_beside(rows).where(_loaded_with(rows))
     rows = rows.select(*stored.columns)
     if stored.isEmpty():
         table.append(rows)
@@ -65,13 +71,9 @@ def apply_changes(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
     old one. Only shards with a change are read and rewritten; an unsharded table is rewritten whole.
     """
     is_upsert = ~F.col(DELETED) if DELETED in changes.columns else F.lit(True)
-    shard = table.shard_of(table.spec.shard_by).alias(SHARD)
-    gains_rows = dict(changes.groupBy(shard).agg(F.bool_or(is_upsert)).collect())
-    if gains_rows:
-        touched = set(gains_rows)
+    if touched := table.shards_holding(changes):
         kept = lookup(table.read(touched), changes.select(*keys), keys, "left_anti", nulls_match=True)
-        rows = stack(kept, changes.where(is_upsert).select(*table.spec.columns))
-        _rewrite(table, rows, touched, all_filled=all(gains_rows.values()))
+        table.replace(stack(kept, changes.where(is_upsert).select(*table.spec.columns)), shard_folders(touched))
 
 
 def delete_keys(table: Table, doomed: DataFrame, keys: Sequence[str]) -> None:
@@ -82,14 +84,4 @@ def delete_keys(table: Table, doomed: DataFrame, keys: Sequence[str]) -> None:
     found = matching(table.read(), doomed, keys)
     if not found.isEmpty():
         touched = table.shards_holding(found)
-        _rewrite(table, lookup(table.read(touched), doomed.select(*keys), keys, "left_anti"), touched)
-
-
-def _rewrite(table: Table, rows: DataFrame, touched: set[int], all_filled: bool = False) -> None:
-    """Replace the `touched` shards with `rows` that are read from them."""
-    if table.is_sharded:
-        filled = touched if all_filled else table.shards_holding(rows)
-        table.replace_shards(rows, filled, touched - filled)
-    else:
-        with staged(rows) as merged:
-            table.replace(merged)
+        table.replace(without_keys(table.read(touched), doomed, keys), shard_folders(touched))

@@ -15,14 +15,17 @@ class TableSpec:
 
     Attributes:
         partition_by: Columns whose values become folders.
+        free_text: Those of them that hold whatever a sender wrote, which may not be fit to name a folder.
         shard_by: Column from which a hidden partition column is derived, so that a merge reads and
-            rewrites only the shards it touches. A time is cut into periods; anything else is hashed.
+            rewrites only the shards it touches. A time is cut into periods, and an id into ranges, so the
+            number of shards grows with the data.
     """
 
     name: str
     layer: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
+    free_text: tuple[str, ...] = ()
     shard_by: str | None = None
 
 
@@ -63,6 +66,7 @@ MESSAGES_BZ = TableSpec(
     BRONZE,
     MESSAGE_FIELDS | {"date": "date", "week_part": "string"} | LINEAGE,
     partition_by=("topic", "week_part"),
+    free_text=("topic",),
 )
 
 USERS = TableSpec(

@@ -43,20 +43,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed as soon as the block has succeeded.
+    """Like `materialize`, but the copy is removed when the block ends.
 
     It is read by the session `reader`, if given: that of a stateful stream's batch has adaptive execution off.
-    If the block fails, the copy may be all that is left of a table, so it is kept and the error says where.
     """
     folder = SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession, "staged"))
-    copy = _written(rows, f"{folder}/rows", reader)
     try:
-        yield copy
-    except Exception as error:
-        folder.keep_at_exit()
-        error.add_note(f"the staged rows are kept in {folder}/rows")
-        raise
-    folder.remove()
+        yield _written(rows, f"{folder}/rows", reader)
+    finally:
+        folder.remove()
+        folder.forget_at_exit()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of the block. Whatever is lost there is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 class Generations:

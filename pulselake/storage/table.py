@@ -1,6 +1,10 @@
-"""A declared Parquet table in the Spark catalog."""
+"""A declared Parquet table in the Spark catalog.
 
-from collections.abc import Collection
+Every table is partitioned, if only into the one shard 0, and is overwritten dynamically. Spark then writes new
+files aside and swaps them in only once all tasks have succeeded, so a failed write leaves the old rows as they were.
+"""
+
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +14,43 @@ from pulselake.functions.times import DAY, time_block
 from pulselake.operators.frames import Columns, ddl, require_columns
 from pulselake.settings import Settings
 from pulselake.storage.files import SharedPath
-from pulselake.storage.schemas import SUPPORT, TableSpec
+from pulselake.storage.schemas import TableSpec
 
 SHARD = "shard"
 
 # Epoch seconds of 2010 and 2060. Times beyond them come from broken clocks and share the first or the
-# last shard, so that stray values cannot open a folder for every week of eight millennia.
+# last shard, so that stray values cannot open a folder for every day of eight millennia.
 _SHARDED_ERA = (1_262_304_000, 2_840_140_800)
-_SMALL_FILE_BYTES = 4 * 2**20
+# Ranges of ids are numbered in a cycle of this length, so that scattered ids cannot either.
+_ID_SHARDS = 16_384
+
+# A sender's text names its folder only if it is this plain. Any other is kept in a hidden column.
+_FOLDER_SAFE = r"^(?=.{1,100}\z)[A-Za-z][A-Za-z0-9]*(?:[_.-][A-Za-z0-9]+)*\z"
+_OTHER_FOLDER, _IN_FULL = "~other", "_in_full"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StreamOwnedError(RuntimeError):
     """A batch job tried to write to a table that a streaming file sink fills."""
 
 
+def without_layout(stored: DataFrame) -> DataFrame:
+    """Stored rows without the hidden columns, and with each text in place of its folder's label.
+
+    A union rather than a conditional column, so that a filter on the text still prunes folders.
+    """
+    for hidden in [name for name in stored.columns if name.endswith(_IN_FULL)]:
+        name = hidden.removesuffix(_IN_FULL)
+        is_other = F.col(name).eqNullSafe(_OTHER_FOLDER)
+        stored = stored.where(~is_other).union(stored.where(is_other).withColumn(name, F.col(hidden))).drop(hidden)
+    return stored.drop(SHARD)
+
+
+def shard_folders(shards: Iterable[int]) -> list[str]:
+    """The partition folders of these shards."""
+    return [f"{SHARD}={shard}" for shard in shards]
+
+
 class Table:
     """Creates, reads and writes one table. Readers and writers see only its declared columns."""
 
@@ -33,24 +60,20 @@ class Table:
         self.spec = spec
         self.name = f"{settings.namespace}.{spec.name}"
         self.location = settings.folder("tables", spec.name)
+        self.partition_columns: Columns = {name: spec.columns[name] for name in spec.partition_by} or {SHARD: "int"}
         self._by_time = spec.columns.get(spec.shard_by) == "timestamp"
         self._shard_size = self._recorded_shard_size() if spec.shard_by else 0
-        self.is_sharded = self._shard_size > 0
-        self._partitions: Columns = (
-            {SHARD: "int"} if self.is_sharded else {name: spec.columns[name] for name in spec.partition_by}
-        )
-        data = {name: to for name, to in spec.columns.items() if name not in self._partitions}
-        self._stored: Columns = data | self._partitions
+        data = {name: to for name, to in spec.columns.items() if name not in self.partition_columns}
+        self._stored: Columns = data | {name + _IN_FULL: "string" for name in spec.free_text} | self.partition_columns
 
     def _recorded_shard_size(self) -> int:
-        """Days per shard, number of buckets or 0 for unsharded, as the settings said when the table was new.
+        """Days or ids per shard, as the settings said when the table was new.
 
         Merging under later settings would look for keys in the wrong shard and duplicate them.
         """
         note = SharedPath(self.spark, self.settings.folder("layouts", self.spec.name))
         if not note.exists():
-            size = self.settings.shard_days if self._by_time else self.settings.shard_buckets
-            note.write_text(str(size if self.spec.layer == SUPPORT or self.settings.shard_core_tables else 0))
+            note.write_text(str(self.settings.shard_days if self._by_time else self.settings.shard_ids))
         return int(note.read_text())
 
     def is_stream_owned(self) -> bool:
@@ -71,95 +94,120 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(self.location)}")
         else:
             self._declare_at(self.location)
-            if self._partitions:
-                self.spark.catalog.recoverPartitions(self.name)
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _declare_at(self, location: str) -> None:
-        layout = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._stored)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {sql_string(location)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self.partition_columns)}) "
+            f"LOCATION {sql_string(location)}"
         )
 
-    def shard_of(self, value: Column | str) -> Column:
-        """The shard in which a value of the shard column is stored; 0 if the table is unsharded."""
-        if not self.is_sharded:
+    def folders(self) -> list[str]:
+        """The partition folders that exist, relative to the table's location."""
+        return SharedPath(self.spark, self.location).matches("/".join(f"{name}=*" for name in self.partition_columns))
+
+    def shard_of(self, value: Column | str | None) -> Column:
+        """The shard in which a value of the shard column is stored; 0 if the table has no such column."""
+        if not self._shard_size:
             return F.lit(0)
         if self._by_time:
             length = self._shard_size * DAY
             first, last = (F.lit(edge // length) for edge in _SHARDED_ERA)
             return F.least(F.greatest(time_block(value, length), first), last).cast("int")
-        return F.pmod(F.xxhash64(value), F.lit(self._shard_size)).cast("int")
+        return F.pmod(F.floor(F.zeroifnull(value) / self._shard_size), F.lit(_ID_SHARDS)).cast("int")
 
     def shards_holding(self, rows: DataFrame) -> set[int]:
-        """The shards that `rows` belong in. The buckets or the calendar bound their number."""
-        return self._distinct_shards(rows, self.shard_of(self.spec.shard_by)) if self.is_sharded else {0}
+        """The shards that `rows` belong in. The calendar or the cycle of ids bounds their number."""
+        return self.shards_spanning(rows, self.spec.shard_by, self.spec.shard_by) if self._shard_size else {0}
 
     def shards_spanning(self, spans: DataFrame, start: Column | str, end: Column | str) -> set[int]:
         """The shards of a time-sharded table that any of the `spans` reaches into."""
-        reached = F.explode(F.sequence(self.shard_of(start), self.shard_of(end)))
-        return self._distinct_shards(spans, reached) if self.is_sharded else {0}
+        reached = spans.select(self.shard_of(start).alias("first"), self.shard_of(end).alias("last"))
+        longest = reached.groupBy("first").agg(F.max("last")).collect()
+        return set().union(*(range(first, last + 1) for first, last in longest))
 
-    @staticmethod
-    def _distinct_shards(rows: DataFrame, shard: Column) -> set[int]:
-        return {row[0] for row in rows.select(shard).distinct().collect()}
+    def read(self, shards: Collection[int] | None = None, *, with_file: bool = False) -> DataFrame:
+        """The stored rows: optionally only some shards, and with each row's `file` and when that was `modified`."""
+        return self.read_folders(None if shards is None else shard_folders(shards), with_file=with_file)
 
-    def read(
-        self, shards: Collection[int] | None = None, *, from_shard: int | None = None, with_file: bool = False
-    ) -> DataFrame:
-        """The stored rows: optionally only some shards or those from one on, and with each row's `file`."""
+    def read_folders(self, folders: Collection[str] | None, *, with_file: bool = False) -> DataFrame:
+        """Like `read`, for the given partition folders or, if None, for all."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        if self.is_sharded and shards is not None:
-            rows = rows.where(F.col(SHARD).isin(sorted(shards)))
-        if self.is_sharded and from_shard is not None:
-            rows = rows.where(F.col(SHARD) >= from_shard)
-        return self._declared(rows, with_file)
-
-    def read_stream(self, *, with_file: bool = False) -> DataFrame:
-        """The table as a stream from its beginning. Files that a reload has replaced are passed over."""
-        reader = self.spark.readStream.option("ignoreMissingFiles", True)
+        return self._declared(rows if folders is None else rows.where(self._folder().isin(sorted(folders))), with_file)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which `rows` would be stored."""
+        if len(self.folders()) < 2:
+            return self.read()
+        reached = rows.withColumns(self._layout()).select(*self.partition_columns).distinct().select(self._folder())
+        return self.read_folders([folder for (folder,) in reached.collect()])
+
+    def read_stream(self, *, with_file: bool = False, skip_replaced: bool = False) -> DataFrame:
+        """The table as a stream from its beginning. A file that vanishes fails it, unless it may `skip_replaced` ones."""
+        reader = self.spark.readStream.option("ignoreMissingFiles", skip_replaced)
         if self.settings.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.settings.max_files_per_trigger)
         return self._declared(reader.table(self.name), with_file)
 
     def _declared(self, stored: DataFrame, with_file: bool) -> DataFrame:
-        file = [F.col("_metadata.file_path").alias("file")] if with_file else []
-        return stored.select(*self.spec.columns, *file)
+        file = {"file": F.col("_metadata.file_path"), "modified": F.col("_metadata.file_modification_time")}
+        added = file if with_file else {}
+        return without_layout(stored.withColumns(added)).select(*self.spec.columns, *added)
+
+    def replace(self, rows: DataFrame, folders: Iterable[str] | None = None) -> None:
+        """Replace all rows, or those of the given partition `folders`, with `rows`, which may be read from them.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows. The declared schema, tags and masks stay."""
-        self._laid_out(rows).write.insertInto(self.name, overwrite=True)
+        The old rows stay readable until the new ones are complete. The declared schema, tags and masks stay.
+        """
+        self._refuse_if_stream_owned()
+        folders = self.folders() if folders is None else folders
+        old_files = {name: SharedPath(self.spark, f"{self.location}/{name}").entry_like("*.parquet") for name in folders}
+        self.laid_out(rows).write.insertInto(self.name, overwrite=True)
+        for folder, old_file in old_files.items():
+            if old_file and SharedPath(self.spark, f"{self.location}/{folder}/{old_file}").exists():
+                self._overwrite_with_nothing(folder)
+
+    def _overwrite_with_nothing(self, folder: str) -> None:
+        """A dynamic overwrite passes over a partition for which it has no rows, so that one is named here."""
+        values = dict(part.split("=") for part in folder.split("/"))
+        literals = {name: "NULL" if value == _NULL_FOLDER else sql_string(value) for name, value in values.items()}
+        partition = ", ".join(f"{name} = {literal}" for name, literal in literals.items())
+        nulls = ", ".join("NULL" for name in self._stored if name not in values)
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files; no stored file is touched."""
-        self._laid_out(rows).write.insertInto(self.name)
-
-    def replace_shards(self, rows: DataFrame, filled: Collection[int], emptied: Collection[int]) -> None:
-        """Replace the `filled` shards with `rows`, which may be read from them, and clear the `emptied`."""
-        if filled:
-            writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.location, mode="overwrite", partitionBy=SHARD)
-            partitions = " ".join(f"PARTITION ({SHARD} = {shard})" for shard in sorted(filled))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-        nothing = f"SELECT {', '.join(['NULL'] * len(self.spec.columns))} WHERE false"
-        for shard in emptied:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({SHARD} = {shard}) {nothing}")
-
-    def compact(self, min_small_files: int = 8) -> None:
-        """Rewrite the shards that appends have left in many small files. An unsharded table is left alone."""
-        if not self.is_sharded:
-            return
-        files = self.spark.read.format("binaryFile").load(self.location).where(F.col("length") < _SMALL_FILE_BYTES)
-        shard = F.regexp_extract("path", rf"/{SHARD}=(\d+)/[^/]+$", 1).cast("int")
-        crowded = {number for number, count in files.groupBy(shard).count().collect() if count >= min_small_files}
-        self.replace_shards(self.read(crowded), crowded, emptied=())
+        self._refuse_if_stream_owned()
+        self.laid_out(rows).write.insertInto(self.name)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, self.spec.columns, f"rows for {self.name}")
+    def write_as_dealt(self, rows: DataFrame, *, overwrite: bool) -> None:
+        """Write one file per task and partition, adding to the partitions that get rows or replacing them."""
+        self._refuse_if_stream_owned()
+        self.laid_out(rows, rebalance=False).write.insertInto(self.name, overwrite)
+
+    def _refuse_if_stream_owned(self) -> None:
         if self.is_stream_owned():
             raise StreamOwnedError(f"{self.name} belongs to a stream, whose commit log would hide other writes")
-        if self.is_sharded:
-            # Rebalancing merges small shards' rows into few files and splits a large shard over tasks.
-            rows = rows.withColumn(SHARD, self.shard_of(self.spec.shard_by)).hint("rebalance", SHARD)
-        return rows.select(*self._stored)
+
+    def laid_out(self, rows: DataFrame, *, rebalance: bool = True) -> DataFrame:
+        """`rows` with the stored columns. Rebalancing gives a small partition few files and a large one many tasks."""
+        require_columns(rows, self.spec.columns, f"rows for {self.name}")
+        stored = rows.withColumns(self._layout()).select(*self._stored)
+        is_split = self.spec.partition_by or self.spec.shard_by
+        return stored.hint("rebalance", *self.partition_columns) if rebalance and is_split else stored
+
+    def _layout(self) -> dict[str, Column]:
+        """The stored columns that are derived from the declared ones."""
+        derived = {} if self.spec.partition_by else {SHARD: self.shard_of(self.spec.shard_by)}
+        for name in self.spec.free_text:
+            is_unsafe = ~F.col(name).rlike(_FOLDER_SAFE)
+            derived[name] = F.when(is_unsafe, _OTHER_FOLDER).otherwise(F.col(name))
+            derived[name + _IN_FULL] = F.when(is_unsafe, F.col(name))
+        return derived
+
+    def _folder(self) -> Column:
+        """The partition folder of a stored row."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in self.partition_columns)
+        return F.format_string("/".join(f"{name}=%s" for name in self.partition_columns), *values)

@@ -1,6 +1,7 @@
 """Tables, merges, scratch space and the lease."""
 
 import os
+import threading
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -8,16 +9,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from pulselake.operators.frames import SchemaError
+from pulselake.operators.frames import SchemaError, checksum
 from pulselake.settings import Settings
+from pulselake.storage.compaction import compact, measure_files
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.lease import AlreadyRunning, exclusive_run
+from pulselake.storage.lease import AlreadyRunning, await_release, exclusive_run
 from pulselake.storage.merges import DELETED, append_load, apply_changes, changes_between, delete_keys, insert_missing
 from pulselake.storage.schemas import SUPPORT, TableSpec
 from pulselake.storage.scratch import scratch_folder, staged
 from pulselake.storage.table import Table
 from tests.expected import assert_rows
-from tests.feeds import at, frame
+from tests.failures import task_failing_in_mid_write
+from tests.feeds import ORIGIN, at, frame
+from tests.files import off_limits, stored_files
 
 COLUMNS = {"id": "bigint", "load_time": "timestamp"}
 PLAIN = TableSpec("plain", SUPPORT, COLUMNS)
@@ -100,11 +104,48 @@ def test_compaction_rewrites_only_crowded_shards(lakehouse, rows):
     may = files_of(table)
     for number in range(3):
         table.append(rows((number, JANUARY)))
-    table.compact(min_small_files=3)
+    compact(table, spare_files=1)
     assert len(files_of(table) - may) == 1
     assert_rows(table.read(), [(0, MAY), *((number, JANUARY) for number in range(3))])
 
 
+def test_compaction_splits_a_large_shard_and_loses_no_row_to_a_failure(spark, lakehouse):
+    table = lakehouse.table(PLAIN)
+    table.append(spark.range(0, 60_000, 1, 12).selectExpr("xxhash64(id) AS id", "timestamp(NULL) AS load_time"))
+    before, stored = measure_files(table), checksum(table.read())
+    with task_failing_in_mid_write(PLAIN.name):
+        compact(table, 200_000)
+    assert measure_files(table) == before
+    compact(table, 200_000)
+    [files] = measure_files(table).values()
+    assert (files.count, checksum(table.read())) == (3, stored) and files.largest_bytes < 200_000
+
+
+def test_a_replace_that_fails_in_mid_write_keeps_the_old_rows_for_every_session(spark, lakehouse, table, rows):
+    old = [(1, JANUARY), (500_000, MARCH)]
+    table.replace(rows(*old))
+    with task_failing_in_mid_write(table.spec.name):
+        table.replace(rows((2, JANUARY), (900_000, MAY)))
+    assert_rows(table.read(), old)
+    spark.sql(f"DROP TABLE {table.name}")
+    found_again = Lakehouse(spark.newSession(), lakehouse.settings).table(table.spec)
+    assert_rows(found_again.read(), old)
+    table.replace(rows((2, JANUARY)))
+    assert_rows(found_again.read(), [(2, JANUARY)])
+
+
+@pytest.mark.parametrize("spec", [BY_ID, BY_TIME], ids=lambda spec: spec.name)
+def test_a_small_batch_neither_reads_nor_rewrites_other_shards(lakehouse, rows, spec):
+    table, history = lakehouse.table(spec), [(day * 100_000, at(day * 86_400)) for day in range(1, 9)]
+    table.replace(rows(*history))
+    batch = [(1, at(-ORIGIN)), (2_000_000, MAY)]
+    with off_limits(stored_files(lakehouse)):
+        append_load(table, rows(*batch))
+        insert_missing(table, rows(*batch), ["id"])
+        apply_changes(table, rows(*batch), ["id"])
+    assert_rows(table.read(), history + batch)
+
+
 def test_rows_of_another_type_are_refused_before_anything_is_replaced(spark, table, rows):
     table.replace(rows((1, JANUARY)))
     with pytest.raises(SchemaError, match="id is string"):
@@ -121,20 +162,20 @@ def test_a_table_that_the_catalog_forgot_is_found_again(spark, lakehouse, table,
 def test_a_table_keeps_its_layout_when_the_settings_change(spark, lakehouse, rows):
     known = [(number, JANUARY) for number in range(10)]
     lakehouse.store(BY_ID, rows(*known))
-    reopened = Lakehouse(spark, replace(lakehouse.settings, shard_buckets=3)).table(BY_ID)
+    reopened = Lakehouse(spark, replace(lakehouse.settings, shard_ids=3)).table(BY_ID)
     insert_missing(reopened, rows(*known), ["id"])
     assert_rows(reopened.read(), known)
 
 
-def test_staged_rows_outlast_only_a_failure(rows):
+def test_staged_rows_last_as_long_as_their_block(rows):
     def on_disk(copy) -> bool:
         return all(Path(file.removeprefix("file://")).exists() for file in copy.inputFiles())
 
     with staged(rows((1, JANUARY))) as used:
         assert on_disk(used)
-    with pytest.raises(OSError, match="staged rows are kept"), staged(rows((1, JANUARY))) as stranded:
+    with pytest.raises(OSError, match="disk full"), staged(rows((1, JANUARY))) as stranded:
         raise OSError("disk full")
-    assert on_disk(stranded) and not on_disk(used)
+    assert not on_disk(stranded) and not on_disk(used)
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
@@ -148,20 +189,33 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
-def test_the_lease_is_renewed_while_held_and_free_afterwards(spark, tmp_path):
-    with exclusive_run(spark, str(tmp_path), lease_seconds=2):
+def test_a_lease_is_renewed_while_held_and_shuts_out_only_runs_on_its_tables(spark, tmp_path):
+    with exclusive_run(spark, str(tmp_path), ["a", "b"], lease_seconds=2):
         time.sleep(2.5)
-        with pytest.raises(AlreadyRunning), exclusive_run(spark, str(tmp_path), lease_seconds=2):
+        with pytest.raises(AlreadyRunning), exclusive_run(spark, str(tmp_path), ["b", "c"], lease_seconds=2):
+            pass
+        with exclusive_run(spark, str(tmp_path), ["c"], lease_seconds=2):
             pass
-    with exclusive_run(spark, str(tmp_path)):
+    with exclusive_run(spark, str(tmp_path), ["b"]):
         pass
 
 
+def test_a_release_can_be_awaited(spark, tmp_path):
+    waiter = threading.Thread(target=await_release, args=(spark, str(tmp_path), "a"))
+    with exclusive_run(spark, str(tmp_path), ["a"]):
+        waiter.start()
+        waiter.join(1)
+        assert waiter.is_alive()
+    waiter.join(10)
+    assert not waiter.is_alive()
+
+
 def test_the_ticket_of_a_killed_run_goes_stale(spark, tmp_path):
-    ticket = tmp_path / "killed"
+    ticket = tmp_path / "a.killed"
     ticket.touch()
     os.utime(ticket, (0, 0))
-    with exclusive_run(spark, str(tmp_path)):
+    await_release(spark, str(tmp_path), "a")
+    with exclusive_run(spark, str(tmp_path), ["a"]):
         assert ticket.exists()
 
 
