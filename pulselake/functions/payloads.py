@@ -1,22 +1,83 @@
-"""Strict reading of JSON payloads."""
+"""Strict reading of JSON payloads and CSV lines."""
+
+from collections.abc import Iterator, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from pulselake.functions.text import sql_string
+
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# A name that no sender can know, and therefore cannot imitate.
+_MARK = f"m{uuid4().hex[:15]}"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_A_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)([-\d][-+.eE\d]*+)'
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for a `value` that is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _only_object(text: str, fields: str) -> str:
+    """`from_json` stops at the first closing brace and accepts whatever follows, such as a second message glued on.
+
+    The text is therefore parsed as the first of exactly two elements of an array, whose second is an end mark.
+    """
+    framed = f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}')"""
+    elements = f"from_json({framed}, '{_MARK} array<struct<{fields}, {_MARK} boolean>>', {_STANDARD_JSON}).{_MARK}"
+    return _let("both", elements, f"if(size(both) = 2 AND get(both, 1).{_MARK}, get(both, 0), NULL)")
+
+
+def _text_fields(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_fields(field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield field.name
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def _rebuilt(schema: StructType, parsed: str, marked: str | None) -> str:
+    """SQL for the `parsed` struct, with text fields from the one whose numbers were `marked`, if that is given."""
+    parts = []
+    for field in schema:
+        value, other = f"{parsed}.`{field.name}`", f"{marked}.`{field.name}`"
+        if marked and isinstance(field.dataType, StructType):
+            value = _rebuilt(field.dataType, value, other)
+        elif marked and isinstance(field.dataType, StringType):
+            value = f"""regexp_replace({other}, '"?<{_MARK}|{_MARK}>"?', '')"""
+        parts.append(f"'{field.name}', {value}")
+    return f"if({parsed} IS NULL, NULL, named_struct({', '.join(parts)}))"
 
-def json_object(text: Column | str, fields: str) -> Column:
-    """Read text that is exactly one JSON object as a struct of `fields`; anything else is null.
 
-    A missing or mistyped field is null and spoils no other. `from_json` alone stops at the first
-    closing brace and would accept whatever follows, such as a second message glued to the first.
-    The text is therefore parsed as the only element of an array that is followed by an end mark.
+def json_object(column: str, fields: str) -> Column:
+    """Read a column's text, if it is exactly one JSON object, as a struct of `fields`; anything else is null.
+
+    A missing or mistyped field is null and spoils no other. Any other value in a text field stands for its JSON
+    text. The parser would respell the numbers in that, `1.50` as `1.5`, so such rare texts are parsed a second
+    time with their numbers in quotes.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"ended":true}'))
-    parsed = F.from_json(framed, f"objects array<struct<{fields}>>, ended boolean", _STANDARD_JSON)
+    schema, text = StructType.fromDDL(fields), f"`{column}`"
+    result = _rebuilt(schema, "parsed", None)
+    if names := "|".join(_text_fields(schema)):
+        holds_no_text = sql_string(rf'"(?:{names})"\s*:\s*[-\d\[{{]')
+        quoted = f"""regexp_replace({text}, {sql_string(_UP_TO_A_NUMBER)}, '$1"<{_MARK}$2{_MARK}>"')"""
+        spelled = _let("marked", f"from_json({quoted}, '{fields}')", _rebuilt(schema, "parsed", "marked"))
+        result = f"if(parsed IS NOT NULL AND {text} RLIKE {holds_no_text}, {spelled}, {result})"
+    return F.expr(_let("parsed", _only_object(text, fields), result))
+
 
-    def only_object(frame: Column) -> Column:
-        return F.when(frame.ended & (F.size(frame.objects) == 1), F.get(frame.objects, 0))
+def csv_fields(column: str, names: Sequence[str]) -> Column:
+    """The first comma-separated fields of a column's line, however wide, as a struct of texts with these `names`.
 
-    return F.transform(F.array(parsed), only_object)[0]
+    A field may be in double quotes, with any quote in it doubled. An empty or missing field is null.
+    """
+    line = f"`{column}`"
+    quoted = f"regexp_extract_all({line} || ',', {sql_string(_CSV_FIELD)}, 1)"
+    unquoted = """if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+    fields = f"""if(contains({line}, '"'), transform({quoted}, field -> {unquoted}), split({line}, ',', {len(names) + 1}))"""
+    named = ", ".join(f"'{name}', if(get(own, {at}) = '', NULL, get(own, {at}))" for at, name in enumerate(names))
+    return F.expr(_let("own", fields, f"named_struct({named})"))

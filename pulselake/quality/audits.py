@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.operators.frames import literal_rows, stack
-from pulselake.sources.landing import FEEDS, list_files, name_matches
-from pulselake.storage.files import SharedPath
+from pulselake.sources.landing import FEEDS, name_matches
+from pulselake.sources.listing import list_files
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import LAYER_OF, SUPPORT
 
@@ -45,10 +45,8 @@ def audit_tables(lakehouse: Lakehouse, names: Iterable[str], *, count_files: boo
 
 def audit_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Number and sizes of the landed files per feed, and of the strays that no load will pick up."""
-    hidden = SharedPath(spark, folder).hidden_file_sizes().items()
-    listed = stack(list_files(spark, folder), literal_rows(spark, {"file_name": "string", "bytes": "bigint"}, hidden))
     matches = [F.when(name_matches(F.col("file_name"), feed.pattern), feed.name) for feed in FEEDS]
-    files = listed.select(F.coalesce(*matches, F.lit(IGNORED)).alias("dataset"), "bytes")
+    files = list_files(spark, folder).select(F.coalesce(*matches, F.lit(IGNORED)).alias("dataset"), "bytes")
     datasets = literal_rows(spark, {"dataset": "string"}, [*([feed.name] for feed in FEEDS), [IGNORED]])
     totals = stack(files, datasets).groupBy("dataset").agg(
         F.count("bytes").alias("files"), F.sum("bytes").alias("total_bytes"), F.max("bytes").alias("largest_bytes")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.frames import literal_rows, stack
 from pulselake.quality.audits import audit_tables
-from pulselake.sources.landing import GYM_LOGINS, list_files, name_matches
+from pulselake.sources.landing import GYM_LOGINS, name_matches
+from pulselake.sources.listing import list_files
 from pulselake.storage.lakehouse import Lakehouse
 
 _FILE_METRICS = {"gym_login_files": GYM_LOGINS.pattern, "bpm_files": "*bpm_*.json"}

@@ -25,7 +25,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     hidden folder and then moves the file, so neither a retry nor a reader meets half of one.
     """
     SharedPath(lines.sparkSession, f"{folder}/{_UNFINISHED}").make_folder()
-    uri = SharedPath(lines.sparkSession, folder).uri.replace("s3a://", "s3://", 1)
+    uri = SharedPath(lines.sparkSession, folder).arrow_uri
 
     # Self-contained, so that it runs on executors on which this package is not installed.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,27 @@
-"""The landing folder, in which the feeds are told apart by file name."""
+"""The landing folder, in which the feeds are told apart by file name.
+
+Spark cannot read a file whose name begins with `.` or `_` or holds a colon. Such awkward files are read through
+copies, whose paths spell their real names in hexadecimal.
+"""
 
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pulselake.functions.payloads import json_object
+from pulselake.functions.payloads import csv_fields, json_object
 from pulselake.functions.times import time_from_seconds, utc_date, week_part
 from pulselake.operators.frames import Columns, checksum, conform, ddl, unpack
+from pulselake.sources.listing import copy_files, list_files
 from pulselake.storage import schemas
+from pulselake.storage.files import SharedPath
+from pulselake.storage.scratch import scratch_folder
+
+Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
@@ -21,6 +32,10 @@ class Feed:
     pattern: str
     fields: Columns
 
+    @property
+    def is_csv(self) -> bool:
+        return self.pattern.endswith(".csv")
+
 
 REGISTRATIONS = Feed("registered_users", "*registered_users*.csv", schemas.REGISTRATION_FIELDS)
 GYM_LOGINS = Feed("gym_logins", "*gym_logins*.csv", schemas.GYM_LOGIN_FIELDS)
@@ -28,12 +43,10 @@ CALENDAR = Feed("date_lookup", "*date-lookup*.json", schemas.CALENDAR_FIELDS)
 MESSAGES = Feed("multiplex", "*_*.json", schemas.MESSAGE_FIELDS)
 FEEDS = (REGISTRATIONS, GYM_LOGINS, CALENDAR, MESSAGES)
 
-# A line with more fields than `maxColumns` fails the read. Much larger values slow down every file.
-_CSV_FORM = {"header": True, "escape": '"', "maxColumns": 2**16}
-
-# The bytes that a folder name leaves for a topic, and the characters that Spark writes there as three bytes.
-_MAX_TOPIC_BYTES = 255 - len("topic=")
-_ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+_AWKWARD_NAME, _AWKWARD_FEED_FILE = r"^[._]|:", "{[._]*,*:*}.{csv,json}"
+# The CSV source only drops blank lines and each file's header here. With a separator that no file contains,
+# it hands over whole lines, so none can have too many fields for it.
+_WHOLE_CSV_LINES = {"schema": "value string", "header": True, "quote": "", "sep": f"\x1f{uuid4().hex}"}
 
 
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -41,43 +54,76 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
     A field that cannot be read is null, and the line's other fields stay.
     """
-    return _read(spark.read, folder, feed)
+    lines = _plainly_named_lines(spark.read, folder, feed)
+    if SharedPath(spark, folder).entry_like(_AWKWARD_FEED_FILE):
+        copies = scratch_folder(spark, "landed")
+        copy_awkward_files(spark, folder, copies, [feed])
+        lines = lines.union(_copied_lines(spark.read, SharedPath(spark, folder), copies, feed))
+    return _parsed(lines, feed)
 
 
-def stream_feed(spark: SparkSession, folder: str, feed: Feed, max_files: int | None) -> DataFrame:
-    """The rows of `read_feed` as a stream that takes at most `max_files` new files per batch."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    # Uploads may keep an old modification time, and Spark would by default skip those a week behind.
-    return _read(reader.option("maxFileAge", "36500d"), folder, feed)
+def stream_feed(spark: SparkSession, folder: str, copies: str, feed: Feed, max_files: int | None) -> DataFrame:
+    """The rows of `read_feed` as a stream, which takes awkward files once `copy_awkward_files` has put them in `copies`.
 
+    A batch takes at most `max_files` new files, of which a tenth may be copies, and at least one of each kind.
+    """
 
-def _read(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
-    reader = reader.option("pathGlobFilter", feed.pattern)
-    lineage = {"load_time": F.current_timestamp(), "source_file": F.col("_metadata.file_path")}
-    if feed.pattern.endswith(".csv"):
-        text = reader.csv(folder, schema=ddl(dict.fromkeys(feed.fields, "string")), **_CSV_FORM)
-        return conform(text.withColumns(lineage), {**feed.fields, **schemas.LINEAGE}, feed.name)
+    def reader(share: Callable[[int], int]) -> DataStreamReader:
+        # Uploads may keep an old modification time, and Spark would by default skip those a week behind.
+        limits = {"maxFilesPerTrigger": max(share(max_files), 1)} if max_files else {}
+        return spark.readStream.options(maxFileAge="36500d", **limits)
+
+    plain = _plainly_named_lines(reader(lambda files: files * 9 // 10), folder, feed)
+    copied = _copied_lines(reader(lambda files: files // 10), SharedPath(spark, folder), copies, feed)
+    return _parsed(plain.union(copied), feed)
+
+
+def copy_awkward_files(spark: SparkSession, folder: str, copies: str, feeds: Iterable[Feed]) -> None:
+    """Give each feed a folder in `copies` with a safely named copy of each of its awkward files. Safe to repeat."""
+    name = F.col("file_name")
+    # The spelling is cut into nested folders, because a name may be too long to be written with twice its bytes.
+    spelled = F.regexp_replace(F.hex(name), ".{1,200}", "$0/")
+    paths = []
+    for feed in feeds:
+        SharedPath(spark, f"{copies}/{feed.name}").make_folder()
+        paths.append(F.when(name_matches(name, feed.pattern), F.format_string(f"{feed.name}/%scopy", spelled)))
+    if SharedPath(spark, folder).entry_like(_AWKWARD_FEED_FILE):
+        awkward = list_files(spark, folder).where(name.rlike(_AWKWARD_NAME))
+        copy_files(awkward.withColumn("path", F.explode(F.array_compact(F.array(*paths)))), folder, copies)
+
+
+def _lines(reader: Reader, folder: str, feed: Feed) -> DataFrame:
+    if feed.is_csv:
+        return reader.csv(folder, **_WHOLE_CSV_LINES)
     # Spark's JSON source would turn a line holding an array into several rows, so lines are read as text.
-    lines = reader.text(folder).withColumns(lineage).where(F.col("value").rlike(r"\S"))
-    rows = unpack(lines, json_object("value", ddl(feed.fields)), list(lineage))
-    return with_partition_columns(rows) if feed.fields == schemas.MESSAGE_FIELDS else rows
+    return reader.text(folder).where(F.col("value").rlike(r"\S"))
 
 
-def with_partition_columns(messages: DataFrame) -> DataFrame:
-    """Add the `date` and `week_part` in which the log received each message.
+def _plainly_named_lines(reader: Reader, folder: str, feed: Feed) -> DataFrame:
+    lines = _lines(reader.option("pathGlobFilter", feed.pattern), folder, feed)
+    plain = lines.where(~F.col("_metadata.file_name").rlike(_AWKWARD_NAME))
+    return plain.select("value", F.col("_metadata.file_path").alias("source_file"))
 
-    A topic that cannot name a folder, such as an empty one, becomes null instead of failing the load.
-    """
-    topic, date = F.col("topic"), utc_date(time_from_seconds(F.col("timestamp")))
-    dated = messages.withColumns({"topic": F.when(_names_a_folder(topic), topic), "date": date})
-    return dated.withColumn("week_part", week_part(F.col("date")))
+
+def _copied_lines(reader: Reader, landing: SharedPath, copies: str, feed: Feed) -> DataFrame:
+    lines = _lines(reader.option("recursiveFileLookup", True), f"{copies}/{feed.name}", feed)
+    spelled = F.translate(F.regexp_extract("_metadata.file_path", "((?:/[0-9A-F]+)+)/copy$", 1), "/", "")
+    name = F.replace(F.url_encode(F.unhex(spelled).cast("string")), F.lit("+"), F.lit("%20"))
+    return lines.select("value", F.concat(F.lit(f"{landing.uri}/"), name).alias("source_file"))
 
 
-def _names_a_folder(topic: Column) -> Column:
-    size = F.octet_length(topic)
-    escaped_size = size + 2 * F.regexp_count(topic, F.lit(_ESCAPED_IN_FOLDERS))
-    fits = (size * 3 <= _MAX_TOPIC_BYTES) | (escaped_size <= _MAX_TOPIC_BYTES)
-    return (size > 0) & fits & ~topic.contains("\0")
+def _parsed(lines: DataFrame, feed: Feed) -> DataFrame:
+    fields = csv_fields("value", list(feed.fields)) if feed.is_csv else json_object("value", ddl(feed.fields))
+    rows = unpack(lines.withColumn("load_time", F.current_timestamp()), fields, list(schemas.LINEAGE))
+    typed = conform(rows, {**feed.fields, **schemas.LINEAGE}, feed.name)
+    return with_partition_columns(typed) if feed.fields == schemas.MESSAGE_FIELDS else typed
+
+
+def with_partition_columns(messages: DataFrame) -> DataFrame:
+    """Add the `date` and `week_part` in which the log received each message. An empty topic becomes null."""
+    date = utc_date(time_from_seconds(F.col("timestamp")))
+    dated = messages.withColumns({"topic": F.nullif("topic", F.lit("")), "date": date})
+    return dated.withColumn("week_part", week_part(F.col("date")))
 
 
 def file_name_of(source_file: Column | str) -> Column:
@@ -91,22 +137,6 @@ def name_matches(file_name: Column, pattern: str) -> Column:
     return file_name.rlike("(?s)^" + ".*".join(map(re.escape, pattern.split("*"))) + r"\z")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name`, `bytes` and `modified` of the files in the folder, without reading their contents.
-
-    Like every Spark reader, this passes over empty files and names that begin with `.` or `_`.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("length").alias("bytes"),
-            F.col("modificationTime").alias("modified"),
-        )
-    )
-
-
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A short text that changes when a file of the folder is added, removed or rewritten."""
     return f"{folder} {checksum(list_files(spark, folder))}"

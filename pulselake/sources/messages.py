@@ -78,8 +78,8 @@ def _payload(topic: str) -> Column:
     return json_object("value", fields)
 
 
-def unwrap_relayed(relay_messages: DataFrame) -> DataFrame:
+def unwrap_relayed(relay_messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The messages that phone gateways forwarded inside other messages; those without a topic drop out."""
     inner = json_object("value", ddl(RELAYED_FIELDS))
-    unwrapped = unpack(relay_messages, inner, ["key", "partition", "offset"]).where(F.col("topic").isNotNull())
+    unwrapped = unpack(relay_messages, inner, ["key", "partition", "offset", *keep]).where(F.col("topic").isNotNull())
     return unwrapped.withColumn("event_time", time_from_millis(F.col("timestamp"))).drop("timestamp")

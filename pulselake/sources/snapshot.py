@@ -16,11 +16,14 @@ _ARCHIVE_COLUMNS = {"file_name": "string", "line_no": "bigint", "line": "string"
 
 
 def stored_feeds(lakehouse: Lakehouse) -> Source:
-    """The feeds that a lakehouse holds. Relayed messages and files not yet loaded are not among them."""
+    """The feeds that a lakehouse holds. Relayed messages are stored only unwrapped, and waiting files not at all."""
+    messages = lakehouse.read(schemas.MESSAGES_BZ.name)
     return {
         "registered_users": lakehouse.read(schemas.REGISTERED_USERS_BZ.name),
         "gym_logins": lakehouse.read(schemas.GYM_LOGINS_BZ.name),
-        "multiplex_messages": lakehouse.read(schemas.MESSAGES_BZ.name),
+        "multiplex_messages": messages,
+        "relay_messages": messages.limit(0),
+        "relay_backlog": messages.limit(0),
         "date_lookup_raw": lakehouse.read(schemas.DATE_LOOKUP.name),
     }
 
@@ -58,6 +61,11 @@ class Snapshot:
     def relay_messages(self) -> DataFrame:
         return self._read("relay_messages", schemas.MESSAGE_FIELDS | schemas.LINEAGE)
 
+    @cached_property
+    def relayed(self) -> DataFrame:
+        """All that phone gateways forwarded, at once or later from their buffers."""
+        return self.relay_messages.union(self._read("relay_backlog", schemas.MESSAGE_FIELDS | schemas.LINEAGE))
+
     @cached_property
     def calendar(self) -> DataFrame:
         return self._read("date_lookup_raw", schemas.CALENDAR_FIELDS)

@@ -100,6 +100,11 @@ class _Feeds(random.Random):
         inner = {"topic": self.choice(["bpm", ""]), "value": self.payload(self.bpm()), "timestamp": self.epoch() * 1000}
         return self.envelope("relay", self.payload(inner))
 
+    def forwarded(self, direct: tuple) -> tuple:
+        """A message that also came directly, or nearly so."""
+        value = self.choice([direct[1], f"{direct[1]} "])
+        return self.envelope("relay", self.payload({"topic": direct[2], "value": value, "timestamp": self.epoch() * 1000}))
+
     def landed_lines(self) -> list[tuple]:
         files: dict[str, tuple[dt.datetime, list[str]]] = {
             "date-lookup.json": (ARRIVALS[0], json_lines(schemas.CALENDAR_FIELDS, [self.calendar_day()])),
@@ -114,11 +119,14 @@ class _Feeds(random.Random):
             files[f"registered_users {wave}+%20é.csv"] = landed, ["", *users, users[0], '"8","x","a,b",""', "9", ",,,"]
             files[f"gym_logins_{wave}.csv"] = landed, [*visits, "  ", f"{visits[1]},surplus", "#aa, 2 ,1,2"]
             files[f"bpm_{wave}.json"] = landed, [*messages, "", messages[0][:40], "[]", '{"value":{"a":1},"key":7}']
+            for name, lines in ("registered_users.csv", users), ("gym_logins.csv", visits), ("bpm_.json", messages):
+                files[["_a=", ".", "10:00 "][wave] + name] = landed, lines[:4]
+        files["bpm_9.json._COPYING_"] = ARRIVALS[0], messages[:1]
         return [(name, n, line, landed) for name, (landed, lines) in files.items() for n, line in enumerate(lines, 1)]
 
 
 def write_awkward_snapshot(folder: Path, seed: int) -> None:
-    """Write the six tables of a snapshot into `folder`."""
+    """Write the tables of a snapshot into `folder`."""
     feeds = _Feeds(seed)
 
     def bronze(make: Callable[[], tuple], count: int) -> list[tuple]:
@@ -128,10 +136,11 @@ def write_awkward_snapshot(folder: Path, seed: int) -> None:
     tables = {
         "registered_users": (REGISTRATIONS, bronze(feeds.registration, 40)),
         "gym_logins": (GYM_LOGINS, bronze(feeds.visit, 120)),
-        "multiplex_messages": (MESSAGES, bronze(feeds.message, 1200)),
+        "multiplex_messages": (MESSAGES, messages := bronze(feeds.message, 1200)),
         "relay_messages": (MESSAGES, bronze(feeds.relayed, 150)),
         "date_lookup_raw": (schemas.CALENDAR_FIELDS, feeds.with_repeats(feeds.calendar_day, 20)),
         "landing_lines": (archive, feeds.landed_lines()),
+        "relay_backlog": (MESSAGES, bronze(lambda: feeds.forwarded(feeds.skewed(messages[:40])), 100)),
     }
     for name, (columns, rows) in tables.items():
         pq.write_table(arrow_table(columns, feeds.sample(rows, len(rows))), folder / f"{name}.parquet")

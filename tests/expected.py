@@ -17,6 +17,7 @@ SNAPSHOT_TABLES = (
     "gym_logins",
     "multiplex_messages",
     "relay_messages",
+    "relay_backlog",
     "date_lookup_raw",
     "landing_lines",
 )

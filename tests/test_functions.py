@@ -110,9 +110,16 @@ def test_a_mistyped_json_field_spoils_no_other(check):
     mistyped = [f'{{"n":{value},"s":"x"}}' for value in ('"1"', "1.0", "[1]", '{"n":1}', "true", "9" * 20)]
     cases = dict.fromkeys(mistyped, {"n": None, "s": "x"})
     cases[' {"n":1,"N":2,"s":{"a":[1]}} '] = {"n": 1, "s": '{"a":[1]}'}
-    check(lambda x: payloads.json_object(x, "n bigint, s string"), "string", cases)
+    check(lambda _: payloads.json_object("x", "n bigint, s string"), "string", cases)
+
+
+def test_numbers_in_a_text_field_keep_their_spelling(check):
+    values = ["1.50", "-0", "1E+2", '{"a":1e2,"b":"1.0\\"2","c":[0.10]}']
+    cases = {f'{{"n":7,"inner":{{"s": {value}}}}}': {"n": 7, "inner": {"s": value}} for value in values}
+    check(lambda _: payloads.json_object("x", "n bigint, inner struct<s: string>"), "string", cases, ['{"s":01}'])
 
 
 def test_only_one_complete_json_object_is_read(check):
     broken = [None, "", "null", "7", '{"n":1', '{"n":1}x', '{"n":1}{"n":2}', '{"n":1},{"n":2}', '[{"n":1}]', "{'n':1}"]
-    check(lambda x: payloads.json_object(x, "n bigint").n, "string", {'{"n":1}': 1}, broken)
+    broken += ['{"n":1}],"x":[', '{"n":1}]}', '{"n":1},{}]}', '{"n":1},{"x":1']
+    check(lambda _: payloads.json_object("x", "n bigint").n, "string", {'{"n":1}': 1}, broken)

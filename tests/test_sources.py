@@ -7,13 +7,16 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from pulselake.functions.payloads import json_object
-from pulselake.jobs.bronze import load_feed
+from pulselake.jobs.bronze import run_bronze
 from pulselake.operators.frames import SchemaError, ddl
+from pulselake.quality.audits import audit_landing
+from pulselake.quality.lineage import balance_sheet
 from pulselake.sources import landing as feeds
 from pulselake.sources.archive import restore_files
 from pulselake.sources.messages import BPM, PAYLOAD_FIELDS, demux
 from pulselake.sources.snapshot import Snapshot
 from pulselake.storage.schemas import MESSAGE_FIELDS, MESSAGES_BZ
+from pulselake.streaming.pipeline import run_streams
 from tests.expected import assert_rows, rows_of
 from tests.feeds import MESSAGES, frame, json_lines, land, loaded, message
 
@@ -22,16 +25,18 @@ ARCHIVE = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 def test_no_csv_line_fails_the_read(spark, landing):
     header = "mac_address,gym,login,logout"
-    too_long = "A,1,2,3" + ",surplus" * 30_000
-    land(landing, "1-gym_logins.csv", ["", header, "AA,5,1,2", '"a,b",five,"", 2 ', "short", too_long, " ", header])
+    too_long = "A,1,2,3" + ',surplus,"a,b"' * 50_000
+    lines = ["", header, "AA,5,1,2", '"a,""b",five,"", 2 ', "short", too_long, "," * 99_999, " ", header]
+    land(landing, "1-gym_logins.csv", lines)
     land(landing, "2-GYM_LOGINS.csv", [header, "not,0,picked,up"])
     assert_rows(
         feeds.read_feed(spark, str(landing), feeds.GYM_LOGINS).select(*feeds.GYM_LOGINS.fields),
         [
             ("AA", 5, "1", "2"),
-            ("a,b", None, None, " 2 "),
+            ('a,"b', None, None, " 2 "),
             ("short", None, None, None),
             ("A", 1, "2", "3"),
+            (None, None, None, None),
             ("mac_address", None, "login", "logout"),
         ],
     )
@@ -45,11 +50,37 @@ def test_each_json_line_is_one_message(spark, landing):
     assert_rows(rows, [('{"a":1}', "bpm", dt.date(2023, 3, 10), "2023-10"), *[[None] * 4] * 3])
 
 
-def test_no_topic_fails_the_load(lakehouse, landing):
-    storable, unstorable = ["007", "a/b=é", "..", "x" * 249, "/" * 83], ["", "x" * 250, "/" * 84, "a\0b"]
-    land(landing, "bpm_1.json", json_lines(MESSAGE_FIELDS, [message(topic, "{}") for topic in storable + unstorable]))
-    stored = load_feed(lakehouse, str(landing), MESSAGES_BZ).select("topic", "value")
-    assert_rows(stored, [(topic, "{}") for topic in storable + [None] * len(unstorable)])
+@pytest.fixture(params=[run_bronze, run_streams])
+def load(request, lakehouse, landing):
+    """Loads the landing folder twice over, by batch or by stream."""
+    return lambda: [request.param(lakehouse, str(landing)) for _ in range(2)]
+
+
+def test_loading_loses_no_file_line_or_topic(lakehouse, landing, load):
+    names = ["bpm_1.json", "_bpm_1.json", ".bpm_2.json", "_a=b.json", "_metadata.json", "T10:00 +é%_[1].json"]
+    names.append(f"_{'long' * 60}.json")
+    topics = ["007", "a/b=é", "..", "x" * 250, "a\0b", "__HIVE_DEFAULT_PARTITION__", "~other", "a._COPYING_", "", None]
+    for name in names:
+        land(landing, name, json_lines(MESSAGE_FIELDS, [message(topic, "{}") for topic in topics]))
+    land(landing, "odd_1.json", ['{"key":"inj","topic":"bpm"}],"x":[', '{"topic":1.50}'])
+    land(landing, "gym_logins_2023-01-01T10:00.csv", ["", "header", "AA,5,1,2" + "," * 70_000])
+    land(landing, "_registered_users.csv", ["header", "1,2,AA,3"])
+    load()
+    file_name = feeds.file_name_of("source_file")
+    expected = [(name, topic or None) for name in names for topic in topics] + [("odd_1.json", t) for t in (None, "1.50")]
+    assert_rows(lakehouse.read(MESSAGES_BZ.name).select(file_name, "topic"), expected)
+    assert_rows(lakehouse.read("gym_logins_bz").select(file_name, "gym"), [("gym_logins_2023-01-01T10:00.csv", 5)])
+    assert_rows(lakehouse.read("registered_users_bz").select(file_name, "user_id"), [("_registered_users.csv", "1")])
+
+
+def test_each_landed_file_is_audited_exactly_once(spark, lakehouse, landing):
+    for name in ("1-bpm_1.json._COPYING_", "_a=b.json", ".bpm_1.json", "gym_logins:1.csv", ".notes.crc"):
+        land(landing, name, ["é"])
+    land(landing, "registered_users.csv", [])
+    expected = [("multiplex", 2, 6, 3), ("gym_logins", 1, 3, 3), ("registered_users", 1, 0, 0), ("ignored", 2, 6, 3)]
+    assert_rows(audit_landing(spark, str(landing)), [*expected, ("date_lookup", 0, 0, 0)])
+    files = balance_sheet(lakehouse, str(landing)).where("tier = 'raw'").drop("tier")
+    assert_rows(files, [("gym_login_files", 1), ("bpm_files", 1)])
 
 
 def test_rows_are_stamped_with_their_load_and_file(spark, landing):
@@ -71,8 +102,9 @@ def test_fingerprint_changes_only_with_the_files(spark, landing):
     land(landing, "bpm_1.json", ["{}"])
     before = feeds.fingerprint(spark, str(landing))
     assert feeds.fingerprint(spark, str(landing)) == before
-    land(landing, "bpm_1.json", ["{}", "{}"])
-    assert feeds.fingerprint(spark, str(landing)) != before
+    for name in ("bpm_1.json", "_bpm_2.json"):
+        land(landing, name, ["{}", "{}"])
+        assert before != (before := feeds.fingerprint(spark, str(landing)))
 
 
 def test_the_shortcut_for_plain_readings_agrees_with_the_json_parser(spark):
