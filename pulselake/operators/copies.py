@@ -14,9 +14,9 @@ from pulselake.operators.frames import shuffle_width
 
 COPIES = "copies"
 
-_COPIES_PER_CHUNK = 50_000
-_CHUNKS = f"explode(sequence(1, {COPIES}, {_COPIES_PER_CHUNK})) AS _first"
-_COPIES_OF_CHUNK = f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK - 1}, {COPIES})))"
+# A row with more copies than this is a flood, which is not left to the task that holds the row.
+_FLOOD = 10_000
+_COPIES_PER_LOT = 100
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -29,14 +29,29 @@ def collapse(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*(keys or rows.drop(COPIES).columns)).agg(F.sum(copies_of(rows)).alias(COPIES))
 
 
+def chunked(counted: DataFrame, size: int) -> DataFrame:
+    """Cut each counted row into rows of at most `size` copies. `_before` counts the copies in its earlier chunks."""
+    chunks = counted.selectExpr("*", f"explode(sequence(0, {COPIES} - 1, {size})) AS _before")
+    return chunks.withColumn(COPIES, F.expr(f"least({COPIES} - _before, {size})"))
+
+
+def expand_in_place(counted: DataFrame, number_as: str = "_copy") -> DataFrame:
+    """`expand` without any shuffle, for a frame whose copies are already spread evenly over its tasks."""
+    return counted.selectExpr("*", f"explode(sequence(1, {COPIES})) AS {number_as}").drop(COPIES, "_copy")
+
+
 def expand(counted: DataFrame, number_as: str | None = None) -> DataFrame:
     """Write out the copies of a counted frame, optionally numbering each row's copies from 1.
 
-    Large counts are cut into chunks and dealt out, so that no task has to produce them all.
+    Ordinary rows stay in their task. Only floods are cut into chunks and dealt out, for which the last stage of
+    `counted` is run a second time.
     """
-    chunks = counted.selectExpr("*", _CHUNKS)
-    dealt = chunks.repartition(shuffle_width(counted.sparkSession), *chunks.columns)
-    return dealt.selectExpr("*", f"{_COPIES_OF_CHUNK} AS {number_as or '_copy'}").drop(COPIES, "_first", "_copy")
+    is_flood = F.col(COPIES) > _FLOOD
+    floods = chunked(counted.where(is_flood), _FLOOD)
+    dealt = floods.repartition(shuffle_width(counted.sparkSession), *floods.columns)
+    copies = expand_in_place(counted.where(~is_flood).withColumn("_before", F.lit(0)).union(dealt), "_in_chunk")
+    numbers = {number_as: F.col("_before") + F.col("_in_chunk")} if number_as else {}
+    return copies.withColumns(numbers).drop("_before", "_in_chunk")
 
 
 def collapse_sql(table: str) -> str:
@@ -44,8 +59,22 @@ def collapse_sql(table: str) -> str:
     return f"(SELECT *, count(*) AS {COPIES} FROM {table} GROUP BY ALL)"
 
 
-def expand_sql(counted: str, columns: Sequence[str], partitions: int) -> str:
-    """`expand` of the query `counted` as SQL, for stored views."""
-    listed = ", ".join(columns)
-    dealt = f"SELECT /*+ REPARTITION({partitions}, {listed}, _first) */ *, {_CHUNKS} FROM ({counted})"
-    return f"SELECT {listed} FROM ({dealt}) LATERAL VIEW {_COPIES_OF_CHUNK} AS _copy"
+def expand_sql(counted: str, columns: Sequence[str]) -> str:
+    """`expand` of the query `counted` as SQL, for stored views.
+
+    A view cannot know its reader's cluster, so adaptive execution sizes the shuffles of a flood. It goes by bytes,
+    and each lot carries a digest that does not compress, so the number of tasks follows the number of copies.
+    """
+    listed, lots = ", ".join(columns), f"SELECT *, '' AS lot FROM counted WHERE {COPIES} > {_FLOOD}"
+    for size in (_FLOOD, _COPIES_PER_LOT):
+        lots = f"""
+            SELECT /*+ REBALANCE(lot) */ {listed}, least({COPIES} - skipped, {size}) AS {COPIES},
+                sha2(string(xxhash64({listed}, lot, skipped)), 256) AS lot
+            FROM ({lots}) LATERAL VIEW explode(sequence(0, {COPIES} - 1, {size})) AS skipped"""
+    return f"""
+        WITH counted AS ({counted})
+        SELECT {listed}
+        FROM (
+            SELECT {listed}, {COPIES} FROM counted WHERE {COPIES} <= {_FLOOD}
+            UNION ALL SELECT {listed}, {COPIES} FROM ({lots})
+        ) LATERAL VIEW explode(sequence(1, {COPIES})) AS copy"""

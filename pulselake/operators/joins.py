@@ -9,10 +9,7 @@ from pulselake.functions.nulls import all_present
 from pulselake.operators.copies import copies_of
 from pulselake.operators.frames import fence, shuffle_width, stack, unused_name
 
-ROWS_PER_TILE = 1000
-# The most keys that are ever sent to every task: a few tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
-MAX_TILED_KEYS = 10_000
+ROWS_PER_TILE = 256
 
 
 def lookup(
@@ -33,68 +30,34 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def _filtered_by_broadcast(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return None
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi").select(*rows.columns)
-
-
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key is `wanted`, which is counted first and should therefore be stored.
-
-    Adaptive execution would choose a broadcast only after it has begun to shuffle `rows`. Deciding
-    beforehand lets a small batch pick its rows out of a long history while that is scanned.
-    """
-    filtered = _filtered_by_broadcast(rows, wanted, keys)
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi") if filtered is None else filtered
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `matching` where surplus rows do no harm: if dropping them would take a shuffle, all stay."""
-    filtered = _filtered_by_broadcast(rows, wanted, keys)
-    return rows if filtered is None else filtered
-
-
 def match_sides(
-    rows: DataFrame, keys: Sequence[str], is_left: Column, rows_per_tile: int = ROWS_PER_TILE
+    rows: DataFrame, keys: Sequence[str], is_left: Column, rows_per_tile: int = ROWS_PER_TILE, weight: Column | int = 1
 ) -> DataFrame:
     """Join the distinct `rows` where `is_left` holds to the others, as `keys`, `left` and `right` structs.
 
-    A key that is frequent on both sides is small as input and huge as output, so adaptive execution
-    does not notice it. The largest such keys are each cut into a grid of tiles: a row is salted along
-    its own side and repeated along the other, and two rows meet in exactly one tile. Any other key is
-    a single tile, so the result does not depend on which keys are cut.
+    A key that is frequent on both sides is small as input and huge as output, so adaptive execution does not
+    notice it. Every key is therefore cut into a grid of tiles, each with about `rows_per_tile` of `weight` per
+    side: a row is salted along its own side and repeated along the other, and two rows meet in exactly one tile.
     """
-    payload = F.struct(*rows.drop(*keys).columns)
-    sided = fence(rows.where(all_present(*keys)).select(*keys, is_left.alias("is_left"), payload.alias("row")))
-    left = F.col("is_left")
-    grids = (
-        sided.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if(left) / rows_per_tile).alias("height"),
-            F.ceil(F.count_if(~left) / rows_per_tile).alias("width"),
-        )
-        .where(F.greatest("height", "width") > 1)
-        .orderBy(F.greatest("height", "width").desc(), *keys)
-        .limit(MAX_TILED_KEYS)
-    )
-
-    def tiles_along(side: str, is_own: Column) -> Column:
+    payload, left = F.struct(*rows.drop(*keys).columns).alias("row"), F.col("is_left")
+    described = [*keys, is_left.alias("is_left"), F.lit(weight).alias("weight"), payload]
+    sided = fence(rows.where(all_present(*keys)).select(*described))
+    sides = {"height": left, "width": ~left}
+    tiles = (F.ceil(F.sum(F.when(own, F.col("weight"))) / rows_per_tile).alias(side) for side, own in sides.items())
+    grids = sided.groupBy(*keys).agg(*tiles).where(F.greatest(*sides) > 1)
+
+    placed = lookup(sided, grids, keys, "left")
+    for side, is_own in sides.items():
         count = F.greatest(side, F.lit(1))
         salted = F.array(F.pmod(F.xxhash64("row"), count))
-        return F.explode(F.when(is_own, salted).otherwise(F.sequence(F.lit(0), count - 1)))
+        placed = placed.withColumn(side, F.explode(F.when(is_own, salted).otherwise(F.sequence(F.lit(0), count - 1))))
 
-    tile = [*keys, "tile_row", "tile_column"]
-    placed = fence(
-        sided.join(F.broadcast(grids), list(keys), "left")
-        .withColumn("tile_row", tiles_along("height", left))
-        .withColumn("tile_column", tiles_along("width", ~left))
-        # A stated partition count keeps the small-looking tiles from being coalesced into one task.
-        .repartition(shuffle_width(rows.sparkSession), *tile)
-    )
-    lefts = placed.where(left).select(*tile, F.col("row").alias("left"))
-    rights = placed.where(~left).select(*tile, F.col("row").alias("right"))
-    return lefts.join(rights, tile).select(*keys, "left", "right")
+    def dealt(is_own: Column, name: str) -> DataFrame:
+        # A stated partition count, directly under the join, keeps the small-looking tiles from being coalesced.
+        own = fence(placed).where(is_own).select(*keys, *sides, F.col("row").alias(name))
+        return own.repartition(shuffle_width(rows.sparkSession), *keys, *sides)
+
+    return dealt(left, "left").join(dealt(~left, "right"), [*keys, *sides]).drop(*sides)
 
 
 def match_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

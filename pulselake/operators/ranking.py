@@ -1,6 +1,6 @@
 """Picking and numbering rows by an order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,19 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
     This is an aggregate, so each input partition sends only its own best row of a key.
     """
+    return _one_per_key(rows, keys, F.max_by, order)
+
+
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `greatest_per_key` for the least row. Nulls lose here too."""
+    return _one_per_key(rows, keys, F.min_by, [part for name in order for part in (F.isnull(name), name)])
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column, Column], Column], order: Sequence[Column | str]
+) -> DataFrame:
     others = F.struct(*rows.drop(*keys).columns)
-    best = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_best"))
+    best = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_best"))
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 

@@ -22,7 +22,8 @@ GYM_SUMMARY_ORDER = (
 )
 
 
-def _with_demographics(stats: DataFrame, user_bins: DataFrame) -> DataFrame:
+def with_demographics(stats: DataFrame, user_bins: DataFrame) -> DataFrame:
+    """The summary rows of the sessions in `stats` whose user has a profile."""
     return lookup(stats, user_bins, ["user_id"]).select(*WORKOUT_BPM_SUMMARY.columns)
 
 
@@ -39,13 +40,18 @@ def workout_bpm_summary(workout_bpm: DataFrame, completed: DataFrame, user_bins:
     """
     pairs = collapse(completed, *SESSION_KEY).withColumnRenamed(COPIES, "pairs")
     stats = bpm_stats(workout_bpm, SESSION_KEY).join(pairs, list(SESSION_KEY))
-    return _with_demographics(_once_per_pair(stats), user_bins)
+    return with_demographics(_once_per_pair(stats), user_bins)
+
+
+def stats_from_events(readings: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
+    """The figures of `workout_bpm_summary` for every session key, whether or not its user has a profile."""
+    weighed = counted_session_readings(readings, users, weighed_stretches(events))
+    return _once_per_pair(bpm_stats(weighed, [*SESSION_KEY, "pairs"])).drop("pairs")
 
 
 def summary_from_events(readings: DataFrame, users: DataFrame, events: DataFrame, user_bins: DataFrame) -> DataFrame:
     """The rows of `workout_bpm_summary` where its Silver inputs are not stored, and need not be made."""
-    weighed = counted_session_readings(readings, users, weighed_stretches(events))
-    return _with_demographics(_once_per_pair(bpm_stats(weighed, [*SESSION_KEY, "pairs"])), user_bins)
+    return with_demographics(stats_from_events(readings, users, events), user_bins)
 
 
 def deduplicated_summary(
@@ -53,7 +59,7 @@ def deduplicated_summary(
 ) -> DataFrame:
     """The session summary with each distinct time and rate counted once per session key."""
     once = session_readings(readings.select(*READING).distinct(), users, session_extents)
-    return _with_demographics(bpm_stats(once, SESSION_KEY), user_bins)
+    return with_demographics(bpm_stats(once, SESSION_KEY), user_bins)
 
 
 def _counted_gym_summary_sql(digits: int) -> str:
@@ -93,12 +99,12 @@ def gym_summary(gym_logs: DataFrame, users: DataFrame, completed: DataFrame, dig
     return gym_logs.sparkSession.sql(query, visits=collapse(gym_logs), users=users, sessions=completed)
 
 
-def gym_summary_view_sql(gym_logs: str, users: str, completed: str, partitions: int, digits: int = 0) -> str:
+def gym_summary_view_sql(gym_logs: str, users: str, completed: str, digits: int = 0) -> str:
     """`gym_summary` over the stored tables of these names, with its repeats written out."""
     counted = _counted_gym_summary_sql(digits).format(
         visits=collapse_sql(gym_logs), users=users, sessions=collapse_sql(completed)
     )
-    return expand_sql(counted, GYM_SUMMARY_COLUMNS, partitions)
+    return expand_sql(counted, GYM_SUMMARY_COLUMNS)
 
 
 def demographic_cube(summary: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.nulls import all_null, all_present
 from pulselake.functions.times import HOUR, shifted, time_block
-from pulselake.operators.copies import COPIES, collapse
+from pulselake.operators.copies import COPIES, chunked, collapse, expand_in_place
 from pulselake.operators.frames import fence
-from pulselake.operators.intervals import TimeWheel, interval_join
-from pulselake.operators.joins import match_sides
+from pulselake.operators.joins import ROWS_PER_TILE, match_sides
 from pulselake.operators.ranking import greatest_with_ties
 from pulselake.operators.scans import Running, Upto, scan
 from pulselake.sources.messages import WORKOUT, demux, event_time
@@ -28,10 +27,10 @@ def workout_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _parsed(messages, keep).where(~all_null(*WORKOUTS.columns)).select(*WORKOUTS.columns, *keep)
 
 
-def workout_rejects(messages: DataFrame) -> DataFrame:
-    """The workout messages that `workout_events` leaves out, as they were delivered."""
-    original = F.struct(*WORKOUT_REJECTS.columns).alias("original")
-    return _parsed(messages, [original]).where(all_null(*WORKOUTS.columns)).select("original.*")
+def read_or_rejected(messages: DataFrame) -> DataFrame:
+    """Every workout message as an event or, if `workout_events` leaves it out, as delivered in the struct `rejected`."""
+    parsed = _parsed(messages, [F.struct(*WORKOUT_REJECTS.columns).alias("original")])
+    return parsed.select(*WORKOUTS.columns, F.when(all_null(*WORKOUTS.columns), F.col("original")).alias("rejected"))
 
 
 def latest_events(events: DataFrame) -> DataFrame:
@@ -58,7 +57,18 @@ def completed_workouts(events: DataFrame) -> DataFrame:
     Redelivered events are counted before the join, so their copies multiply as numbers, not as rows.
     Use this only to list the pairs: `pair_counts` and `weighed_stretches` aggregate without making them.
     """
-    return match_sides(_counted_events(events), SESSION_KEY, F.col("action") == START).select(
+    return _as_workouts(match_sides(_counted_events(events), SESSION_KEY, F.col("action") == START))
+
+
+def listed_workouts(events: DataFrame) -> DataFrame:
+    """`completed_workouts` with its repeats written out. The tiles are sized by those, so no pair is shuffled."""
+    chunks = chunked(_counted_events(events), ROWS_PER_TILE // 16)
+    tiled = match_sides(chunks, SESSION_KEY, F.col("action") == START, weight=F.col(COPIES))
+    return expand_in_place(_as_workouts(tiled))
+
+
+def _as_workouts(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
         *SESSION_KEY,
         F.col("left.time").alias("start_time"),
         F.col("right.time").alias("end_time"),
@@ -118,6 +128,11 @@ def session_extents(events: DataFrame) -> DataFrame:
 
 def paired_sessions(events: DataFrame) -> DataFrame:
     """Each distinct start with the nearest stop at or after it, so never reversed or multiplied."""
+    return started_sessions(events).where(F.col("end_time").isNotNull())
+
+
+def started_sessions(events: DataFrame) -> DataFrame:
+    """`paired_sessions`, and the starts that no stop follows, whose `end_time` is null."""
     instants = (
         starts_and_stops(events)
         .where(F.col("time").isNotNull())
@@ -132,21 +147,17 @@ def paired_sessions(events: DataFrame) -> DataFrame:
         backwards=True,
         end_time=Running(F.min, F.when(F.col(STOP), F.col("start_time"))),
     )
-    return closed.where(F.col(START) & F.col("end_time").isNotNull()).drop(START, STOP)
+    return closed.where(START).drop(START, STOP)
 
 
 def sessions_within(events: DataFrame, max_seconds: int) -> DataFrame:
     """Each distinct start with each distinct stop of its key from 0 to `max_seconds` after it."""
-    instants = fence(starts_and_stops(events).select(*SESSION_KEY, "time", "action").distinct())
-
-    def side(action: str, time: str) -> DataFrame:
-        return instants.where(F.col("action") == action).select(*SESSION_KEY, F.col("time").alias(time))
-
-    waiting = side(START, "start_time").withColumn("deadline", shifted("start_time", max_seconds))
-    closed = interval_join(
-        side(STOP, "end_time"), waiting, SESSION_KEY, time="end_time", end="deadline", wheel=TimeWheel(max_seconds)
-    )
-    return closed.select(*SESSION_KEY, "start_time", "end_time")
+    is_start, period = F.col("action") == START, time_block("time", max_seconds)
+    # A stop can close the starts of its own period of that length and of the one before.
+    periods = F.explode(F.sequence(period - (~is_start).cast("int"), period))
+    pairs = match_sides(_counted_events(events).withColumn("period", periods), [*SESSION_KEY, "period"], is_start)
+    in_time = F.col("end_time").between(F.col("start_time"), shifted("start_time", max_seconds))
+    return _as_workouts(pairs).where(in_time).drop(COPIES)
 
 
 def unpaired_sessions(events: DataFrame) -> DataFrame:

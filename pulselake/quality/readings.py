@@ -8,7 +8,7 @@ from pulselake.functions.nulls import all_present
 from pulselake.functions.times import utc_date
 from pulselake.operators.copies import COPIES, collapse
 from pulselake.operators.frames import fence, stack
-from pulselake.operators.intervals import flag_covered
+from pulselake.operators.intervals import disjoint, interval_join
 from pulselake.operators.joins import lookup, match_counts
 from pulselake.plans.readings import bpm_payloads, has_rate
 from pulselake.plans.users import with_device
@@ -18,31 +18,34 @@ from pulselake.storage.schemas import SESSION_KEY
 def reading_funnel(
     messages: DataFrame, users: DataFrame, session_extents: DataFrame, profiles: DataFrame
 ) -> DataFrame:
-    """Count every heart-rate message once, by load date and by the first step at which it drops out."""
-    spans = fence(with_device(session_extents, users))
-    reported = lookup(spans, profiles.select("user_id"), ["user_id"], "left_semi")
+    """Count every heart-rate message once, by load date and by the first step at which it drops out.
+
+    The readings meet two covers of each device's time in one join: that of all its sessions, and that of the
+    sessions of users with a profile. A reading in the second is in the first too, and is taken off that count.
+    """
+    with_profile = profiles.select("user_id", F.lit("in_gold").alias("cover"))
+    spans = with_device(session_extents, users.join(with_profile, "user_id", "left"), "cover")
+    both = spans.withColumn("cover", F.explode(F.array_compact(F.array(F.lit("no_profile"), "cover"))))
+    covers = disjoint(both, ["device_id", "cover"], "start_time", "end_time")
 
     payloads = bpm_payloads(messages, ["load_time"]).withColumn("load_date", utc_date("load_time"))
-    readings = collapse(payloads, "device_id", "time", "load_date", has_rate().alias("has_rate"))
-    readings = flag_covered(readings, spans, ["device_id"], "in_session")
-    readings = flag_covered(readings, reported, ["device_id"], "in_gold")
-    fate = (
-        F.when(~F.col("has_rate"), "no_rate")
-        .when(~all_present("device_id", "time"), "incomplete")
-        .when(~F.col("in_session"), "outside_session")
-        .when(~F.col("in_gold"), "no_profile")
-        .otherwise("in_gold")
-    )
-    per_device = collapse(readings, "load_date", "device_id", fate.alias("fate"))
+    fault = F.when(~has_rate(), "no_rate").when(~all_present("device_id", "time"), "incomplete")
+    usable_time = F.when(F.isnull(fault), F.col("time")).alias("time")
+    readings = collapse(payloads, "device_id", usable_time, "load_date", fault.alias("fault"))
+    fate = F.coalesce("fault", "cover", F.lit("outside_session")).alias("fate")
+    per_device = collapse(interval_join(readings, covers, ["device_id"], how="left"), "load_date", "device_id", fate)
 
     # An unknown device has no session, so its readings can be told apart after they are counted.
     devices = users.select("device_id", F.lit(True).alias("known")).distinct()
     unknown = (F.col("fate") == "outside_session") & F.col("known").isNull()
+    own = F.struct(F.when(unknown, "unknown_device").otherwise(F.col("fate")).alias("fate"), COPIES)
+    taken_off = F.when(F.col("fate") == "in_gold", -F.col(COPIES)).alias(COPIES)
     return (
         lookup(per_device, devices, ["device_id"], "left")
-        .withColumn("fate", F.when(unknown, "unknown_device").otherwise(F.col("fate")))
+        .select("load_date", F.inline(F.array(own, F.struct(F.lit("no_profile").alias("fate"), taken_off))))
         .groupBy("load_date", "fate")
         .agg(F.sum(COPIES).alias("messages"))
+        .where(F.col("messages") > 0)
     )
 
 

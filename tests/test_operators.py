@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pulselake.operators import joins
+from pulselake.operators import joins, sieve
 from pulselake.operators.components import connected_components
 from pulselake.operators.concurrent import side_by_side
 from pulselake.operators.copies import collapse, expand
@@ -122,18 +122,21 @@ def test_lookup_matches_nulls_only_on_request(spark, pairs, nulls_match):
     assert_rows(joined, [(key, value, names.get(key)) for key, value in PAIRS])
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_wanted_keys_are_broadcast_only_up_to_the_limit(spark, pairs, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    wanted = frame(spark, {"key": "bigint"}, [[1], [1], [2], [None]])
-    expected = [pair for pair in PAIRS if pair[0] in (1, 2)]
-    assert_rows(joins.matching(pairs, wanted, ["key"]), expected)
-    assert_rows(joins.narrow_to(pairs, wanted, ["key"]), expected if limit else PAIRS)
+@pytest.mark.parametrize("words", [1, sieve.SIEVE_WORDS])
+def test_rows_are_picked_exactly_even_by_a_full_sieve(spark, pairs, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    wanted = frame(spark, {"key": "bigint"}, [[1], [1], [2], [None], *([key] for key in range(100, 600))])
+    assert_rows(sieve.matching(pairs, wanted, ["key"]), [pair for pair in PAIRS if pair[0] in (1, 2)])
+    assert_rows(sieve.without_keys(pairs, wanted, ["key"]), [pair for pair in PAIRS if pair[0] not in (1, 2)])
 
 
-@pytest.mark.parametrize(("rows_per_tile", "tiled_keys"), [(1000, 10), (3, 10), (3, 1)])
-def test_two_rows_meet_in_exactly_one_tile(pairs, monkeypatch, rows_per_tile, tiled_keys):
-    monkeypatch.setattr(joins, "MAX_TILED_KEYS", tiled_keys)
+def test_the_sieve_still_holds_most_rows_back_with_a_million_keys(spark):
+    passed, _ = sieve.split_by_sieve(spark.range(2_000_000), spark.range(1_000_000), ["id"])
+    assert 1_000_000 <= passed.count() < 1_005_000
+
+
+@pytest.mark.parametrize("rows_per_tile", [1000, 3, 1])
+def test_two_rows_meet_in_exactly_one_tile(pairs, rows_per_tile):
     matched = joins.match_sides(pairs.dropna().distinct(), ["key"], F.col("value") < 10, rows_per_tile)
     expected = {(k, a, b) for k in (0, 1, 2, 3) for a in values_of(k) for b in values_of(k) if a < 10 <= b}
     assert_rows(matched.select("key", F.col("left.value").alias("left"), "right.value"), expected)

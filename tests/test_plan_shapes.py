@@ -4,7 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pulselake.operators.copies import expand, expand_sql
+from pulselake.plans import workouts
 from pulselake.plans.readings import heart_rate
 from pulselake.queries.derived import Derived
 from pulselake.queries.index import all_queries
@@ -84,3 +87,49 @@ def test_a_hot_band_is_spread_over_slots_of_time(cluster, realistic, plan_of):
     data = Derived(cluster, realistic)
     assert re.search(r"hashpartitioning\(device_id#\w+, pmod", plan_of(data.summary))
     assert re.search(r"hashpartitioning\(mac_address#\w+, pmod", plan_of(data.counted_gym_summary))
+
+
+@pytest.fixture(scope="module")
+def adaptive_cluster(spark):
+    """A session that re-plans and coalesces as it runs, but never finds a table small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    # Hashing every column keeps the optimizer from pruning the work that is to be measured.
+    tasks = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns).alias("hash"))
+    return [row["count"] for row in tasks.groupBy("task").agg(F.count("*").alias("count"), F.max("hash")).collect()]
+
+
+@pytest.mark.parametrize(
+    ("pair_up", "distinct_times"),
+    [
+        (workouts.completed_workouts, 4000),
+        (workouts.listed_workouts, 4000),
+        (workouts.listed_workouts, 1),
+        (lambda events: workouts.sessions_within(events, 86_400), 4000),
+    ],
+)
+def test_no_task_makes_a_quarter_of_a_hot_keys_pairs(adaptive_cluster, pair_up, distinct_times):
+    events = adaptive_cluster.range(4000).selectExpr(
+        "1L AS user_id",
+        "1 AS workout_id",
+        "1 AS session_id",
+        f"timestamp_seconds(id % {distinct_times}) AS time",
+        "if(id < 2000, 'start', 'stop') AS action",
+    )
+    made = rows_per_task(pair_up(events))
+    assert sum(made) == 2000 * 2000 and max(made) < sum(made) / 4
+
+
+@pytest.mark.parametrize("in_view", [False, True])
+def test_only_floods_of_copies_leave_their_task(adaptive_cluster, in_view):
+    def expanded(counted: str) -> DataFrame:
+        return adaptive_cluster.sql(expand_sql(counted, ["id"])) if in_view else expand(adaptive_cluster.sql(counted))
+
+    ordinary = expanded("SELECT id, 100 + id AS copies FROM range(0, 3, 1, 3)")
+    assert ordinary.withColumn("task", F.spark_partition_id()).where("id = task").count() == 303
+    flood = rows_per_task(expanded("SELECT id, 10000001 + id AS copies FROM range(1)"))
+    assert sum(flood) == 10_000_001 and max(flood) < 0.4 * sum(flood)

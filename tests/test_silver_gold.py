@@ -64,7 +64,7 @@ def test_the_last_change_decides_whether_a_user_has_a_profile(derive):
 def test_unreadable_workout_messages_become_rejects(derive):
     data = derive([event(1, "pause", 0), message("workout", "link lost"), message("bpm", "other topic")])
     assert_rows(data.workouts.select("action"), [["pause"]])
-    assert_rows(workouts.workout_rejects(data.messages).select("value"), [["link lost"]])
+    assert_rows(workouts.read_or_rejected(data.messages).select("rejected.value"), [[None], ["link lost"]])
 
 
 def test_every_start_meets_every_stop_unless_paired_strictly(derive):
