@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.bands import is_plausible
 from pulselake.functions.times import DAY, block_start
-from pulselake.operators.joins import matching
+from pulselake.operators.frames import stack
+from pulselake.operators.intervals import interval_join
+from pulselake.operators.sieve import matching
 from pulselake.plans.readings import heart_rate, highest_per_second, placed
 from pulselake.sources.messages import BPM
 from pulselake.storage.merges import apply_changes, changes_between
@@ -26,17 +28,22 @@ _RUN = {
 }
 ALERTS = TableSpec("bpm_alerts", SUPPORT, _RUN, shard_by="first_time")
 ALERT_READINGS = TableSpec("bpm_alert_readings", SUPPORT, READING, shard_by="time")
-DAILY_RUNS = TableSpec(
-    "bpm_alert_daily_runs", SUPPORT, _RUN | {"day": "timestamp", "implausible": "boolean"}, shard_by="day"
+# The first and the last run of each device and day, which may go on into other days.
+EDGE_RUNS = TableSpec(
+    "bpm_alert_edge_runs", SUPPORT, _RUN | {"day": "timestamp", "implausible": "boolean"}, shard_by="day"
 )
+# The alerts that are made of such runs, so that one can be found from any day that it spans.
+CHAINED_ALERTS = TableSpec("bpm_chained_alerts", SUPPORT, _RUN, shard_by="device_id")
+
+_DEVICE_DAY, _ALERT_KEY = ["device_id", "day"], ["device_id", "first_time"]
 
 
 class AlertsStream(TableStream):
     """Keeps every run of three or more implausible readings, and corrects it when late readings arrive.
 
-    A run may bridge any gap, and a late reading can create, extend or split one. To avoid rereading a
-    device's history, each of its days is summed up by the few runs that matter. A batch redoes the days
-    it touches and then chains the summaries of its devices.
+    A run may bridge any gap, and a late reading can create, extend or split one. A batch redoes the days that it
+    touches, which settles the runs inside them. Other days matter only for a device with an implausible run at
+    the edge of such a day or across it. Only those devices have their edge runs chained, two per day at most.
     """
 
     target = ALERTS
@@ -44,21 +51,38 @@ class AlertsStream(TableStream):
     topics = (BPM,)
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
-        history, summaries = self.lakehouse.table(ALERT_READINGS), self.lakehouse.table(DAILY_RUNS)
+        history, edges, chained = map(self.lakehouse.table, (ALERT_READINGS, EDGE_RUNS, CHAINED_ALERTS))
         arrived = journal.keep("arrived", highest_per_second(placed(heart_rate(batch))))
         # A replay appends the batch again, which taking the highest rate per second makes harmless.
         history.append(arrived)
 
-        device_day = ["device_id", "day"]
-        day = block_start("time", DAY).alias("day")
-        touched = journal.keep("touched", arrived.select("device_id", day).distinct())
-        known = history.read(history.shards_spanning(touched, "day", "day")).select("*", day)
-        redone = matching(known, touched, device_day)
-        apply_changes(summaries, journal.keep("days", _daily_runs(redone)), device_day)
+        touched = _with_day(arrived, "time").select(*_DEVICE_DAY)
+        redone = matching(_with_day(history.read_beside(arrived), "time"), touched, _DEVICE_DAY)
+        runs = journal.keep("runs", _daily_runs(redone))
+        new_edges, old_edges = runs.where("at_edge"), matching(edges.read_beside(runs), runs, _DEVICE_DAY)
+        doubtful = journal.keep("doubtful", _doubtful(stack(old_edges, new_edges), chained.read_beside(runs)))
+        apply_changes(edges, new_edges, _DEVICE_DAY)
+
+        on_those_days = _with_day(self.table.read(self.table.shards_spanning(runs, "day", "day")), "first_time")
+        old, new = matching(on_those_days, runs, _DEVICE_DAY).drop("day"), runs.where(~F.col("at_edge"))
+        if not doubtful.isEmpty():
+            chains = _joined_runs(matching(edges.read(), doubtful, ["device_id"]), ["device_id"], "day")
+            old_chains = journal.keep("old", matching(chained.read_beside(doubtful), doubtful, ["device_id"]))
+            new_chains = journal.keep("new", chains.where(_is_alert()))
+            apply_changes(chained, changes_between(old_chains, new_chains), _ALERT_KEY)
+            old, new = stack(old, old_chains).distinct(), stack(new, new_chains)
+        apply_changes(self.table, journal.keep("changes", changes_between(old, new)), _ALERT_KEY)
+
+
+def _with_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("day", block_start(time, DAY))
+
 
-        chained = _joined_runs(matching(summaries.read(), touched, ["device_id"]), ["device_id"], "day")
-        changes = changes_between(matching(self.table.read(), touched, ["device_id"]), chained.where(_is_alert()))
-        apply_changes(self.table, journal.keep("changes", changes), ["device_id", "first_time"])
+def _doubtful(edge_runs: DataFrame, chained_alerts: DataFrame) -> DataFrame:
+    """The devices with one of these edge runs that is implausible, or that falls into a chained alert."""
+    starts = edge_runs.select("device_id", F.col("first_time").alias("time"))
+    splitting = interval_join(starts, chained_alerts, ["device_id"], start="first_time", end="last_time", how="semi")
+    return stack(edge_runs.where("implausible"), splitting).select("device_id").distinct()
 
 
 def _is_alert() -> Column:
@@ -80,7 +104,7 @@ def _daily_runs(readings: DataFrame) -> DataFrame:
     runs = _joined_runs(single, ["device_id", "day"], "first_time")
     last_run = F.max("run").over(Window.partitionBy("device_id", "day"))
     at_edge = (F.col("run") == 0) | (F.col("run") == last_run)
-    return runs.withColumn("at_edge", at_edge).where(F.col("at_edge") | _is_alert()).select(*DAILY_RUNS.columns)
+    return runs.withColumn("at_edge", at_edge).where(F.col("at_edge") | _is_alert()).drop("run")
 
 
 def _joined_runs(runs: DataFrame, keys: Sequence[str], period: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulselake.storage.compaction import compact
 from pulselake.storage.files import SharedPath
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import MESSAGES_BZ, TableSpec
@@ -21,6 +22,7 @@ from pulselake.storage.table import Table
 
 POLL_INTERVAL = "10 seconds"
 BATCHES_PER_COMPACTION = 100
+_SPARE_FILES_PER_SHARD = 6
 # Spark cannot prune columns through `foreachBatch`, so those that no stream needs are dropped before it.
 _UNREAD_COLUMNS = ("key", "partition", "timestamp", "date", "week_part", "source_file")
 
@@ -80,16 +82,23 @@ class TableStream(ABC):
     default_source: ClassVar[TableSpec] = MESSAGES_BZ
     # Only these topics are read, if any are named.
     topics: ClassVar[tuple[str, ...]] = ()
-    # Whether the result depends on rows with equal load_time being merged together.
-    needs_whole_loads: ClassVar[bool] = False
+    # Whether the result depends on loads being merged whole and in the order of their load_time.
+    needs_load_order: ClassVar[bool] = False
 
-    def __init__(self, lakehouse: Lakehouse, source: Table | None = None) -> None:
+    def __init__(self, lakehouse: Lakehouse, source: Table | None = None, *, skip_replaced: bool = False) -> None:
+        """`skip_replaced` is for a source that is reloaded between runs. Otherwise a lost file fails the stream."""
         self.lakehouse = lakehouse
         self.source = source or lakehouse.table(self.default_source)
         self.table = lakehouse.table(self.target)
         self.checkpoint = lakehouse.settings.folder("checkpoints", self.target.name)
+        self._skip_replaced = skip_replaced
         self._finished: Journal | None = None
 
+    @classmethod
+    def has_run(cls, lakehouse: Lakehouse) -> bool:
+        """Whether this stream has ever been started in the lakehouse."""
+        return SharedPath(lakehouse.spark, lakehouse.settings.folder("checkpoints", cls.target.name)).exists()
+
     @classmethod
     def subscribed(cls, rows: DataFrame) -> DataFrame:
         """The part of the source's rows that this stream reads."""
@@ -103,8 +112,9 @@ class TableStream(ABC):
     def start(self, continuous: bool = False, interval: str = POLL_INTERVAL) -> StreamingQuery:
         """Start or resume the stream; it ends when it has caught up unless it is `continuous`."""
         self._finished = None
-        rows = self.subscribed(self.source.read_stream(with_file=self.needs_whole_loads))
-        writer = rows.writeStream.queryName(self.table.name).option("checkpointLocation", self.checkpoint)
+        rows = self.source.read_stream(with_file=self.needs_load_order, skip_replaced=self._skip_replaced)
+        writer = self.subscribed(rows).writeStream.queryName(self.table.name)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         return triggered(writer.foreachBatch(self._on_batch), continuous, interval).start()
 
     def catch_up(self) -> DataFrame:
@@ -116,14 +126,15 @@ class TableStream(ABC):
     def compact(self) -> None:
         """Merge the small files that batches have appended. The stream does this itself at intervals."""
         for spec in (self.target, *self.histories):
-            self.lakehouse.table(spec).compact()
+            compact(self.lakehouse.table(spec), spare_files=_SPARE_FILES_PER_SHARD)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._discard_committed()
         journal = Journal(self.lakehouse.spark, f"{self.checkpoint}/journal/{batch_id}")
-        if self.needs_whole_loads and self.lakehouse.settings.max_files_per_trigger:
-            batch = self._with_rest_of_last_load(batch)
-        self.merge(batch, journal)
+        if self.needs_load_order:
+            self._merge_whole_loads(batch, journal)
+        else:
+            self.merge(batch, journal)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             self.compact()
         self._finished = journal
@@ -132,9 +143,22 @@ class TableStream(ABC):
         if self._finished:
             self._finished.discard()
 
-    def _with_rest_of_last_load(self, batch: DataFrame) -> DataFrame:
-        """The limit on files can cut through a load, so fetch the files of it that were left behind."""
-        files, last = batch.agg(F.collect_set("file"), F.max(F.unix_micros("load_time"))).first()
-        same_load = F.col("load_time") == F.timestamp_micros(F.lit(last).cast("bigint"))
-        rest = self.subscribed(self.source.read(with_file=True)).where(same_load & ~F.col("file").isin(files))
-        return batch.unionByName(rest)
+    def _merge_whole_loads(self, batch: DataFrame, journal: Journal) -> None:
+        """Merge the batch together with all unread rows up to its newest load, whichever files those are in.
+
+        A note holds the last load that was merged whole, and the age of the oldest file of that batch. Later
+        loads were written later, so older files are not opened. Rows merged early come again and change nothing.
+        """
+        note = SharedPath(self.lakehouse.spark, f"{self.checkpoint}/merged_loads")
+        noted = [int(number) for number in note.read_text().split()] if note.exists() else []
+        loaded, modified = F.col("load_time"), F.unix_micros("modified")
+        files, newest, oldest = batch.agg(F.collect_set("file"), F.max(F.unix_micros(loaded)), F.min(modified)).first()
+        if newest is None or (noted and newest <= noted[0]):
+            self.merge(batch, journal)
+            return
+        self.lakehouse.await_delivery(self.source.spec)
+        is_due = (loaded <= F.timestamp_micros(F.lit(newest))) & ~F.col("file").isin(files)
+        if noted:
+            is_due &= (loaded > F.timestamp_micros(F.lit(noted[0]))) & (modified >= noted[1])
+        self.merge(batch.unionByName(self.subscribed(self.source.read(with_file=True)).where(is_due)), journal)
+        note.write_text(f"{newest} {oldest}")

@@ -1,28 +1,38 @@
 """Appends newly landed files to the Bronze tables."""
 
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.jobs.bronze import BRONZE_TABLES, FEED_OF
 from pulselake.jobs.setup import set_up
-from pulselake.sources.landing import stream_feed
+from pulselake.sources.landing import copy_awkward_files, stream_feed
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.streaming.base import triggered
+from pulselake.storage.scratch import scratch_folder
+from pulselake.streaming.base import POLL_INTERVAL, triggered
 
 
-def start_bronze_streams(lakehouse: Lakehouse, landing: str, continuous: bool = False) -> list[StreamingQuery]:
+def start_bronze_streams(
+    lakehouse: Lakehouse, landing: str, continuous: bool = False, interval: str = POLL_INTERVAL
+) -> list[StreamingQuery]:
     """Start or resume one stream per feed. Spark's file sink commits each landed file exactly once.
 
-    The tables then belong to the streams: the batch load refuses to write to them.
+    If `continuous`, one more stream comes first, which at every `interval` copies the files whose names the
+    others cannot read. The tables then belong to the streams: the batch load refuses to write to them.
     """
     set_up(lakehouse)
-    settings = lakehouse.settings
+    spark, settings = lakehouse.spark, lakehouse.settings
+    copies = settings.folder("landed_copies")
+    copy_new_files = partial(copy_awkward_files, spark, landing, copies, FEED_OF.values())
+    copy_new_files()
     streams = []
-    for spec in BRONZE_TABLES:
-        name = lakehouse.qualified(spec.name)
-        rows = stream_feed(lakehouse.spark, landing, FEED_OF[spec.name], settings.max_files_per_trigger)
-        writer = rows.select(*spec.columns).writeStream.format("parquet").queryName(name)
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer = writer.option("checkpointLocation", settings.folder("checkpoints", spec.name))
-        streams.append(triggered(writer, continuous).toTable(name))
+    if continuous:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().writeStream
+        copier = ticks.foreachBatch(lambda _tick, _number: copy_new_files())
+        streams.append(triggered(copier, True, interval).start(checkpointLocation=scratch_folder(spark, "ticks")))
+    for table in map(lakehouse.table, BRONZE_TABLES):
+        rows = stream_feed(spark, landing, copies, FEED_OF[table.spec.name], settings.max_files_per_trigger)
+        writer = table.laid_out(rows).writeStream.format("parquet").partitionBy(*table.partition_columns)
+        writer = writer.option("checkpointLocation", settings.folder("checkpoints", table.spec.name))
+        streams.append(triggered(writer.queryName(table.name), continuous, interval).toTable(table.name))
     return streams

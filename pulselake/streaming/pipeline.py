@@ -1,10 +1,14 @@
 """Runs the Bronze streams together with the streams that follow them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.sql.streaming import StreamingQuery
+
+from pulselake.jobs.bronze import FEED_OF
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.streaming.alerts import AlertsStream
-from pulselake.streaming.base import TableStream, await_all
+from pulselake.streaming.base import POLL_INTERVAL, TableStream, await_all
 from pulselake.streaming.bronze import start_bronze_streams
 from pulselake.streaming.readings import HeartRateStream, WearPeriodsStream, WindowsStream
 from pulselake.streaming.sessions import SessionRatesStream, SessionsStream
@@ -26,19 +30,59 @@ STREAM_OF: dict[str, type[TableStream]] = {
 }
 
 
-def run_streams(lakehouse: Lakehouse, landing: str, tables: Sequence[str] = (), continuous: bool = False) -> None:
+def _followers(tables: Sequence[str]) -> list[type[TableStream]]:
+    if unknown := sorted(set(tables) - set(STREAM_OF)):
+        raise ValueError(f"no stream keeps {', '.join(unknown)}")
+    return [stream for table, stream in STREAM_OF.items() if table in tables]
+
+
+@contextmanager
+def running_streams(
+    lakehouse: Lakehouse, landing: str | None, tables: Sequence[str] = (), interval: str = POLL_INTERVAL
+) -> Iterator[list[StreamingQuery]]:
+    """For the length of the block, keep Bronze and the named `tables` current, looking for files at every `interval`.
+
+    Without a `landing` folder, Bronze is left to whoever else appends to it. Only the tables that the streams
+    write are leased, so batch jobs can refresh the others meanwhile.
+    """
+    followers = _followers(tables)
+    with lakehouse.lease(*tables, *(FEED_OF if landing else ())):
+        streams = start_bronze_streams(lakehouse, landing, True, interval) if landing else []
+        try:
+            for stream in followers:
+                streams.append(stream(lakehouse).start(True, interval))
+            yield streams
+        finally:
+            for stream in streams:
+                stream.stop()
+
+
+def await_caught_up(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until each running stream, in turn, has taken in all that had arrived for it."""
+    for stream in streams:
+        # The first wait can be ended by a trigger that had listed the files just before it began.
+        for _ in range(2):
+            stream.processAllAvailable()
+
+
+def run_streams(
+    lakehouse: Lakehouse,
+    landing: str,
+    tables: Sequence[str] = (),
+    continuous: bool = False,
+    interval: str = POLL_INTERVAL,
+) -> None:
     """Append newly landed files to Bronze and bring the named `tables` up to date with them.
 
     By default each stream catches up and ends, one after the other. If `continuous`, all run side by
-    side until one fails or they are stopped.
+    side, looking for files at every `interval`, until one fails or they are stopped.
     """
-    if unknown := sorted(set(tables) - set(STREAM_OF)):
-        raise ValueError(f"no stream keeps {', '.join(unknown)}")
-    followers = [stream for table, stream in STREAM_OF.items() if table in tables]
-    bronze = start_bronze_streams(lakehouse, landing, continuous)
+    followers = _followers(tables)
     if continuous:
-        await_all([*bronze, *(stream(lakehouse).start(continuous=True) for stream in followers)])
+        with running_streams(lakehouse, landing, tables, interval) as streams:
+            await_all(streams)
     else:
-        await_all(bronze)
-        for stream in followers:
-            stream(lakehouse).catch_up()
+        with lakehouse.lease(*tables, *FEED_OF):
+            await_all(start_bronze_streams(lakehouse, landing))
+            for stream in followers:
+                stream(lakehouse).catch_up()

@@ -1,21 +1,21 @@
 """Streams over the heart-rate readings of each device."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.bands import is_plausible
-from pulselake.functions.times import block_start, seconds_between, shifted, time_block
-from pulselake.operators.frames import stack
-from pulselake.operators.joins import lookup
+from pulselake.functions.times import block_start, seconds_between, shifted
+from pulselake.operators.frames import fence, stack
 from pulselake.operators.ranking import greatest_per_key
+from pulselake.operators.sieve import matching
 from pulselake.plans.readings import bpm_stats, heart_rate, placed
+from pulselake.plans.wear import MAX_WEAR_GAP_SECONDS, joined_up, wear_periods
 from pulselake.sources.messages import BPM
 from pulselake.storage.merges import apply_changes, changes_between, insert_missing
 from pulselake.storage.schemas import BPM_STATS, HEART_RATE, SUPPORT, TableSpec
 from pulselake.streaming.base import Journal, TableStream
 
 WINDOW_SECONDS = 300
-MAX_WEAR_GAP_SECONDS = 600
 
 BPM_WINDOWS = TableSpec(
     "bpm_windows",
@@ -29,6 +29,7 @@ WEAR_PERIODS = TableSpec(
     {"device_id": "bigint", "period_start": "timestamp", "period_end": "timestamp", "readings": "bigint"},
     shard_by="period_end",
 )
+LONG_WEAR_PERIODS = TableSpec("long_wear_periods", SUPPORT, WEAR_PERIODS.columns, shard_by="device_id")
 
 
 class HeartRateStream(TableStream):
@@ -36,7 +37,7 @@ class HeartRateStream(TableStream):
 
     target = HEART_RATE
     topics = (BPM,)
-    needs_whole_loads = True
+    needs_load_order = True
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
         key = ["device_id", "time"]
@@ -56,7 +57,7 @@ class WindowsStream(TableStream):
         key = ["device_id", "window_start"]
         windowed = placed(heart_rate(batch)).withColumn("window_start", block_start("time", WINDOW_SECONDS))
         arrived = journal.keep("arrived", bpm_stats(windowed, key, F.count_if(~F.col("valid")).alias("implausible")))
-        stored = lookup(self.table.read(self.table.shards_holding(arrived)), arrived, key, "left_semi")
+        stored = matching(self.table.read_beside(arrived), arrived, key)
         recordings = F.col("num_recordings")
         combined = stack(stored, arrived).groupBy(*key).agg(
             F.min("min_bpm").alias("min_bpm"),
@@ -71,51 +72,21 @@ class WindowsStream(TableStream):
 class WearPeriodsStream(TableStream):
     """Keeps the periods in which each band measured without a gap of more than ten minutes.
 
-    A reading can extend or join periods but never split one, so the periods are all the state needed.
+    A reading can extend or join periods but never split one, so the periods are all the state needed. They are
+    sharded by their end, which for nearly all lies within a day of any reading in them. The few longer ones are
+    also listed by device. So a batch reads only the days around its own readings, however old those are.
     """
 
     target = WEAR_PERIODS
     topics = (BPM,)
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
+        long_ones, key = self.lakehouse.table(LONG_WEAR_PERIODS), ["device_id", "period_start"]
         arrived = journal.keep("arrived", wear_periods(placed(heart_rate(batch))))
-        reach = arrived.groupBy("device_id").agg(shifted(F.min("period_start"), -MAX_WEAR_GAP_SECONDS).alias("reach"))
-        first_shard = reach.agg(F.min(self.table.shard_of("reach"))).first()[0]
-        if first_shard is None:
-            return
-        nearby = (
-            lookup(self.table.read(from_shard=first_shard), reach, ["device_id"])
-            .where(F.col("period_end") >= F.col("reach"))
-            .drop("reach")
-        )
-        changes = changes_between(nearby, _joined_up(stack(nearby, arrived)))
-        apply_changes(self.table, journal.keep("changes", changes), ["device_id", "period_start"])
-
-
-def wear_periods(readings: DataFrame) -> DataFrame:
-    """The unbroken periods of each device's readings.
-
-    Readings in the same ten-minute block cannot have a gap between them, so they are reduced to one
-    piece first. A device then has 144 pieces a day at most, however much it sends.
-    """
-    pieces = readings.groupBy("device_id", time_block("time", MAX_WEAR_GAP_SECONDS)).agg(
-        F.min("time").alias("period_start"), F.max("time").alias("period_end"), F.count("*").alias("readings")
-    )
-    return _joined_up(pieces)
-
-
-def _joined_up(pieces: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("device_id").orderBy("period_start")
-    reached = F.max("period_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = seconds_between(reached, "period_start") > MAX_WEAR_GAP_SECONDS
-    return (
-        pieces.withColumn("after_gap", after_gap)
-        .withColumn("period", F.count_if("after_gap").over(in_order))
-        .groupBy("device_id", "period")
-        .agg(
-            F.min("period_start").alias("period_start"),
-            F.max("period_end").alias("period_end"),
-            F.sum("readings").alias("readings"),
-        )
-        .drop("period")
-    )
+        reach = shifted("period_start", -MAX_WEAR_GAP_SECONDS), shifted("period_end", MAX_WEAR_GAP_SECONDS + DAY)
+        is_long = seconds_between("period_start", "period_end") > DAY
+        short_ones = self.table.read(self.table.shards_spanning(arrived, *reach)).where(~is_long)
+        nearby = fence(matching(stack(short_ones, long_ones.read_beside(arrived)), arrived, ["device_id"]))
+        changes = journal.keep("changes", changes_between(nearby, joined_up(stack(nearby, arrived))))
+        apply_changes(self.table, changes, key)
+        apply_changes(long_ones, changes.where(is_long), key)

@@ -6,7 +6,8 @@ from pulselake.functions.times import DAY, HOUR, block_start, shifted
 from pulselake.operators.concurrent import side_by_side
 from pulselake.operators.frames import fence, stack
 from pulselake.operators.intervals import interval_join
-from pulselake.operators.joins import lookup, matching, narrow_to
+from pulselake.operators.joins import lookup
+from pulselake.operators.sieve import matching, split_by_sieve
 from pulselake.plans.readings import bpm_stats, heart_rate, placed
 from pulselake.plans.users import with_device
 from pulselake.plans.workouts import sessions_within, starts_and_stops, workout_events
@@ -76,11 +77,12 @@ class SessionRatesStream(TableStream):
             lambda: _remembered(readings, journal.keep("readings", _distinct_readings(batch))),
         )
         shards = _shards_around(events, stack(new_events.select("time"), new_readings.select("time")))
-        users = self.lakehouse.table(USERS).read()
-        nearby = with_device(sessions_within(events.read(shards), MAX_SESSION_SECONDS), users)
+        users = journal.keep("users", _concerned(self.lakehouse.table(USERS).read(), new_events, new_readings))
+        own_events = matching(events.read(shards), users, ["user_id"])
+        nearby = with_device(sessions_within(own_events, MAX_SESSION_SECONDS), users)
         affected = journal.keep("sessions", _affected(nearby, new_events, new_readings))
 
-        candidates = narrow_to(readings.read(shards), affected, ["device_id"])
+        candidates, _ = split_by_sieve(readings.read(shards), affected, ["device_id"])
         stats = bpm_stats(interval_join(candidates, affected, ["device_id"]).distinct(), list(SESSION))
         apply_changes(self.table, journal.keep("stats", stats), list(SESSION))
 
@@ -90,6 +92,12 @@ def _remembered(history: Table, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _concerned(users: DataFrame, new_events: DataFrame, new_readings: DataFrame) -> DataFrame:
+    """The users with a new event, or whose band has a new reading."""
+    holders = users.select("user_id", "device_id")
+    return stack(matching(holders, new_events, ["user_id"]), matching(holders, new_readings, ["device_id"])).distinct()
+
+
 def _affected(sessions: DataFrame, new_events: DataFrame, new_readings: DataFrame) -> DataFrame:
     """The sessions with a new event, or with a new reading in one of their hours.
 

@@ -19,7 +19,7 @@ class UsersStream(TableStream):
 
     target = USERS
     default_source = REGISTERED_USERS_BZ
-    needs_whole_loads = True
+    needs_load_order = True
 
     def merge(self, batch: DataFrame, journal: Journal) -> None:
         insert_missing(self.table, first_loaded_users(typed_registrations(batch)), ["user_id"])

@@ -1,30 +1,31 @@
 """The streams' results do not depend on batch sizes, restarts or crashes."""
 
 import datetime as dt
-import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulselake.jobs.bronze import run_bronze
+from pulselake.jobs.production import one_run_at_a_time, run_gold_refresh, run_summary_refresh
 from pulselake.queries.derived import Derived
-from pulselake.queries.replay import waves
+from pulselake.queries.replay import replay_stream, waves
 from pulselake.sources.landing import with_partition_columns
 from pulselake.storage.lakehouse import Lakehouse
+from pulselake.storage.lease import AlreadyRunning
 from pulselake.storage.schemas import MESSAGES_BZ, REGISTERED_USERS_BZ, USERS
 from pulselake.storage.table import StreamOwnedError
 from pulselake.streaming import base
 from pulselake.streaming.alerts import AlertsStream
 from pulselake.streaming.base import TableStream
-from pulselake.streaming.bronze import start_bronze_streams
-from pulselake.streaming.pipeline import STREAM_OF, run_streams
-from pulselake.streaming.readings import HeartRateStream, WearPeriodsStream
+from pulselake.streaming.pipeline import STREAM_OF, await_caught_up, run_streams, running_streams
+from pulselake.streaming.readings import HeartRateStream, WearPeriodsStream, WindowsStream
 from pulselake.streaming.users import UsersStream
 from tests.awkward import ARRIVALS
 from tests.expected import assert_as_stated, assert_rows
 from tests.failures import Outage, failing_writes
-from tests.feeds import MESSAGES, REGISTRATIONS, at, land_member, loaded, reading, registration
+from tests.feeds import AS_OF, MESSAGES, ORIGIN, REGISTRATIONS, at, land_member, loaded, reading, registration
+from tests.files import off_limits, stored_files
 
 DAY = 86_400
 
@@ -63,7 +64,7 @@ def after_crash(spark, awkward):
     """Each streamed table after three loads, of which the second was written twice. They run at once to save time."""
 
     def run(stream: type[TableStream]):
-        data, lakehouse = Derived(spark, awkward), Lakehouse.scratch(spark, shard_core_tables=True, shard_days=2)
+        data, lakehouse = Derived(spark, awkward), Lakehouse.scratch(spark, shard_ids=5, shard_days=2)
         if stream is UsersStream:
             rows = data.registrations
         else:
@@ -85,6 +86,53 @@ def test_a_replayed_batch_is_not_counted_twice(after_crash, awkward, table):
     assert_as_stated(after_crash[table].result(), STATEMENT_OF[table], awkward)
 
 
+@pytest.fixture(scope="module")
+def file_by_file(spark, awkward):
+    """Each streamed table after three batches of one file, every one of which holds rows of all loads."""
+
+    def run(stream: type[TableStream]):
+        data, lakehouse = Derived(spark, awkward), Lakehouse.scratch(spark, max_files_per_trigger=1, shard_days=7)
+        if stream is not UsersStream:
+            lakehouse.store(USERS, data.users)
+        rows = data.registrations if stream is UsersStream else data.messages
+        return replay_stream(stream, lakehouse, rows.repartition(3), pauses=()).toArrow()
+
+    with ThreadPoolExecutor(len(STREAM_OF)) as pool:
+        return {table: pool.submit(run, stream) for table, stream in STREAM_OF.items()}
+
+
+@pytest.mark.parametrize("table", STREAM_OF)
+def test_one_file_per_batch_gives_the_same_rows(file_by_file, awkward, table):
+    assert_as_stated(file_by_file[table].result(), STATEMENT_OF[table], awkward)
+
+
+@pytest.mark.parametrize("stream", [HeartRateStream, WindowsStream, WearPeriodsStream, AlertsStream])
+def test_a_batch_with_a_reading_from_1970_leaves_the_days_between_unread(lakehouse, stream):
+    rates = enumerate([60.0, 250.0, 250.0, 250.0, 60.0] * 5)
+    deliver(lakehouse, [reading(1, n // 5 * DAY + n, rate) for n, rate in rates], night=1)
+    before = stream(lakehouse).catch_up().count()
+    with off_limits(stored_files(lakehouse) - stored_files(lakehouse, MESSAGES_BZ.name)):
+        deliver(lakehouse, [reading(1, -ORIGIN, 60.0), reading(1, 9 * DAY, 60.0)], night=2)
+        after = stream(lakehouse).catch_up()
+    assert after.count() == before + (0 if stream is AlertsStream else 2)
+
+
+def test_a_lost_source_file_fails_the_stream_unless_reloads_are_expected(spark, lakehouse):
+    lakehouse.store(REGISTERED_USERS_BZ, loaded(spark, REGISTRATIONS, [registration(1, 100)]))
+    crash_before_commit(UsersStream(lakehouse))
+    lakehouse.store(REGISTERED_USERS_BZ, loaded(spark, REGISTRATIONS, [registration(2, 200)], night=2))
+    with pytest.raises(StreamingQueryException, match="(?i)not.exist|not.found"):
+        UsersStream(lakehouse).catch_up()
+    assert UsersStream(lakehouse, skip_replaced=True).catch_up().count() == 2
+
+
+def test_a_reading_in_the_middle_of_a_period_of_several_days_joins_it(lakehouse):
+    deliver(lakehouse, [reading(1, second, 60.0) for second in range(0, 5 * DAY + 1, 600)], night=1)
+    WearPeriodsStream(lakehouse).catch_up()
+    deliver(lakehouse, [reading(1, DAY + 1, 60.0)], night=2)
+    assert_rows(WearPeriodsStream(lakehouse).catch_up(), [(1, at(0), at(5 * DAY), 722)])
+
+
 def test_late_readings_create_and_split_alerts_despite_a_crash_midway(lakehouse):
     deliver(lakehouse, [reading(1, day * DAY, 250.0) for day in (0, 1, 9, 30, 31)] + [reading(2, 0, 20.0)], night=1)
     assert_rows(AlertsStream(lakehouse).catch_up(), [(1, at(0), at(31 * DAY), 5, 250.0, 250.0)])
@@ -123,7 +171,7 @@ def test_a_reset_checkpoint_inserts_nobody_twice(spark, lakehouse):
 
 def test_a_stream_compacts_its_own_files(spark, monkeypatch):
     monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 8)
-    lakehouse = Lakehouse.scratch(spark, shard_core_tables=True, max_files_per_trigger=1)
+    lakehouse = Lakehouse.scratch(spark, max_files_per_trigger=1)
     for night in range(8):
         deliver(lakehouse, [reading(1, night, 60.0)], night)
     stored = HeartRateStream(lakehouse).catch_up()
@@ -139,17 +187,17 @@ def test_bronze_streams_take_each_file_once_and_then_own_their_tables(lakehouse,
         run_bronze(lakehouse, str(landing))
 
 
-def test_continuous_streams_pick_up_files_that_land_later(lakehouse, landing, tmp_path):
-    streams = start_bronze_streams(lakehouse, str(landing), continuous=True)
-    streams.append(HeartRateStream(lakehouse).start(continuous=True, interval="1 second"))
-    try:
-        land_member(tmp_path, 1)
-        for finished_upload in list(tmp_path.iterdir()):
-            finished_upload.rename(landing / finished_upload.name)
-        deadline = time.monotonic() + 90
-        while lakehouse.read("heart_rate").count() < 2 and time.monotonic() < deadline:
-            streams[-1].awaitTermination(1)
-        assert_rows(lakehouse.read("heart_rate").select("heartrate"), [[120.0], [160.0]])
-    finally:
-        for stream in streams:
-            stream.stop()
+def test_gold_is_refreshed_while_continuous_streams_pick_up_new_files(lakehouse, landing, tmp_path):
+    with running_streams(lakehouse, str(landing), ["users", "heart_rate"], interval="1 second") as streams:
+        for user, prefix, refresh in (1, "", run_summary_refresh), (2, "_", run_gold_refresh):
+            land_member(tmp_path, user)
+            for finished_upload in list(tmp_path.iterdir()):
+                finished_upload.rename(landing / f"{prefix}{finished_upload.name}")
+            await_caught_up(streams)
+            refresh(lakehouse, AS_OF)
+            assert lakehouse.read("heart_rate").count() == 2 * user
+            assert_rows(lakehouse.read("workout_bpm_summary").select("avg_bpm"), [[140.0]] * user)
+        assert all(stream.isActive for stream in streams)
+        with pytest.raises(AlreadyRunning), one_run_at_a_time(lakehouse, "heart_rate"):
+            pass
+    assert not any(stream.isActive for stream in streams)
