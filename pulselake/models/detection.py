@@ -1,12 +1,13 @@
 """Recognises exercise from heart rate alone, to recover workouts whose start or stop was never sent."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import DAY, block_start, time_block
-from pulselake.models.logistic import Feature, fit_probability
+from pulselake.functions.times import DAY, block_start, shifted, time_block
+from pulselake.models.logistic import fit_probability
 from pulselake.operators.intervals import flag_covered
 from pulselake.storage.scratch import materialize
 
@@ -19,7 +20,7 @@ def detect_workouts(user_readings: DataFrame, sessions: DataFrame, cut: dt.datet
 
     Sessions supply only the label `in_workout`. The features are a window's mean rate and what the band
     measured in the ten minutes before and after it, which tells a warm-up from a cool-down. That context
-    ends at midnight and at the cut, so no group is large and training never sees a later reading.
+    ends only at the cut, so that training never sees a later reading.
     """
     windows = (
         flag_covered(user_readings, sessions, ["user_id"], "in_workout")
@@ -27,20 +28,26 @@ def detect_workouts(user_readings: DataFrame, sessions: DataFrame, cut: dt.datet
         .agg(F.avg("heartrate").alias("avg_bpm"), F.bool_or("in_workout").alias("in_workout"))
     )
     earlier = F.col("window_start") < F.lit(cut)
-    day = Window.partitionBy("user_id", "day", "earlier").orderBy("second")
-    sides = {"before": day.rangeBetween(-CONTEXT_SECONDS, -1), "after": day.rangeBetween(1, CONTEXT_SECONDS)}
-    place = {"day": time_block("window_start", DAY), "earlier": earlier, "second": F.unix_seconds("window_start")}
-    described = materialize(
-        windows.withColumns(place).select(
-            *windows.columns,
-            *(F.count("*").over(side).alias(f"windows_{name}") for name, side in sides.items()),
-            *(F.coalesce(F.avg("avg_bpm").over(side), "avg_bpm").alias(f"bpm_{name}") for name, side in sides.items()),
-        )
-    )
+    described = materialize(with_context(windows.withColumn("earlier", earlier), ["user_id", "earlier"]))
     features = [
-        Feature(F.col("avg_bpm"), step=2),
-        *(Feature(F.col(f"windows_{name}"), step=1) for name in sides),
-        *(Feature(F.col(f"bpm_{name}") - F.col("avg_bpm"), step=5) for name in sides),
+        F.col("avg_bpm"),
+        *(F.col(f"windows_{side}") for side in ("before", "after")),
+        *(F.col(f"bpm_{side}") - F.col("avg_bpm") for side in ("before", "after")),
     ]
     score = fit_probability(described.where(earlier), features, "in_workout", penalty=0.001)
     return described.where(~earlier).select(*windows.columns, score.alias("score"))
+
+
+def with_context(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the number and mean rate of each key's windows in the ten minutes before and after each one.
+
+    They are looked for day by day, so that no group is large. A window near midnight is lent to the other day too.
+    """
+    first, last = (time_block(shifted("window_start", sign * CONTEXT_SECONDS), DAY) for sign in (-1, 1))
+    lent = windows.withColumn("day", F.explode(F.sequence(first, last)))
+    day = Window.partitionBy(*keys, "day").orderBy("second")
+    sides = {"before": day.rangeBetween(-CONTEXT_SECONDS, -1), "after": day.rangeBetween(1, CONTEXT_SECONDS)}
+    counts = {f"windows_{name}": F.count("*").over(side) for name, side in sides.items()}
+    means = {f"bpm_{name}": F.coalesce(F.avg("avg_bpm").over(side), "avg_bpm") for name, side in sides.items()}
+    described = lent.withColumn("second", F.unix_seconds("window_start")).withColumns(counts | means)
+    return described.where(F.col("day") == time_block("window_start", DAY)).drop("day", "second")

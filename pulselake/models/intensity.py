@@ -11,7 +11,6 @@ from pulselake.plans.fitness import SESSION_START
 from pulselake.storage.scratch import materialize
 
 CLUSTERS = 3
-MAX_STEPS = 100
 # Learning stops when no more than this share of the sessions would still change cluster.
 SETTLED_SHARE = 0.005
 
@@ -38,12 +37,12 @@ def _nearest(centres: list[Centre]) -> Column:
 
 
 def _learn_clusters(points: DataFrame) -> Column:
-    """Lloyd's algorithm. Each step is one aggregation that returns a row per cluster."""
+    """Lloyd's algorithm, which always settles. Each step is one aggregation that returns a row per cluster."""
     edges = points.approxQuantile("avg_bpm", [i / CLUSTERS for i in range(1, CLUSTERS)], 1e-4)
     if not edges:
         return F.lit(0)
     previous, current = F.lit(-1), sum((F.col("avg_bpm") > edge).cast("int") for edge in edges)
-    for _ in range(MAX_STEPS):
+    while True:
         groups = (
             points.groupBy(current.alias("cluster"))
             .agg(
@@ -57,9 +56,8 @@ def _learn_clusters(points: DataFrame) -> Column:
         centres = sorted(_with_empty_clusters_reseeded(points, means))
         in_order = centres == means and max(groups).cluster == len(groups) - 1
         if in_order and sum(g.moved for g in groups) <= SETTLED_SHARE * sum(g.size for g in groups):
-            break
+            return current
         previous, current = current, _nearest(centres)
-    return current
 
 
 def _with_empty_clusters_reseeded(points: DataFrame, centres: list[Centre]) -> list[Centre]:

@@ -1,39 +1,33 @@
 """Logistic regression whose result is a plain column expression."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators.copies import COPIES, collapse
 from pulselake.storage.scratch import staged
 
+MAX_EXAMPLES = 5_000_000
 
-class Feature(NamedTuple):
-    """A never-null input of a model, and the step below which its differences do not matter for learning."""
 
-    value: Column
-    step: float
+def fit_probability(
+    examples: DataFrame, features: Sequence[Column], label: str, penalty: float, max_examples: int = MAX_EXAMPLES
+) -> Column:
+    """Learn the probability of the boolean `label`, as an expression over the same never-null `features`.
 
-
-def fit_probability(examples: DataFrame, features: Sequence[Feature], label: str, penalty: float) -> Column:
-    """Learn the probability of the boolean `label`, as an expression over the same `features`.
-
-    Examples that are equal after rounding are merged into one weighted row before the iterations begin,
-    so that their cost no longer grows with the data. Examples that lack one of the outcomes, or no
-    examples at all, give the smoothed base rate.
+    Of more than `max_examples` stored examples, about that many are drawn by hash, so that the cost of the
+    iterations does not grow with the data. Examples that lack one of the outcomes, or no examples at all, give
+    the smoothed base rate.
     """
-    rounded = F.array(*(F.rint(feature.value / feature.step) * feature.step for feature in features))
-    described = examples.select(rounded.alias("features"), label)
-    with staged(collapse(described)) as weighted:
-        counts = dict(collapse(weighted, label).collect())
+    drawn = examples.where(F.pmod(F.xxhash64(*examples.columns), F.lit(max(examples.count(), 1))) < max_examples)
+    described = drawn.select(F.array(*features).cast("array<double>").alias("features"), F.col(label).cast("double"))
+    with staged(described) as sample:
+        counts = dict(sample.groupBy(label).count().collect())
         if len(counts) < 2:
-            return F.lit((counts.get(True, 0) + 1) / (sum(counts.values()) + 2))
-        vectors = weighted.withColumns({"features": array_to_vector("features"), label: F.col(label).cast("double")})
-        learner = LogisticRegression(labelCol=label, weightCol=COPIES, regParam=penalty, maxIter=50, tol=1e-4)
-        model = learner.fit(vectors)
-    terms = (float(weight) * feature.value for weight, feature in zip(model.coefficients.toArray(), features))
+            return F.lit((counts.get(1, 0) + 1) / (sum(counts.values()) + 2))
+        learner = LogisticRegression(labelCol=label, regParam=penalty, maxIter=1000, tol=1e-4)
+        model = learner.fit(sample.withColumn("features", array_to_vector("features")))
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.models.anomalies import unusual_sessions
-from pulselake.models.detection import detect_workouts
+from pulselake.models.detection import detect_workouts, with_context
 from pulselake.models.intensity import intensity_clusters
 from pulselake.models.lapse import predict_lapse
 from pulselake.queries import models
@@ -135,3 +135,29 @@ def test_every_session_is_judged_and_few_are_flagged(spark, snapshot):
     found = rows_of(models.heart_rate_anomaly_detection(spark, snapshot))
     assert sorted(row[:4] for row in found) == sorted(sessions)
     assert sum(is_anomaly for *_, is_anomaly in found) <= 0.05 * len(found)
+
+
+def test_the_context_of_a_window_reaches_across_midnight(spark):
+    columns = {"user_id": "bigint", "window_start": "timestamp", "avg_bpm": "double"}
+    windows = frame(spark, columns, [(1, at(-600), 60.0), (1, at(0), 90.0), (1, at(300), 120.0)])
+    described = with_context(windows, ["user_id"]).select("avg_bpm", "windows_before", "bpm_before", "bpm_after")
+    assert_rows(described, [(60.0, 0, 60.0, 90.0), (90.0, 1, 60.0, 120.0), (120.0, 1, 90.0, 120.0)])
+
+
+def test_recovered_ends_are_at_least_as_good_as_the_last_high_reading(spark, realistic):
+    readings = defaultdict(list)
+    for user, _, time, rate in sorted(rows_of(stated("user_bpm_readings", realistic))):
+        readings[user].append((time, rate))
+    hits = []
+    for user, _, _, start, recorded, estimated in rows_of(models.recovered_workouts(spark, realistic)):
+        trail = [(start, None)]
+        for time, rate in readings[user]:
+            if start <= time <= min(trail[-1][0] + dt.timedelta(seconds=600), start + dt.timedelta(days=1)):
+                trail.append((time, rate))
+        assert (estimated is None) == (len(trail) == 1) and (recorded is None or start >= CUT)
+        if estimated and recorded:
+            rates = [rate for _, rate in trail[1:]]
+            last_high = max(time for time, rate in trail[1:] if 2 * rate >= min(rates) + max(rates))
+            hits.append([abs((end - recorded).total_seconds()) <= 120 for end in (estimated, last_high)])
+    ours, yardstick = np.mean(hits, axis=0)
+    assert len(hits) >= 100 and ours >= yardstick
