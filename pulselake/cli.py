@@ -5,25 +5,31 @@ A command that fails raises, so the process ends with a non-zero status and depe
 
 import datetime as dt
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.governance.masks import read_as
+from pulselake.governance.masks import masked_for, read_as
 from pulselake.governance.policy import SENSITIVITIES
+from pulselake.governance.sql_access import query_as
 from pulselake.governance.tags import redact, stored_tags
-from pulselake.jobs.bronze import audit_bronze, run_bronze
-from pulselake.jobs.erasure import erase_users
+from pulselake.jobs.bronze import FEED_OF, audit_bronze, merge_relayed, run_bronze
+from pulselake.jobs.erasure import OWNER_COLUMN, erase_users
 from pulselake.jobs.export import export_gym_summary
 from pulselake.jobs.production import (
     one_run_at_a_time,
+    run_compaction,
+    run_gold_refresh,
     run_landing_to_gold,
     run_summary_refresh,
     run_with_streamed_users,
 )
+from pulselake.jobs.pseudonymous_copy import COPIED, copy_with_pseudonyms
 from pulselake.jobs.setup import ensure_set_up, inventory, set_up
-from pulselake.jobs.silver_gold import RawFeeds, rebuild_heart_rate, run_silver_gold
+from pulselake.jobs.silver_gold import REBUILT, rebuild_heart_rate
 from pulselake.plans.profiles import deleted_users, profile_changes
 from pulselake.quality.audits import audit_landing, audit_tables
 from pulselake.quality.expectations import check_counts, delivery_checks
@@ -32,10 +38,22 @@ from pulselake.queries.index import all_queries, date_arguments, date_parameters
 from pulselake.session import build_session
 from pulselake.settings import Settings
 from pulselake.sources.snapshot import stored_feeds
+from pulselake.storage.compaction import TARGET_FILE_BYTES
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.schemas import GYM_SUMMARY_VIEW, HEART_RATE, MESSAGES_BZ, WORKOUT_BPM_SUMMARY, WORKOUT_REJECTS
+from pulselake.storage.schemas import (
+    CORE_TABLES,
+    GYM_SUMMARY_VIEW,
+    HEART_RATE,
+    MESSAGES_BZ,
+    USERS,
+    WORKOUT_BPM_SUMMARY,
+    WORKOUT_REJECTS,
+)
+from pulselake.streaming.base import POLL_INTERVAL
 from pulselake.streaming.pipeline import STREAM_OF, run_streams
 
+_CORE_TABLE_OF = {spec.name: spec for spec in CORE_TABLES}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command named by the arguments and print the rows it returns."""
@@ -53,7 +71,7 @@ def _session(args: Namespace) -> SparkSession:
 
 
 def _lakehouse(args: Namespace) -> Lakehouse:
-    names = ("root", "env", "catalog", "database", "shard_core_tables", "shard_buckets", "shard_days")
+    names = ("root", "env", "catalog", "database", "shard_ids", "shard_days")
     try:
         settings = Settings.from_environment(**{name: getattr(args, name) for name in names})
     except ValueError as mistake:
@@ -77,7 +95,7 @@ def _setup(args: Namespace) -> DataFrame:
 def _bronze(args: Namespace) -> DataFrame:
     """Replace the three Bronze tables with the landed files."""
     lakehouse = _lakehouse(args)
-    with one_run_at_a_time(lakehouse):
+    with one_run_at_a_time(lakehouse, *FEED_OF):
         audit = run_bronze(lakehouse, args.landing)
         if args.expect_sets:
             check_counts(lakehouse.read, delivery_checks(args.expect_sets), fail=True)
@@ -85,10 +103,8 @@ def _bronze(args: Namespace) -> DataFrame:
 
 
 def _silver_gold(args: Namespace) -> DataFrame:
-    """Rebuild the Silver tables and both Gold outputs from Bronze."""
-    lakehouse = _lakehouse(args)
-    with one_run_at_a_time(lakehouse):
-        return run_silver_gold(lakehouse, RawFeeds.stored(lakehouse, args.landing), args.as_of)
+    """Rebuild the Silver tables and both Gold outputs from Bronze, except the tables that streams keep."""
+    return run_gold_refresh(_lakehouse(args), args.as_of, args.landing)
 
 
 def _pipeline(args: Namespace) -> DataFrame:
@@ -100,7 +116,7 @@ def _pipeline(args: Namespace) -> DataFrame:
 def _heart_rate(args: Namespace) -> DataFrame:
     """Rebuild the table of all heart-rate readings from Bronze."""
     lakehouse = _ready_lakehouse(args)
-    with one_run_at_a_time(lakehouse):
+    with one_run_at_a_time(lakehouse, HEART_RATE.name):
         rebuild_heart_rate(lakehouse, lakehouse.read(MESSAGES_BZ.name))
     return audit_tables(lakehouse, [HEART_RATE.name])
 
@@ -108,8 +124,7 @@ def _heart_rate(args: Namespace) -> DataFrame:
 def _stream(args: Namespace) -> DataFrame:
     """Append new files to Bronze as a stream, and keep the named tables current from it."""
     lakehouse = _lakehouse(args)
-    with one_run_at_a_time(lakehouse):
-        run_streams(lakehouse, args.landing, args.tables, args.continuous)
+    run_streams(lakehouse, args.landing, args.tables, args.continuous, args.interval)
     return audit_tables(lakehouse, args.tables) if args.tables else audit_bronze(lakehouse)
 
 
@@ -123,10 +138,36 @@ def _refresh(args: Namespace) -> DataFrame:
 def _erase(args: Namespace) -> DataFrame:
     """Erase the users who deleted their profile from the Silver tables."""
     lakehouse = _ready_lakehouse(args)
-    with one_run_at_a_time(lakehouse):
+    with one_run_at_a_time(lakehouse, *(spec.name for spec in (USERS, *OWNER_COLUMN))):
         return erase_users(lakehouse, deleted_users(profile_changes(lakehouse.read(MESSAGES_BZ.name))))
 
 
+def _merge_relayed(args: Namespace) -> DataFrame:
+    """Add the messages that phone gateways forwarded to Bronze, unless they are there already."""
+    lakehouse = _ready_lakehouse(args)
+    with one_run_at_a_time(lakehouse, MESSAGES_BZ.name):
+        return merge_relayed(lakehouse, lakehouse.spark.read.parquet(*args.paths)).groupBy("topic").count()
+
+
+def _compact(args: Namespace) -> DataFrame:
+    """Merge the small files of a table's partitions into few large ones."""
+    lakehouse = _ready_lakehouse(args)
+    run_compaction(lakehouse, _CORE_TABLE_OF[args.name], args.target_mib * 2**20)
+    return audit_tables(lakehouse, [args.name])
+
+
+def _test_copy(args: Namespace) -> DataFrame:
+    """Fill another environment with Silver and Gold under pseudonyms, which depend on PULSELAKE_SECRET."""
+    source = _ready_lakehouse(args)
+    target = Lakehouse(source.spark, replace(source.settings, env=args.to_env, database=args.to_database))
+    if target.settings.namespace.lower() == source.settings.namespace.lower():
+        raise SystemExit("pulselake: the copy needs a database of its own")
+    with one_run_at_a_time(source), one_run_at_a_time(target, *REBUILT):
+        silver = {spec: source.read(spec.name) for spec in COPIED}
+        copy_with_pseudonyms(silver, target, os.environ.get("PULSELAKE_SECRET", ""))
+    return audit_tables(target, [WORKOUT_BPM_SUMMARY.name, GYM_SUMMARY_VIEW])
+
+
 def _diagnose(args: Namespace) -> DataFrame:
     """Count files and rows from the landing folder to Gold, and tell where data has stalled."""
     lakehouse = _ready_lakehouse(args)
@@ -151,11 +192,20 @@ def _export(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> DataFrame | None:
-    """Run a query over the stored Bronze tables or over a snapshot folder."""
+    """Run a query over the stored Bronze tables or over a snapshot folder, masked for the given groups."""
     query = all_queries()[args.name]
     dates = {"as_of_date": args.as_of} if "as_of_date" in date_parameters(query) else {}
     dates |= date_arguments(query, args.set)
     result = query(_session(args), args.snapshot or stored_feeds(_ready_lakehouse(args)), **dates)
+    return _delivered(masked_for(result, args.groups), args)
+
+
+def _sql(args: Namespace) -> DataFrame | None:
+    """Answer a SQL query over the stored tables, with every read masked for the given groups."""
+    return _delivered(query_as(_ready_lakehouse(args), args.statement, args.groups), args)
+
+
+def _delivered(result: DataFrame, args: Namespace) -> DataFrame | None:
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -176,8 +226,7 @@ def _shared_options() -> ArgumentParser:
     add("--env", help="environment, such as test or prod (default: PULSELAKE_ENV, else dev)")
     add("--catalog", help="Spark catalog (default: PULSELAKE_CATALOG, else spark_catalog)")
     add("--database", help="database (default: PULSELAKE_DATABASE, else wristband_<env>)")
-    add("--shard-core-tables", action="store_true", help="shard Silver and Gold too, for tables kept by merges")
-    add("--shard-buckets", type=int, help="shards of a table that is sharded by id")
+    add("--shard-ids", type=int, help="ids in a shard of a table that is sharded by id")
     add("--shard-days", type=int, help="days in a shard of a table that is sharded by time")
     add("--master", help="Spark master, unless spark-submit sets it")
     add("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting that beats the defaults")
@@ -195,34 +244,45 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    landing, as_of, groups = (ArgumentParser(add_help=False) for _ in range(3))
+    landing, as_of, groups, output = (ArgumentParser(add_help=False) for _ in range(4))
     landing.add_argument("--landing", required=True, help="folder into which the feeds are delivered")
     today = dt.datetime.now(dt.UTC).date()
     as_of.add_argument("--as-of", type=dt.date.fromisoformat, default=today, help="day of the ages (default: today)")
     groups.add_argument("--groups", nargs="+", default=[], help="groups of the reader (default: none, so masked)")
+    output.add_argument("--output", help="folder to create for the result as Parquet, instead of printing it")
 
     command("setup", _setup)
     bronze = command("bronze", _bronze, landing)
     bronze.add_argument("--expect-sets", type=int, choices=(1, 2), help="fail unless this many standard sets landed")
-    command("silver-gold", _silver_gold, landing, as_of)
+    silver_gold = command("silver-gold", _silver_gold, as_of)
+    silver_gold.add_argument("--landing", help="folder with the calendar files (default: keep the stored calendar)")
     pipeline = command("pipeline", _pipeline, landing, as_of)
     pipeline.add_argument("--stream-users", action="store_true", help="only insert new users, never change known ones")
     command("heart-rate", _heart_rate)
     stream = command("stream", _stream, landing)
     stream.add_argument("--tables", nargs="+", choices=STREAM_OF, default=[], help="tables to keep besides Bronze")
-    stream.add_argument("--continuous", action="store_true", help="look for new files every 10 seconds, for ever")
+    stream.add_argument("--continuous", action="store_true", help="keep looking for new files, for ever")
+    stream.add_argument("--interval", default=POLL_INTERVAL, help="how often to look (default: %(default)s)")
     command("refresh", _refresh, as_of)
     command("erase", _erase)
+    relayed = command("merge-relayed", _merge_relayed)
+    relayed.add_argument("paths", nargs="+", help="Parquet files or folders of the gateways' messages")
+    compact = command("compact", _compact)
+    compact.add_argument("name", choices=_CORE_TABLE_OF, metavar="name", help="table")
+    compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES // 2**20, help="size of the new files")
+    test_copy = command("test-copy", _test_copy)
+    test_copy.add_argument("--to-env", default="test", help="environment of the copy (default: %(default)s)")
+    test_copy.add_argument("--to-database", default="", help="its database (default: wristband_<env>)")
     command("diagnose", _diagnose, landing)
     show = command("show", _show, groups)
     show.add_argument("name", help="table or view")
     show.add_argument("--clearance", choices=SENSITIVITIES, default="high", help="hide more sensitive columns")
     export = command("export", _export, groups)
     export.add_argument("folder", help="folder to create")
-    query = command("query", _query, as_of)
+    query = command("query", _query, as_of, groups, output)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")
     query.add_argument("--set", nargs="+", default=[], metavar="NAME=DATE", help="dates such as cut=2024-05-01")
     query.add_argument("--snapshot", help="folder of exported feeds to read instead of the lakehouse")
-    query.add_argument("--output", help="folder to create for the result as Parquet, instead of printing it")
+    command("sql", _sql, groups, output).add_argument("statement", help="one SELECT over the tables' plain names")
     command("queries", _queries)
     return parser

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.frames import stack
 from pulselake.operators.joins import lookup
-from pulselake.plans.profiles import CHANGE_ORDER, DELETE
+from pulselake.plans.profiles import CHANGE_ORDER, DELETE, profile_changes
+from pulselake.plans.readings import bpm_payloads
+from pulselake.plans.workouts import workout_events
 
 _COUNTS = ("registrations", "profile_changes", "workout_events", "readings", "gym_visits")
 
 
-def data_footprint(
-    registrations: DataFrame, changes: DataFrame, events: DataFrame, readings: DataFrame, gym_logs: DataFrame
-) -> DataFrame:
+def data_footprint(registrations: DataFrame, messages: DataFrame, relayed: DataFrame, gym_logs: DataFrame) -> DataFrame:
     """The rows of each kind that can be traced to each user, and whether the user deleted their profile.
 
+    Every held copy counts: direct and unwrapped `relayed` messages alike, and readings with or without a rate.
     Readings and visits count for everyone who ever registered their band, since any of those people
     could be meant. They are counted per band before they meet its holders.
     """
@@ -23,6 +24,8 @@ def data_footprint(
         holders = registrations.select("user_id", band).distinct()
         return lookup(holders, rows.groupBy(band).agg(F.count("*").alias(kind)), [band]).drop(band)
 
+    held = stack(messages.select("topic", "value", "offset"), relayed.select("topic", "value"))
+    changes, events, readings = profile_changes(held), workout_events(held), bpm_payloads(held)
     ranked_change = F.struct(*CHANGE_ORDER, "update_type").alias("change")
     traces = stack(
         registrations.select("user_id", F.lit(1).alias("registrations")),

@@ -2,7 +2,7 @@
 
 Stored values stay whole, and a mask is applied last, on reading: joining on masked addresses would
 confuse all bands of one maker. Spark has no notion of a reader's groups, so the caller states them,
-and readers who must not see full addresses should be served only through `read_as`.
+and readers who must not see full addresses should be served only through `read_as` and `query_as`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -18,6 +18,7 @@ from pulselake.storage.lakehouse import Lakehouse
 MASK_FUNCTION = "mask_mac_address"
 _PREFIX = "mask."
 MAC_MASK_PROPERTY = f"{_PREFIX}mac_address"
+_MASKED = f"left({{mac}}, {VENDOR_PREFIX_LENGTH}) || '{MASK_SUFFIX}'"
 
 
 def define_mask(lakehouse: Lakehouse) -> None:
@@ -27,7 +28,7 @@ def define_mask(lakehouse: Lakehouse) -> None:
         f"CREATE OR REPLACE FUNCTION {lakehouse.qualified(MASK_FUNCTION)}"
         "(mac STRING, reader_groups ARRAY<STRING>) RETURNS STRING "
         f"RETURN if(arrays_overlap(reader_groups, array({trusted})), mac, "
-        f"left(mac, {VENDOR_PREFIX_LENGTH}) || '{MASK_SUFFIX}')"
+        f"{_MASKED.format(mac='mac')})"
     )
 
 
@@ -60,6 +61,13 @@ def read_as(lakehouse: Lakehouse, name: str, groups: Iterable[str]) -> DataFrame
     return lakehouse.read(name).withColumns(_masked_columns(lakehouse, name, membership))
 
 
+def masked_for(result: DataFrame, groups: Iterable[str]) -> DataFrame:
+    """A report that was worked out on full addresses, as a member of `groups` may see it."""
+    if "mac_address" not in result.columns or set(groups) & set(UNMASKED_GROUPS):
+        return result
+    return result.withColumn("mac_address", F.expr(_MASKED.format(mac="mac_address")))
+
+
 def visible_addresses(lakehouse: Lakehouse, reader_groups: Sequence[str]) -> DataFrame:
     """Per masked table and reader group, each address as that group sees it and how many rows show it."""
 

@@ -1,14 +1,20 @@
 """Loads the landed files into the Bronze tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulselake.jobs.setup import set_up
+from pulselake.operators.joins import lookup
+from pulselake.operators.ranking import least_per_key
+from pulselake.operators.sieve import split_by_sieve
 from pulselake.quality.audits import audit_tables
 from pulselake.sources import landing as feeds
+from pulselake.sources.messages import unwrap_relayed
 from pulselake.storage.files import SharedPath
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.merges import append_load
-from pulselake.storage.schemas import GYM_LOGINS_BZ, MESSAGES_BZ, REGISTERED_USERS_BZ, TableSpec
+from pulselake.storage.schemas import GYM_LOGINS_BZ, LINEAGE, MESSAGES_BZ, REGISTERED_USERS_BZ, TableSpec
+from pulselake.storage.scratch import materialize, staged
 
 BRONZE_TABLES = (REGISTERED_USERS_BZ, GYM_LOGINS_BZ, MESSAGES_BZ)
 FEED_OF = {
@@ -54,9 +60,27 @@ def audit_bronze(lakehouse: Lakehouse) -> DataFrame:
     return audit_tables(lakehouse, names, count_files=True).drop("layer")
 
 
-def add_messages(lakehouse: Lakehouse, messages: DataFrame) -> None:
-    """Add a load of new and late messages to their topic and week partitions.
+def add_load(lakehouse: Lakehouse, table: TableSpec, rows: DataFrame) -> None:
+    """Add a load of new and late rows to a Bronze table; messages go to their topic and week partitions.
 
     No stored file is rewritten, repeats within the load stay, and a retry adds only what is lacking.
     """
-    append_load(lakehouse.table(MESSAGES_BZ), feeds.with_partition_columns(messages))
+    with lakehouse.delivery(table):
+        append_load(lakehouse.table(table), feeds.with_partition_columns(rows) if table is MESSAGES_BZ else rows)
+
+
+def merge_relayed(lakehouse: Lakehouse, relayed: DataFrame) -> DataFrame:
+    """Add the messages that phone gateways forwarded, unless they are stored already, and return the added rows.
+
+    A message is known by its topic and payload. Of its forwarded copies, the first to be loaded is kept. The
+    stored messages are scanned once, and only those that may have been forwarded too are shuffled.
+    """
+    table, identity = lakehouse.table(MESSAGES_BZ), ["topic", "value"]
+    unwrapped = unwrap_relayed(relayed, list(LINEAGE)).where((F.col("topic") != "") & F.isnotnull("value"))
+    order = ("load_time", "event_time", "partition", "offset", "key", "source_file")
+    with lakehouse.delivery(MESSAGES_BZ), staged(least_per_key(unwrapped, identity, order)) as firsts:
+        stored, _ = split_by_sieve(table.read().select(*identity), firsts, identity)
+        new = lookup(firsts, stored.distinct(), identity, "left_anti")
+        added = materialize(feeds.with_partition_columns(new.withColumn("timestamp", F.unix_seconds("event_time"))))
+        table.append(added)
+    return added.select(*MESSAGES_BZ.columns)

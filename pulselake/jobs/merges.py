@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators.joins import lookup, narrow_to
+from pulselake.operators.joins import lookup
+from pulselake.operators.sieve import matching
 from pulselake.plans.profiles import CHANGE_ORDER, as_profiles, latest_changes, leaves_profile
 from pulselake.plans.users import latest_users, typed_registrations
 from pulselake.storage.lakehouse import Lakehouse
@@ -33,7 +34,10 @@ def merge_profile_changes(lakehouse: Lakehouse, changes: DataFrame) -> None:
     Profiles must be kept by this merge from the start; a full rebuild does not record its changes.
     """
     applied = lakehouse.table(APPLIED_CHANGES)
-    with staged(latest_changes(changes)) as arrived, staged(_not_outdated(arrived, applied.read())) as newer:
+    with (
+        staged(latest_changes(changes)) as arrived,
+        staged(_not_outdated(arrived, applied.read_beside(arrived))) as newer,
+    ):
         profiles = as_profiles(newer, (~leaves_profile()).alias(DELETED))
         apply_changes(lakehouse.table(USER_PROFILE), profiles, ["user_id"])
         applied.append(newer)
@@ -41,6 +45,6 @@ def merge_profile_changes(lakehouse: Lakehouse, changes: DataFrame) -> None:
 
 def _not_outdated(arrived: DataFrame, applied: DataFrame) -> DataFrame:
     rank = F.struct(*CHANGE_ORDER)
-    newest = narrow_to(applied, arrived, ["user_id"]).groupBy("user_id").agg(F.max(rank).alias("applied"))
+    newest = matching(applied, arrived, ["user_id"]).groupBy("user_id").agg(F.max(rank).alias("applied"))
     compared = lookup(arrived, newest, ["user_id"], "left")
     return compared.where(F.col("applied").isNull() | (rank > F.col("applied"))).drop("applied")

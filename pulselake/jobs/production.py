@@ -7,22 +7,23 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.jobs.bronze import bronze_is_current, run_bronze
-from pulselake.jobs.silver_gold import RawFeeds, run_silver_gold
+from pulselake.jobs.bronze import FEED_OF, bronze_is_current, run_bronze
+from pulselake.jobs.silver_gold import REBUILT, RawFeeds, run_silver_gold
 from pulselake.jobs.summary_refresh import refresh_summary
+from pulselake.storage.compaction import TARGET_FILE_BYTES, compact
 from pulselake.storage.files import SharedPath
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.lease import exclusive_run
-from pulselake.storage.schemas import MESSAGES_BZ, REGISTERED_USERS_BZ
+from pulselake.storage.schemas import MESSAGES_BZ, REGISTERED_USERS_BZ, USERS, WORKOUT_BPM_SUMMARY, TableSpec
 from pulselake.storage.table import Table
-from pulselake.streaming.users import UsersStream
+from pulselake.streaming.pipeline import STREAM_OF
+from pulselake.streaming.users import ProfilesStream, UsersStream
 
 log = logging.getLogger(__name__)
 
 
-def one_run_at_a_time(lakehouse: Lakehouse) -> AbstractContextManager[None]:
-    """The lease that every batch job holds while it writes to the lakehouse."""
-    return exclusive_run(lakehouse.spark, lakehouse.settings.folder("jobs", "leases"))
+def one_run_at_a_time(lakehouse: Lakehouse, *tables: str) -> AbstractContextManager[None]:
+    """The lease of a batch job. It shuts out all other batch jobs, and only those streams that keep its `tables`."""
+    return lakehouse.lease("batch-job", *tables)
 
 
 def run_landing_to_gold(lakehouse: Lakehouse, landing: str, as_of_date: dt.date) -> DataFrame:
@@ -31,7 +32,7 @@ def run_landing_to_gold(lakehouse: Lakehouse, landing: str, as_of_date: dt.date)
     If Bronze fails, nothing else runs. A run that stopped after Bronze resumes with Silver, unless
     the landing folder has changed in the meantime.
     """
-    with one_run_at_a_time(lakehouse):
+    with one_run_at_a_time(lakehouse, *FEED_OF, *REBUILT):
         if bronze_is_current(lakehouse, landing):
             log.info("Bronze already holds the files of %s", landing)
         else:
@@ -44,10 +45,29 @@ def run_with_streamed_users(lakehouse: Lakehouse, landing: str, as_of_date: dt.d
 
     The stream resumes from its checkpoint and has caught up before anything is built on `users`.
     """
-    with one_run_at_a_time(lakehouse):
+    with one_run_at_a_time(lakehouse, *FEED_OF, *REBUILT):
         run_bronze(lakehouse, landing)
-        UsersStream(lakehouse).catch_up()
-        return run_silver_gold(lakehouse, RawFeeds.stored(lakehouse, landing), as_of_date, keep_users=True)
+        UsersStream(lakehouse, skip_replaced=True).catch_up()
+        return run_silver_gold(lakehouse, RawFeeds.stored(lakehouse, landing), as_of_date, keep=[USERS.name])
+
+
+def run_gold_refresh(lakehouse: Lakehouse, as_of_date: dt.date, landing: str | None = None) -> DataFrame:
+    """Rebuild Silver and Gold from the stored Bronze tables, and return the audit. Streams may keep running.
+
+    A Silver table that a stream has ever kept is left to that stream. The calendar is reloaded only from a given
+    `landing` folder.
+    """
+    streamed = [stream.target.name for stream in (UsersStream, ProfilesStream) if stream.has_run(lakehouse)]
+    with one_run_at_a_time(lakehouse, *(name for name in REBUILT if name not in streamed)):
+        return run_silver_gold(lakehouse, RawFeeds.stored(lakehouse, landing), as_of_date, keep=streamed)
+
+
+def run_compaction(lakehouse: Lakehouse, spec: TableSpec, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge a table's small files. It is refused for a table that a stream follows, which would read them again."""
+    if any(stream.default_source is spec and stream.has_run(lakehouse) for stream in STREAM_OF.values()):
+        raise ValueError(f"a stream follows {spec.name} and would take its compacted files for new rows")
+    with one_run_at_a_time(lakehouse, spec.name), lakehouse.delivery(spec):
+        compact(lakehouse.table(spec), target_bytes)
 
 
 def run_summary_refresh(lakehouse: Lakehouse, as_of_date: dt.date) -> None:
@@ -58,7 +78,7 @@ def run_summary_refresh(lakehouse: Lakehouse, as_of_date: dt.date) -> None:
     sources = [lakehouse.table(spec) for spec in (REGISTERED_USERS_BZ, MESSAGES_BZ)]
     if not all(source.is_stream_owned() for source in sources):
         raise ValueError("a refresh needs Bronze to be filled by streams: after a batch load every row looks new")
-    with one_run_at_a_time(lakehouse):
+    with one_run_at_a_time(lakehouse, WORKOUT_BPM_SUMMARY.name):
         registrations, messages = bookmarks = [_Bookmark(source) for source in sources]
         if any(bookmark.newest is not None for bookmark in bookmarks):
             refresh_summary(lakehouse, registrations.unread, messages.unread, as_of_date)
@@ -71,9 +91,11 @@ class _Bookmark:
 
     def __init__(self, table: Table) -> None:
         self._note = SharedPath(table.spark, table.settings.folder("jobs", "summary_bookmarks", table.spec.name))
-        included = F.timestamp_micros(F.lit(int(self._note.read_text()) if self._note.exists() else 0))
-        self.unread = table.read().where(F.col("load_time") > included)
-        self.newest = self.unread.agg(F.max(F.unix_micros("load_time"))).first()[0]
+        included = int(self._note.read_text()) if self._note.exists() else 0
+        later = table.read().where(F.col("load_time") > F.timestamp_micros(F.lit(included)))
+        self.newest = later.agg(F.max(F.unix_micros("load_time"))).first()[0]
+        # Loads that a running stream adds from here on wait for the next refresh.
+        self.unread = later.where(F.col("load_time") <= F.timestamp_micros(F.lit(self.newest or included)))
 
     def advance(self) -> None:
         if self.newest is not None:

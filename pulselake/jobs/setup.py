@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulselake.governance.masks import MAC_MASK_PROPERTY, MASK_FUNCTION, apply_masks, stored_masks
 from pulselake.governance.policy import MAC_TABLES
 from pulselake.governance.tags import apply_tags, stored_tags
-from pulselake.operators.frames import literal_rows, shuffle_width
+from pulselake.operators.frames import literal_rows
 from pulselake.plans.gold import gym_summary_view_sql
 from pulselake.quality.audits import audit_tables
 from pulselake.storage import schemas
@@ -41,7 +41,7 @@ def ensure_set_up(lakehouse: Lakehouse) -> None:
 def define_gym_summary(lakehouse: Lakehouse, digits: int = 0) -> None:
     """Define the gym summary view over the stored Silver tables, masked like the visits it shows."""
     tables = [lakehouse.qualified(spec.name) for spec in (schemas.GYM_LOGS, schemas.USERS, schemas.COMPLETED_WORKOUTS)]
-    query = gym_summary_view_sql(*tables, shuffle_width(lakehouse.spark), digits)
+    query = gym_summary_view_sql(*tables, digits)
     lakehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {lakehouse.qualified(schemas.GYM_SUMMARY_VIEW)} "
         f"TBLPROPERTIES ('{MAC_MASK_PROPERTY}' = '{MASK_FUNCTION}') AS {query}"

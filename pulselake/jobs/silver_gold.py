@@ -1,18 +1,22 @@
 """Rebuilds the Silver tables and both Gold outputs."""
 
 import datetime as dt
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulselake.jobs.setup import define_gym_summary, ensure_set_up
-from pulselake.operators.copies import collapse, expand
+from pulselake.operators.copies import collapse
 from pulselake.plans import calendar, gold, gyms, profiles, readings, users, workouts
 from pulselake.quality.audits import audit_tables
 from pulselake.sources.landing import CALENDAR, read_feed
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import TableSpec
+from pulselake.storage.scratch import cached
 
 AUDITED = (
     "users",
@@ -24,6 +28,7 @@ AUDITED = (
     "workout_bpm_summary",
     "gym_summary",
 )
+REBUILT = (*AUDITED, "user_profile", "workouts")
 
 
 @dataclass(frozen=True)
@@ -33,54 +38,52 @@ class RawFeeds:
     registrations: DataFrame
     gym_logins: DataFrame
     messages: DataFrame
-    calendar: DataFrame
+    calendar: DataFrame | None
 
     @classmethod
-    def stored(cls, lakehouse: Lakehouse, landing: str) -> "RawFeeds":
-        """The Bronze tables, and the calendar, which is read straight from the landing folder."""
+    def stored(cls, lakehouse: Lakehouse, landing: str | None = None) -> "RawFeeds":
+        """The Bronze tables, and the calendar, which is read straight from the `landing` folder, if one is given."""
         return cls(
             lakehouse.table(schemas.REGISTERED_USERS_BZ).read(),
             lakehouse.table(schemas.GYM_LOGINS_BZ).read(),
             lakehouse.table(schemas.MESSAGES_BZ).read(),
-            read_feed(lakehouse.spark, landing, CALENDAR),
+            read_feed(lakehouse.spark, landing, CALENDAR) if landing else None,
         )
 
 
-def run_silver_gold(
-    lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, *, keep_users: bool = False
-) -> DataFrame:
+def run_silver_gold(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, keep: Collection[str] = ()) -> DataFrame:
     """Rebuild Silver, then Gold, with ages as of `as_of_date`, and return the audit.
 
     The first failure ends the run, so Gold is never built from half-refreshed Silver tables.
     """
     ensure_set_up(lakehouse)
-    rebuild_silver(lakehouse, raw, as_of_date, keep_users=keep_users)
+    rebuild_silver(lakehouse, raw, as_of_date, keep)
     rebuild_gold(lakehouse)
     return audit_tables(lakehouse, AUDITED)
 
 
-def rebuild_silver(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, *, keep_users: bool = False) -> None:
+def rebuild_silver(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, keep: Collection[str] = ()) -> None:
     """Replace the Silver tables in three steps, each reading what the steps before it have stored.
 
-    `keep_users` leaves the users table as it is, for when a stream maintains it.
+    The tables named in `keep` are left as they are, for when streams maintain them; so is the calendar if `raw` has none.
     """
 
     def stored(spec: TableSpec) -> DataFrame:
         return lakehouse.read(spec.name)
 
     from_bronze = {
+        schemas.USERS: users.latest_users(users.typed_registrations(raw.registrations)),
         schemas.GYM_LOGS: gyms.gym_logs(raw.gym_logins),
         schemas.USER_PROFILE: profiles.live_profiles(profiles.profile_changes(raw.messages)),
-        schemas.DATE_LOOKUP: calendar.date_lookup(raw.calendar),
-        **workout_tables(raw.messages),
     }
-    if not keep_users:
-        from_bronze[schemas.USERS] = users.latest_users(users.typed_registrations(raw.registrations))
-    lakehouse.store_all(from_bronze)
+    if raw.calendar is not None:
+        from_bronze[schemas.DATE_LOOKUP] = calendar.date_lookup(raw.calendar)
+    with workout_tables(raw.messages) as of_workouts:
+        lakehouse.store_all({spec: rows for spec, rows in (from_bronze | of_workouts).items() if spec.name not in keep})
     lakehouse.store_all(
         {
             schemas.USER_BINS: profiles.user_bins(stored(schemas.USER_PROFILE), as_of_date),
-            schemas.COMPLETED_WORKOUTS: expand(workouts.completed_workouts(stored(schemas.WORKOUTS))),
+            schemas.COMPLETED_WORKOUTS: workouts.listed_workouts(stored(schemas.WORKOUTS)),
         }
     )
     in_sessions = readings.workout_bpm(
@@ -102,9 +105,11 @@ def rebuild_gold(lakehouse: Lakehouse) -> None:
     define_gym_summary(lakehouse)
 
 
-def workout_tables(messages: DataFrame) -> dict[TableSpec, DataFrame]:
-    """The rows of `workouts`, and those of `workout_rejects`, which keeps the messages that it leaves out."""
-    return {
-        schemas.WORKOUTS: workouts.workout_events(messages),
-        schemas.WORKOUT_REJECTS: workouts.workout_rejects(messages),
-    }
+@contextmanager
+def workout_tables(messages: DataFrame) -> Iterator[dict[TableSpec, DataFrame]]:
+    """From one parse, the rows of `workouts` and of `workout_rejects`, which keeps the messages that it leaves out."""
+    with cached(workouts.read_or_rejected(messages)) as parsed:
+        yield {
+            schemas.WORKOUTS: parsed.where(F.isnull("rejected")),
+            schemas.WORKOUT_REJECTS: parsed.where(F.isnotnull("rejected")).select("rejected.*"),
+        }

@@ -1,20 +1,27 @@
-"""Keeps the session summary current without rebuilding it."""
+"""Keeps the session summary current without rebuilding it.
+
+Each message is parsed once, into typed append-only logs: readings by day, everything else by its user or device.
+A refresh recomputes only the session keys that new rows reach, from the days that those sessions cover. Their
+figures are kept apart from the demographics, so that a profile change needs no readings at all.
+"""
 
 import datetime as dt
-from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pulselake.functions.times import HOUR, block_start
 from pulselake.operators.concurrent import side_by_side
 from pulselake.operators.frames import fence, stack
-from pulselake.operators.joins import lookup, narrow_to
+from pulselake.operators.intervals import interval_join
+from pulselake.operators.joins import lookup
+from pulselake.operators.sieve import matching, split_by_sieve
 from pulselake.plans import gold, profiles, readings, users, workouts
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.merges import DELETED, append_load, apply_changes, loaded_with
-from pulselake.storage.schemas import SUPPORT, TableSpec
+from pulselake.storage.merges import append_load, apply_changes, changes_between
+from pulselake.storage.schemas import SESSION_KEY, SUPPORT, WORKOUT_BPM_SUMMARY, TableSpec
 from pulselake.storage.scratch import staged
 
 _LOADED = {"load_time": "timestamp"}
@@ -24,59 +31,80 @@ _CHANGE = schemas.USER_PROFILE.columns | {
     "offset": "bigint",
     "value": "string",
 }
-REGISTRATION_LOG = TableSpec("summary_registrations", SUPPORT, schemas.USERS.columns | _LOADED)
-CHANGE_LOG = TableSpec("summary_profile_changes", SUPPORT, _CHANGE | _LOADED)
-EVENT_LOG = TableSpec("summary_workout_events", SUPPORT, schemas.WORKOUTS.columns | _LOADED)
-READING_LOG = TableSpec("summary_readings", SUPPORT, schemas.READING | _LOADED)
-
-Logs = Mapping[TableSpec, DataFrame]
+_HOLDER = {"device_id": "bigint", "user_id": "bigint"}
+REGISTRATION_LOG = TableSpec("summary_registrations", SUPPORT, schemas.USERS.columns | _LOADED, shard_by="user_id")
+HOLDER_LOG = TableSpec("summary_device_holders", SUPPORT, _HOLDER | _LOADED, shard_by="device_id")
+CHANGE_LOG = TableSpec("summary_profile_changes", SUPPORT, _CHANGE | _LOADED, shard_by="user_id")
+EVENT_LOG = TableSpec("summary_workout_events", SUPPORT, schemas.WORKOUTS.columns | _LOADED, shard_by="user_id")
+READING_LOG = TableSpec("summary_readings", SUPPORT, schemas.READING | _LOADED, shard_by="time")
+SESSION_FIGURES = TableSpec("summary_figures", SUPPORT, schemas.SESSION_IDS | schemas.BPM_STATS, shard_by="user_id")
 
 
 def refresh_summary(lakehouse: Lakehouse, registrations: DataFrame, messages: DataFrame, as_of_date: dt.date) -> None:
     """Bring `workout_bpm_summary` up to date with newly loaded Bronze rows; the first call fills it.
 
-    Each message is parsed once, into typed append-only logs. The users whom the new rows can affect
-    are then recomputed from those logs, and only their summary rows are inserted, updated or deleted.
-    Repeating a refresh changes nothing. Other users keep the age group of their last refresh.
+    Only rows that differ are inserted, updated or deleted, so repeating a refresh changes nothing. Users whom
+    the new rows do not reach keep the age group of their last refresh.
     """
-    is_new = loaded_with(stack(registrations.select(*_LOADED), messages.select(*_LOADED)))
-    arrived = {
+    parsed = {
         REGISTRATION_LOG: users.typed_registrations(registrations),
         CHANGE_LOG: profiles.profile_changes(messages, ["offset", "value", *_LOADED]),
         EVENT_LOG: workouts.workout_events(messages, list(_LOADED)),
         READING_LOG: readings.heart_rate(messages, list(_LOADED)),
     }
-    appends = [partial(append_load, lakehouse.table(log), rows, is_new) for log, rows in arrived.items()]
-    side_by_side(lakehouse.spark, *appends)
+    with ExitStack() as scratch:
 
-    logs = {log: lakehouse.read(log.name) for log in arrived}
-    with staged(_affected_users(logs, is_new)) as affected:
-        outdated = affected.select("user_id", F.lit(True).alias(DELETED))
-        current = _summary_of(affected, logs, as_of_date).withColumn(DELETED, F.lit(False))
-        with staged(stack(outdated, current)) as changes:
-            apply_changes(lakehouse.table(schemas.WORKOUT_BPM_SUMMARY), changes, ["user_id"])
+        def kept(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(rows))
 
+        staging = (partial(kept, rows.select(*log.columns)) for log, rows in parsed.items())
+        new = dict(zip(parsed, side_by_side(lakehouse.spark, *staging), strict=True))
+        new[HOLDER_LOG] = new[REGISTRATION_LOG]
+        side_by_side(lakehouse.spark, *(partial(append_load, lakehouse.table(log), rows) for log, rows in new.items()))
 
-def _affected_users(logs: Logs, is_new: Column) -> DataFrame:
-    """The users who are named by a new row or hold a band with a new reading.
+        reached = kept(_users_reached(lakehouse, new))
+        holders = kept(users.latest_users(_stored_for(lakehouse, REGISTRATION_LOG, reached)).select(*_HOLDER))
+        events = kept(_stored_for(lakehouse, EVENT_LOG, holders))
+        sessions = kept(_sessions_reached(events, holders, new))
+        _refresh_figures(lakehouse, sessions, holders, events)
+        changed = kept(stack(sessions.select("user_id"), new[CHANGE_LOG].select("user_id")).distinct())
+        bins = profiles.user_bins(profiles.live_profiles(_stored_for(lakehouse, CHANGE_LOG, changed)), as_of_date)
+        summary = gold.with_demographics(_stored_for(lakehouse, SESSION_FIGURES, changed), bins)
+        _update(lakehouse, WORKOUT_BPM_SUMMARY, _stored_for(lakehouse, WORKOUT_BPM_SUMMARY, changed), summary)
 
-    Only registered users matter: anyone else has never had a summary row, and cannot get one.
-    """
-    everyone = fence(users.latest_users(logs[REGISTRATION_LOG]))
-    devices = logs[READING_LOG].where(is_new).select("device_id").distinct()
-    named = stack(
-        lookup(everyone, devices, ["device_id"], "left_semi").select("user_id"),
-        *(logs[log].where(is_new).select("user_id") for log in (REGISTRATION_LOG, CHANGE_LOG, EVENT_LOG)),
-    )
-    return lookup(everyone, named.distinct(), ["user_id"], "left_semi").select("user_id", "device_id")
-
-
-def _summary_of(affected: DataFrame, logs: Logs, as_of_date: dt.date) -> DataFrame:
-    """The summary rows of the `affected` users, whose sessions are the only ones to be given a device."""
-    live = profiles.live_profiles(narrow_to(logs[CHANGE_LOG], affected, ["user_id"]))
-    return gold.summary_from_events(
-        narrow_to(logs[READING_LOG], affected, ["device_id"]),
-        affected,
-        narrow_to(logs[EVENT_LOG], affected, ["user_id"]),
-        profiles.user_bins(live, as_of_date),
-    )
+
+def _stored_for(lakehouse: Lakehouse, spec: TableSpec, wanted: DataFrame) -> DataFrame:
+    """The stored rows of the `wanted` users or devices, by whichever the table is sharded."""
+    return matching(lakehouse.table(spec).read_beside(wanted), wanted, [spec.shard_by])
+
+
+def _update(lakehouse: Lakehouse, spec: TableSpec, old: DataFrame, new: DataFrame) -> None:
+    with staged(changes_between(old, new)) as changes:
+        apply_changes(lakehouse.table(spec), changes, SESSION_KEY)
+
+
+def _users_reached(lakehouse: Lakehouse, new: dict[TableSpec, DataFrame]) -> DataFrame:
+    """The users who have a new registration or event, or ever held a band with a new reading."""
+    named = _stored_for(lakehouse, HOLDER_LOG, new[READING_LOG]), new[REGISTRATION_LOG], new[EVENT_LOG]
+    return stack(*(rows.select("user_id") for rows in named)).distinct()
+
+
+def _sessions_reached(events: DataFrame, holders: DataFrame, new: dict[TableSpec, DataFrame]) -> DataFrame:
+    """The extents of the session keys with a new event, a new reading in one of their hours, or perhaps a new band."""
+    extents = fence(workouts.session_extents(events))
+    hours = new[READING_LOG].select("device_id", block_start("time", HOUR).alias("time")).distinct()
+    from_full_hour = users.with_device(extents, holders).withColumn("since", block_start("start_time", HOUR))
+    return stack(
+        lookup(extents, new[EVENT_LOG].select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi"),
+        lookup(extents, new[REGISTRATION_LOG].select("user_id").distinct(), ["user_id"], "left_semi"),
+        interval_join(hours, from_full_hour, ["device_id"], start="since").select(*extents.columns),
+    ).distinct()
+
+
+def _refresh_figures(lakehouse: Lakehouse, sessions: DataFrame, holders: DataFrame, events: DataFrame) -> None:
+    log = lakehouse.table(READING_LOG)
+    those_days = log.read(log.shards_spanning(sessions, "start_time", "end_time"))
+    nearby, _ = split_by_sieve(those_days, holders, ["device_id"])
+    figures = gold.stats_from_events(nearby, holders, matching(events, sessions, SESSION_KEY))
+    stored = matching(lakehouse.table(SESSION_FIGURES).read_beside(sessions), sessions, SESSION_KEY)
+    _update(lakehouse, SESSION_FIGURES, stored, figures)

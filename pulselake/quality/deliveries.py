@@ -13,9 +13,10 @@ UNUSUAL_FACTOR = 2
 
 
 def load_volumes(registrations: DataFrame, gym_logins: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each feed's rows per day, from its first load to its last, against the median of the week before.
+    """Each feed's rows per day against the median of the week before, from its first load to the last of any feed.
 
-    Unlike fixed expected counts, this follows a growing service. The windows see one row per day.
+    Unlike fixed expected counts, this follows a growing service. A day without rows is `missing`, however long
+    the outage has lasted. The windows see one row per feed and day.
     """
     loaded = stack(
         registrations.select(F.lit("registered_users").alias("feed"), "load_time"),
@@ -26,15 +27,15 @@ def load_volumes(registrations: DataFrame, gym_logins: DataFrame, messages: Data
     last_quiet_day = F.date_sub(F.lead("day").over(Window.partitionBy("feed").orderBy("day")), 1)
     week_before = Window.partitionBy("feed").orderBy("load_date").rowsBetween(-USUAL_VOLUME_DAYS, -1)
     days = (
-        loads.withColumn("until", F.coalesce(last_quiet_day, "day"))
+        loads.withColumn("until", F.coalesce(last_quiet_day, F.max("day").over(Window.partitionBy())))
         .withColumn("load_date", F.explode(F.sequence("day", "until")))
         .withColumn("row_count", F.when(F.col("load_date") == F.col("day"), F.col("count")).otherwise(0))
         .withColumn("usual_rows", F.percentile("row_count", 0.5).over(week_before))
     )
     rows, usual = F.col("row_count"), F.col("usual_rows")
     status = (
-        F.when(usual.isNull() | (usual == 0), "no_baseline")
-        .when(rows == 0, "missing")
+        F.when(rows == 0, "missing")
+        .when(usual.isNull() | (usual == 0), "no_baseline")
         .when(rows * UNUSUAL_FACTOR < usual, "low")
         .when(rows > usual * UNUSUAL_FACTOR, "high")
         .otherwise("usual")

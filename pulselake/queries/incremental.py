@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.jobs.bronze import add_messages
+from pulselake.jobs.bronze import add_load
 from pulselake.jobs.merges import merge_new_users, merge_profile_changes
 from pulselake.jobs.summary_refresh import refresh_summary
 from pulselake.operators.joins import lookup
@@ -32,7 +32,7 @@ def users_merge_insert_only(spark: SparkSession, source: Source, pause: dt.datet
 def user_profile_cdc_merge(spark: SparkSession, source: Source, pause: dt.datetime = PAUSE) -> DataFrame:
     """The profiles after later changes were merged in, with what the merge did to each."""
     earlier, later = waves(Snapshot(spark, source).messages, [pause])
-    lakehouse = Lakehouse.scratch(spark, shard_core_tables=True)
+    lakehouse = Lakehouse.scratch(spark)
     merge_profile_changes(lakehouse, profile_changes(earlier))
     before = materialize(lakehouse.read(USER_PROFILE.name))
     merge_profile_changes(lakehouse, profile_changes(later))
@@ -44,7 +44,7 @@ def multiplex_partition_reload(spark: SparkSession, source: Source, pause: dt.da
     earlier, later = waves(Snapshot(spark, source).messages, [pause])
     lakehouse = Lakehouse.scratch(spark)
     for load in (earlier, later, later):
-        add_messages(lakehouse, load)
+        add_load(lakehouse, MESSAGES_BZ, load)
     return (
         lakehouse.read(MESSAGES_BZ.name)
         .groupBy(*MESSAGES_BZ.partition_by)
@@ -61,7 +61,7 @@ def gold_summary_incremental_refresh(
     spark: SparkSession, source: Source, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
 ) -> DataFrame:
     """The session summary after a refresh with later rows, beside each session's earlier count."""
-    snapshot, lakehouse = Snapshot(spark, source), Lakehouse.scratch(spark, shard_core_tables=True)
+    snapshot, lakehouse = Snapshot(spark, source), Lakehouse.scratch(spark)
     earlier, later = zip(waves(snapshot.registrations, [pause]), waves(snapshot.messages, [pause]))
     refresh_summary(lakehouse, *earlier, as_of_date)
     previous = F.col("num_recordings").alias("previous_recordings")

@@ -6,12 +6,24 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.queries import gyms, incremental, jobs, members, models, privacy, quality, streams, tables, workouts
+from pulselake.queries import (
+    gyms,
+    incremental,
+    jobs,
+    members,
+    models,
+    operations,
+    privacy,
+    quality,
+    streams,
+    tables,
+    workouts,
+)
 from pulselake.sources.snapshot import Source
 
 Query = Callable[[SparkSession, Source], DataFrame]
 
-_MODULES = (tables, jobs, incremental, streams, members, workouts, gyms, quality, privacy, models)
+_MODULES = (tables, jobs, incremental, operations, streams, members, workouts, gyms, quality, privacy, models)
 
 
 def all_queries() -> dict[str, Query]:

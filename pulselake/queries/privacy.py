@@ -4,22 +4,37 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulselake.governance import anonymity, masks, tags
 from pulselake.governance.footprint import data_footprint
-from pulselake.governance.policy import PERSONAL_DATA, UNMASKED_GROUPS
+from pulselake.governance.policy import MAC_TABLES, PERSONAL_DATA, UNMASKED_GROUPS
+from pulselake.governance.pseudonyms import pseudonymised
+from pulselake.governance.sql_access import query_as
 from pulselake.jobs.erasure import erase_users
-from pulselake.operators.copies import collapse, expand
+from pulselake.jobs.pseudonymous_copy import copy_with_pseudonyms
+from pulselake.operators.copies import collapse
+from pulselake.operators.frames import literal_rows
+from pulselake.operators.joins import lookup
 from pulselake.plans.profiles import deleted_users
 from pulselake.plans.readings import workout_bpm
-from pulselake.plans.workouts import completed_workouts
+from pulselake.plans.workouts import listed_workouts
 from pulselake.queries.derived import REPORT_DATE, Derived
 from pulselake.queries.tables import gym_summary_lakehouse
+from pulselake.sources.messages import unwrap_relayed
 from pulselake.sources.snapshot import Source
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
 
 ANALYSTS = "analysts"
+# Only for rehearsals, whose copy ends with the application. A real copy takes its secret from the caller.
+REHEARSAL_SECRET = "rehearsal"
+
+# What a reader can find out about the addresses in one table by filtering, grouping and joining on them.
+_ADDRESS_PROBE = """
+    SELECT '{name}', count(*), count(DISTINCT mac_address), count_if(mac_address LIKE '%0'), count(is_registered)
+    FROM {name} LEFT JOIN (SELECT DISTINCT mac_address, true AS is_registered FROM users) USING (mac_address)
+"""
 
 
 def _mac_tables(data: Derived) -> dict[schemas.TableSpec, DataFrame]:
@@ -48,6 +63,40 @@ def masked_gym_summary(spark: SparkSession, source: Source, groups: Sequence[str
     return masks.read_as(lakehouse, schemas.GYM_SUMMARY_VIEW, groups)
 
 
+def governed_sql_access(spark: SparkSession, source: Source) -> DataFrame:
+    """What readers of each group can learn about the band addresses in each table by sending their own SQL."""
+    data = Derived(spark, source)
+    lakehouse = gym_summary_lakehouse(data)
+    lakehouse.store_all({schemas.REGISTERED_USERS_BZ: data.registrations, schemas.GYM_LOGINS_BZ: data.gym_logins})
+    masks.apply_masks(lakehouse)
+    statement = "UNION ALL".join(_ADDRESS_PROBE.format(name=name) for name in (*MAC_TABLES, schemas.GYM_SUMMARY_VIEW))
+    readers = {group: [group] for group in (*UNMASKED_GROUPS, ANALYSTS)} | {"anonymous": []}
+    answers = [(reader, *row) for reader in readers for row in query_as(lakehouse, statement, readers[reader]).collect()]
+    counts = dict.fromkeys(("row_count", "addresses", "probe_rows", "matched_rows"), "bigint")
+    return literal_rows(spark, {"reader": "string", "object_name": "string"} | counts, answers)
+
+
+def pseudonymised_test_copy_job(
+    spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE, secret: str = REHEARSAL_SECRET
+) -> DataFrame:
+    """Copy Silver to a second database under pseudonyms; gives each user's pseudonyms and Gold figures there."""
+    data, target = Derived(spark, source, as_of_date), Lakehouse.scratch(spark, env="test")
+    silver = {
+        schemas.USERS: data.users,
+        schemas.GYM_LOGS: data.gym_logs,
+        schemas.USER_BINS: data.user_bins,
+        schemas.COMPLETED_WORKOUTS: listed_workouts(data.workouts),
+        schemas.WORKOUT_BPM: workout_bpm(data.heart_rate, data.users, data.counted_workouts),
+    }
+    copy_with_pseudonyms(silver, target, secret)
+    per_user = target.read(schemas.WORKOUT_BPM_SUMMARY.name).groupBy("user_id")
+    sessions = per_user.agg(F.count("*").alias("sessions"), F.sum("num_recordings").alias("recordings"))
+    visits = target.read(schemas.GYM_SUMMARY_VIEW).groupBy("mac_address").agg(F.count("*").alias("gym_rows"))
+    originals = data.users.select(F.col("user_id").alias("source_user_id"), "user_id", "device_id", "mac_address")
+    with_sessions = lookup(pseudonymised(originals, secret), sessions, ["user_id"], "left")
+    return lookup(with_sessions, visits, ["mac_address"], "left").fillna(0, ["sessions", "recordings", "gym_rows"])
+
+
 def pii_catalogue(spark: SparkSession, source: Source) -> DataFrame:
     """Tag the personal-data columns, then list them from the catalog with the values each holds."""
     data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark)
@@ -72,7 +121,7 @@ def erase_deleted_users(spark: SparkSession, source: Source) -> DataFrame:
             schemas.GYM_LOGS: data.gym_logs,
         }
     )
-    completed = lakehouse.store(schemas.COMPLETED_WORKOUTS, expand(completed_workouts(events)))
+    completed = lakehouse.store(schemas.COMPLETED_WORKOUTS, listed_workouts(events))
     lakehouse.store(schemas.WORKOUT_BPM, workout_bpm(readings, users, collapse(completed)))
     return erase_users(lakehouse, deleted_users(data.profile_changes))
 
@@ -80,7 +129,7 @@ def erase_deleted_users(spark: SparkSession, source: Source) -> DataFrame:
 def user_data_footprint(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of each kind that can be traced to each user, deleted users included."""
     data = Derived(spark, source)
-    return data_footprint(data.typed_registrations, data.profile_changes, data.workouts, data.heart_rate, data.gym_logs)
+    return data_footprint(data.typed_registrations, data.messages, unwrap_relayed(data.relayed), data.gym_logs)
 
 
 def reidentification_risk(spark: SparkSession, source: Source, as_of_date: dt.date = REPORT_DATE) -> DataFrame:

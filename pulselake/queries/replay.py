@@ -43,9 +43,7 @@ def replay_stream(
     """Feed `rows` to a stream wave by wave, restarting it from its checkpoint for each; returns its table."""
     needed = stream.subscribed(rows)
     feed = lakehouse.table(TableSpec("replayed_feed", SUPPORT, dict(needed.dtypes)))
-    max_files = lakehouse.settings.max_files_per_trigger
     for wave in waves(needed, pauses):
-        # A wave's files are not in load order among themselves, so it has to fit into one batch.
-        feed.append(wave.coalesce(max_files) if max_files else wave)
+        feed.append(wave)
         stream(lakehouse, feed).catch_up()
     return lakehouse.table(stream.target).read()

@@ -2,9 +2,11 @@
 
 These statements favour obviousness over speed and share no code with the Spark plans; the tests compare
 the two. A file may begin with `-- uses: a, b` to read other files' results as tables, and `t=a` there
-makes `a` stand in for the table `t`. Times are UTC without a zone.
+makes `a` stand in for the table `t`, whose own rows are then `main.t`. Within a file, `{{a}}` is the whole
+statement `a` as a subquery, with its stand-ins kept to itself. Times are UTC without a zone.
 """
 
+import re
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -28,7 +30,7 @@ def statement(name: str) -> str:
                 for used in line.removeprefix(_USES).replace(" ", "").split(","):
                     alias, _, stand_in = used.partition("=")
                     define(alias, stand_in or alias)
-        tables[table] = text
+        tables[table] = re.sub(r"\{\{(\w+)\}\}", lambda nested: f"({statement(nested[1])})", text)
 
     define(name, name)
     definitions = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in tables.items())

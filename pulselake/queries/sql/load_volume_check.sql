@@ -7,7 +7,8 @@ WITH loads AS (
     )
 ),
 days AS (
-    SELECT feed, unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
+    SELECT feed, unnest(generate_series(min(load_date), (SELECT max(load_date) FROM loads), INTERVAL 1 DAY))::DATE
+        AS load_date
     FROM loads
     GROUP BY feed
 )
@@ -15,8 +16,8 @@ SELECT feed, load_date, count(loads.feed) AS row_count,
     median(row_count) OVER (PARTITION BY feed ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
         AS usual_rows,
     CASE
-        WHEN coalesce(usual_rows, 0) = 0 THEN 'no_baseline'
         WHEN row_count = 0 THEN 'missing'
+        WHEN coalesce(usual_rows, 0) = 0 THEN 'no_baseline'
         WHEN row_count < usual_rows / 2 THEN 'low'
         WHEN row_count > usual_rows * 2 THEN 'high'
         ELSE 'usual'

@@ -1,12 +1,12 @@
--- uses: typed_registrations, user_info_changes, latest_profile_changes
--- uses: silver_workouts, silver_heart_rate, silver_gym_logs
+-- uses: multiplex_messages=held_messages, typed_registrations, user_info_changes, latest_profile_changes
+-- uses: silver_workouts, bpm_payloads, silver_gym_logs
 WITH traces (user_id, kind) AS (
     SELECT user_id, 'registration' FROM typed_registrations
     UNION ALL SELECT user_id, 'change' FROM user_info_changes
     UNION ALL SELECT user_id, 'event' FROM silver_workouts
     UNION ALL
     SELECT user_id, 'reading'
-    FROM silver_heart_rate JOIN (SELECT DISTINCT user_id, device_id FROM typed_registrations) USING (device_id)
+    FROM bpm_payloads JOIN (SELECT DISTINCT user_id, device_id FROM typed_registrations) USING (device_id)
     UNION ALL
     SELECT user_id, 'visit'
     FROM silver_gym_logs JOIN (SELECT DISTINCT user_id, mac_address FROM typed_registrations) USING (mac_address)

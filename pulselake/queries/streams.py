@@ -26,8 +26,7 @@ Pauses = Sequence[dt.datetime]
 
 
 def _replay_messages(stream: type[TableStream], spark: SparkSession, source: Source, pauses: Pauses) -> DataFrame:
-    lakehouse = Lakehouse.scratch(spark, shard_core_tables=True, max_files_per_trigger=None)
-    return replay_stream(stream, lakehouse, Snapshot(spark, source).messages, pauses)
+    return replay_stream(stream, Lakehouse.scratch(spark), Snapshot(spark, source).messages, pauses)
 
 
 def stream_bronze_ingest(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
@@ -67,7 +66,7 @@ def stream_completed_workouts(spark: SparkSession, source: Source, pauses: Pause
 
 def stream_workout_bpm(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """Heart-rate statistics of each streamed session, with the snapshot's users as a fixed lookup."""
-    data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark, max_files_per_trigger=None)
+    data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark)
     lakehouse.store(USERS, data.users)
     return replay_stream(SessionRatesStream, lakehouse, data.messages, pauses)
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.jobs.bronze import load_feed
 from pulselake.jobs.setup import define_gym_summary
 from pulselake.jobs.silver_gold import rebuild_heart_rate, workout_tables
-from pulselake.operators.copies import expand
 from pulselake.plans.calendar import date_lookup
 from pulselake.plans.readings import workout_bpm
+from pulselake.plans.workouts import listed_workouts
 from pulselake.queries.derived import REPORT_DATE, Derived
 from pulselake.queries.replay import restored_landing
 from pulselake.sources.landing import file_name_of
@@ -60,13 +60,14 @@ def silver_user_bins(spark: SparkSession, source: Source, as_of_date: dt.date =
 
 def silver_workouts(spark: SparkSession, source: Source) -> DataFrame:
     """The typed workout events; unreadable messages are kept aside as rejects."""
-    events, _rejects = Lakehouse.scratch(spark).store_all(workout_tables(Derived(spark, source).messages))
+    with workout_tables(Derived(spark, source).messages) as tables:
+        events, _rejects = Lakehouse.scratch(spark).store_all(tables)
     return events
 
 
 def silver_completed_workouts(spark: SparkSession, source: Source) -> DataFrame:
     """Each workout start with each stop of the same session key."""
-    completed = expand(Derived(spark, source).counted_workouts)
+    completed = listed_workouts(Derived(spark, source).workouts)
     return Lakehouse.scratch(spark).store(schemas.COMPLETED_WORKOUTS, completed)
 
 
@@ -100,7 +101,7 @@ def gym_summary_lakehouse(data: Derived) -> Lakehouse:
         {
             schemas.USERS: data.users,
             schemas.GYM_LOGS: data.gym_logs,
-            schemas.COMPLETED_WORKOUTS: expand(data.counted_workouts),
+            schemas.COMPLETED_WORKOUTS: listed_workouts(data.workouts),
         }
     )
     define_gym_summary(lakehouse)

@@ -68,7 +68,7 @@ def heart_rate_recovery(spark: SparkSession, source: Source) -> DataFrame:
 def daily_resting_heart_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's daily rate outside workouts, beside their own baseline of the week before."""
     data = Derived(spark, source)
-    return fitness.resting_rates(data.user_readings, data.sessions)
+    return fitness.resting_rates(data.heart_rate, data.users, data.sessions)
 
 
 def approx_active_devices(spark: SparkSession, source: Source) -> DataFrame:

@@ -25,7 +25,7 @@ def run(spark, lakehouse, capsys):
     return command
 
 
-def test_a_batch_deployment(run, landing, tmp_path):
+def test_a_batch_deployment(run, landing, tmp_path, monkeypatch):
     land_member(landing, 1)
     assert "|gym_summary|gold|view|0|0|" in run("setup")
     assert "|kafka_multiplex_bz|5|1|" in run("bronze", "--landing", landing)
@@ -38,6 +38,15 @@ def test_a_batch_deployment(run, landing, tmp_path):
     assert "Ada" not in run("show", "user_profile", "--clearance", "low")
     assert "|1|1|1|120.0|140.0|160.0|2|" in run("query", "session_bpm_stats")
 
+    assert "aa:bb:cc:XX:XX:XX" in run("query", "gym_visit_exercise_minutes")
+    assert "aa:bb:cc:00:00:01" in run("query", "silver_users", "--groups", "admins")
+    run("sql", "SELECT upper(mac_address) AS mac FROM users", "--output", tmp_path / "answer")
+    assert pq.read_table(tmp_path / "answer")["mac"].to_pylist() == ["AA:BB:CC:XX:XX:XX"]
+    assert "|kafka_multiplex_bz|bronze|5|" in run("compact", "kafka_multiplex_bz")
+    # The secret is made up for the test.
+    monkeypatch.setenv("PULSELAKE_SECRET", "not a real secret")
+    assert "|gym_summary|gold|1|" in run("test-copy", "--to-database", "copy_of_a_batch_deployment")
+
     run("export", tmp_path / "export")
     assert pq.read_table(tmp_path / "export")["mac_address"].to_pylist() == ["aa:bb:cc:XX:XX:XX"]
 
@@ -56,7 +65,7 @@ def test_a_deleted_member_is_erased(run, landing):
 def test_a_streaming_deployment(run, landing):
     for user in (1, 2):
         land_member(landing, user)
-        audit = run("stream", "--landing", landing, "--shard-core-tables", "--tables", "live_session_bpm", "users")
+        audit = run("stream", "--landing", landing, "--tables", "live_session_bpm", "users")
         assert f"|live_session_bpm|support|{user}|" in audit
         assert f"|workout_bpm_summary|gold|{user}|" in run("refresh")
     assert run("show", "workout_bpm_summary").count("|120.0|140.0|160.0|2|") == 2

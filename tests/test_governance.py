@@ -1,14 +1,16 @@
-"""Masks, tags and redaction."""
+"""Masks, governed SQL, tags, redaction and pseudonyms."""
 
 import pytest
 
 from pulselake.governance import masks, tags
 from pulselake.governance.policy import PERSONAL_DATA
+from pulselake.governance.pseudonyms import pseudonymised
+from pulselake.governance.sql_access import query_as
 from pulselake.jobs.setup import set_up
 from pulselake.plans.profiles import live_profiles, profile_changes
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import USER_PROFILE, USERS
-from tests.expected import assert_rows
+from tests.expected import assert_rows, rows_of
 from tests.feeds import MESSAGES, at, change, frame, loaded
 
 # Made-up addresses and what is left of them behind the mask.
@@ -66,3 +68,45 @@ def test_columns_above_the_clearance_are_hidden(governed, clearance, hidden):
     seen = tags.redact(governed.read("user_profile"), tags.stored_tags(governed, "user_profile"), clearance)
     assert dict(seen.dtypes) == USER_PROFILE.columns
     assert {name for name, value in seen.first().asDict().items() if value is None} == hidden
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT count(*) FROM Users WHERE mac_address LIKE '%FF';",
+        "WITH t AS (SELECT * FROM {database}.users) SELECT (SELECT count_if(mac_address = 'AA:BB:CC:DD:EE:FF') FROM t)",
+    ],
+)
+def test_no_part_of_a_readers_sql_sees_a_hidden_address(governed, statement):
+    statement = statement.format(database=governed.settings.namespace)
+    assert_rows(query_as(governed, statement), [[0]])
+    assert_rows(query_as(governed, statement, ["admins"]), [[1]])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM parquet.`{folder}`",
+        "SELECT 1 WHERE EXISTS (SELECT * FROM IDENTIFIER('{database}.' || 'users') WHERE mac_address LIKE '%FF')",
+        "SELECT java_method('java.lang.System', 'getenv', 'HOME')",
+        "INSERT INTO IDENTIFIER('{database}.users') VALUES (1, 1, '', NULL)",
+        "DROP TABLE users",
+    ],
+)
+def test_sql_that_goes_around_the_masks_is_refused(governed, statement):
+    places = {"database": governed.settings.namespace, "folder": governed.table(USERS).location}
+    with pytest.raises(PermissionError):
+        query_as(governed, statement.format(**places))
+    assert governed.read("users").count() == len(MASKED)
+
+
+def test_pseudonyms_are_one_to_one_and_depend_on_the_secret(spark):
+    ids = [*range(-500, 500), 2**31, 2**32, 2**63 - 1, -(2**63)]
+    rows = frame(spark, {"user_id": "bigint", "mac_address": "string"}, [(number, str(number)) for number in ids])
+    # The secrets are made up for the test.
+    first, again, other = (rows_of(pseudonymised(rows, secret)) for secret in ("one", "one", "two"))
+    assert first == again and not set(first) & set(other)
+    assert all(len(set(column)) == len(ids) for column in zip(*first, strict=True))
+    assert not {number for number, _ in first} & set(ids)
+    with pytest.raises(ValueError, match="secret"):
+        pseudonymised(rows, "")

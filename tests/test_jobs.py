@@ -18,10 +18,11 @@ from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.lease import AlreadyRunning
 from tests.expected import assert_rows, rows_of
-from tests.failures import Outage, failing_writes
+from tests.failures import Outage, failing_writes, task_failing_in_mid_write
 from tests.feeds import (
     AS_OF,
     MESSAGES,
+    ORIGIN,
     REGISTRATIONS,
     at,
     change,
@@ -32,6 +33,7 @@ from tests.feeds import (
     registration,
     session,
 )
+from tests.files import off_limits, stored_files
 
 
 def row_counts(lakehouse: Lakehouse, *names: str) -> list[int | None]:
@@ -82,7 +84,7 @@ def test_a_run_that_failed_in_silver_skips_gold_and_resumes_after_bronze(lakehou
 def test_a_mistyped_landing_folder_does_not_empty_bronze(lakehouse, landing):
     land_member(landing, 1)
     audit = rows_of(bronze.run_bronze(lakehouse, str(landing)))
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="typo"):
         bronze.run_bronze(lakehouse, f"{landing}-typo")
     assert_rows(bronze.audit_bronze(lakehouse), audit)
 
@@ -107,9 +109,9 @@ def test_merging_registrations_again_changes_nothing(spark, lakehouse):
     assert_rows(lakehouse.read("users").select("user_id", "device_id"), [(1, 100), (2, 201)])
 
 
-@pytest.mark.parametrize("sharded", [False, True])
-def test_an_outdated_change_neither_overwrites_nor_revives(spark, sharded):
-    lakehouse = Lakehouse.scratch(spark, shard_core_tables=sharded)
+@pytest.mark.parametrize("shard_ids", [1, 100])
+def test_an_outdated_change_neither_overwrites_nor_revives(spark, shard_ids):
+    lakehouse = Lakehouse.scratch(spark, shard_ids=shard_ids)
     first = [change(1, "update", 9, "Newtown"), change(2, "delete", 9), change(3, "new", 0)]
     late = [change(1, "new", 0), change(2, "new", 0), change(3, "delete", 9)]
     for batch in (first, late, first):
@@ -117,20 +119,29 @@ def test_an_outdated_change_neither_overwrites_nor_revives(spark, sharded):
     assert_rows(lakehouse.read("user_profile").select("user_id", "city"), [(1, "Newtown")])
 
 
-def test_a_refresh_rewrites_only_affected_users_and_can_be_repeated(spark):
-    lakehouse = Lakehouse.scratch(spark, shard_core_tables=True, shard_buckets=1024)
-    members = (1, 2, 3)
-    registrations = [registration(user, 100 + user) for user in members]
-    messages = [m for u in members for m in (change(u, "new", 0), *session(u, 0, 50), reading(100 + u, 10, 90.0))]
-    refresh_summary(lakehouse, loaded(spark, REGISTRATIONS, registrations), loaded(spark, MESSAGES, messages), AS_OF)
-    before = set(lakehouse.read("workout_bpm_summary").inputFiles())
+def test_a_refresh_reads_and_rewrites_only_what_new_rows_reach_and_can_be_repeated(spark, lakehouse):
+    def refresh(night: int, registrations: list, messages: list) -> None:
+        new = loaded(spark, REGISTRATIONS, registrations, night), loaded(spark, MESSAGES, messages, night)
+        refresh_summary(lakehouse, *new, AS_OF)
 
-    late = loaded(spark, MESSAGES, [reading(101, 20, 110.0), change(2, "delete", 5)], night=2)
-    for _ in range(2):
-        refresh_summary(lakehouse, loaded(spark, REGISTRATIONS, []), late, AS_OF)
-        summary = lakehouse.read("workout_bpm_summary")
-        assert_rows(summary.select("user_id", "avg_bpm", "num_recordings"), [(1, 100.0, 2), (3, 90.0, 1)])
-        assert len(before & set(summary.inputFiles())) == 1
+    def workout(user: int, day: int) -> list[tuple]:
+        return [*session(user, day * 86_400, day * 86_400 + 50, day), reading(user, day * 86_400 + 10, 90.0)]
+
+    members = (1, 2, 200_000, 400_000)
+    history = [m for user in members for day in range(4) for m in (change(user, "new", 0), *workout(user, day))]
+    refresh(1, [registration(user, user) for user in members], history)
+    reached = ("shard=0", f"shard={ORIGIN // 86_400}")
+    with off_limits(file for file in stored_files(lakehouse) if file.parent.name not in reached):
+        refresh(2, [], [reading(1, 20, 110.0), reading(1, -ORIGIN, 70.0), change(2, "delete", 5)])
+        refreshed = stored_files(lakehouse)
+        refresh(2, [], [reading(1, 20, 110.0), reading(1, -ORIGIN, 70.0), change(2, "delete", 5)])
+        assert stored_files(lakehouse) == refreshed
+    assert lakehouse.read("workout_bpm_summary").where("user_id = 2").isEmpty()
+    with off_limits(stored_files(lakehouse, "summary_readings")):
+        refresh(3, [], [change(2, "new", 9, "Newtown")])
+    expected = {(user, day): ("Newtown" if user == 2 else "Oldtown", 90.0) for user in members for day in range(4)}
+    summary = lakehouse.read("workout_bpm_summary").select("user_id", "session_id", "city", "avg_bpm")
+    assert_rows(summary, [key + figures for key, figures in (expected | {(1, 0): ("Oldtown", 100.0)}).items()])
 
 
 def test_erasure_spares_shared_bands_and_survives_a_failure(spark, lakehouse):
@@ -139,7 +150,7 @@ def test_erasure_spares_shared_bands_and_survives_a_failure(spark, lakehouse):
     silver_gold.rebuild_heart_rate(lakehouse, loaded(spark, MESSAGES, [reading(d, 0, 60.0) for d in (100, 200, None)]))
     deleted = frame(spark, {"user_id": "bigint"}, [[1], [2]])
 
-    with failing_writes("heart_rate"), pytest.raises(Outage):
+    with task_failing_in_mid_write("heart_rate"):
         erase_users(lakehouse, deleted)
     erased = erase_users(lakehouse, deleted).where("rows_erased > 0")
     assert_rows(erased, [("heart_rate", 3, 1, 2), ("users", 3, 2, 1)])
