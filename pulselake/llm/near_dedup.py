@@ -165,8 +165,8 @@ def _settle_crowds(crowded: DataFrame, texts: DataFrame, roots: DataFrame, simil
     return roots
 
 
-def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
-    """The `root` of every `node` that is not the least of its component."""
+def _components(sets: DataFrame, copies: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
+    """The `root` of every `node` that is not the least of its component. `copies` are links that are known."""
     with (
         staged(_shared_halves(sets)) as halves,
         staged(_bucket_members(halves)) as members,
@@ -179,7 +179,7 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity, crowd
             _pairs_within(lists.select("nodes"), "nodes"),
             crowded.select(F.col("first").alias("one"), F.col("node").alias("other")),
         )
-        roots = connected_components(_confirmed(pairs.distinct(), needed, similarity), "one", "other")
+        roots = connected_components(stack(copies, _confirmed(pairs.distinct(), needed, similarity)), "one", "other")
         return _settle_crowds(crowded, needed, roots, similarity)
 
 
@@ -205,16 +205,15 @@ def find_near_duplicates(
     """
     texts = docs.select(F.col(key).alias("node"), F.col(text).cast("string").alias("text"))
     signed = materialize(_signatures(texts, similarity, bands))
-    can_link = (F.col("size") > 0) & F.isnotnull("node")
-    alike = signed.where(can_link).groupBy("digest", "size", "halves")
-    sets = materialize(alike.agg(F.min("node").alias("node"), F.max("node").alias("last")))
-    roots = _components(sets, texts, similarity, crowd)
-    classes = _with_roots(sets.select("digest", "node", "last"), roots).where(F.col("root") < F.col("last"))
-    placed = lookup(signed.drop("halves"), classes.select("digest", "root"), ["digest"], "left")
-    component = F.coalesce(F.when(can_link, F.col("root")), "node")
-    return placed.select(
+    linkable = signed.where((F.col("size") > 0) & F.isnotnull("node"))
+    alike = linkable.groupBy("digest", "size", "halves")
+    with staged(alike.agg(F.min("node").alias("node"), F.count("*").alias("holders"))) as sets:
+        repeated = sets.where(F.col("holders") > 1).select("digest", F.col("node").alias("one"))
+        copies = lookup(linkable.select("digest", F.col("node").alias("other")), repeated, ["digest"])
+        roots = _components(sets, copies.drop("digest"), texts, similarity, crowd)
+    return _with_roots(signed.select("node", "size"), roots).select(
         F.col("node").alias(key),
         F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("node")).alias("kept"),
+        F.col("root").alias("component_id"),
+        F.col("root").eqNullSafe(F.col("node")).alias("kept"),
     )
