@@ -61,7 +61,7 @@ def _read_headers(content: BinaryIO) -> dict[str, str]:
     headers, name = {}, ""
     while line := content.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and headers:
-            headers[name] += " " + line.strip()
+            headers[name] = f"{headers[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             name, value = name.strip().lower(), value.strip()

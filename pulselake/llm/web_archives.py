@@ -173,7 +173,7 @@ def write_archives(
     """
     target = SharedPath(pages.sparkSession, folder)
     target.make_folder()
-    prefix = target.uri
+    prefix = target.arrow_uri
     date = f"{(captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -192,7 +192,7 @@ def write_archives(
 def find_archives(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
     """The URI of each package in a folder, as `archive`. No package is opened."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select(F.col("_metadata.file_path").alias("archive"))
+    return files.select(F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("archive"))
 
 
 @contextmanager
