@@ -78,6 +78,7 @@ def csv_fields(column: str, names: Sequence[str]) -> Column:
     line = f"`{column}`"
     quoted = f"regexp_extract_all({line} || ',', {sql_string(_CSV_FIELD)}, 1)"
     unquoted = """if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
-    fields = f"""if(contains({line}, '"'), transform({quoted}, field -> {unquoted}), split({line}, ',', {len(names) + 1}))"""
+    plain = f"split({line}, ',', {len(names) + 1})"
+    fields = f"""if(contains({line}, '"'), transform({quoted}, field -> {unquoted}), {plain})"""
     named = ", ".join(f"'{name}', if(get(own, {at}) = '', NULL, get(own, {at}))" for at, name in enumerate(names))
     return F.expr(_let("own", fields, f"named_struct({named})"))

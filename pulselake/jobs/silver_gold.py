@@ -65,7 +65,7 @@ def run_silver_gold(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, ke
 def rebuild_silver(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, keep: Collection[str] = ()) -> None:
     """Replace the Silver tables in three steps, each reading what the steps before it have stored.
 
-    The tables named in `keep` are left as they are, for when streams maintain them; so is the calendar if `raw` has none.
+    The tables named in `keep` are left to the streams that maintain them. The calendar stays if `raw` has none.
     """
 
     def stored(spec: TableSpec) -> DataFrame:

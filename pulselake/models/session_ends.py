@@ -34,7 +34,8 @@ def estimate_ends(readings: DataFrame, users: DataFrame, starts: DataFrame, cut:
     described = materialize(lookup(starts, efforts, ["user_id", "start_time"], "left"))
     lag = _learn_lag(described.where(F.col("end_time") < F.lit(cut)))
     wanted = described.where(F.isnull("end_time") | (F.col("start_time") >= F.lit(cut)))
-    return wanted.withColumn("estimated_end", _estimate(lag)).withColumnRenamed("end_time", "recorded_end").drop("effort")
+    estimated = wanted.withColumn("estimated_end", _estimate(lag)).drop("effort")
+    return estimated.withColumnRenamed("end_time", "recorded_end")
 
 
 def _last_efforts(readings: DataFrame, starts: DataFrame) -> DataFrame:

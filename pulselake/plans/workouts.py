@@ -28,7 +28,7 @@ def workout_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def read_or_rejected(messages: DataFrame) -> DataFrame:
-    """Every workout message as an event or, if `workout_events` leaves it out, as delivered in the struct `rejected`."""
+    """Every workout message as an event or, if `workout_events` leaves it out, whole in the struct `rejected`."""
     parsed = _parsed(messages, [F.struct(*WORKOUT_REJECTS.columns).alias("original")])
     return parsed.select(*WORKOUTS.columns, F.when(all_null(*WORKOUTS.columns), F.col("original")).alias("rejected"))
 

@@ -11,7 +11,7 @@ from pulselake.jobs.summary_refresh import refresh_summary
 from pulselake.operators.joins import lookup
 from pulselake.plans.profiles import merge_outcomes, profile_changes
 from pulselake.queries.derived import REPORT_DATE
-from pulselake.queries.replay import PAUSE, waves
+from pulselake.queries.replay import PAUSE, bulk_lakehouse, waves
 from pulselake.sources.snapshot import Snapshot, Source
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.schemas import MESSAGES_BZ, SESSION_KEY, USER_PROFILE, USERS, WORKOUT_BPM_SUMMARY
@@ -61,7 +61,7 @@ def gold_summary_incremental_refresh(
     spark: SparkSession, source: Source, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
 ) -> DataFrame:
     """The session summary after a refresh with later rows, beside each session's earlier count."""
-    snapshot, lakehouse = Snapshot(spark, source), Lakehouse.scratch(spark)
+    snapshot, lakehouse = Snapshot(spark, source), bulk_lakehouse(spark)
     earlier, later = zip(waves(snapshot.registrations, [pause]), waves(snapshot.messages, [pause]))
     refresh_summary(lakehouse, *earlier, as_of_date)
     previous = F.col("num_recordings").alias("previous_recordings")

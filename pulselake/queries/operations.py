@@ -77,9 +77,9 @@ class _FailingTable(Table):
         return stack(stored, self.spark.range(0, 1, 1, 1).select(F.raise_error(_DRILL).cast(kind).alias(name)))
 
 
-def _rebuild(lakehouse: Lakehouse, bronze: dict[TableSpec, DataFrame], calendar: DataFrame, as_of_date: dt.date) -> None:
+def _rebuild(lakehouse: Lakehouse, bronze: dict[TableSpec, DataFrame], calendar: DataFrame, day: dt.date) -> None:
     stored = [lakehouse.store(spec, rows) for spec, rows in bronze.items()]
-    run_silver_gold(lakehouse, RawFeeds(*stored, calendar), as_of_date)
+    run_silver_gold(lakehouse, RawFeeds(*stored, calendar), day)
 
 
 def _drill(lakehouse: Lakehouse, snapshot: Snapshot, pause: dt.datetime, as_of_date: dt.date) -> Iterator[str]:
@@ -145,10 +145,10 @@ def bronze_compaction_job(spark: SparkSession, source: Source, target_bytes: int
     _append_load_by_load(table, with_partition_columns(Snapshot(spark, source).messages))
     before = measure_files(table)
     run_compaction(lakehouse, MESSAGES_BZ, target_bytes)
-    sizes = [
-        (folder, before[folder].count, before[folder].total_bytes, now.count, now.largest_bytes * (now != before[folder]))
-        for folder, now in measure_files(table).items()
-    ]
+    sizes = []
+    for folder, new in measure_files(table).items():
+        old = before[folder]
+        sizes.append((folder, old.count, old.total_bytes, new.count, 0 if new == old else new.largest_bytes))
     figures = dict.fromkeys(("files_before", "bytes_before", "files_after", "largest_bytes"), "bigint")
     stored = table.read(with_file=True).groupBy(*MESSAGES_BZ.partition_by, folder_of(table, "file").alias("folder"))
     counted = stored.agg(F.count("*").alias("row_count"), F.count_distinct("load_time").alias("loads"))

@@ -20,6 +20,7 @@ from pulselake.plans.profiles import deleted_users
 from pulselake.plans.readings import workout_bpm
 from pulselake.plans.workouts import listed_workouts
 from pulselake.queries.derived import REPORT_DATE, Derived
+from pulselake.queries.replay import bulk_lakehouse
 from pulselake.queries.tables import gym_summary_lakehouse
 from pulselake.sources.messages import unwrap_relayed
 from pulselake.sources.snapshot import Source
@@ -71,7 +72,7 @@ def governed_sql_access(spark: SparkSession, source: Source) -> DataFrame:
     masks.apply_masks(lakehouse)
     statement = "UNION ALL".join(_ADDRESS_PROBE.format(name=name) for name in (*MAC_TABLES, schemas.GYM_SUMMARY_VIEW))
     readers = {group: [group] for group in (*UNMASKED_GROUPS, ANALYSTS)} | {"anonymous": []}
-    answers = [(reader, *row) for reader in readers for row in query_as(lakehouse, statement, readers[reader]).collect()]
+    answers = [(name, *row) for name in readers for row in query_as(lakehouse, statement, readers[name]).collect()]
     counts = dict.fromkeys(("row_count", "addresses", "probe_rows", "matched_rows"), "bigint")
     return literal_rows(spark, {"reader": "string", "object_name": "string"} | counts, answers)
 
@@ -112,7 +113,7 @@ def redact_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def erase_deleted_users(spark: SparkSession, source: Source) -> DataFrame:
     """Store the Silver tables, erase the users who deleted their profile, and report the row counts."""
-    data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark)
+    data, lakehouse = Derived(spark, source), bulk_lakehouse(spark)
     users, readings, events, _ = lakehouse.store_all(
         {
             schemas.USERS: data.users,

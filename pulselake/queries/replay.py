@@ -18,6 +18,11 @@ from pulselake.streaming.base import TableStream
 PAUSE = dt.datetime(2023, 1, 4, tzinfo=dt.UTC)
 
 
+def bulk_lakehouse(spark: SparkSession) -> Lakehouse:
+    """A scratch lakehouse for loads that each bring weeks of readings, and whose shards are therefore a week long."""
+    return Lakehouse.scratch(spark, shard_days=7)
+
+
 def waves(rows: DataFrame, pauses: Sequence[dt.datetime], arrival: str = "load_time") -> list[DataFrame]:
     """All `rows`, cut into those that arrived before the first pause, before the next, and so on."""
     arrived_by = [F.lit(False), *(F.col(arrival) < F.lit(pause) for pause in sorted(pauses)), F.lit(True)]

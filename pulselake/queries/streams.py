@@ -10,7 +10,7 @@ from pulselake.functions.nulls import all_present
 from pulselake.jobs.bronze import FEED_OF
 from pulselake.operators.frames import stack
 from pulselake.queries.derived import Derived
-from pulselake.queries.replay import PAUSE, landing_waves, replay_stream
+from pulselake.queries.replay import PAUSE, bulk_lakehouse, landing_waves, replay_stream
 from pulselake.sources.landing import file_name_of
 from pulselake.sources.snapshot import Snapshot, Source
 from pulselake.storage.lakehouse import Lakehouse
@@ -26,7 +26,7 @@ Pauses = Sequence[dt.datetime]
 
 
 def _replay_messages(stream: type[TableStream], spark: SparkSession, source: Source, pauses: Pauses) -> DataFrame:
-    return replay_stream(stream, Lakehouse.scratch(spark), Snapshot(spark, source).messages, pauses)
+    return replay_stream(stream, bulk_lakehouse(spark), Snapshot(spark, source).messages, pauses)
 
 
 def stream_bronze_ingest(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
@@ -66,7 +66,7 @@ def stream_completed_workouts(spark: SparkSession, source: Source, pauses: Pause
 
 def stream_workout_bpm(spark: SparkSession, source: Source, pauses: Pauses = (PAUSE,)) -> DataFrame:
     """Heart-rate statistics of each streamed session, with the snapshot's users as a fixed lookup."""
-    data, lakehouse = Derived(spark, source), Lakehouse.scratch(spark)
+    data, lakehouse = Derived(spark, source), bulk_lakehouse(spark)
     lakehouse.store(USERS, data.users)
     return replay_stream(SessionRatesStream, lakehouse, data.messages, pauses)
 

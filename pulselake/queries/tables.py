@@ -11,7 +11,7 @@ from pulselake.plans.calendar import date_lookup
 from pulselake.plans.readings import workout_bpm
 from pulselake.plans.workouts import listed_workouts
 from pulselake.queries.derived import REPORT_DATE, Derived
-from pulselake.queries.replay import restored_landing
+from pulselake.queries.replay import bulk_lakehouse, restored_landing
 from pulselake.sources.landing import file_name_of
 from pulselake.sources.snapshot import Source
 from pulselake.storage import schemas
@@ -73,7 +73,7 @@ def silver_completed_workouts(spark: SparkSession, source: Source) -> DataFrame:
 
 def silver_heart_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading with a positive rate, flagged by whether that rate is plausible."""
-    return rebuild_heart_rate(Lakehouse.scratch(spark), Derived(spark, source).messages)
+    return rebuild_heart_rate(bulk_lakehouse(spark), Derived(spark, source).messages)
 
 
 def silver_workout_bpm(spark: SparkSession, source: Source) -> DataFrame:

@@ -63,7 +63,7 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, folder: str, copies: str, feed: Feed, max_files: int | None) -> DataFrame:
-    """The rows of `read_feed` as a stream, which takes awkward files once `copy_awkward_files` has put them in `copies`.
+    """The rows of `read_feed` as a stream. Awkward files come once `copy_awkward_files` has put them in `copies`.
 
     A batch takes at most `max_files` new files, of which a tenth may be copies, and at least one of each kind.
     """

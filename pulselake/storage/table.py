@@ -76,15 +76,18 @@ class Table:
             note.write_text(str(self.settings.shard_days if self._by_time else self.settings.shard_ids))
         return int(note.read_text())
 
+    def _path(self, *parts: str) -> SharedPath:
+        return SharedPath(self.spark, "/".join([self.location, *parts]))
+
     def is_stream_owned(self) -> bool:
         """Whether a streaming file sink fills the table, which therefore only ever grows."""
-        return SharedPath(self.spark, f"{self.location}/_spark_metadata").exists()
+        return self._path("_spark_metadata").exists()
 
     def create(self) -> None:
         """Declare the table unless it exists. Files already at its location are taken over, not lost."""
         if self.spark.catalog.tableExists(self.name):
             return
-        folder = SharedPath(self.spark, self.location)
+        folder = self._path()
         if not folder.exists():
             folder.make_folder()
             self._declare_at(self.location)
@@ -105,7 +108,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The partition folders that exist, relative to the table's location."""
-        return SharedPath(self.spark, self.location).matches("/".join(f"{name}=*" for name in self.partition_columns))
+        return self._path().matches("/".join(f"{name}=*" for name in self.partition_columns))
 
     def shard_of(self, value: Column | str | None) -> Column:
         """The shard in which a value of the shard column is stored; 0 if the table has no such column."""
@@ -145,7 +148,7 @@ class Table:
         return self.read_folders([folder for (folder,) in reached.collect()])
 
     def read_stream(self, *, with_file: bool = False, skip_replaced: bool = False) -> DataFrame:
-        """The table as a stream from its beginning. A file that vanishes fails it, unless it may `skip_replaced` ones."""
+        """The table as a stream from its beginning. A lost file fails it, unless it may `skip_replaced` ones."""
         reader = self.spark.readStream.option("ignoreMissingFiles", skip_replaced)
         if self.settings.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.settings.max_files_per_trigger)
@@ -163,10 +166,10 @@ class Table:
         """
         self._refuse_if_stream_owned()
         folders = self.folders() if folders is None else folders
-        old_files = {name: SharedPath(self.spark, f"{self.location}/{name}").entry_like("*.parquet") for name in folders}
+        old_files = {folder: self._path(folder).entry_like("*.parquet") for folder in folders}
         self.laid_out(rows).write.insertInto(self.name, overwrite=True)
         for folder, old_file in old_files.items():
-            if old_file and SharedPath(self.spark, f"{self.location}/{folder}/{old_file}").exists():
+            if old_file and self._path(folder, old_file).exists():
                 self._overwrite_with_nothing(folder)
 
     def _overwrite_with_nothing(self, folder: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.bands import is_plausible
-from pulselake.functions.times import block_start, seconds_between, shifted
+from pulselake.functions.times import DAY, block_start, seconds_between, shifted
 from pulselake.operators.frames import fence, stack
 from pulselake.operators.ranking import greatest_per_key
 from pulselake.operators.sieve import matching

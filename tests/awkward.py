@@ -102,8 +102,8 @@ class _Feeds(random.Random):
 
     def forwarded(self, direct: tuple) -> tuple:
         """A message that also came directly, or nearly so."""
-        value = self.choice([direct[1], f"{direct[1]} "])
-        return self.envelope("relay", self.payload({"topic": direct[2], "value": value, "timestamp": self.epoch() * 1000}))
+        inner = {"topic": direct[2], "value": self.choice([direct[1], f"{direct[1]} "])}
+        return self.envelope("relay", self.payload(inner | {"timestamp": self.epoch() * 1000}))
 
     def landed_lines(self) -> list[tuple]:
         files: dict[str, tuple[dt.datetime, list[str]]] = {

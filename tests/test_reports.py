@@ -152,7 +152,8 @@ def test_weekly_usage_takes_the_least_label_of_a_repeated_day(report):
 def test_the_leaderboard_has_ten_places_and_breaks_ties_by_address(report):
     users = range(10, 22)
     sessions = [part for user in users for part in session(user, 0, 120 if user == 21 else 60)]
-    bands, visits = [registration(user, user, f"m{user}") for user in users], [visit(f"m{user}", 0, 9) for user in users]
+    bands = [registration(user, user, f"m{user}") for user in users]
+    visits = [visit(f"m{user}", 0, 9) for user in users]
     expected = [(1, "m21", 2.0), *((place, f"m{place + 8}", 1.0) for place in range(2, 11))]
     found = report("top_exercisers_per_gym", sessions, bands, visits)
     assert_rows(found, [(1, dt.date(2023, 1, 1), *row, 1) for row in expected])
@@ -208,7 +209,8 @@ def test_quarantined_messages_get_their_first_reason(report):
 def test_a_device_counts_for_its_least_address(report):
     bands = [registration(1, 100, OTHER_MAC), registration(2, 100, MAC.upper())]
     messages = [*(reading(100, 0, rate) for rate in (None, 0.0, 39.9, 40.0)), reading(999, 0, 60.0)]
-    assert_rows(report("device_vendor_quality", messages, bands), [("aa:bb:cc", 1, 4, 2, 1, 0.75), (None, 1, 1, 0, 0, 0.0)])
+    expected = [("aa:bb:cc", 1, 4, 2, 1, 0.75), (None, 1, 1, 0, 0, 0.0)]
+    assert_rows(report("device_vendor_quality", messages, bands), expected)
 
 
 def test_a_reading_belongs_to_whoever_had_registered_the_band_last(report):
@@ -247,7 +249,8 @@ def test_reports_on_the_summary_of_two_neighbours_and_a_stranger(report):
 
 def test_a_trail_ends_at_a_gap_and_the_effort_at_its_last_high_reading(report):
     rates = [(600, 100.0), (1200, 160.0), (1500, 120.0), (1800, 80.0), (2401, 200.0)]
-    starts = [event(1, "start", 0), event(1, "start", -1, session=2), *session(1, 0, 9, 3), *session(1, WEEK, WEEK + 9, 4)]
+    starts = [event(1, "start", 0), event(1, "start", -1, session=2)]
+    starts += [*session(1, 0, 9, 3), *session(1, WEEK, WEEK + 9, 4)]
     found = report("recovered_workouts", [*starts, *(reading(100, *rate) for rate in rates)])
     expected = [(1, None, at(1500)), (2, None, None), (4, at(WEEK + 9), None)]
     assert_rows(found.select("session_id", "recorded_end", "estimated_end"), expected)

@@ -67,7 +67,8 @@ def test_loading_loses_no_file_line_or_topic(lakehouse, landing, load):
     land(landing, "_registered_users.csv", ["header", "1,2,AA,3"])
     load()
     file_name = feeds.file_name_of("source_file")
-    expected = [(name, topic or None) for name in names for topic in topics] + [("odd_1.json", t) for t in (None, "1.50")]
+    expected = [(name, topic or None) for name in names for topic in topics]
+    expected += [("odd_1.json", None), ("odd_1.json", "1.50")]
     assert_rows(lakehouse.read(MESSAGES_BZ.name).select(file_name, "topic"), expected)
     assert_rows(lakehouse.read("gym_logins_bz").select(file_name, "gym"), [("gym_logins_2023-01-01T10:00.csv", 5)])
     assert_rows(lakehouse.read("registered_users_bz").select(file_name, "user_id"), [("_registered_users.csv", "1")])
