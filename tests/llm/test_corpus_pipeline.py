@@ -30,7 +30,8 @@ EVERYTHING = CLEAN + [row for rows in PLANTED.values() for row in rows]
 
 @pytest.fixture
 def folder(tmp_path):
-    pq.write_table(arrow_table({"item_id": "bigint", "text": "string"}, [(1, QUESTION)]), tmp_path / "benchmark.parquet")
+    items = arrow_table({"item_id": "bigint", "text": "string"}, [(1, QUESTION)])
+    pq.write_table(items, tmp_path / "benchmark.parquet")
     return tmp_path
 
 

@@ -50,7 +50,8 @@ def test_chains_thresholds_and_odd_texts(spark):
     exact = [f"w{n}" for n in range(104)]
     texts = [stream[start : start + 100] for start in range(0, 300, 10)]
     texts += [exact, exact[:79], [*exact[26:]], long, edited(rng, long, 500), long[:100_000]]
-    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "a b c d", "a b c d e", "a a a a a", "A a a a a a", "É", "é"]
+    texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS]
+    texts += ["a b c d", "a b c d e", "a a a a a", "A a a a a a", "É", "é"]
     rng.shuffle(texts)
     assert_rows(find_near_duplicates(numbered(spark, texts)), brute_force(texts))
 
@@ -69,7 +70,8 @@ def test_no_link_is_lost_in_crowds_near_the_threshold(spark, crowd):
 def test_hot_groups_are_not_compared_pair_by_pair(spark, compared):
     rng = random.Random(3)
     base, passage = words(rng, 200), words(rng, 80)
-    groups = [[base] * 1000, [edited(rng, base, 1) for _ in range(1000)], [passage + words(rng, 20) for _ in range(1000)]]
+    groups = [[base] * 1000, [edited(rng, base, 1) for _ in range(1000)]]
+    groups.append([passage + words(rng, 20) for _ in range(1000)])
     found = find_near_duplicates(numbered(spark, [" ".join(text) for group in groups for text in group]))
     assert_rows(found.select("doc_id", "component_id"), [(n, 0 if n < 2000 else n) for n in range(3000)])
     assert sum(compared) < 20 * 3000

@@ -49,7 +49,8 @@ def test_query_equals_its_sql(database, query):
 
 
 @pytest.mark.parametrize(
-    ("result", "folds", "fold"), [("document_likelihoods", 10, 0), ("quality_scores", 3, 1), ("document_languages", 4, 2)]
+    ("result", "folds", "fold"),
+    [("document_likelihoods", 10, 0), ("quality_scores", 3, 1), ("document_languages", 4, 2)],
 )
 def test_every_document_is_scored_and_its_fold_is_stated(database, result, folds, fold):
     ids = [doc_id for (doc_id,) in database.sql("SELECT doc_id FROM documents").fetchall()]
@@ -84,7 +85,8 @@ def test_license_lines_are_found_and_nothing_else(database):
     wordings = """(VALUES ('MIT', 'under the MIT License'), ('Apache-2.0', 'Apache License, Version 2.0'),
         ('GPL-3.0', 'General Public License, version 3'), ('CC-BY-NC-4.0', 'CC BY-NC 4.0'),
         ('all-rights-reserved', 'All rights reserved')) AS wordings (license, wording)"""
-    expected = database.sql(f"SELECT doc_id, license FROM documents JOIN {wordings} ON contains(text, wording)").fetchall()
+    planted = f"SELECT doc_id, license FROM documents JOIN {wordings} ON contains(text, wording)"
+    expected = database.sql(planted).fetchall()
     assert expected
     assert_rows(database.sql("SELECT doc_id, unnest(licenses) FROM license_notices").to_arrow_table(), expected)
 

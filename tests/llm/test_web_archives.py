@@ -39,10 +39,9 @@ def test_pages_come_back_and_only_long_repeats_are_revisits(spark, tmp_path):
     records = materialize(fetch_records(list_records(archives), bytes_per_lot=1_000))
     assert archives.count() > 3
     assert_rows(records.where("record_type = 'revisit'").select("payload").distinct(), [[b""]])
-    assert_rows(
-        resolve_revisits(records).select("page_key", "url", "record_type", "payload"),
-        [(str(n), url, "revisit" if html == long and n < 99 else "response", (html or "").encode()) for n, url, html in rows],
-    )
+    kinds = ["revisit" if html == long else "response" for html in htmls[:-1]] + ["response"]
+    expected = [(str(n), url, kinds[n], (html or "").encode()) for n, url, html in rows]
+    assert_rows(resolve_revisits(records).select("page_key", "url", "record_type", "payload"), expected)
 
 
 def test_a_package_is_a_valid_zip_with_a_stored_warc_and_an_index(spark, tmp_path):
