@@ -85,7 +85,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` table through all stages. Each result is stored as Parquet before the next stage reads it."""
+    """Take the `documents` table through all stages. Each result is stored as Parquet for the next one."""
     results = Generations(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
