@@ -148,7 +148,7 @@ class Table:
         return self.read_folders([folder for (folder,) in reached.collect()])
 
     def read_stream(self, *, with_file: bool = False, skip_replaced: bool = False) -> DataFrame:
-        """The table as a stream from its beginning. A lost file fails it, unless it may `skip_replaced` ones."""
+        """The table as a stream from its beginning. A file lost during a batch fails it, unless `skip_replaced`."""
         reader = self.spark.readStream.option("ignoreMissingFiles", skip_replaced)
         if self.settings.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.settings.max_files_per_trigger)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,13 +118,16 @@ def test_a_batch_with_a_reading_from_1970_leaves_the_days_between_unread(lakehou
     assert after.count() == before + (0 if stream is AlertsStream else 2)
 
 
-def test_a_lost_source_file_fails_the_stream_unless_reloads_are_expected(spark, lakehouse):
+@pytest.mark.parametrize("reloads_expected", [False, True])
+def test_a_file_lost_during_a_batch_fails_the_stream_unless_reloads_are_expected(spark, lakehouse, reloads_expected):
+    class Overtaken(UsersStream):
+        def merge(self, batch, journal):
+            lakehouse.store(REGISTERED_USERS_BZ, loaded(spark, REGISTRATIONS, []))
+            super().merge(batch, journal)
+
     lakehouse.store(REGISTERED_USERS_BZ, loaded(spark, REGISTRATIONS, [registration(1, 100)]))
-    crash_before_commit(UsersStream(lakehouse))
-    lakehouse.store(REGISTERED_USERS_BZ, loaded(spark, REGISTRATIONS, [registration(2, 200)], night=2))
-    with pytest.raises(StreamingQueryException, match="(?i)not.exist|not.found"):
-        UsersStream(lakehouse).catch_up()
-    assert UsersStream(lakehouse, skip_replaced=True).catch_up().count() == 2
+    with nullcontext() if reloads_expected else pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        Overtaken(lakehouse, skip_replaced=reloads_expected).catch_up()
 
 
 def test_a_reading_in_the_middle_of_a_period_of_several_days_joins_it(lakehouse):
