@@ -157,9 +157,9 @@ class ExactDeduplicator:
         named = wanted.select(F.url_decode(F.replace("locator.file", F.lit("+"), F.lit("%2B")))).distinct()
         paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in named.take(_MAX_FILES_BY_NAME + 1)]
         reader = self.spark.read.schema(StructType([self._schema[self.text]]))
-        files = reader.parquet(*paths) if 0 < len(paths) <= _MAX_FILES_BY_NAME else reader.parquet(self.source)
+        files = reader.parquet(*paths) if len(paths) <= _MAX_FILES_BY_NAME else reader.parquet(self.source)
         located = files.select(_locator(files).alias("locator"), F.col(self.text).alias("text"))
-        likely, _ = split_by_sieve(located.where(F.lit(bool(paths))), wanted, ["locator"])
+        likely, _ = split_by_sieve(located, wanted, ["locator"])
         return likely.withColumn("text", normalised("text"))
 
     def _judged(self) -> DataFrame:

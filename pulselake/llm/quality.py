@@ -24,6 +24,7 @@ from pulselake.llm.arrays import (
 from pulselake.llm.batches import annotate, whole_text
 from pulselake.llm.crf import ChainModel
 from pulselake.operators.joins import lookup
+from pulselake.storage.scratch import staged
 
 _MEASUREMENTS = 14
 # Each measurement falls into one of these levels. One more level stands for the missing neighbour at a text's edge.
@@ -104,10 +105,10 @@ def _features(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> pa.Table:
-    """The `label` and line `levels` of whole documents, drawn in the order of their keys' hashes."""
+    """The `label` and line `levels` of whole documents, drawn by hash until one of the bounds is reached."""
     agreed = labels.groupBy("key").agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
-    lot = [F.xxhash64("key"), F.col("key")]
-    drawn = lookup(agreed, docs.select("key").distinct(), ["key"], "left_semi").orderBy(*lot).limit(max_documents)
+    present = lookup(agreed, docs.select("key").distinct(), ["key"], "left_semi")
+    drawn = present.orderBy(F.xxhash64("key"), "key").limit(max_documents)
 
     def levels_of(texts: pa.Array) -> tuple:
         levels, _, counts = measure_lines(texts)
@@ -115,9 +116,11 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
 
     chosen = docs.join(F.broadcast(drawn), "key")
     measured = annotate(chosen, F.col("text"), {"lines": "bigint", "levels": "binary"}, levels_of).drop("text")
-    bounded = measured.where(F.col("lines") <= max_lines).distinct().orderBy(*lot, "levels").limit(max_documents)
-    running = F.sum("lines").over(Window.orderBy(*lot, "levels"))
-    return bounded.withColumn("upto", running).where(F.col("upto") <= max_lines).toArrow().sort_by("upto")
+    with staged(measured.where(F.col("lines") <= max_lines).withColumn("lot", F.xxhash64("key", "levels"))) as stored:
+        sizes = stored.select("lot", "lines").distinct().orderBy("lot").limit(max_documents)
+        fitting = sizes.select("lot", F.sum("lines").over(Window.orderBy("lot")).alias("upto"))
+        sample = stored.join(F.broadcast(fitting.where(F.col("upto") <= max_lines)), "lot")
+        return sample.distinct().toArrow().sort_by("lot")
 
 
 def train_quality_model(

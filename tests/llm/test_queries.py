@@ -60,7 +60,7 @@ def test_every_document_is_scored_and_its_fold_is_stated(database, result, folds
 
 def test_the_language_model_beats_unigrams_on_held_out_documents(database):
     better = "SELECT avg((score > base_score)::INT) FROM document_likelihoods WHERE held_out"
-    assert database.sql(better).fetchone()[0] > 0.9
+    assert database.sql(better).fetchall()[0][0] > 0.9
 
 
 def test_held_out_quality_labels_of_both_kinds_are_predicted(database):
@@ -70,7 +70,7 @@ def test_held_out_quality_labels_of_both_kinds_are_predicted(database):
 
 def test_held_out_languages_are_predicted(database):
     accuracy = "SELECT avg((lang_pred = lang)::INT) FROM document_languages NATURAL JOIN documents WHERE held_out"
-    assert database.sql(accuracy).fetchone()[0] > 0.98
+    assert database.sql(accuracy).fetchall()[0][0] > 0.98
 
 
 def test_token_digests_are_those_of_tiktoken(database):
