@@ -20,6 +20,8 @@ from pulselake.storage.scratch import Generations, materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+MIN_LANGUAGE_SCORE = 0.3
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole `row`, whose columns an operator's own can then not replace."""
@@ -27,15 +29,17 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told: those that are null, empty or without a letter.
+    """Drop the documents whose language cannot be told.
 
+    Those are the null, empty and letterless texts, and those for which no language reaches `MIN_LANGUAGE_SCORE`.
     The model learns from the `lang` labels of these documents. If none has a label there is nothing to tell
     languages by, and every text with a letter stays. Repeated rows and null ids are judged like any other.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_language(_wrapped(docs), model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return identify_language(_wrapped(docs), model).where(is_identified).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
