@@ -1,3 +1,3 @@
 """Bronze, Silver and Gold tables for wristband telemetry, built with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

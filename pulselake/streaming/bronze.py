@@ -11,6 +11,8 @@ from pulselake.storage.lakehouse import Lakehouse
 from pulselake.storage.scratch import scratch_folder
 from pulselake.streaming.base import POLL_INTERVAL, triggered
 
+COPIER = "landed_copies"
+
 
 def start_bronze_streams(
     lakehouse: Lakehouse, landing: str, continuous: bool = False, interval: str = POLL_INTERVAL
@@ -22,13 +24,13 @@ def start_bronze_streams(
     """
     set_up(lakehouse)
     spark, settings = lakehouse.spark, lakehouse.settings
-    copies = settings.folder("landed_copies")
+    copies = settings.folder(COPIER)
     copy_new_files = partial(copy_awkward_files, spark, landing, copies, FEED_OF.values())
     copy_new_files()
     streams = []
     if continuous:
         ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().writeStream
-        copier = ticks.foreachBatch(lambda _tick, _number: copy_new_files())
+        copier = ticks.foreachBatch(lambda _tick, _number: copy_new_files()).queryName(lakehouse.qualified(COPIER))
         streams.append(triggered(copier, True, interval).start(checkpointLocation=scratch_folder(spark, "ticks")))
     for table in map(lakehouse.table, BRONZE_TABLES):
         rows = stream_feed(spark, landing, copies, FEED_OF[table.spec.name], settings.max_files_per_trigger)

@@ -9,7 +9,7 @@ from pulselake.jobs.bronze import FEED_OF
 from pulselake.storage.lakehouse import Lakehouse
 from pulselake.streaming.alerts import AlertsStream
 from pulselake.streaming.base import POLL_INTERVAL, TableStream, await_all
-from pulselake.streaming.bronze import start_bronze_streams
+from pulselake.streaming.bronze import COPIER, start_bronze_streams
 from pulselake.streaming.readings import HeartRateStream, WearPeriodsStream, WindowsStream
 from pulselake.streaming.sessions import SessionRatesStream, SessionsStream
 from pulselake.streaming.users import ProfilesStream, UsersStream
@@ -62,7 +62,21 @@ def await_caught_up(streams: Sequence[StreamingQuery]) -> None:
     for stream in streams:
         # The first wait can be ended by a trigger that had listed the files just before it began.
         for _ in range(2):
-            stream.processAllAvailable()
+            if stream.name.endswith(COPIER):
+                _await_next_batch(stream)
+            else:
+                stream.processAllAvailable()
+
+
+def _await_next_batch(stream: StreamingQuery) -> None:
+    """For a stream that is driven by the clock, and so never runs out of input."""
+
+    def last_batch() -> int | None:
+        return (progress := stream.lastProgress) and progress["batchId"]
+
+    before = last_batch()
+    while last_batch() == before and not stream.awaitTermination(0.2):
+        pass
 
 
 def run_streams(
