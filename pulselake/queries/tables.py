@@ -16,6 +16,7 @@ from pulselake.sources.landing import file_name_of
 from pulselake.sources.snapshot import Source
 from pulselake.storage import schemas
 from pulselake.storage.lakehouse import Lakehouse
+from pulselake.storage.scratch import materialize
 
 
 def _ingest(spark: SparkSession, source: Source, table: schemas.TableSpec) -> DataFrame:
@@ -79,7 +80,7 @@ def silver_heart_rate(spark: SparkSession, source: Source) -> DataFrame:
 def silver_workout_bpm(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading with every completed workout of its band's users that was running at the time."""
     data = Derived(spark, source)
-    matched = workout_bpm(data.heart_rate, data.users, data.counted_workouts)
+    matched = workout_bpm(data.heart_rate, data.users, materialize(data.counted_workouts))
     return Lakehouse.scratch(spark).store(schemas.WORKOUT_BPM, matched)
 
 

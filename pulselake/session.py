@@ -17,10 +17,19 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write a task's few partitions side by side, instead of first sorting its rows by partition.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Parsing costs far more per byte than Spark assumes, so even a small batch is spread over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A few months of daily shards are listed faster directly than by starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One stream batch compiles more classes than the default of 100, so each would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without this, each stream has a class loader of its own and shares no compiled class with the others.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after every stage, even though no page shows it.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
