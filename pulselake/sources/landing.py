@@ -44,6 +44,7 @@ MESSAGES = Feed("multiplex", "*_*.json", schemas.MESSAGE_FIELDS)
 FEEDS = (REGISTRATIONS, GYM_LOGINS, CALENDAR, MESSAGES)
 
 _AWKWARD_NAME, _AWKWARD_FEED_FILE = r"^[._]|:", "{[._]*,*:*}.{csv,json}"
+_RECURSIVE, _PATH_STEP = "recursiveFileLookup", "/[^/]"
 # The CSV source only drops blank lines and each file's header here. With a separator that no file contains,
 # it hands over whole lines, so none can have too many fields for it.
 _WHOLE_CSV_LINES = {"schema": "value string", "header": True, "quote": "", "sep": f"\x1f{uuid4().hex}"}
@@ -54,11 +55,12 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
     A field that cannot be read is null, and the line's other fields stay.
     """
-    lines = _plainly_named_lines(spark.read, folder, feed)
-    if SharedPath(spark, folder).entry_like(_AWKWARD_FEED_FILE):
+    landing = SharedPath(spark, folder)
+    lines = _plainly_named_lines(spark.read, landing, feed)
+    if landing.entry_like(_AWKWARD_FEED_FILE):
         copies = scratch_folder(spark, "landed")
         copy_awkward_files(spark, folder, copies, [feed])
-        lines = lines.union(_copied_lines(spark.read, SharedPath(spark, folder), copies, feed))
+        lines = lines.union(_copied_lines(spark.read, landing, copies, feed))
     return _parsed(lines, feed)
 
 
@@ -73,8 +75,10 @@ def stream_feed(spark: SparkSession, folder: str, copies: str, feed: Feed, max_f
         limits = {"maxFilesPerTrigger": max(share(max_files), 1)} if max_files else {}
         return spark.readStream.options(maxFileAge="36500d", **limits)
 
-    plain = _plainly_named_lines(reader(lambda files: files * 9 // 10), folder, feed)
-    copied = _copied_lines(reader(lambda files: files // 10), SharedPath(spark, folder), copies, feed)
+    # Unless it looks files up recursively, a batch reads all its files once more for each name with a `[`, `{` or `*`.
+    recursive, landing = reader(lambda files: files * 9 // 10).option(_RECURSIVE, True), SharedPath(spark, folder)
+    plain = _plainly_named_lines(recursive, landing, feed)
+    copied = _copied_lines(reader(lambda files: files // 10), landing, copies, feed)
     return _parsed(plain.union(copied), feed)
 
 
@@ -99,14 +103,16 @@ def _lines(reader: Reader, folder: str, feed: Feed) -> DataFrame:
     return reader.text(folder).where(F.col("value").rlike(r"\S"))
 
 
-def _plainly_named_lines(reader: Reader, folder: str, feed: Feed) -> DataFrame:
-    lines = _lines(reader.option("pathGlobFilter", feed.pattern), folder, feed)
-    plain = lines.where(~F.col("_metadata.file_name").rlike(_AWKWARD_NAME))
+def _plainly_named_lines(reader: Reader, landing: SharedPath, feed: Feed) -> DataFrame:
+    lines = _lines(reader.option("pathGlobFilter", feed.pattern), str(landing), feed)
+    depth = len(re.findall(_PATH_STEP, landing.uri))
+    in_no_subfolder = F.regexp_count("_metadata.file_path", F.lit(_PATH_STEP)) == depth + 1
+    plain = lines.where(in_no_subfolder & ~F.col("_metadata.file_name").rlike(_AWKWARD_NAME))
     return plain.select("value", F.col("_metadata.file_path").alias("source_file"))
 
 
 def _copied_lines(reader: Reader, landing: SharedPath, copies: str, feed: Feed) -> DataFrame:
-    lines = _lines(reader.option("recursiveFileLookup", True), f"{copies}/{feed.name}", feed)
+    lines = _lines(reader.option(_RECURSIVE, True), f"{copies}/{feed.name}", feed)
     spelled = F.translate(F.regexp_extract("_metadata.file_path", "((?:/[0-9A-F]+)+)/copy$", 1), "/", "")
     name = F.replace(F.url_encode(F.unhex(spelled).cast("string")), F.lit("+"), F.lit("%20"))
     return lines.select("value", F.concat(F.lit(f"{landing.uri}/"), name).alias("source_file"))

@@ -65,6 +65,8 @@ def test_loading_loses_no_file_line_or_topic(lakehouse, landing, load):
     land(landing, "odd_1.json", ['{"key":"inj","topic":"bpm"}],"x":[', '{"topic":1.50}'])
     land(landing, "gym_logins_2023-01-01T10:00.csv", ["", "header", "AA,5,1,2" + "," * 70_000])
     land(landing, "_registered_users.csv", ["header", "1,2,AA,3"])
+    (landing / "loaded").mkdir()
+    land(landing / "loaded", "bpm_0.json", ["{}"])
     load()
     file_name = feeds.file_name_of("source_file")
     expected = [(name, topic or None) for name in names for topic in topics]
