@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pulselake.operators.frames import stack, unused_name
@@ -103,7 +103,7 @@ class ExactDeduplicator:
         """Take in every file that has not been seen yet, exactly once even after a failure."""
         arrivals = self._arrivals()
         self._run(arrivals.writeStream.format("parquet").option("path", f"{self.folder}/arrivals"), "arrivals")
-        logged = self._stream(f"{self.folder}/arrivals", arrivals.schema)
+        logged = self._stream_reader(arrivals.schema).parquet(f"{self.folder}/arrivals")
         digested = logged.withColumn("digest", F.substring("sha256", 1, self._digest_bytes))
         # The time is that of the batch, so a document of an earlier batch stays the first for ever.
         first = F.min(F.struct(F.col("seen_at"), "id", "locator")).alias("first")
@@ -112,13 +112,15 @@ class ExactDeduplicator:
         self._run(stack(digested, state).writeStream.outputMode("update").foreachBatch(self._assign), "groups")
         return self
 
-    def _stream(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self._max_files).parquet(path)
+    def _stream_reader(self, schema: StructType) -> DataStreamReader:
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self._max_files)
 
     def _arrivals(self) -> DataFrame:
         # A stream refuses the path of a single file, but takes a pattern that matches only that file.
         is_file = SharedPath(self.spark, self.source).is_file()
-        files = self._stream(re.sub(r"([^/]+)$", r"{\1}", self.source) if is_file else self.source, self._schema)
+        path = re.sub(r"([^/]+)$", r"{\1}", self.source) if is_file else self.source
+        # Unless it looks files up recursively, a batch reads all its files once more for each name with a bracket.
+        files = self._stream_reader(self._schema).parquet(path, recursiveFileLookup=True)
         sha256 = F.unhex(F.sha2(normalised(self.text), 256))
         return files.select(F.col(self.key).alias("id"), _locator(files).alias("locator"), sha256.alias("sha256"))
 

@@ -1,11 +1,13 @@
 """Builds small corpora. All texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.llm.bpe import SPLIT_PATTERN, Tokenizer
 from tests.feeds import frame
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string"}
@@ -41,3 +43,9 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 def python_steps(plan: str) -> list[str]:
     """The steps of an explained plan that run Python on the executors."""
     return [line for line in plan.splitlines() if any(word in line for word in ("Python", "Pandas", "Arrow"))]
+
+
+def tiktoken_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """An independent encoder for the same vocabulary."""
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return encoding.encode_ordinary

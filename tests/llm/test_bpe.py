@@ -4,22 +4,16 @@ import itertools
 import random
 
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulselake.llm.bpe import SPLIT_PATTERN, Tokenizer, decode, encode
+from pulselake.llm.bpe import Tokenizer, decode, encode
 from tests.expected import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, tiktoken_encoder, with_clashes
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def independent(tokenizer: Tokenizer):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
-    return encoding.encode_ordinary
-
-
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file()
@@ -27,7 +21,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def expected(tokenizer):
-    return independent(tokenizer)
+    return tiktoken_encoder(tokenizer)
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -42,7 +36,7 @@ def test_joins_are_exact_even_for_ranks_in_an_order_no_training_would_give(seed)
     rng = random.Random(seed)
     tokens = [bytes(letters) for size in range(2, 7) for letters in itertools.product(b"ab", repeat=size)]
     tokenizer = Tokenizer(BYTES | {token: 256 + rank for rank, token in enumerate(rng.sample(tokens, 80))})
-    expected = independent(tokenizer)
+    expected = tiktoken_encoder(tokenizer)
     for _ in range(50):
         text = "".join(rng.choices("aab", k=rng.randint(1, 120)))
         assert tokenizer.encode(text).tolist() == expected(text)

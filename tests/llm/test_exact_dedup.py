@@ -38,7 +38,7 @@ def test_groups_are_exact_even_when_digests_collide(spark, tmp_path, digest_byte
     assert_rows(deduplicator.verdicts(), brute_force(rows))
 
 
-def test_state_outlasts_restarts_and_a_crash_and_holds_no_text(spark, tmp_path):
+def test_state_outlasts_restarts_and_a_crash(spark, tmp_path):
     waves = [[(5, "a b"), (6, "c")], [(1, "a\nb"), (7, "d")], [(9, "a  b"), (8, "d")]]
     source, folder = tmp_path / "source", str(tmp_path / "state")
     source.mkdir()
@@ -52,8 +52,8 @@ def test_state_outlasts_restarts_and_a_crash_and_holds_no_text(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="crashed after writing"):
         Crashing(spark, str(source), folder).catch_up()
     for number in (1, 2):
-        pq.write_table(arrow_table(DOCUMENTS, waves[number]), source / f"{number}.parquet")
-    resumed = ExactDeduplicator(spark, str(source), folder, max_files_per_batch=1).catch_up().catch_up()
+        pq.write_table(arrow_table(DOCUMENTS, waves[number]), source / f"[{number}].parquet")
+    resumed = ExactDeduplicator(spark, str(source), folder, max_files_per_batch=2).catch_up().catch_up()
     assert_rows(resumed.verdicts(), brute_force([row for wave in waves for row in wave]))
     assert list((tmp_path / "state").rglob("*.sst"))
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -10,7 +10,7 @@ import pytest
 from pulselake.llm import queries, statements
 from pulselake.llm.bpe import Tokenizer
 from tests.expected import assert_rows, rows_of, without_zones
-from tests.llm.test_bpe import independent
+from tests.llm.corpus import tiktoken_encoder
 
 STATED = {
     queries.exact_duplicates: statements.EXACT_DUPLICATES,
@@ -74,7 +74,7 @@ def test_held_out_languages_are_predicted(database):
 
 
 def test_token_digests_are_those_of_tiktoken(database):
-    encode, expected = independent(Tokenizer.from_file()), []
+    encode, expected = tiktoken_encoder(Tokenizer.from_file()), []
     for doc_id, text in database.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall():
         digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, encode(text))), text))
         expected.append((doc_id, len(encode(text)), *digests))
