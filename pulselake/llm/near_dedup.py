@@ -76,6 +76,12 @@ def _bucket_members(halves: DataFrame) -> DataFrame:
     return lookup(keyed, buckets.where(F.col("members") > 1), ["bucket"])
 
 
+def _stars(members: DataFrame) -> DataFrame:
+    """Each bucket's first node as `one` with each `other`, once however many tables bring the two together."""
+    others = members.where(F.col("node") != F.col("first"))
+    return others.select(F.col("first").alias("one"), F.col("node").alias("other")).distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `one` and `other` that are linked. The work is dealt by `other`, so `one` may be a hub."""
 
@@ -147,11 +153,11 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return met.select(F.col("pivot.node").alias("one"), F.col("node").alias("other")).distinct()
 
 
-def _settle_crowds(crowded: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """`roots` with every link among the members of those `crowded` buckets that span several components."""
-    rooted = fence(_with_roots(crowded.select("bucket", "node"), roots))
-    mixed = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-    doubtful = materialize(lookup(rooted, mixed, ["bucket"], "left_semi").select("node", "root").distinct())
+def _settle_crowds(stars: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """`roots` with every link among nodes that are the `other` of the same `one` in `stars`."""
+    rooted = fence(_with_roots(stars.withColumnRenamed("other", "node"), roots))
+    mixed = rooted.groupBy("one").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+    doubtful = materialize(lookup(rooted, mixed, ["one"], "left_semi").select("node", "root").distinct())
     if doubtful.isEmpty():
         return roots
     rounds, quota = Generations(texts.sparkSession, "crowds"), _PIVOT_GROWTH
@@ -171,16 +177,13 @@ def _components(sets: DataFrame, copies: DataFrame, texts: DataFrame, similarity
         staged(_shared_halves(sets)) as halves,
         staged(_bucket_members(halves)) as members,
         staged(split_by_sieve(texts, members, ["node"])[0]) as needed,
+        staged(_stars(members.where(F.col("members") >= crowd))) as stars,
     ):
-        small = members.where(F.col("members") < crowd)
-        crowded = members.where((F.col("members") >= crowd) & (F.col("node") != F.col("first")))
-        lists = small.groupBy("bucket").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-        pairs = stack(
-            _pairs_within(lists.select("nodes"), "nodes"),
-            crowded.select(F.col("first").alias("one"), F.col("node").alias("other")),
-        )
-        roots = connected_components(stack(copies, _confirmed(pairs.distinct(), needed, similarity)), "one", "other")
-        return _settle_crowds(crowded, needed, roots, similarity)
+        small = members.where(F.col("members") < crowd).groupBy("bucket")
+        lists = small.agg(F.sort_array(F.collect_set("node")).alias("nodes")).select("nodes")
+        pairs = stack(_pairs_within(lists, "nodes"), stars).distinct()
+        roots = connected_components(stack(copies, _confirmed(pairs, needed, similarity)), "one", "other")
+        return _settle_crowds(stars, needed, roots, similarity)
 
 
 def find_near_duplicates(
