@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,18 @@ from pulselake.shipping import ship_package
 
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send the package, and keep Arrow batches small unless the session has chosen their size itself.
+
+    A batch is held several times over outside the executor's heap, so Spark's default costs hundreds of megabytes.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
+
 
 def whole_text(column: str) -> Column:
     """A text column as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -44,7 +56,7 @@ def annotate(
 
     Columns of the same names are replaced. All others stay in the JVM and pass through unchanged.
     """
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(ddl(columns))
     fields = list(to_arrow_type(schema))
 
@@ -69,7 +81,7 @@ def map_batches(
     rows: DataFrame, columns: Columns, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]]
 ) -> DataFrame:
     """Rows of `columns`, which `compute` yields as one array each from the batches of a partition."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(ddl(columns))
     fields = pa.schema(list(to_arrow_type(schema)))
 

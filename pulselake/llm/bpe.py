@@ -10,9 +10,10 @@ some true encoding (the left one, the window's or the right one), and nothing ou
 import base64
 import heapq
 import os
+import weakref
 from array import array
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pulselake.llm.batches import annotate, whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MEMO_ENTRIES = 2**18
+_MEMO_ENTRIES = 170_000
 _LONGEST_MEMO_KEY = 48
 _IDS_PER_LEAF = 512
 
@@ -35,16 +36,20 @@ Tokens = tuple[int, ...]
 
 
 class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
+    """Remembers a function's results for short arguments.
+
+    When it is full it forgets its newest quarter. Frequent arguments were seen early, so they stay.
+    """
 
     def __init__(self, function: Callable) -> None:
         self._function = function
 
-    def __missing__(self, key: str | bytes) -> object:
+    def __missing__(self, key: Sequence) -> object:
         value = self._function(key)
         if len(key) <= _LONGEST_MEMO_KEY:
             if len(self) >= _MEMO_ENTRIES:
-                self.clear()
+                for _ in range(_MEMO_ENTRIES // 4):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -57,7 +62,10 @@ class Tokenizer:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
         self._pattern = regex.compile(pattern)
-        self._pieces, self._subtrees, self._windows = _Memo(self._packed), _Memo(self._reduce), _Memo(self.merge)
+        # The memos hold their owner weakly, so that a worker frees them as soon as it drops the tokenizer.
+        owner = weakref.proxy(self)
+        methods = Tokenizer._packed, Tokenizer._reduce, Tokenizer._reencoded
+        self._pieces, self._subtrees, self._windows = (_Memo(partial(method, owner)) for method in methods)
 
     @classmethod
     def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -93,13 +101,16 @@ class Tokenizer:
                         heapq.heappush(heap, (ranks[data[first:last]], first, last))
         return tuple([ranks[data[start : ends[start]]] for start in range(size) if ends[start]])
 
+    def _reencoded(self, tokens: Tokens) -> Tokens:
+        return self.merge(b"".join(map(self._spellings.item, tokens)))
+
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two strings in a row, from their encodings. Associative, with `()` as identity."""
         if not left or not right:
             return left + right
-        spell, back, ahead = self._spellings.item, 1, 1
+        back = ahead = 1
         while True:
-            window = self._windows[b"".join(map(spell, left[-back:] + right[:ahead]))]
+            window = self._windows[left[-back:] + right[:ahead]]
             left_stable = back >= len(left) or window[0] == left[-back]
             right_stable = ahead >= len(right) or window[-1] == right[ahead - 1]
             if left_stable and right_stable:
