@@ -37,6 +37,23 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def as_binaries(data: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """The runs of bytes as an Arrow array, without a copy."""
+    offsets = offsets_of(counts).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def spans_of(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs of `counts` values from each of the `starts`, one after the other."""
+    offsets = offsets_of(counts)
+    return values[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)]
+
+
+def values_of(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of all lists, with -1 for a null one, and the length of each list."""
+    return lists.flatten().fill_null(-1).to_numpy(), pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, without a copy, and the length of each text."""
     _, offsets, data = texts.buffers()

@@ -5,67 +5,61 @@ a run over the whole string makes the same merges as a run over those two alone.
 its bytes exactly if every two neighbours in it are the encoding of theirs. When a re-encoded window around the
 seam still begins and ends with the tokens it had, all neighbours in the joined sequence stand side by side in
 some true encoding (the left one, the window's or the right one), and nothing outside the window can change.
+
+The trees of a whole batch of texts are reduced together, one level at a time. Equal words, halves and windows
+are encoded once per batch, and nothing is kept from one batch to the next.
 """
 
 import base64
-import heapq
 import os
-import weakref
-from array import array
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.arrays import as_lists
-from pulselake.llm.batches import annotate, whole_text
+from pulselake.llm.arrays import as_binaries, as_lists, bytes_of, offsets_of, places_in, spans_of, values_of
+from pulselake.llm.batches import annotate, slices, whole_text
+from pulselake.llm.vocabulary import Vocabulary
 
 # The pre-tokenising pattern that the published byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MEMO_ENTRIES = 170_000
-_LONGEST_MEMO_KEY = 48
+# By byte value: whether the UTF-8 of some white space character begins with it.
+_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+_TEXT_BYTES_PER_BATCH = 2**23 + 2**20
+_PIECE_BYTES_PER_FOREST = 2**19
 _IDS_PER_LEAF = 512
 
-Tokens = tuple[int, ...]
 
+def _once_each(compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+    """`compute(values)`, with repeated values computed once."""
+    distinct = values.dictionary_encode()
+    return compute(distinct.dictionary).take(distinct.indices)
 
-class _Memo(dict):
-    """Remembers a function's results for short arguments.
 
-    When it is full it forgets its newest quarter. Frequent arguments were seen early, so they stay.
-    """
+def _chained(lists: pa.ListArray, edges: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list for all the lists from each of the `edges` to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(edges), lists.values)
 
-    def __init__(self, function: Callable) -> None:
-        self._function = function
 
-    def __missing__(self, key: Sequence) -> object:
-        value = self._function(key)
-        if len(key) <= _LONGEST_MEMO_KEY:
-            if len(self) >= _MEMO_ENTRIES:
-                for _ in range(_MEMO_ENTRIES // 4):
-                    self.popitem()
-            self[key] = value
-        return value
+def _grouped(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut runs into groups of at most `size`: the length of each group, and how many, at least one, each run has."""
+    groups = np.maximum(-(-counts // size), 1)
+    return np.minimum(np.repeat(counts, groups) - size * places_in(groups), size), groups
 
 
 class Tokenizer:
-    """A vocabulary whose ids are also its merge priorities, with the pattern that cuts texts into pieces."""
+    """A ranked vocabulary with the pattern that cuts texts into pieces, of which no token spans two."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = ranks
+        self.vocabulary = Vocabulary(ranks)
         self._pattern = regex.compile(pattern)
-        # The memos hold their owner weakly, so that a worker frees them as soon as it drops the tokenizer.
-        owner = weakref.proxy(self)
-        methods = Tokenizer._packed, Tokenizer._reduce, Tokenizer._reencoded
-        self._pieces, self._subtrees, self._windows = (_Memo(partial(method, owner)) for method in methods)
 
     @classmethod
     def from_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -74,75 +68,86 @@ class Tokenizer:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def __reduce__(self) -> tuple:
-        return Tokenizer, (self.ranks, self._pattern.pattern)
-
-    @cached_property
-    def _spellings(self) -> np.ndarray:
-        """The bytes of each id; None where no token has the id, as at the very end."""
-        spellings = np.full(max(self.ranks.values()) + 2, None)
-        for token, rank in self.ranks.items():
-            spellings[rank] = token
-        return spellings
-
-    def merge(self, data: bytes) -> Tokens:
-        """Plain BPE over a window: merge the lowest-ranked, leftmost pair until none is left."""
-        ranks, size = self.ranks, len(data)
-        ends, starts = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(ranks[data[at : at + 2]], at, at + 2) for at in range(size - 1) if data[at : at + 2] in ranks]
-        heapq.heapify(heap)
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if middle and ends[middle] == end:
-                ends[start], ends[middle], starts[end] = end, 0, start
-                for first, last in (starts[start], end), (start, ends[end]):
-                    if first >= 0 and last <= size and data[first:last] in ranks:
-                        heapq.heappush(heap, (ranks[data[first:last]], first, last))
-        return tuple([ranks[data[start : ends[start]]] for start in range(size) if ends[start]])
-
-    def _reencoded(self, tokens: Tokens) -> Tokens:
-        return self.merge(b"".join(map(self._spellings.item, tokens)))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two strings in a row, from their encodings. Associative, with `()` as identity."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            window = self._windows[left[-back:] + right[:ahead]]
-            left_stable = back >= len(left) or window[0] == left[-back]
-            right_stable = ahead >= len(right) or window[-1] == right[ahead - 1]
-            if left_stable and right_stable:
-                return left[:-back] + window + right[ahead:]
-            back, ahead = back if left_stable else 2 * back, ahead if right_stable else 2 * ahead
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) < 2:
-            return (self.ranks[data],) if data else ()
-        middle = len(data) // 2
-        return self.join(self._subtrees[data[:middle]], self._subtrees[data[middle:]])
-
-    def _packed(self, piece: str) -> bytes:
-        """A piece's ids as 32-bit integers. A piece that is a token stays whole, even if no merges lead to it."""
-        data = piece.encode()
-        return array("i", (self.ranks[data],) if data in self.ranks else self._reduce(data)).tobytes()
-
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. No token spans two matches of the pattern, so their encodings simply concatenate."""
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._pattern.findall(text))), np.int32)
+        """The ids of one text. For many, `encode_all` is much faster."""
+        return self.encode_all(pa.array([text], pa.string())).flatten().to_numpy()
 
     def decode(self, ids: Sequence[int]) -> bytes | None:
-        """The bytes of `ids`, concatenated up a tree of halves; None if one is not in the vocabulary."""
-        if len(ids) > _IDS_PER_LEAF:
-            parts = [self.decode(ids[: len(ids) // 2]), self.decode(ids[len(ids) // 2 :])]
-        else:
-            # Read as unsigned, a negative id is clipped to the unused last entry like one that is too large.
-            parts = self._spellings.take(np.asarray(ids, np.int32).view(np.uint32), mode="clip").tolist()
-        try:
-            return b"".join(parts)
-        except TypeError:
-            return None
+        """The bytes of one list of ids; None if one is not in the vocabulary."""
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        data, lengths = bytes_of(texts)
+        is_edge, text_edges = self._sure_edges(data), offsets_of(lengths)
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+        words = as_binaries(data, np.diff(edges)).view(pa.string())
+        return _chained(_once_each(self._encode_words, words), np.searchsorted(edges, text_edges))
+
+    def decode_all(self, lists: pa.Array) -> pa.BinaryArray:
+        """The bytes of each list of ids, concatenated in pairs up a tree; null if one is not in the vocabulary."""
+        ids, counts = values_of(lists)
+        leaves, counts = _grouped(counts, _IDS_PER_LEAF)
+        nodes = self.vocabulary.spell(ids, leaves)
+        while len(nodes) > len(lists):
+            children, counts = _grouped(counts, 2)
+            nodes = pc.binary_join(as_lists(nodes, children), b"")
+        return nodes
+
+    def _sure_edges(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, and the end: whether a piece is known to start there without running the pattern.
+
+        Under `SPLIT_PATTERN` one starts at the last space before a word. Of other patterns nothing is known.
+        """
+        is_edge = np.zeros(len(data) + 1, bool)
+        if self._pattern.pattern == SPLIT_PATTERN:
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            is_edge[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+        return is_edge
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        encoded = [pa.array([], pa.list_(pa.int32()))]
+        for part in slices(words, _PIECE_BYTES_PER_FOREST):
+            matches = (self._pattern.findall(word, concurrent=False) for word in words[part].to_numpy(False))
+            pieces = pa.array(matches, pa.list_(pa.binary()))
+            encoded.append(_chained(_once_each(self._encode_pieces, pieces.values), pieces.offsets))
+        return pa.concat_arrays(encoded)
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """A piece that is a token stays whole, even if no merges lead to it."""
+        whole = pa.array(map(self.vocabulary.ranks.get, pieces.to_numpy(False)), pa.int32())
+        reduced = self._reduce(pc.if_else(whole.is_null(), pieces, b""))
+        both = pa.concat_arrays([as_lists(whole.fill_null(0), np.ones(len(pieces), int)), reduced])
+        return both.take(np.arange(len(pieces)) + len(pieces) * whole.is_null().to_numpy(False))
+
+    def _reduce(self, strings: pa.BinaryArray) -> pa.ListArray:
+        data, lengths = bytes_of(strings)
+        if lengths.max(initial=0) < 2:
+            return as_lists(self.vocabulary.byte_ids[data], lengths)
+        halves = as_binaries(data, np.column_stack([lengths // 2, lengths - lengths // 2]).ravel())
+        return self.join(_once_each(self._reduce, halves))
+
+    def join(self, halves: pa.ListArray) -> pa.ListArray:
+        """The encoding of every two strings in a row, from their encodings. Associative, with `[]` as identity."""
+        ids, counts = values_of(halves)
+        sizes, seams = counts.reshape(-1, 2).T, offsets_of(counts)[1::2]
+        back, ahead = reach = np.tile(np.minimum(sizes.min(axis=0), 1), (2, 1))
+        pool, window_starts, window_sizes = [ids], np.zeros_like(seams), np.zeros_like(seams)
+        unsettled = np.flatnonzero(back)
+        while len(unsettled):
+            first, width = seams[unsettled] - back[unsettled], back[unsettled] + ahead[unsettled]
+            windows = self.vocabulary.spell(spans_of(ids, first, width), width)
+            merged, lengths = values_of(_once_each(self.vocabulary.merge_all, windows))
+            edges = offsets_of(lengths)
+            window_starts[unsettled], window_sizes[unsettled] = sum(map(len, pool)) + edges[:-1], lengths
+            pool.append(merged)
+            changed = np.stack([merged[edges[:-1]] != ids[first], merged[edges[1:] - 1] != ids[first + width - 1]])
+            reach[:, unsettled] = np.minimum(reach[:, unsettled] * (1 + changed), sizes[:, unsettled])
+            unsettled = unsettled[back[unsettled] + ahead[unsettled] > width]
+        starts = np.column_stack([seams - sizes[0], window_starts, seams + ahead])
+        spans = np.column_stack([sizes[0] - back, window_sizes, sizes[1] - ahead])
+        return as_lists(spans_of(np.concatenate(pool), starts.ravel(), spans.ravel()), spans.sum(axis=1))
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text", with_decoded: bool = False) -> DataFrame:
@@ -155,12 +160,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text", with_de
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_slice(texts: pa.Array) -> list:
-        encoded = [shared.value.encode(one) for one in texts.to_pylist()]
-        ids = as_lists(np.concatenate(encoded), np.array([len(one) for one in encoded]))
-        return [ids, [shared.value.decode(one) for one in encoded]] if with_decoded else [ids]
+        ids = shared.value.encode_all(texts)
+        return [ids, shared.value.decode_all(ids)] if with_decoded else [ids]
 
     columns = {"token_ids": "array<int>"} | ({"decoded": "binary"} if with_decoded else {})
-    return annotate(docs, whole_text(text), columns, encode_slice)
+    return annotate(docs, whole_text(text), columns, encode_slice, _TEXT_BYTES_PER_BATCH)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "token_ids") -> DataFrame:
@@ -169,9 +173,5 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "token_ids") ->
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def decode_slice(lists: pa.Array) -> list:
-        return [[shared.value.decode(one.values.fill_null(-1).to_numpy()) for one in lists]]
-
     lists = F.coalesce(F.col(ids).try_cast("array<int>"), F.array().cast("array<int>"))
-    return annotate(rows, lists, {"decoded": "binary"}, decode_slice)
+    return annotate(rows, lists, {"decoded": "binary"}, lambda batch: [shared.value.decode_all(batch)])

@@ -45,7 +45,7 @@ def python_steps(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if any(word in line for word in ("Python", "Pandas", "Arrow"))]
 
 
-def tiktoken_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+def tiktoken_encoder(tokenizer: Tokenizer, pattern: str = SPLIT_PATTERN) -> Callable[[str], list[int]]:
     """An independent encoder for the same vocabulary."""
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    ranks = tokenizer.vocabulary.ranks
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

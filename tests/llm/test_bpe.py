@@ -2,7 +2,9 @@
 
 import itertools
 import random
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +16,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, tiktoken_enc
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
+def joined(tokenizer, *halves):
+    return tokenizer.join(pa.array(halves, pa.list_(pa.int32()))).to_pylist()
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file()
@@ -37,28 +43,34 @@ def test_joins_are_exact_even_for_ranks_in_an_order_no_training_would_give(seed)
     tokens = [bytes(letters) for size in range(2, 7) for letters in itertools.product(b"ab", repeat=size)]
     tokenizer = Tokenizer(BYTES | {token: 256 + rank for rank, token in enumerate(rng.sample(tokens, 80))})
     expected = tiktoken_encoder(tokenizer)
-    for _ in range(50):
-        text = "".join(rng.choices("aab", k=rng.randint(1, 120)))
-        assert tokenizer.encode(text).tolist() == expected(text)
-        data, cut = text.encode(), rng.randint(0, len(text))
-        assert tokenizer.join(tokenizer.merge(data[:cut]), tokenizer.merge(data[cut:])) == tokenizer.merge(data)
+    texts = ["".join(rng.choices("aab", k=rng.randint(1, 120))) for _ in range(50)]
+    assert tokenizer.encode_all(pa.array(texts)).to_pylist() == list(map(expected, texts))
+    merge, cuts = tokenizer.vocabulary.merge, [(text.encode(), rng.randint(0, len(text))) for text in texts]
+    halves = [merge(half) for data, cut in cuts for half in (data[:cut], data[cut:])]
+    assert joined(tokenizer, *halves) == [merge(data) for data, _ in cuts]
 
 
 def test_a_window_grows_until_a_shift_has_run_through():
-    tokenizer = Tokenizer(BYTES | {b"aa": 256})
-    assert tokenizer.join((97,), (256,) * 100) == (256,) * 100 + (97,)
+    assert joined(Tokenizer(BYTES | {b"aa": 256}), [97], [256] * 100) == [[256] * 100 + [97]]
 
 
 def test_a_stable_join_encodes_only_the_tokens_at_the_seam():
-    windows = []
+    tokenizer = Tokenizer(BYTES | {b"ab": 256})
+    with mock.patch.object(tokenizer.vocabulary, "merge_all", wraps=tokenizer.vocabulary.merge_all) as watched:
+        joined(tokenizer, [256] * 1000, [256] * 1000)
+    assert [call.args[0].to_pylist() for call in watched.call_args_list] == [[b"abab"]]
+
+
+def test_texts_of_one_batch_do_not_affect_each_other(tokenizer, expected):
+    rng, spaces = random.Random(3), [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    alphabet = [*spaces, *" " * 20, "the", "'s", "'", "ll", "7", "é", "中", "€", "¿", "ア", "ẞ", "!", "\0"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 12))) for _ in range(20_000)]
+    assert tokenizer.encode_all(pa.array(["skipped ", *texts])[1:]).to_pylist() == list(map(expected, texts))
 
-    class Watched(Tokenizer):
-        def merge(self, data: bytes):
-            windows.append(data)
-            return super().merge(data)
 
-    Watched(BYTES | {b"ab": 256}).join((256,) * 1000, (256,) * 1000)
-    assert windows == [b"abab"]
+def test_another_pattern_may_let_tokens_span_spaces():
+    tokenizer, text = Tokenizer(BYTES | {b"a ": 256, b"a b": 257}, r".+|\n"), "a b a c\na b"
+    assert tokenizer.encode(text).tolist() == tiktoken_encoder(tokenizer, r".+|\n")(text) == [257, 32, 256, 99, 10, 257]
 
 
 def test_odd_and_long_texts_make_the_round_trip_through_spark(spark, tokenizer, expected):
