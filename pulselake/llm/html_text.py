@@ -2,15 +2,16 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate, count
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pulselake.llm.batches import annotate, whole_text
+from pulselake.llm.html_styles import Styles
 from pulselake.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
 
 # What a browser's default style sheet hides, sets apart by a blank line, and shows with its white space.
@@ -19,6 +20,15 @@ _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr listing p pre table x
 _PREFORMATTED = tags("listing pre textarea xmp")
 _ON_OWN_LINES = BLOCKS | CELLS | tags("caption optgroup option textarea tr")
 
+# CSS list styles as the `type` of a list would state them, with `*` for bullets.
+_LIST_STYLES = {
+    **{"none": "none", "disc": "*", "circle": "*", "square": "*", "decimal": "1"},
+    **{"lower-alpha": "a", "lower-latin": "a", "upper-alpha": "A", "upper-latin": "A"},
+    **{"lower-roman": "i", "upper-roman": "I"},
+}
+_ROMAN_DIGITS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+
+_BULLET = "* "
 _INDENT = "    "
 _COLUMN_GAP = 2
 # A wider cell is written whole, but does not make every other row of its table as wide.
@@ -26,42 +36,9 @@ _WIDEST_COLUMN = 80
 _MAX_COLUMN_SPAN = 1000
 
 _UNTIDY_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _SMALL_INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
-class _Styles:
-    """The layout properties of elements, from `style` attributes and from rules for one tag, class or id."""
-
-    def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in sheets:
-            depth, selectors = 0, ""
-            parts = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-            for text, brace in zip(parts[::2], parts[1::2], strict=False):
-                if brace == "{":
-                    # Rules within an at-rule, such as those for print, do not apply.
-                    selectors, depth = "" if depth else text.rpartition(";")[2], depth + 1
-                    continue
-                if declared := dict(_DECLARATION.findall(text.lower())):
-                    for selector in selectors.split(","):
-                        self._rules.setdefault(selector.strip(), {}).update(declared)
-                selectors, depth = "", max(depth - 1, 0)
-
-    def of(self, element: Element) -> dict[str, str]:
-        attributes, style = element.attributes, {}
-        if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self._rules:
-            classes = [f"{tag}.{name}" for tag in ("", element.tag) for name in attributes.get("class", "").split()]
-            for selector in element.tag, *classes, f"#{attributes.get('id', '')}":
-                style |= self._rules.get(selector, {})
-        if "style" in attributes:
-            style |= _DECLARATION.findall(attributes["style"].lower())
-        return style
-
-
 class _Box:
     """Lines being filled with text: those of the page, or of one list item or cell."""
 
@@ -164,7 +141,7 @@ class _Context(NamedTuple):
     visible: bool = True
     preformatted: bool = False
     indents_left: int = 32
-    numbers: list[Iterator[int]] | None = None
+    numbers: "_Numbering | None" = None
     grid: _Grid | None = None
 
 
@@ -180,12 +157,34 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _marker(item: Element, numbers: list[Iterator[int]] | None) -> str:
-    if not numbers:
-        return "* "
-    if "value" in item.attributes:
-        numbers[0] = count(_integer(item, "value", 1))
-    return f"{next(numbers[0])}. "
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters or Roman numerals, as far as those can write it, and otherwise in digits."""
+    spelled = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            spelled = chr(ord("a") + letter) + spelled
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for digits, value in _ROMAN_DIGITS.items():
+            times, number = divmod(number, value)
+            spelled += digits * times
+    return (spelled.upper() if kind.isupper() else spelled) or str(number)
+
+
+class _Numbering:
+    """The markers of one list's items."""
+
+    def __init__(self, element: Element, style: dict[str, str]) -> None:
+        self._kind = element.attributes.get("type", "1") if element.tag == "ol" else "*"
+        self._kind = _LIST_STYLES.get(style.get("list-style"), self._kind)
+        self._step = -1 if "reversed" in element.attributes else 1
+        items = (isinstance(child, Element) and child.tag == "li" for child in element.children)
+        self._next = _integer(element, "start", sum(items) if self._step < 0 else 1)
+
+    def marker(self, item: Element, style: dict[str, str]) -> str:
+        number, kind = _integer(item, "value", self._next), _LIST_STYLES.get(style.get("list-style"), self._kind)
+        self._next = number + self._step
+        return "" if kind == "none" else _BULLET if kind == "*" else f"{_numeral(number, kind)}. "
 
 
 def _inherited(element: Element, style: dict[str, str], outer: _Context) -> _Context:
@@ -195,7 +194,7 @@ def _inherited(element: Element, style: dict[str, str], outer: _Context) -> _Con
     if tag in _PREFORMATTED or "white-space" in style:
         inner = inner._replace(preformatted=style.get("white-space", "pre").startswith("pre"))
     if tag in LISTS:
-        inner = inner._replace(numbers=[count(_integer(element, "start", 1))] if tag == "ol" else [])
+        inner = inner._replace(numbers=_Numbering(element, style))
     if tag == "table":
         inner = inner._replace(grid=_Grid() if outer.indents_left else None)
     if outer.indents_left and (tag in ("blockquote", "dd", "li") or (tag in CELLS and outer.grid)):
@@ -203,15 +202,15 @@ def _inherited(element: Element, style: dict[str, str], outer: _Context) -> _Con
     return inner
 
 
-def _lay_out(element: Element, outer: _Context, styles: _Styles) -> Iterator[tuple[Element, _Context]]:
+def _lay_out(element: Element, outer: _Context, style: dict[str, str]) -> Iterator[tuple[Element, _Context]]:
     """Write an element into its context's box, pausing for the caller to write each child element."""
-    tag, style, children = element.tag, styles.of(element), element.children
+    tag, children = element.tag, element.children
     display = style.get("display", "block" if tag in _ON_OWN_LINES else "inline")
     if display == "none" or tag in _UNRENDERED:
         return
     if tag == "details" and "open" not in element.attributes:
         children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
-    is_block = not display.startswith("inline") and tag not in ROW_GROUPS
+    is_block = not display.startswith(("inline", "contents")) and tag not in ROW_GROUPS
     spaced = tag in _SPACED and not (tag in LISTS and outer.numbers is not None)
     inner = _inherited(element, style, outer)
     if is_block or inner.box is not outer.box:
@@ -233,8 +232,10 @@ def _lay_out(element: Element, outer: _Context, styles: _Styles) -> Iterator[tup
     elif inner.box is not outer.box and tag in CELLS:
         alignment = style.get("text-align", element.attributes.get("align", "").lower())
         outer.grid.add(element, inner.box.finish(), alignment == "right")
+    elif inner.box is not outer.box and tag == "li":
+        outer.box.add_lines(inner.box.finish(), outer.numbers.marker(element, style) if outer.numbers else _BULLET)
     elif inner.box is not outer.box:
-        outer.box.add_lines(inner.box.finish(), _marker(element, outer.numbers) if tag == "li" else _INDENT)
+        outer.box.add_lines(inner.box.finish(), _INDENT)
     if is_block:
         outer.box.end_block(spaced)
 
@@ -242,12 +243,14 @@ def _lay_out(element: Element, outer: _Context, styles: _Styles) -> Iterator[tup
 def render(html: str) -> tuple[str | None, str]:
     """The title of a page, if it has one, and its visible text."""
     root, raw = parse(html)
-    styles, page = _Styles(element.children[0] for element in raw if element.tag == "style"), _Box()
+    styles, page = Styles(element for element in raw if element.tag == "style"), _Box()
     # A stack of paused elements takes the place of recursion, so that no nesting is too deep.
-    unfinished = [_lay_out(root, _Context(page), styles)]
+    unfinished = [(_lay_out(root, _Context(page), {}), styles.within_body())]
     while unfinished:
-        if child := next(unfinished[-1], None):
-            unfinished.append(_lay_out(*child, styles))
+        children, pending = unfinished[-1]
+        if child := next(children, None):
+            style, handed_down = styles.of(child[0], pending)
+            unfinished.append((_lay_out(*child, style), handed_down))
         else:
             unfinished.pop()
     title = next((" ".join(element.children[0].split()) for element in raw if element.tag == "title"), None)
@@ -259,7 +262,7 @@ def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
     Paragraphs and headings are set apart by a blank line, list items get bullets or numbers, and table cells are
     padded into columns. Navigation and footers are visible and so are kept. Left out are scripts, comments and
-    whatever is hidden by an attribute, an inline style or a style rule for a single tag, class or id.
+    whatever is hidden by an attribute, an inline style or a rule of the page's own style sheets.
 
     No markup is an error. A null or empty page has an empty text and a null title. Every row is rendered alone, so
     repeated rows and null ids pass through. Other columns stay, except that those two names are replaced.

@@ -22,6 +22,9 @@ LAYOUTS = {
     "<h2>one<h3>two</h2>three": "one\n\ntwo\n\nthree",
     "<ul><li>a<li>b<ul><li>c<br>d</ul><li>e</ul>end": "* a\n* b\n  * c\n    d\n* e\n\nend",
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=2>d<li>e</ol>": "9. a\n10. b\n    c\n2. d\n3. e",
+    "<ol type=a start=26><li>x<li>y<li value=0>z</ol>": "z. x\naa. y\n0. z",
+    "<ol type=I reversed><li>w<li>x<li>y<li value=1994>z</ol>": "IV. w\nIII. x\nII. y\nMCMXCIV. z",
+    "<ul style='list-style: none'><li>a<li style='list-style-type:lower-roman'>b</ul><li>c": "a\nii. b\n\n* c",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>": "term\n    meaning\nnext\n\n    said",
     "x<pre>\n  a  b\n\n\tc\n</pre>y": "x\n\n  a  b\n\n\tc\n\ny",
     "&lt;b&gt; &amp;amp; &copy &#x41;&#66;&nbsp;&nbsp;&bogus; 1 < 2": "<b> &amp; © AB  &bogus; 1 < 2",
@@ -47,6 +50,14 @@ HIDDEN = [
     "<div style='color:red; DISPLAY : none'>x<p style='display:block'>x</div>shown",
     "<div style='visibility:hidden'>x<b style='visibility:visible'>shown</b></div>",
     "<style>/* } */ .ad, #top {display:none} @media print {p {display:none}}</style><i class='a ad'>x</i><p>shown",
+    "<style>.on {display:block} .off {display:none}</style><p class='off on'>x<p>shown",
+    "<style>#a {display:block} p, p.b {display:none}</style><p class=b>x<p id=a class=b>shown",
+    "<style>.off {display:none !important}</style><p class=off style='display:block'>x<p>shown",
+    "<style>.a.b, I[data-off], [role='note'] {display:none}</style><p class='b a'>x<p role=note>x<p class=a>shown",
+    "<style>body NAV .sub {display:none}</style><nav><div><b class=sub>x</b></div></nav><b class=sub>shown</b>",
+    "<style>div > b {display:none}</style><div><b>x</b><i><b>shown</b></i></div>",
+    "<style media=print>p {display:none}</style><style>@media screen {b {display:none}}</style><p><b>x</b>shown",
+    "<style>p:hover, p::after, i + p {display:none} @media (max-width: 9px) {p {display:none}}</style><p>shown",
     "<details><summary>shown</summary>x</details><dialog>x</dialog><input value=x><img alt=x>",
     "<svg><path hidden/><text>shown</text></svg><script>x",
 ]
@@ -73,7 +84,7 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
 
 @pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<p><b>", "<b></i>", "<x y='"])
 def test_endless_nesting_is_rendered_in_bounded_space(opening):
-    text = render(opening * 20_000 + "'>core&#" + "9" * 5_000)[1]
+    text = render("<style>div div b i u {display:none}</style>" + opening * 20_000 + "'>core&#" + "9" * 5_000)[1]
     assert "core" in text and len(text) < 200
 
 
