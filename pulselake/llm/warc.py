@@ -21,13 +21,17 @@ class Record(NamedTuple):
     headers: dict[str, str]
     block: bytes
 
-    @property
-    def payload(self) -> bytes:
-        """The block, less the status line and headers if it is an HTTP message. No encoding is undone."""
-        if not self.headers.get("content-type", "").lower().startswith("application/http"):
-            return self.block
-        end = _END_OF_HTTP_HEADERS.search(self.block)
-        return self.block[end.end() :] if end else b""
+    def head_and_payload(self) -> tuple[bytes | None, bytes]:
+        """The status line and headers, if the block is an HTTP message, and the rest. No encoding is undone."""
+        is_http = self.headers.get("content-type", "").lower().startswith("application/http")
+        return split_http(self.block) if is_http else (None, self.block)
+
+
+def split_http(message: bytes) -> tuple[bytes, bytes]:
+    """An HTTP message up to and including its first blank line, and its body."""
+    blank = _END_OF_HTTP_HEADERS.search(message)
+    end = blank.end() if blank else len(message)
+    return message[:end], message[end:]
 
 
 def serialise(headers: Mapping[str, str], block: bytes, compression_level: int) -> bytes:
@@ -50,14 +54,15 @@ def read_records(stream: io.BufferedReader) -> Iterator[Record]:
             continue
         if not line.startswith(b"WARC/"):
             raise ArchiveError(f"a record begins with {line[:40]!r}")
-        headers = _read_headers(content)
+        headers = read_headers(content)
         length = headers.get("content-length", "")
         if not length.isdecimal() or len(block := content.read(int(length))) < int(length):
             raise ArchiveError(f"the record {headers.get('warc-record-id')} is cut short or has no length")
         yield Record(headers, block)
 
 
-def _read_headers(content: BinaryIO) -> dict[str, str]:
+def read_headers(content: BinaryIO) -> dict[str, str]:
+    """The fields up to the next blank line, by lower-case name. Folded and repeated ones are joined."""
     headers, name = {}, ""
     while line := content.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and headers:

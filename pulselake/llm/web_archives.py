@@ -44,6 +44,7 @@ _RECORD_COLUMNS = {
     "url": "string",
     "date": "string",
     "page_key": "string",
+    "http_head": "binary",
     "payload": "binary",
 }
 _RECORD_HEADERS = ("warc-type", "warc-record-id", "warc-refers-to", "warc-target-uri", "warc-date")
@@ -256,8 +257,9 @@ def _joined_ranges(rows: Iterable[dict]) -> Iterator[tuple[int, int]]:
 def fetch_records(ranges: DataFrame, *, bytes_per_lot: int = 2**22) -> DataFrame:
     """Read the records in the given rows of `list_records`, which are dealt to tasks in lots of `bytes_per_lot`.
 
-    Each has `archive`, `record_type`, `record_id`, `refers_to`, `url`, `date`, `page_key` and `payload`. A header
-    that the record lacks is null. A range with a null is passed over, and a repeated one is read once.
+    Each has `archive`, `record_type`, `record_id`, `refers_to`, `url`, `date`, `page_key`, and its `http_head` and
+    `payload` as archived. What the record lacks is null. A range with a null is passed over, and a repeated one is
+    read once.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -265,8 +267,8 @@ def fetch_records(ranges: DataFrame, *, bytes_per_lot: int = 2**22) -> DataFrame
             with _opened(archive) as file:
                 for offset, length in _joined_ranges(rows):
                     for record in warc.read_records(read_range(file, offset, length)):
-                        key = record.headers.get("warc-page-id")
-                        yield archive, *map(record.headers.get, _RECORD_HEADERS), key and unquote(key), record.payload
+                        named, key = map(record.headers.get, _RECORD_HEADERS), record.headers.get("warc-page-id")
+                        yield archive, *named, key and unquote(key), *record.head_and_payload()
 
     lot = F.floor(F.col("offset") / bytes_per_lot)
     places = ranges.select("archive", "offset", "length").dropna()
