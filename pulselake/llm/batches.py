@@ -28,6 +28,12 @@ def _prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
 
 
+def _releasing(batches: Iterator) -> Iterator:
+    """Give freed memory back after the last batch. Workers outlive their tasks, and would keep it while idle."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def whole_text(column: str) -> Column:
     """A text column as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -62,7 +68,7 @@ def annotate(
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing(batches):
             for part in slices(batch, limit):
                 results = zip(compute(batch[part]), fields, strict=True)
                 yield pa.StructArray.from_arrays([_typed(array, field.type) for array, field in results], fields=fields)
@@ -86,7 +92,7 @@ def map_batches(
     fields = pa.schema(list(to_arrow_type(schema)))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrays in compute(batches):
+        for arrays in compute(_releasing(batches)):
             typed = [_typed(array, field.type) for array, field in zip(arrays, fields, strict=True)]
             yield pa.record_batch(typed, schema=fields)
 
