@@ -2,18 +2,30 @@
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.jobs.bronze import FEED_OF, bronze_is_current, run_bronze
+from pulselake.jobs.bronze import BRONZE_TABLES, FEED_OF, bronze_is_current, run_bronze
+from pulselake.jobs.setup import ensure_set_up
 from pulselake.jobs.silver_gold import REBUILT, RawFeeds, run_silver_gold
 from pulselake.jobs.summary_refresh import refresh_summary
+from pulselake.session import tuned_for_rebuilds
 from pulselake.storage.compaction import TARGET_FILE_BYTES, compact
 from pulselake.storage.files import SharedPath
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.schemas import MESSAGES_BZ, REGISTERED_USERS_BZ, USERS, WORKOUT_BPM_SUMMARY, TableSpec
+from pulselake.storage.progress import resuming
+from pulselake.storage.schemas import (
+    MATCHED_READINGS,
+    MESSAGES_BZ,
+    REGISTERED_USERS_BZ,
+    USERS,
+    WORKOUT_BPM_SUMMARY,
+    WORKOUT_REJECTS,
+    TableSpec,
+)
 from pulselake.storage.table import Table
 from pulselake.streaming.pipeline import STREAM_OF
 from pulselake.streaming.users import ProfilesStream, UsersStream
@@ -40,6 +52,24 @@ def run_landing_to_gold(lakehouse: Lakehouse, landing: str, as_of_date: dt.date)
         return run_silver_gold(lakehouse, RawFeeds.stored(lakehouse, landing), as_of_date)
 
 
+def run_rebuild(
+    lakehouse: Lakehouse, bronze: Mapping[TableSpec, DataFrame], calendar: DataFrame, as_of_date: dt.date, delivery: str
+) -> DataFrame:
+    """Replace the Bronze tables with the given rows, then rebuild Silver and Gold, and return the audit.
+
+    `delivery` names the rows and the calendar, and must change when they do. A run that failed on the same
+    delivery and date is resumed with the tables that it did not finish.
+    """
+    with one_run_at_a_time(lakehouse, *FEED_OF, *REBUILT), tuned_for_rebuilds(lakehouse.spark):
+        ensure_set_up(lakehouse)
+        # Setup leaves these out, and without a metastore a new process would take them for lost.
+        for spec in (WORKOUT_REJECTS, MATCHED_READINGS):
+            lakehouse.table(spec)
+        with resuming(lakehouse, f"{as_of_date} {delivery}") as run:
+            stored = run.store_all({spec: bronze[spec] for spec in BRONZE_TABLES})
+            return run_silver_gold(run, RawFeeds(*stored, calendar), as_of_date)
+
+
 def run_with_streamed_users(lakehouse: Lakehouse, landing: str, as_of_date: dt.date) -> DataFrame:
     """Like `run_landing_to_gold`, but new users are merged in by a stream and known users never change.
 

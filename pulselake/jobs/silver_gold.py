@@ -4,6 +4,7 @@ import datetime as dt
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,10 @@ def rebuild_silver(lakehouse: Lakehouse, raw: RawFeeds, as_of_date: dt.date, kee
         }
     )
     in_sessions = readings.workout_bpm(
-        readings.heart_rate(raw.messages), stored(schemas.USERS), collapse(stored(schemas.COMPLETED_WORKOUTS))
+        readings.heart_rate(raw.messages),
+        stored(schemas.USERS),
+        collapse(stored(schemas.COMPLETED_WORKOUTS)),
+        partial(lakehouse.checkpoint, schemas.MATCHED_READINGS),
     )
     lakehouse.store(schemas.WORKOUT_BPM, in_sessions)
 

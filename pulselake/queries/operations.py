@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Iterator
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.jobs.bronze import BRONZE_TABLES, add_load, merge_relayed
-from pulselake.jobs.production import run_compaction, run_gold_refresh
+from pulselake.jobs.production import run_compaction, run_gold_refresh, run_rebuild
 from pulselake.jobs.setup import set_up, validate
-from pulselake.jobs.silver_gold import RawFeeds, run_silver_gold
+from pulselake.operators.concurrent import side_by_side
 from pulselake.operators.frames import literal_rows, shuffle_width, stack
 from pulselake.operators.joins import lookup
 from pulselake.operators.sieve import split_by_sieve
@@ -77,30 +78,30 @@ class _FailingTable(Table):
         return stack(stored, self.spark.range(0, 1, 1, 1).select(F.raise_error(_DRILL).cast(kind).alias(name)))
 
 
-def _rebuild(lakehouse: Lakehouse, bronze: dict[TableSpec, DataFrame], calendar: DataFrame, day: dt.date) -> None:
-    stored = [lakehouse.store(spec, rows) for spec, rows in bronze.items()]
-    run_silver_gold(lakehouse, RawFeeds(*stored, calendar), day)
-
-
 def _drill(lakehouse: Lakehouse, snapshot: Snapshot, pause: dt.datetime, as_of_date: dt.date) -> Iterator[str]:
-    """Do the runs of the drill one by one, and yield the name of each when it has ended."""
+    """Do the runs of the drill one by one, and yield the name of each when it has ended. A failed run is resumed."""
     everything = _bronze_rows(snapshot)
     earlier = {spec: waves(rows, [pause])[0] for spec, rows in everything.items()}
-    _rebuild(lakehouse, earlier, snapshot.calendar, as_of_date)
+    run_rebuild(lakehouse, earlier, snapshot.calendar, as_of_date, "earlier")
     yield "initial"
     for doomed in _SENDER_OF:
         try:
-            _rebuild(_FailingLakehouse(lakehouse, doomed), everything, snapshot.calendar, as_of_date)
+            run_rebuild(_FailingLakehouse(lakehouse, doomed), everything, snapshot.calendar, as_of_date, "everything")
         except (PySparkException, Py4JJavaError) as failure:
             if _DRILL not in str(failure):
                 raise
             yield f"{doomed.layer}_failed"
         else:
             raise RuntimeError(f"a run succeeded although its write to {doomed.name} failed")
-    _rebuild(lakehouse, everything, snapshot.calendar, as_of_date)
+    run_rebuild(lakehouse, everything, snapshot.calendar, as_of_date, "everything")
     yield "recovered"
 
 
+def _served(reader: Lakehouse, stage: str, spec: TableSpec) -> tuple[str, str, int, int]:
+    counts = reader.read(spec.name).agg(F.count("*"), F.count_distinct(_SENDER_OF[spec])).first()
+    return stage, spec.name, *counts
+
+
 def failed_rebuild_recovery_job(
     spark: SparkSession, source: Source, pause: dt.datetime = PAUSE, as_of_date: dt.date = REPORT_DATE
 ) -> DataFrame:
@@ -110,9 +111,7 @@ def failed_rebuild_recovery_job(
     for stage in _drill(lakehouse, Snapshot(spark, source), pause, as_of_date):
         reader = Lakehouse(spark.newSession(), lakehouse.settings)
         validate(reader)
-        for spec, sender in _SENDER_OF.items():
-            counts = reader.read(spec.name).agg(F.count("*"), F.count_distinct(sender)).first()
-            findings.append((stage, spec.name, *counts))
+        findings += side_by_side(reader.spark, *(partial(_served, reader, stage, spec) for spec in _SENDER_OF))
     columns = {"stage": "string", "table_name": "string", "row_count": "bigint", "senders": "bigint"}
     return literal_rows(spark, columns, findings)
 

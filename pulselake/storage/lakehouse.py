@@ -70,6 +70,10 @@ class Lakehouse:
         """Like `store` for several tables, none of which is built from another, all at the same time."""
         return side_by_side(self.spark, *(partial(self.store, spec, rows) for spec, rows in rows_of.items()))
 
+    def checkpoint(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Return a costly intermediate result. A run that can be resumed keeps it in that table until it succeeds."""
+        return rows
+
     def lease(self, *names: str) -> AbstractContextManager[None]:
         """The sole right to write the tables of these names, for the length of a block; or `AlreadyRunning`."""
         return exclusive_run(self.spark, self.settings.folder("jobs", "leases"), names)

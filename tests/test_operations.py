@@ -9,16 +9,21 @@ from pulselake.governance.policy import PERSONAL_DATA
 from pulselake.governance.tags import stored_tags
 from pulselake.jobs.bronze import merge_relayed
 from pulselake.jobs.production import run_compaction, run_landing_to_gold
-from pulselake.queries.operations import bronze_compaction_job
+from pulselake.queries.operations import bronze_compaction_job, failed_rebuild_recovery_job
 from pulselake.queries.privacy import pseudonymised_test_copy_job
+from pulselake.session import SESSION_DEFAULTS, tuned_for_rebuilds
 from pulselake.sources.snapshot import Snapshot
 from pulselake.storage.lakehouse import Lakehouse
-from pulselake.storage.schemas import MESSAGES_BZ
+from pulselake.storage.progress import resuming
+from pulselake.storage.schemas import MESSAGES_BZ, SUPPORT, TableSpec
+from pulselake.storage.table import Table
 from pulselake.streaming.readings import WindowsStream
-from tests.expected import assert_rows, rows_of, stated
-from tests.failures import task_failing_in_mid_write
+from tests.expected import assert_as_stated, assert_rows, rows_of, stated
+from tests.failures import Outage, failing_writes, task_failing_in_mid_write
 from tests.feeds import AS_OF, land_member
 
+FIRST, BETWEEN, LAST = (TableSpec(name, SUPPORT, {"id": "bigint"}) for name in ("step_1", "step_2", "step_3"))
+
 
 def test_compaction_leaves_one_file_per_small_partition_and_all_its_rows(spark, snapshot):
     found = rows_of(bronze_compaction_job(spark, snapshot))
@@ -62,3 +67,64 @@ def test_a_new_session_is_served_the_old_rows_masks_and_tags_after_a_failed_rebu
     for name in ("users", "gym_summary"):
         assert_rows(read_as(reader, name, []).select("mac_address"), [["aa:bb:cc:XX:XX:XX"]])
     assert stored_tags(reader, "users") == PERSONAL_DATA["users"]
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The name of the table of every replace that begins."""
+    names, replace = [], Table.replace
+
+    def recorded(table: Table, *args, **kwargs):
+        names.append(table.spec.name)
+        replace(table, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "replace", recorded)
+    return names
+
+
+def test_recovery_repeats_only_the_writes_that_failed(spark, awkward, written):
+    assert_as_stated(failed_rebuild_recovery_job(spark, awkward).toArrow(), "failed_rebuild_recovery_job", awkward)
+    # Each table is written once for the earlier rows and once for all. The checkpoint is also emptied both times.
+    more_often = {name: count for name, count in Counter(written).items() if count != 2}
+    assert more_often == {"kafka_multiplex_bz": 3, "workout_bpm": 3, "workout_bpm_summary": 3, "matched_readings": 4}
+    assert len(set(written)) == 14
+
+
+def copy_through(lakehouse: Lakehouse, version: str, rows: int) -> int:
+    with resuming(lakehouse, version) as run:
+        return run.store(LAST, run.checkpoint(BETWEEN, run.store(FIRST, run.spark.range(rows)))).count()
+
+
+@pytest.fixture
+def interrupted(lakehouse) -> Lakehouse:
+    """A lakehouse whose run over one row failed at its last table."""
+    with failing_writes(LAST.name), pytest.raises(Outage):
+        copy_through(lakehouse, "monday", 1)
+    return lakehouse
+
+
+def test_a_new_session_resumes_a_failed_run_but_not_one_that_succeeded(spark, interrupted):
+    assert copy_through(Lakehouse(spark.newSession(), interrupted.settings), "monday", 2) == 1
+    assert interrupted.read(BETWEEN.name).count() == 0
+    assert copy_through(interrupted, "monday", 3) == 3
+
+
+def test_a_failed_run_is_not_resumed_with_other_input(interrupted):
+    assert copy_through(interrupted, "tuesday", 2) == 2
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_a_failed_run_is_not_resumed_once_a_table_that_it_finished_has_changed(spark, interrupted, write):
+    write(interrupted.table(FIRST), spark.range(5))
+    assert copy_through(interrupted, "monday", 2) == 2
+
+
+def test_a_rebuild_respects_a_sessions_settings_and_leaves_none_behind(spark):
+    own, lacking = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.parquet.outputTimestampType"
+    session = spark.newSession()
+    session.conf.set(own, "1")
+    session.conf.unset(lacking)
+    with pytest.raises(Outage), tuned_for_rebuilds(session):
+        assert (session.conf.get(own), session.conf.get(lacking)) == ("1", SESSION_DEFAULTS[lacking])
+        raise Outage("cannot go on")
+    assert (session.conf.get(own), session.conf.get(lacking, None)) == ("1", None)
